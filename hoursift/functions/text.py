@@ -40,7 +40,7 @@ EMOJI_MODIFIERS = r"\x{FE0E}\x{FE0F}\x{1F3FB}-\x{1F3FF}\x{E0020}-\x{E007F}"
 FLAG = r"[\x{1F1E6}-\x{1F1FF}]{1,2}"
 KEYCAP = r"[#*0-9]\x{FE0F}?\x{20E3}"
 
-# Every repetition is possessive: Java recurses on the other kinds and overflows on long words.
+# Groups repeat possessively: Java recurses on the other kinds and overflows on long words.
 _SOLITARY = r"\p{IsHan}\p{IsHiragana}"
 _LETTER = rf"[a-z[\p{{L}}&&[^{_SOLITARY}]]]"
 _LETTERS = rf"{_LETTER}[{_LETTER}\p{{M}}]*+(?:[.:'’](?={_LETTER}))?+"
@@ -48,8 +48,9 @@ _DIGITS = r"\p{Nd}++(?:[.,;'’](?=\p{Nd}))?+"
 _WORD = rf"(?:(?<!_)_++)?+(?:(?:{_LETTERS}|{_DIGITS})_*+)++"
 _PICTURE = rf"[{PICTOGRAPHS}][{EMOJI_MODIFIERS}]*+"
 _SYMBOL = rf"(?=\P{{ASCII}})(?:[{_SOLITARY}]\p{{M}}*+|{_PICTURE}(?:\x{{200D}}{_PICTURE})*+|{FLAG})"
-# Stepping over common separators and trying plain ASCII words first halves the cost on prose.
-_TOKEN = rf"[ ,.]{{0,2}}+([a-z]++(?=[ ,!?])|{KEYCAP}|{_WORD}|{_SYMBOL})"
+# Trying plain words first, and stepping over the usual separators, halves the cost on prose.
+_PLAIN_WORD = r"(?>\p{Ll}+)(?=[ ,!?\n]|\. |\.?\z)"
+_TOKEN = rf"({_PLAIN_WORD}|{KEYCAP}|{_WORD}|{_SYMBOL})[ ,.!?\n…。]*"
 
 _PIECE = f"[^ ]{{1,{MAX_TOKEN_LENGTH}}}"
 _OVERLONG_RUN = rf"\A(?:[^ ]{{0,{MAX_TOKEN_LENGTH}}}+ )*+[^ ]{{{MAX_TOKEN_LENGTH + 1}}}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoursift import Terms
+from hoursift import Collection, Terms
 from hoursift.jobs.bulk_search import saved_post_searches
 from hoursift.jobs.tables import LOG_RECORDS, POSTS, WATCH_PHRASES
 from hoursift.operators import sketches
@@ -26,7 +26,8 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hits each saved search will have, judging by one post in ten."""
-    return saved_post_searches(spark, data_dir).estimate_hits(POSTS.collection(spark, data_dir))
+    posts = Collection(POSTS.read(spark, data_dir), POSTS.fields)
+    return saved_post_searches(spark, data_dir).estimate_hits(posts)
 
 
 def approx_hour_pruning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,32 +91,31 @@ class Collection:
 
     def search(self, query: Query, details: bool = False) -> DataFrame:
         """Every record that matches, once; with ``details``, also columns that say how."""
-        extra = query.details(self.doc) if details else {}
-        hits = self.matching(query).rows
-        return hits.select(*self.doc.record_columns(), *_named(extra))
+        if details:
+            return self.search_each({"only": query}, details=True).drop(QUERY_NAME)
+        return self.matching(query).records()
 
     def search_each(self, queries: Mapping[str, Query], details: bool = False) -> DataFrame:
         """Run named queries in one scan: a row for each query and hit, with ``query_name``.
 
         With ``details``, the queries must be of kinds that report the same details.
         """
-        explained = queries.items() if details else ()
-        return self.label_hits(queries, {name: query.details(self.doc) for name, query in explained})
+        if details:
+            return self.describe_hits(queries, [q.details(self.doc) for q in queries.values()])
+        names = [F.when(query.matches(self.doc), name) for name, query in queries.items()]
+        rows = self.candidates(queries.values()).rows
+        named = rows.select(*self.doc.record_columns(), F.explode(F.array(*names)).alias(QUERY_NAME))
+        return named.where(F.col(QUERY_NAME).isNotNull())
 
-    def label_hits(
-        self, queries: Mapping[str, Query], columns: Mapping[str, Mapping[str, Column]]
-    ) -> DataFrame:
-        """Like ``search_each``, with further ``columns`` given for each query name."""
+    def describe_hits(self, queries: Mapping[str, Query], facts: Iterable[Column]) -> DataFrame:
+        """Like ``search_each``, with the fields of one struct per query that is null for no hit."""
         entries = [
-            F.when(
-                query.matches(self.doc),
-                F.struct(F.lit(name).alias(QUERY_NAME), *_named(columns.get(name, {}))),
-            )
-            for name, query in queries.items()
+            F.struct(F.lit(name).alias(QUERY_NAME), struct.alias("_facts"))
+            for name, struct in zip(queries, facts, strict=True)
         ]
-        rows = self.candidates(queries.values()).rows
-        labelled = rows.select(*self.doc.record_columns(), F.inline(F.array(*entries)))
-        return labelled.where(F.col(QUERY_NAME).isNotNull())
+        rows = self.candidates(queries.values()).rows.select("*", F.inline(F.array(*entries)))
+        hits = rows.where(F.col("_facts").isNotNull())
+        return hits.select(*self.doc.record_columns(), QUERY_NAME, "_facts.*")
 
     def count_each(self, queries: Mapping[str, Query]) -> DataFrame:
         """Count the hits of named queries in one scan: ``query_name`` and ``hits``, zeros too."""
@@ -128,10 +127,6 @@ class Collection:
         return totals.select(F.inline("counts"))
 
 
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def with_ids(rows: DataFrame) -> DataFrame:
     """Give each row, copies included, a ``DOC_ID`` that stays the same when tasks are retried."""
     return stage(rows.withColumn(DOC_ID, F.monotonically_increasing_id()), "identified").rows

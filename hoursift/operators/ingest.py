@@ -12,28 +12,23 @@ from __future__ import annotations
 from functools import reduce
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoursift.functions.hours import (
-    HOUR_MS,
-    Instant,
-    epoch_ms,
-    hour_number,
-    is_hour_label,
-)
+from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_number, is_hour_label
 from hoursift.functions.logic import fingerprint
 from hoursift.operators.index import Index, hours_of
 from hoursift.sources.hourly import WindowReader, in_window
 from hoursift.sources.lines import RECORD_COLUMNS
-from hoursift.sources.scratch import collect_if_few, lookup, stage
+from hoursift.sources.scratch import lookup, stage
 from hoursift.sources.store import BATCH, Batch
 
 WINDOWS = "windows"
 REJECTED_LINES = "rejected_lines"
 
 _INVOCATIONS = "invocations"
-_MOST_READS = 16
+_MOST_READS = 4
 # A run is filed under blocks of 2^0, 2^6, 2^12, ... hours: the finest of which it spans at most 2^6.
 _BLOCK_BITS = 6
 
@@ -64,19 +59,18 @@ def index_closed_hours(
     stop = epoch_ms(clock) // HOUR_MS
     with index.store.batch() as batch:
         invocation = batch.properties[_INVOCATIONS] = batch.properties.get(_INVOCATIONS, 0) + 1
-        hours = index.spark.range(first, stop).toDF("_hour")
+        done = [] if runs is None else [_succeeded(runs)]
         if index.store.has(WINDOWS):
-            hours = _not_covered(hours, index.store.read(WINDOWS), first, stop)
-        if runs is not None:
-            hours = _not_covered(hours, _succeeded(runs), first, stop)
-        due = stage(hours.hint("rebalance"), "due-hours")
-        if due.count:
-            parts = [in_window(read(*window), *window) for window in _windows_around(due.rows)]
+            done.append(index.store.read(WINDOWS))
+        due = sorted(set(range(first, stop)).difference(*(_covered(log, first, stop) for log in done)))
+        if due or not index.store.has(WINDOWS):
+            hours = index.spark.createDataFrame(pa.table({"_hour": pa.array(due, pa.int64())}))
+            windows = _windows_around(due) or [(first * HOUR_MS, first * HOUR_MS)]
+            parts = [in_window(read(*window), *window) for window in windows]
             is_due = hour_number(F.col("timestamp")) == F.col("_hour")
-            records = reduce(DataFrame.unionByName, parts)
-            index.add(batch, records.join(due.for_lookup(), is_due, "left_semi"))
-            batch.append(WINDOWS, _as_windows(due.rows).withColumn("invocation", F.lit(invocation)))
-    return due.count
+            index.add(batch, reduce(DataFrame.unionByName, parts).join(hours, is_due, "left_semi"))
+            batch.append(WINDOWS, _as_windows(hours).withColumn("invocation", F.lit(invocation)))
+    return len(due)
 
 
 def done_windows(index: Index) -> DataFrame:
@@ -97,28 +91,23 @@ def _succeeded(runs: DataFrame) -> DataFrame:
 
 def _as_windows(hours: DataFrame) -> DataFrame:
     start = F.col("_hour") * HOUR_MS
-    return hours.select(start.alias("calc_start"), (start + HOUR_MS).alias("calc_end"))
+    return hours.select(start.alias("calc_start"), (start + HOUR_MS).alias("calc_end")).hint("rebalance")
 
 
-def _not_covered(hours: DataFrame, windows: DataFrame, first: int, stop: int) -> DataFrame:
-    """Those hours, all from ``first`` to before ``stop``, that no single window covers in full."""
+def _covered(windows: DataFrame, first: int, stop: int) -> list[int]:
+    """Those hours from ``first`` to just before ``stop`` that a single window covers in full."""
     start = F.col("calc_start")
     lowest = F.greatest(hour_number(start) + (start % HOUR_MS != 0).cast("long"), F.lit(first))
     highest = F.least(hour_number(F.col("calc_end")), F.lit(stop)) - 1
-    covered = windows.where(lowest <= highest).select(F.explode(F.sequence(lowest, highest)))
-    return hours.join(covered.toDF("_hour").distinct(), "_hour", "left_anti")
-
-
-def _windows_around(due: DataFrame) -> list[tuple[int, int]]:
-    """A few windows that hold all due hours and leave out the longest gaps between them."""
-    few = collect_if_few(due)
-    if few is None:
-        edges = list(due.agg(F.min("_hour"), F.max("_hour")).first())
-    else:
-        hours = sorted(row["_hour"] for row in few)
-        gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
-        longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_READS - 1]
-        edges = [hours[0], *(hour for gap in sorted(longest) for hour in gap), hours[-1]]
+    hours = windows.where(lowest <= highest).select(F.explode(F.sequence(lowest, highest)))
+    return [hour for (hour,) in hours.distinct().collect()]
+
+
+def _windows_around(hours: list[int]) -> list[tuple[int, int]]:
+    """A few windows that hold all of some sorted hours and leave out the longest gaps."""
+    gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
+    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_READS - 1]
+    edges = [*hours[:1], *(hour for gap in sorted(longest) for hour in gap), *hours[-1:]]
     return [(first * HOUR_MS, (last + 1) * HOUR_MS) for first, last in zip(edges[::2], edges[1::2])]
 
 

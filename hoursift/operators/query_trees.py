@@ -15,10 +15,10 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hoursift.functions.text import sql_string
 from hoursift.operators.collection import DOC_ID, Collection, with_ids
 from hoursift.operators.ordering import number_rows
 from hoursift.operators.term_lists import FOUND, phrase_key, prefix_key, with_found
-from hoursift.functions.text import sql_string
 from hoursift.sources.scratch import Staged, collect_if_few, lookup, stage
 
 _REQUIRED = ("must", "filter")
@@ -26,6 +26,7 @@ _OCCURS = (*_REQUIRED, "should", "must_not")
 
 # Beyond this, nested expressions get too deep for Catalyst.
 _DEEPEST_EXPRESSION = 24
+_BETWEEN_KEYS = "  "
 
 
 def tree_hits(collection: Collection, field: str, nodes: DataFrame) -> DataFrame:
@@ -46,7 +47,10 @@ def tree_hits(collection: Collection, field: str, nodes: DataFrame) -> DataFrame
     if roots is None:
         hits = _hits_by_level(with_ids(documents), stage(forest, "query-nodes").rows)
     else:
-        hits = documents.withColumn("root_id", F.explode(roots))
+        # One string is searched several times faster than an array, and every leaf searches it.
+        leaves = F.concat(F.lit(_BETWEEN_KEYS), F.array_join(FOUND, _BETWEEN_KEYS), F.lit(_BETWEEN_KEYS))
+        marked = documents.withColumn("_leaves", F.explode(F.array(leaves)))
+        hits = marked.withColumn("root_id", F.explode(roots))
     return hits.select("root_id", *collection.doc.record_columns())
 
 
@@ -63,7 +67,7 @@ def _matching_roots(nodes: list[Row]) -> Column | None:
 
     def condition(node: Row) -> str:
         if node["key"] is not None:
-            return f"array_contains({FOUND}, {sql_string(node['key'])})"
+            return f"contains(_leaves, {sql_string(_BETWEEN_KEYS + node['key'] + _BETWEEN_KEYS)})"
         if node["kind"] != "boolean":
             return str(node["kind"] == "all")
 

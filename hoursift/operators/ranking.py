@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoursift.functions import bm25
-from hoursift.functions.logic import fingerprint
+from hoursift.functions.logic import evaluated_once, fingerprint
 from hoursift.operators.collection import Collection
 from hoursift.operators.ordering import number_rows
 from hoursift.plans.query import Query
@@ -66,27 +66,30 @@ def score(
     doc = collection.doc
     scorer = Scorer(doc, k1, b)
     scored = {"score": query, **(also or {})}
-    columns = {name: one.score(doc, scorer) for name, one in scored.items()}
-    columns.update(query.details(doc) if details else {})
+    columns = [one.score(doc, scorer).alias(name) for name, one in scored.items()]
+    if details:
+        columns.append(F.inline(F.array(query.details(doc))))
     hits = collection.matching(query).rows
     if per_hour and scorer.measured_fields:
         analyzed = collection.analyzed(*scorer.measured_fields).rows
         hits = hits.join(scorer.measure(analyzed, per=["date"]), "date")
     else:
         hits = _with_statistics(hits, _measure(collection, scorer))
-    return hits.withColumns(columns).select(*doc.record_columns(), *columns)
+    return hits.select(*doc.record_columns(), *columns)
 
 
 def score_each(collection: Collection, queries: Mapping[str, Query]) -> DataFrame:
     """Score named queries together: ``query_name``, ``score`` and details for each hit."""
     doc = collection.doc
     scorer = Scorer(doc)
-    columns = {
-        name: {"score": query.score(doc, scorer), **query.details(doc)}
-        for name, query in queries.items()
-    }
+
+    def scored_details(query: Query) -> Column:
+        hit_score = query.score(doc, scorer)
+        return evaluated_once(query.details(doc), lambda found: found.withField("score", hit_score))
+
+    facts = [scored_details(query) for query in queries.values()]
     measured = collection.with_rows(_with_statistics(collection.rows, _measure(collection, scorer)))
-    return measured.label_hits(queries, columns)
+    return measured.describe_hits(queries, facts)
 
 
 def top_k(scored: DataFrame, key: str, k: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from hoursift.functions.hours import Instant, labels_between
 from hoursift.operators.collection import Collection
-from hoursift.sources.hourly import balanced, list_folders, read_folders, write_folders
+from hoursift.sources.hourly import list_folders, read_folders, spread, write_folders
 from hoursift.sources.scratch import stage
 
 # 2^14 registers: at most 16 KB per hour, and a standard error of 0.8 percent.
@@ -23,6 +23,7 @@ _VOCABULARY_SCHEMA = "tokens long, sketch binary, date string"
 # percent of false positives.
 _TERMS_PER_BLOCK = 4
 _BITS_PER_TERM = 5
+_BLOCKS_PER_FILE = 1 << 22
 _FILTER_SCHEMA = "blocks long, block long, bits long, date string"
 
 _MERGE_GROUPS = 1024
@@ -46,7 +47,7 @@ def save_vocabulary_sketches(collection: Collection, field: str, path: str) -> l
             F.hll_sketch_agg("term", _HLL_REGISTER_BITS).alias("sketch"),
         )
     )
-    return write_folders(sketches, path, "date", replace=True)
+    return write_folders(spread(sketches, "date"), path, "date", replace=True)
 
 
 def estimate_vocabulary(
@@ -92,7 +93,8 @@ def save_term_filters(collection: Collection, field: str, path: str) -> list[str
         .groupBy("date", "blocks", _block_of(F.col("hash"), F.col("blocks")).alias("block"))
         .agg(F.bit_or(_bits_of(F.col("hash"))).alias("bits"))
     )
-    return write_folders(balanced(filters), path, "date", replace=True)
+    by_file = spread(filters, "date", F.floor(F.col("block") / _BLOCKS_PER_FILE))
+    return write_folders(by_file, path, "date", replace=True)
 
 
 def possible_hours(

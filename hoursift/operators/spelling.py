@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoursift.functions.edits import MAX_EDITS
 from hoursift.operators.collection import Collection
 from hoursift.operators.ordering import top_per_group
+from hoursift.sources.hourly import spread
 from hoursift.sources.scratch import stage
 
 # In a pattern this stands for any one character. It occurs in no token, and neither does a space.
@@ -29,13 +30,15 @@ def suggest(collection: Collection, field: str, terms: DataFrame, count: int = 3
     vocabulary = stage(held.groupBy("term").agg(F.count("*").alias("doc_freq")), "vocabulary").rows
     asked = terms.select("term").where(F.col("term") != "").distinct()
     unknown = asked.join(vocabulary, "term", "left_anti")
-    unknown = stage(unknown.where(_near_in_length(vocabulary)), "unknown-terms").rows
+    unknown = spread(stage(unknown.where(_near_in_length(vocabulary)), "unknown").rows, "term")
 
-    tokens = _spread(vocabulary.where(_near_in_length(unknown))).toDF("suggestion", "doc_freq")
+    choices = _promising(_blanks(spread(vocabulary.where(_near_in_length(unknown)), "term")), unknown)
+    pattern = _blanked(_blanked(F.col("term"), F.col("later")), F.col("earlier"))
+    tokens = choices.select(pattern, "term", "doc_freq").toDF("pattern", "suggestion", "doc_freq")
     commonest = [F.desc("doc_freq"), "suggestion"]
-    filed = top_per_group(_blanked(tokens), ["pattern"], commonest, count, "_place")
+    filed = top_per_group(tokens, ["pattern"], commonest, count, "_place")
     candidates = (
-        _edited(_spread(unknown))
+        _edited(unknown)
         .join(filed, "pattern")
         .groupBy("term", "suggestion", "doc_freq")
         .agg(F.min("edits").alias("edits"))
@@ -44,10 +47,16 @@ def suggest(collection: Collection, field: str, terms: DataFrame, count: int = 3
     return best.select("term", "suggestion_rank", "suggestion", "edits", "doc_freq")
 
 
-def _spread(words: DataFrame) -> DataFrame:
-    """Use all shuffle partitions, because each small row is about to become very many."""
-    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return words.repartition(partitions, "term")
+def _promising(patterns: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Drop, before they are shuffled, most of the patterns that no unknown term can lead to.
+
+    Apart from its blanks, a useful pattern has the characters of an unknown term less at most two,
+    in some order. This only saves work, so it is skipped if there are too many terms to broadcast.
+    """
+    wanted = stage(_blanks(unknown).select("characters").distinct(), "characters")
+    if not wanted.fits_broadcast():
+        return patterns
+    return patterns.join(wanted.for_lookup(), "characters", "left_semi")
 
 
 def _near_in_length(others: DataFrame) -> Column:
@@ -57,20 +66,27 @@ def _near_in_length(others: DataFrame) -> Column:
     return F.length("term").isin(sorted({length + step for length in lengths for step in reach}))
 
 
-def _blanked(tokens: DataFrame) -> DataFrame:
-    """Each token with every ``pattern`` that blanks out none, one or two of its characters."""
-    word, later, earlier = F.col("suggestion"), F.col("_later"), F.col("_earlier")
-
-    def blank(pattern: Column, place: Column) -> Column:
-        return F.when(place == 0, pattern).otherwise(F.overlay(pattern, F.lit(_ANY), place))
+def _blanks(words: DataFrame) -> DataFrame:
+    """Each term with every choice of none, one or two places to blank out; 0 is no place.
 
+    ``characters`` is a checksum of what remains that does not depend on its order.
+    """
+    later, earlier, codes = F.col("later"), F.col("earlier"), F.col("codes")
+    each_code = F.transform(F.split("term", ""), lambda one: F.shiftright(F.xxhash64(one), 16))
+    checksum = F.aggregate(each_code, F.lit(0).cast("long"), lambda so_far, code: so_far + code)
+    coded = F.struct(F.array_prepend(each_code, 0).alias("codes"), checksum.alias("checksum"))
     return (
-        tokens.withColumn("_later", F.explode(F.sequence(F.lit(0), F.length(word))))
-        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
-        .select(*tokens.columns, blank(blank(word, later), earlier).alias("pattern"))
+        words.select("*", F.inline(F.array(coded)))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.length("term"))))
+        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
+        .withColumn("characters", F.col("checksum") - codes[later] - codes[earlier])
     )
 
 
+def _blanked(word: Column, place: Column) -> Column:
+    return F.when(place == 0, word).otherwise(F.overlay(word, F.lit(_ANY), place))
+
+
 def _edited(terms: DataFrame) -> DataFrame:
     """Each term with every ``pattern`` that one or two ``edits`` make of it."""
     rest = F.replace("term", F.lit(_ANY), F.lit(" ")).alias("rest")

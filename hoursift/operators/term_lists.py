@@ -33,8 +33,8 @@ def phrase_key(terms: Column) -> Column:
 
 
 def prefix_key(prefix: Column) -> Column:
-    """The key that stands for every token with a prefix."""
-    return F.concat(prefix, F.lit(_PREFIX_MARK))
+    """The key that stands for every token with a prefix; null if no token can have it."""
+    return F.when(~prefix.contains(" "), F.concat(prefix, F.lit(_PREFIX_MARK)))
 
 
 def single_terms(phrases: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def _found_in_row(tokens: str, keys: list[str]) -> str:
         return f"flatten(transform({tokens}, (token, place) -> {found}))"
 
     prefixes = [key for key in keys if key.endswith(_PREFIX_MARK)]
-    phrases = [key for key in keys if " " in key and not key.endswith(_PREFIX_MARK)]
+    phrases = [key for key in keys if " " in key]
     words = set(keys).difference(prefixes, phrases)
     parts = ["cast(array() AS array<string>)"]
     if words:

@@ -25,7 +25,8 @@ class Boolean(Query):
     Beside a ``must`` or ``filter`` clause, ``should`` clauses are optional unless
     ``min_should_match`` says otherwise. On their own at least one is needed, so a query without
     clauses, or with only forbidden ones, matches nothing. A clause on a missing value is false.
-    The score adds up the matching ``must`` and ``should`` clauses.
+    The score adds up the matching ``must`` and ``should`` clauses, and the details count the latter
+    as ``should_matches``.
     """
 
     must: Sequence[Query] = ()
@@ -59,8 +60,9 @@ class Boolean(Query):
         optional = [_score_or_zero(clause, doc, scorer) for clause in self.should]
         return total([*required, *optional]).cast("double")
 
-    def details(self, doc: Document) -> dict[str, Column]:
-        return {"should_matches": count_true(clause.matches(doc) for clause in self.should)}
+    def details(self, doc: Document) -> Column:
+        matched = count_true(clause.matches(doc) for clause in self.should)
+        return F.when(self.matches(doc), F.struct(matched.alias("should_matches")))
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ class _Rescored(Query):
     def may_match(self, doc: Document) -> Column:
         return self.query.may_match(doc)
 
-    def details(self, doc: Document) -> dict[str, Column]:
+    def details(self, doc: Document) -> Column:
         return self.query.details(doc)
 
 

@@ -9,28 +9,24 @@ from itertools import combinations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoursift.functions.logic import all_of, any_of, array_sum, total
-from hoursift.plans.fields import Document
+from hoursift.functions.logic import all_of
+from hoursift.plans.compound import Boolean
+from hoursift.plans.positional import PositionalQuery, check_distance
 from hoursift.plans.query import Query
-from hoursift.plans.scorer import Scorer
-from hoursift.plans.terms import Term, Terms
-
-# Far more than any document's length, and small enough for position arithmetic not to overflow.
-MAX_SLOP = 1 << 29
+from hoursift.plans.terms import Term, TermQuery
 
 
 @dataclass(frozen=True)
-class Phrase(Query):
+class Phrase(PositionalQuery):
     """Words that follow each other in a text field.
 
     Each entry of ``words`` is a token, a list of alternative tokens, or ``None`` for any one token
     between two others.
 
     With ``slop``, words may be out of place. Give each word its own position in the text and
-    subtract its offset in the phrase: the match costs the largest result minus the smallest. So a
-    word in between costs 1, and swapping two words costs 2.
-
-    The words' idfs add up, and each match adds ``1 / (1 + cost)`` to the BM25 frequency.
+    subtract its offset in the phrase: the match's gap is the largest result minus the smallest. So
+    a word in between makes a gap of 1, and swapping two words one of 2. Equal words that trade places
+    are still the same match.
     """
 
     field: str
@@ -42,8 +38,9 @@ class Phrase(Query):
             raise TypeError("words must be a list of tokens, not one string")
         if not self.words or self.words[0] is None or self.words[-1] is None:
             raise ValueError("a phrase starts and ends with a word")
-        if not 0 <= self.slop <= MAX_SLOP:
-            raise ValueError(f"slop must be from 0 to {MAX_SLOP}, not {self.slop}")
+        if not all(choices for choices, _ in self._slots()):
+            raise ValueError("a list of alternatives cannot be empty")
+        check_distance("slop", self.slop)
         distinct = {frozenset(choices) for choices, _ in self._slots()}
         if self.slop and any(one & other for one, other in combinations(distinct, 2)):
             raise ValueError("with slop, two lists of alternatives must be equal or disjoint")
@@ -56,9 +53,14 @@ class Phrase(Query):
             if word is not None
         ]
 
-    def occurrences(self, doc: Document) -> Column:
-        """An array with the ``start`` and ``cost`` of each match."""
-        tokens = doc.tokens(self.field)
+    def needs(self) -> Query:
+        each_word = [[Term(self.field, word) for word in choices] for choices, _ in self._slots()]
+        return Boolean(must=[Boolean(should=alternatives) for alternatives in each_word])
+
+    def scored_words(self) -> list[TermQuery]:
+        return [Term(self.field, word) for choices, _ in self._slots() for word in choices]
+
+    def occurrences(self, tokens: Column) -> Column:
         return self._loose_occurrences(tokens) if self.slop else self._exact_occurrences(tokens)
 
     def _exact_occurrences(self, tokens: Column) -> Column:
@@ -67,12 +69,12 @@ class Phrase(Query):
                 (F.get(tokens, start + offset) if offset else token).isin(choices)
                 for choices, offset in self._slots()
             )
-            return F.when(found, F.struct(start.alias("start"), F.lit(0).alias("cost")))
+            return F.when(found, F.struct(start.alias("start"), F.lit(0).alias("gap")))
 
         return F.array_compact(F.transform(tokens, match_at))
 
     def _loose_occurrences(self, tokens: Column) -> Column:
-        """The cheapest match at each origin, the smallest of position minus offset in a match.
+        """The tightest match at each origin, the smallest of position minus offset in a match.
 
         From an origin, each word takes the first free position at or after its own place. Equal
         words are handled one after the other, so each only has to pass the one before it. The work
@@ -111,37 +113,10 @@ class Phrase(Query):
             def judge(taken: Column) -> Column:
                 moves = F.zip_with(taken, slots, lambda at, slot: at - slot["offset"] - origin)
                 complete = F.forall(taken, lambda at: at.isNotNull()) & (F.array_min(moves) == 0)
-                start, cost = F.array_min(taken), F.array_max(moves)
-                return F.when(complete, F.struct(start.alias("start"), cost.alias("cost")))
+                start, gap = F.array_min(taken), F.array_max(moves)
+                return F.when(complete, F.struct(start.alias("start"), gap.alias("gap")))
 
             return F.aggregate(slots, F.array().cast("array<int>"), place_word, judge)
 
         origins = F.array_distinct(F.flatten(F.transform(slots, origins_of)))
         return F.array_compact(F.transform(origins, match_from))
-
-    def fields(self) -> set[str]:
-        return {self.field}
-
-    def matches(self, doc: Document) -> Column:
-        has_words = all_of(
-            any_of(Term(self.field, word).matches(doc) for word in choices)
-            for choices, _ in self._slots()
-        )
-        return has_words & (F.size(self.occurrences(doc)) > 0)
-
-    def may_match(self, doc: Document) -> Column:
-        return all_of(Terms(self.field, choices).may_match(doc) for choices, _ in self._slots())
-
-    def score(self, doc: Document, scorer: Scorer) -> Column:
-        words = [word for choices, _ in self._slots() for word in choices]
-        frequency = array_sum(self.occurrences(doc), lambda match: 1 / (1 + match["cost"]))
-        rarity = total(scorer.idf(Term(self.field, word)) for word in words)
-        return rarity * scorer.saturation(self.field, frequency)
-
-    def details(self, doc: Document) -> dict[str, Column]:
-        found = self.occurrences(doc)
-        return {
-            "occurrences": F.size(found),
-            "first_pos": F.array_min(found["start"]),
-            "distance": F.array_min(found["cost"]),
-        }

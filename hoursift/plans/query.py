@@ -34,9 +34,9 @@ class Query(ABC):
         """The score of a hit. Queries without a notion of relevance give 1."""
         return F.lit(1.0)
 
-    def details(self, doc: Document) -> dict[str, Column]:
-        """Named columns that say how a hit matched."""
-        return {}
+    def details(self, doc: Document) -> Column:
+        """For a hit, a struct that says how it matched; null for any other document."""
+        return F.when(self.matches(doc), F.struct())
 
 
 @dataclass(frozen=True)

@@ -11,16 +11,15 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoursift.functions.logic import any_of, array_sum, evaluated_once, total
+from hoursift.functions.logic import any_of, evaluated_once
 from hoursift.plans.compound import Boolean
-from hoursift.plans.fields import Document
-from hoursift.plans.phrases import MAX_SLOP
+from hoursift.plans.positional import MAX_DISTANCE, PositionalQuery, check_distance
 from hoursift.plans.query import Query
-from hoursift.plans.scorer import Scorer
 from hoursift.plans.terms import TermQuery
 
 _MOST_NEAR_CLAUSES = 63
@@ -47,11 +46,10 @@ def _least_per(spans: Column, *keys: str) -> Column:
     return evaluated_once(F.sort_array(spans), first_of_each)
 
 
-class SpanQuery(Query):
+class SpanQuery(PositionalQuery):
     """The documents with at least one span.
 
-    Any term query, such as ``Term``, ``Prefix`` or ``Fuzzy``, can be a clause of a span query. The
-    clauses' idfs add up, and each span adds ``1 / (1 + gap)`` to the BM25 frequency.
+    Any term query, such as ``Term``, ``Prefix`` or ``Fuzzy``, can be a clause of a span query.
     """
 
     @abstractmethod
@@ -62,47 +60,9 @@ class SpanQuery(Query):
     def longest(self) -> int:
         """The most tokens that one span can cover."""
 
-    @abstractmethod
-    def needs(self) -> Query:
-        """A query without positions that every hit matches."""
-
-    @abstractmethod
-    def words(self) -> list[TermQuery]:
-        """The term queries that count towards the score."""
-
-    def fields(self) -> set[str]:
-        return self.needs().fields()
-
-    def _only_field(self) -> str:
-        field, *others = self.fields()
-        if others:
-            raise ValueError(f"a span lies in one field, not in {sorted(self.fields())}")
-        return field
-
-    def spans(self, doc: Document) -> Column:
-        """All spans of a document."""
-        tokens = doc.tokens(self._only_field())
+    def occurrences(self, tokens: Column) -> Column:
         return self.starting_in(tokens, F.lit(0), F.size(tokens))
 
-    def matches(self, doc: Document) -> Column:
-        return self.needs().matches(doc) & (F.size(self.spans(doc)) > 0)
-
-    def may_match(self, doc: Document) -> Column:
-        return self.needs().may_match(doc)
-
-    def score(self, doc: Document, scorer: Scorer) -> Column:
-        frequency = array_sum(self.spans(doc), lambda span: 1 / (1 + span["gap"]))
-        rarity = total(map(scorer.idf, {repr(word): word for word in self.words()}.values()))
-        return rarity * scorer.saturation(self._only_field(), frequency)
-
-    def details(self, doc: Document) -> dict[str, Column]:
-        spans = self.spans(doc)
-        return {
-            "occurrences": F.size(spans),
-            "first_pos": F.array_min(spans["start"]),
-            "distance": F.array_min(spans["gap"]),
-        }
-
 
 Clause = SpanQuery | TermQuery
 
@@ -126,7 +86,7 @@ class _Word(SpanQuery):
     def needs(self) -> Query:
         return self.query
 
-    def words(self) -> list[TermQuery]:
+    def scored_words(self) -> list[TermQuery]:
         return [self.query]
 
 
@@ -152,10 +112,29 @@ class SpanNear(SpanQuery):
     def __post_init__(self) -> None:
         if not 1 <= len(self.clauses) <= _MOST_NEAR_CLAUSES:
             raise ValueError(f"SpanNear takes from 1 to {_MOST_NEAR_CLAUSES} clauses")
-        if not 0 <= self.slop <= MAX_SLOP:
-            raise ValueError(f"slop must be from 0 to {MAX_SLOP}, not {self.slop}")
+        check_distance("slop", self.slop)
 
     def starting_in(self, tokens: Column, first: Column, count: Column) -> Column:
+        if self.in_order and all(isinstance(clause, TermQuery) for clause in self.clauses):
+            return self._words_in_order(tokens, first, count)
+        return self._any_arrangement(tokens, first, count)
+
+    def _words_in_order(self, tokens: Column, first: Column, count: Column) -> Column:
+        """Single words in order leave no choice: the nearest next word is always the best."""
+
+        def followed_by(spans: Column, word: TermQuery) -> Column:
+            def extend(span: Column) -> Column:
+                ahead = F.slice(tokens, span["end"] + 1, self.slop + 1 - span["gap"])
+                place = F.array_position(F.transform(ahead, word.accepts), True).cast("int")
+                longer = _span(span["start"], span["end"] + place, span["gap"] + place - 1)
+                return F.when(place > 0, longer)
+
+            return F.array_compact(F.transform(spans, extend))
+
+        opening, *others = self.clauses
+        return reduce(followed_by, others, _Word(opening).starting_in(tokens, first, count))
+
+    def _any_arrangement(self, tokens: Column, first: Column, count: Column) -> Column:
         """Grow partial matches from left to right; ``used`` has one bit per clause taken."""
 
         def extend(partial: Column) -> Column:
@@ -187,13 +166,13 @@ class SpanNear(SpanQuery):
         return F.transform(_least_per(complete, "start"), lambda match: match.dropFields("used"))
 
     def longest(self) -> int:
-        return min(self.slop + sum(_spans_of(c).longest() for c in self.clauses), MAX_SLOP)
+        return min(self.slop + sum(_spans_of(c).longest() for c in self.clauses), MAX_DISTANCE)
 
     def needs(self) -> Query:
         return Boolean(must=[_spans_of(clause).needs() for clause in self.clauses])
 
-    def words(self) -> list[TermQuery]:
-        return [word for clause in self.clauses for word in _spans_of(clause).words()]
+    def scored_words(self) -> list[TermQuery]:
+        return [word for clause in self.clauses for word in _spans_of(clause).scored_words()]
 
 
 @dataclass(frozen=True)
@@ -216,8 +195,8 @@ class SpanOr(SpanQuery):
     def needs(self) -> Query:
         return Boolean(should=[_spans_of(clause).needs() for clause in self.clauses])
 
-    def words(self) -> list[TermQuery]:
-        return [word for clause in self.clauses for word in _spans_of(clause).words()]
+    def scored_words(self) -> list[TermQuery]:
+        return [word for clause in self.clauses for word in _spans_of(clause).scored_words()]
 
 
 @dataclass(frozen=True)
@@ -240,8 +219,8 @@ class _SpanFilter(SpanQuery):
     def needs(self) -> Query:
         return _spans_of(self.clause).needs()
 
-    def words(self) -> list[TermQuery]:
-        return _spans_of(self.clause).words()
+    def scored_words(self) -> list[TermQuery]:
+        return _spans_of(self.clause).scored_words()
 
 
 @dataclass(frozen=True)
@@ -292,8 +271,8 @@ class SpanNot(_SpanComparison):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if not (0 <= self.before <= MAX_SLOP and 0 <= self.after <= MAX_SLOP):
-            raise ValueError(f"before and after must be from 0 to {MAX_SLOP}")
+        check_distance("before", self.before)
+        check_distance("after", self.after)
 
     def keeps(self, tokens: Column, span: Column) -> Column:
         start, end = span["start"] - self.before, span["end"] + self.after
@@ -307,8 +286,8 @@ class _SpanNesting(_SpanComparison):
     def needs(self) -> Query:
         return Boolean(must=[super().needs(), _spans_of(self.other).needs()])
 
-    def words(self) -> list[TermQuery]:
-        return super().words() + _spans_of(self.other).words()
+    def scored_words(self) -> list[TermQuery]:
+        return super().scored_words() + _spans_of(self.other).scored_words()
 
 
 def _encloses(outer: Column, inner: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hoursift.functions.edits import MAX_EDITS, edit_distance
-from hoursift.functions.logic import all_of, array_sum
+from hoursift.functions.logic import all_of, array_sum, evaluated_once
 from hoursift.functions.text import escape_regex, mentions_any, sql_string, term_frequency
 from hoursift.plans.fields import NUMBER, TEXT, Document, tokens_column
 from hoursift.plans.query import Query
@@ -29,7 +29,10 @@ _MOST_FRAGMENTS = 8
 
 @dataclass(frozen=True)
 class TermQuery(Query):
-    """The documents in which some term of a field is accepted."""
+    """The documents in which some term of a field is accepted.
+
+    The details are the distinct ``matched_terms`` in order, and their number of ``occurrences``.
+    """
 
     field: str
 
@@ -63,8 +66,15 @@ class TermQuery(Query):
             return mentions_any(doc.raw_text(self.field), fragments)
         return F.lit(True)
 
-    def details(self, doc: Document) -> dict[str, Column]:
-        return {"matched_terms": F.sort_array(self.matched_terms(doc))}
+    def details(self, doc: Document) -> Column:
+        return evaluated_once(
+            self.occurrences(doc),
+            lambda found: F.when(F.size(found) > 0, F.struct(*self._facts(found))),
+        )
+
+    def _facts(self, found: Column) -> list[Column]:
+        matched = F.sort_array(F.array_distinct(found))
+        return [matched.alias("matched_terms"), F.size(found).alias("occurrences")]
 
 
 @dataclass(frozen=True)
@@ -134,9 +144,6 @@ class Synonyms(Terms):
     def score(self, doc: Document, scorer: Scorer) -> Column:
         return scorer.idf(self) * scorer.saturation(self.field, F.size(self.occurrences(doc)))
 
-    def details(self, doc: Document) -> dict[str, Column]:
-        return {"occurrences": F.size(self.occurrences(doc))}
-
 
 @dataclass(frozen=True)
 class Prefix(TermQuery):
@@ -217,7 +224,7 @@ class Fuzzy(TermQuery):
 
     An edit inserts, deletes or replaces a character, or swaps two neighbours. Every such spelling
     counts. Closer spellings score more, and all share the idf of the commonest, so that a rare
-    misspelling does not beat the word itself.
+    misspelling does not beat the word itself. The details include the fewest ``edits``.
     """
 
     word: str
@@ -245,9 +252,5 @@ class Fuzzy(TermQuery):
 
         return scorer.idf(self) * array_sum(self.matched_terms(doc), spelling_score)
 
-    def details(self, doc: Document) -> dict[str, Column]:
-        spellings = self.matched_terms(doc)
-        return {
-            "matched_terms": F.sort_array(spellings),
-            "edits": F.array_min(F.transform(spellings, self._edits)),
-        }
+    def _facts(self, found: Column) -> list[Column]:
+        return [*super()._facts(found), F.array_min(F.transform(found, self._edits)).alias("edits")]

@@ -21,10 +21,15 @@ class Folder:
         """Whether an entry, or by default the folder itself, exists."""
         return self._fs.exists(self._child(name))
 
-    def subfolders(self, pattern: str) -> list[str]:
-        """The names of the folders inside that match a glob pattern, in order."""
-        entries = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern, in order."""
+        entries = self._fs.globStatus(self._child(pattern))
+        if not entries:
+            return []
+        # Joined in the JVM: a call per entry would take a minute for some years of hour folders.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\n"))
 
     def size(self) -> int:
         """The bytes in all files below."""

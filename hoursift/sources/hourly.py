@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,21 +37,31 @@ def balanced(rows: DataFrame, column: str = "date") -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Use all shuffle partitions for rows that are small, but each cause much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def list_folders(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which a table has a folder ``<column>=<value>``, in order."""
-    names = Folder(spark, path).subfolders(f"{column}=*")
+    names = Folder(spark, path).names(f"{column}=*")
     return [name.removeprefix(f"{column}=") for name in names]
 
 
 def read_folders(
-    spark: SparkSession, path: str, schema: StructType, column: str, values: Sequence[str]
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    column: str,
+    values: Sequence[str],
+    files: str = "*.parquet",
 ) -> DataFrame:
-    """Read some existing folders of a table. Files in other folders are not even listed."""
+    """Read the matching ``files`` in some existing folders of a table. No other folder is listed."""
     if not values:
         return no_rows(spark, schema)
     folders = [f"{path}/{column}={value}" for value in values]
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
-    return rows.select(*schema.names)
+    reader = spark.read.schema(schema).options(basePath=path, pathGlobFilter=files)
+    return reader.parquet(*folders).select(*schema.names)
 
 
 def write_folders(
@@ -89,4 +99,4 @@ def load_hours(
     if not Folder(spark, path).exists():
         raise FileNotFoundError(path)
     hours = labels_between(list_folders(spark, path, "date"), epoch_ms(start) + HOUR_MS, end)
-    return read_folders(spark, path, schema, "date", hours)
+    return read_folders(spark, path, schema, "date", hours, files="*")

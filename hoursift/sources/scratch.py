@@ -59,10 +59,10 @@ class Staged:
     def for_lookup(self) -> DataFrame:
         """The table as the looked-up side of a join.
 
-        It is broadcast if it was measured to be small. Otherwise it enters the join as a plain
-        scan, which is the shape in which adaptive execution splits the other side's hot keys.
+        It is broadcast if it was measured to be small. Otherwise it enters a sort-merge join as a
+        plain scan, which is the shape in which adaptive execution splits the other side's hot keys.
         """
-        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
+        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows.hint("merge")
 
     def fits_broadcast(self) -> bool:
         """Whether the table is within the session's broadcast limits."""

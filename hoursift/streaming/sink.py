@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hoursift.sources.files import Folder
 from hoursift.sources.store import Batch, Store
 
 
@@ -25,21 +27,22 @@ def start_stream(
     After a crash Spark repeats the last micro-batch. Its number commits together with its rows, so
     a repeat of one that did commit is recognised and skipped.
     """
-    progress = f"stream:{name}"
+    progress, checkpoints = f"stream:{name}", Folder(store.spark, f"{store.path}/streams/{name}")
 
     def write_once(rows: DataFrame, number: int) -> None:
-        committed = store.state().properties.get(progress, -1)
-        if number < committed:
-            raise RuntimeError(f"the checkpoint of stream {name!r} is behind {store.path}")
+        checkpoint = json.loads(checkpoints.read_text("metadata"))["id"]
+        known, committed = store.state().properties.get(progress, (checkpoint, -1))
+        if known != checkpoint or number < committed:
+            raise RuntimeError(f"the checkpoint of stream {name!r} does not belong to {store.path}")
         if number > committed:
             with store.batch() as batch:
                 write(batch, rows)
-                batch.properties[progress] = number
+                batch.properties[progress] = (checkpoint, number)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.foreachBatch(write_once)
-        .option("checkpointLocation", f"{store.path}/streams/{name}")
+        .option("checkpointLocation", checkpoints.path)
         .trigger(**trigger)
         .start()
     )
