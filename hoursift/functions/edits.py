@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoursift.functions.text import escape_regex
+
 MAX_EDITS = 2
 
 
@@ -18,7 +20,7 @@ def edit_distance(token: Column, term: str, max_edits: int = MAX_EDITS) -> Colum
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, not {max_edits}")
     plain = F.levenshtein(token, F.lit(term))
-    distance = F.when(F.abs(F.length(token) - len(term)) > max_edits, None).when(token == term, 0)
+    distance = F.when(~_may_be_near(token, term, max_edits), None).when(token == term, 0)
     swaps = [term[:i] + term[i + 1] + term[i] + term[i + 2 :] for i in range(len(term) - 1)]
     if max_edits >= 1 and swaps:
         distance = distance.when(token.isin(swaps), 1)
@@ -28,6 +30,13 @@ def edit_distance(token: Column, term: str, max_edits: int = MAX_EDITS) -> Colum
     return distance
 
 
+def _may_be_near(token: Column, term: str, max_edits: int) -> Column:
+    """A quick test: each edit changes the length by at most one, and brings one new character."""
+    own = f"[{escape_regex(term)}]*+" if term else ""
+    few_new = token.rlike(rf"\A(?s:{own}.){{0,{max_edits}}}+{own}\z")
+    return (F.abs(F.length(token) - len(term)) <= max_edits) & few_new
+
+
 def _one_edit_beside_a_swap(token: Column, swaps: Column, pairs: int) -> Column:
     """Whether the token is a swapped term with one more edit that leaves the swapped pair alone."""
     places = F.sequence(F.lit(1), F.lit(pairs))

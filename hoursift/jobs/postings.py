@@ -10,7 +10,8 @@ from hoursift.jobs.indexing import indexed_posts, split_by_arrival
 from hoursift.jobs.tables import ARTICLES, new_index, post_records
 from hoursift.operators import postings
 from hoursift.operators.collection import Collection
-from hoursift.sources.hourly import balanced, read_folders, write_folders
+from hoursift.sources.hourly import read_folders, write_folders
+from hoursift.sources.layout import balanced
 from hoursift.sources.scratch import scratch_folder
 
 

@@ -20,7 +20,7 @@ from hoursift.operators.collection import Collection
 from hoursift.operators.documents import to_documents
 from hoursift.plans.fields import Field
 from hoursift.plans.query import Query
-from hoursift.sources.hourly import balanced
+from hoursift.sources.layout import balanced, folder_sizes
 from hoursift.sources.store import BATCH, Batch, Store
 
 DOCS = "docs"
@@ -74,16 +74,17 @@ class Index:
         with self.store.batch() as batch:
             return self.add(batch, records)
 
-    def add(self, batch: Batch, records: DataFrame, validated: bool = False) -> list[str]:
-        """``append`` as part of a larger batch. ``validated`` promises that all labels are valid."""
+    def add(self, batch: Batch, records: DataFrame) -> list[str]:
+        """``append`` as part of a larger batch."""
         _require_time_columns(records)
-        if not validated:
-            valid = is_hour_label(F.col("date"))
+        valid = is_hour_label(F.col("date"))
+        sizes = folder_sizes(records, F.when(valid, F.col("date")))
+        if sizes.pop(None, 0):
             batch.append(QUARANTINE, records.where(~valid).hint("rebalance"))
-            records = records.where(valid)
         batch.properties["fields"] = [asdict(field) for field in self.fields]
         # Tokens are made after the shuffle, so only the records themselves cross the network.
-        return batch.append(DOCS, self.documents(balanced(records)), "date", self.max_docs)
+        documents = self.documents(balanced(records.where(valid), "date", sizes))
+        return batch.append(DOCS, documents, "date", self.max_docs)
 
     def rewrite(self, batch: Batch, records: DataFrame, hours: Sequence[str]) -> None:
         """Make records, or documents read from this index, the whole content of some hours."""

@@ -160,22 +160,21 @@ def catch_up(index: Index, records: DataFrame, runs: DataFrame) -> list[str]:
     catch-up adds nothing. ``last_run_ms`` is stored only in an index that has such a column, or
     that this call creates.
     """
-    late = late_records(records.where(is_hour_label(F.col("date"))), runs)
+    late = stage(late_records(records.where(is_hour_label(F.col("date"))), runs), "late").rows
     with index.store.batch() as batch:
         if index.exists():
-            late = stage(late, "late-records").rows
             held = index.read_hours(hours_of(late)).records()
             record = fingerprint(*held.drop("last_run_ms").columns)
             known = lookup(held.select(record.alias("_record")).distinct(), "held-records")
             late = late.join(known, record == F.col("_record"), "left_anti")
             late = late if "last_run_ms" in held.columns else late.drop("last_run_ms")
-        return index.add(batch, late, validated=True)
+        return index.add(batch, late)
 
 
 def add_lines(index: Index, batch: Batch, parsed: DataFrame) -> None:
     """``index_lines`` as part of a larger batch."""
-    good = F.col("reason").isNull()
-    index.add(batch, parsed.where(good).drop("line", "reason"), validated=True)
+    parsed, good = stage(parsed, "parsed-lines").rows, F.col("reason").isNull()
+    index.add(batch, parsed.where(good).drop("line", "reason"))
     batch.append(REJECTED_LINES, parsed.where(~good).drop(*RECORD_COLUMNS).hint("rebalance"))
 
 

@@ -20,6 +20,7 @@ from hoursift.plans.compound import Boolean
 from hoursift.plans.fields import TEXT, text, tokens_column
 from hoursift.plans.query import Query
 from hoursift.plans.terms import TermQuery
+from hoursift.sources.layout import balanced
 from hoursift.sources.scratch import lookup
 from hoursift.sources.store import BATCH
 
@@ -28,31 +29,34 @@ POSTINGS = "postings"
 _REFRESHED_AT = "postings_version"
 
 
-def term_runs(tokens: Column, positions: bool = True) -> Column:
-    """For each distinct token of an array: its ``term``, ``tf`` and, if asked, ``positions``.
+def explode_terms(rows: DataFrame, positions: bool = True) -> DataFrame:
+    """Replace ``tokens`` by a row per distinct ``term``, with its ``tf`` and perhaps ``positions``.
 
-    The tokens are sorted and cut into runs within the row, so inverting needs no shuffle.
+    The tokens are sorted and cut into runs within each row, so inverting needs no shuffle.
     """
-    places = F.sequence(F.lit(0), F.size(tokens) - 1)
-    entries = F.arrays_zip(tokens.alias("term"), places.alias("pos")) if positions else tokens
-
-    def runs(ordered: Column) -> Column:
-        def term_at(index: Column) -> Column:
-            return F.get(ordered, index)["term"] if positions else F.get(ordered, index)
-
-        def run(start: Column, following: Column) -> Column:
-            length = F.coalesce(following, F.size(ordered)) - start
-            parts = [term_at(start).alias("term"), length.alias("tf")]
-            if positions:
-                parts.append(F.slice(ordered, start + 1, length)["pos"].alias("positions"))
-            return F.struct(*parts)
-
-        return evaluated_once(
-            F.filter(places, lambda index: ~term_at(index).eqNullSafe(term_at(index - 1))),
-            lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run),
-        )
-
-    return F.when(F.size(tokens) > 0, evaluated_once(F.sort_array(entries), runs))
+    tokens, ordered = F.col("tokens"), F.col("_ordered")
+    placed = F.arrays_zip(tokens, F.sequence(F.lit(0), F.size(tokens) - 1).alias("pos"))
+
+    def term_at(index: Column) -> Column:
+        return F.get(ordered, index)["tokens"] if positions else F.get(ordered, index)
+
+    def run(start: Column, following: Column) -> Column:
+        length = F.coalesce(following, F.size(ordered)) - start
+        parts = [term_at(start).alias("term"), length.alias("tf")]
+        if positions:
+            parts.append(F.slice(ordered, start + 1, length)["pos"].alias("positions"))
+        return F.struct(*parts)
+
+    places = F.sequence(F.lit(0), F.size(ordered) - 1)
+    runs = evaluated_once(
+        F.filter(places, lambda index: ~term_at(index).eqNullSafe(term_at(index - 1))),
+        lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run),
+    )
+    return (
+        rows.where(F.size(tokens) > 0)
+        .withColumn("_ordered", F.sort_array(placed if positions else tokens))
+        .select(*rows.drop("tokens").columns, F.inline(runs))
+    )
 
 
 def field_tokens(collection: Collection, fields: Sequence[str], *keep: str) -> DataFrame:
@@ -71,8 +75,7 @@ def invert(collection: Collection, *keep: str) -> DataFrame:
     ``field``, ``term``, ``tf`` and ``positions``.
     """
     fields = [field.name for field in collection.fields if field.kind == TEXT]
-    tokens = field_tokens(collection, fields, "date", *keep)
-    postings = tokens.select("date", *keep, "field", F.inline(term_runs(F.col("tokens"))))
+    postings = explode_terms(field_tokens(collection, fields, "date", *keep))
     return postings.sortWithinPartitions("date", "term")
 
 
@@ -91,7 +94,7 @@ def refresh_postings(index: Index) -> list[str]:
         with index.store.batch() as batch:
             documents = index.read_hours(hours)
             keyed = documents.rows.withColumnsRenamed({BATCH: "doc_batch", ROW: "doc_row"})
-            postings = invert(documents.with_rows(keyed), "doc_batch", "doc_row")
+            postings = invert(documents.with_rows(balanced(keyed)), "doc_batch", "doc_row")
             batch.rebuild(POSTINGS, postings, "date", hours)
             batch.properties[_REFRESHED_AT] = batch.number
     return hours

@@ -4,8 +4,8 @@ A node has ``node_id``, ``parent_id`` (null for a root), ``occur`` (``must``, ``
 or ``must_not``), ``kind``, ``terms`` and ``min_should_match``. The kinds are ``boolean``, ``term``,
 ``prefix``, ``phrase`` and ``all``; any other matches nothing. Nodes under no root are ignored.
 
-Each document is first cut down to the leaves that it matches. A small forest is then one expression
-in the same scan. A large or very deep one is evaluated with joins, level by level.
+A small forest becomes one expression in a single scan. A large or very deep one is evaluated with
+joins, level by level.
 """
 
 from __future__ import annotations
@@ -21,12 +21,14 @@ from hoursift.operators.ordering import number_rows
 from hoursift.operators.term_lists import FOUND, phrase_key, prefix_key, with_found
 from hoursift.sources.scratch import Staged, collect_if_few, lookup, stage
 
+Children = dict[int | None, list[Row]]
+
 _REQUIRED = ("must", "filter")
 _OCCURS = (*_REQUIRED, "should", "must_not")
 
-# Beyond this, nested expressions get too deep for Catalyst.
-_DEEPEST_EXPRESSION = 24
-_BETWEEN_KEYS = "  "
+# Beyond these, one expression is slower than joins, or too deep for Catalyst.
+_MOST_NODES_IN_EXPRESSION = 2_000
+_DEEPEST_EXPRESSION = 16
 
 
 def tree_hits(collection: Collection, field: str, nodes: DataFrame) -> DataFrame:
@@ -41,33 +43,37 @@ def tree_hits(collection: Collection, field: str, nodes: DataFrame) -> DataFrame
     forest = attached.select(
         "node_id", "parent_id", "occur", "kind", "min_should_match", key.alias("key")
     )
-    documents = with_found(collection, field, forest.select("key")).rows
     few = collect_if_few(forest)
-    roots = None if few is None else _matching_roots(few)
-    if roots is None:
-        hits = _hits_by_level(with_ids(documents), stage(forest, "query-nodes").rows)
+    children: Children = defaultdict(list)
+    for node in few or ():
+        children[node["parent_id"]].append(node)
+    if few is not None and _fits_one_expression(children):
+        hits = _hits_in_place(collection, field, children)
     else:
-        # One string is searched several times faster than an array, and every leaf searches it.
-        leaves = F.concat(F.lit(_BETWEEN_KEYS), F.array_join(FOUND, _BETWEEN_KEYS), F.lit(_BETWEEN_KEYS))
-        marked = documents.withColumn("_leaves", F.explode(F.array(leaves)))
-        hits = marked.withColumn("root_id", F.explode(roots))
+        forest = stage(forest, "query-nodes").rows
+        hits = _hits_by_level(with_ids(with_found(collection, field, forest.select("key")).rows), forest)
     return hits.select("root_id", *collection.doc.record_columns())
 
 
-def _matching_roots(nodes: list[Row]) -> Column | None:
-    """An array of the roots that a document matches; ``None`` if a tree is too deep for that."""
-    children: dict[int | None, list[Row]] = defaultdict(list)
-    for node in nodes:
-        children[node["parent_id"]].append(node)
-    level = children[None]
+def _fits_one_expression(children: Children) -> bool:
+    level, size = children[None], 0
     for _ in range(_DEEPEST_EXPRESSION):
+        size += len(level)
         level = [child for node in level for child in children[node["node_id"]]]
-    if level:
-        return None
+    return not level and size <= _MOST_NODES_IN_EXPRESSION
+
+
+def _hits_in_place(collection: Collection, field: str, children: Children) -> DataFrame:
+    """Test each distinct leaf once, as a substring of the spaced tokens, then combine the results.
+
+    The expressions are SQL because the column API would make thousands of calls to the JVM.
+    """
+    leaves: dict[str, str] = {}
 
     def condition(node: Row) -> str:
         if node["key"] is not None:
-            return f"contains(_leaves, {sql_string(_BETWEEN_KEYS + node['key'] + _BETWEEN_KEYS)})"
+            wanted = node["key"][:-1] if node["kind"] == "prefix" else f"{node['key']} "
+            return leaves.setdefault(f" {wanted}", f"_leaf{len(leaves)}")
         if node["kind"] != "boolean":
             return str(node["kind"] == "all")
 
@@ -86,7 +92,16 @@ def _matching_roots(nodes: list[Row]) -> Column | None:
         return f"({' AND '.join(tests)})"
 
     ids = [f"if({condition(root)}, {root['node_id']}L, NULL)" for root in children[None]]
-    return F.expr(f"array_compact(cast(array({', '.join(ids)}) AS array<bigint>))")
+    tests = [f"contains(_spaced, {sql_string(part)}) AS {name}" for part, name in leaves.items()]
+    tokens = collection.doc.tokens(field)
+    spaced = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+    return (
+        collection.analyzed(field)
+        .rows.withColumn("_spaced", F.coalesce(F.when(F.size(tokens) > 0, spaced), F.lit("")))
+        .selectExpr("*", *tests)
+        .withColumn("root_id", F.explode(F.expr(f"array({', '.join(ids)})").cast("array<long>")))
+        .where(F.col("root_id").isNotNull())
+    )
 
 
 def _hits_by_level(documents: DataFrame, forest: DataFrame) -> DataFrame:

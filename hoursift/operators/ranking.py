@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoursift.functions import bm25
-from hoursift.functions.logic import evaluated_once, fingerprint
+from hoursift.functions.logic import evaluated_once
 from hoursift.operators.collection import Collection
 from hoursift.operators.ordering import number_rows
 from hoursift.plans.query import Query
@@ -141,7 +141,7 @@ def search_after(
     place = F.struct(
         (-F.round("score", SCORE_DECIMALS)).alias("score"),
         F.col(key).alias("key"),
-        F.hex(fingerprint(*record)).alias("content"),
+        _content_hash(collection.records().schema).alias("content"),
     )
     hits = _with_statistics(collection.matching(query).rows, cursor.statistics)
     hits = hits.select(*record, hit_score).withColumn("_place", F.explode(F.array(place)))
@@ -156,6 +156,15 @@ def search_after(
     return Page(page.withColumn("hit_rank", hit_rank).drop("_place"), _advanced(cursor, places))
 
 
+def _content_hash(schema: StructType) -> Column:
+    """A number that orders records with equal score and key. Spark cannot hash maps as they are."""
+    values = [
+        F.to_json(column.name) if "map<" in column.simpleString() else F.col(column.name)
+        for column in schema
+    ]
+    return F.xxhash64(*values, *map(F.isnull, schema.names))
+
+
 def _advanced(cursor: Cursor, places: list[tuple[Any, ...]]) -> Cursor:
     if not places:
         return cursor

@@ -17,7 +17,7 @@ from hoursift.functions.logic import is_true
 from hoursift.functions.text import term_set
 from hoursift.operators.collection import Collection
 from hoursift.operators.ordering import top_per_group
-from hoursift.operators.postings import field_tokens, term_runs
+from hoursift.operators.postings import explode_terms, field_tokens
 from hoursift.operators.ranking import best_first
 from hoursift.operators.vocabulary import ANY_TERM, with_any_term
 from hoursift.sources.scratch import lookup, stage
@@ -44,12 +44,9 @@ def weighted_postings(
     is read once, however often the result is used.
     """
     term = F.col("term")
-    postings = field_tokens(collection, fields, key).select(
-        key,
-        "field",
-        F.size("tokens").alias("length"),
-        F.inline(term_runs(with_any_term(F.col("tokens")), positions=False)),
-    )
+    sized = field_tokens(collection, fields, key).withColumn("length", F.size("tokens"))
+    marked = sized.withColumn("tokens", with_any_term(F.col("tokens")))
+    postings = explode_terms(marked, positions=False)
     if terms is not None:
         wanted = terms.select(F.explode(F.array(term, F.lit(ANY_TERM))).alias("term")).distinct()
         postings = postings.join(lookup(wanted, "wanted-terms"), "term", "left_semi")
@@ -82,18 +79,20 @@ def judged_pairs(
 ) -> DataFrame:
     """The ``mean_grade`` of each judged pair of a known search and document, with ``held_out``."""
     roles = searches.select("search_id", is_true(F.col("held_out")).alias("held_out"))
-    return (
+    pairs = (
         judgments.where(F.col("grade").between(LOWEST_GRADE, HIGHEST_GRADE))
         .groupBy("search_id", key)
         .agg(F.avg("grade").alias("mean_grade"))
         .join(collection.rows.select(key), key, "left_semi")
         .join(roles, "search_id")
     )
+    return stage(pairs, "judged-pairs").rows
 
 
 def matched_postings(pairs: DataFrame, terms: DataFrame, postings: DataFrame, key: str) -> DataFrame:
-    """Each pair with each term of its search, and with that term's postings in its document."""
-    return pairs.join(terms, "search_id", "left").join(postings, [key, "term"], "left")
+    """Each pair with its document's postings for its search's terms, and once with no posting."""
+    matched = pairs.join(terms, "search_id").join(postings, [key, "term"])
+    return matched.unionByName(pairs, allowMissingColumns=True)
 
 
 def ranking_quality(
@@ -111,7 +110,7 @@ def ranking_quality(
     Gives ``search_id``, ``held_out``, the pairs ``judged``, ``k1``, ``b`` and ``ndcg``: the
     discounted gain of the first ``depth`` ranks, relative to that of the best possible order.
     """
-    pairs = stage(judged_pairs(collection, key, searches, judgments), "judged-pairs").rows
+    pairs = judged_pairs(collection, key, searches, judgments)
     terms = search_terms(searches)
     scored = (
         matched_postings(pairs, terms, weighted_postings(collection, [field], key, terms), key)

@@ -62,16 +62,16 @@ def propose_synonyms(
 def usage_profiles(texts: DataFrame, window: int, min_count: int) -> DataFrame:
     """Each ``term`` with its ``profile``: a map of unit length from its most telling neighbours."""
     counts = stage(_neighbour_counts(texts, window, min_count), "neighbours").rows
-    alone = F.col("context").isNull()
+    alone = F.col("term").isNotNull()
     all_tokens = counts.where(alone).select(F.sum("count")).scalar()
-    frequencies = lookup(counts.where(alone).select("term", "count"), "term-frequencies")
-    together = counts.where(~alone)
+    frequencies = lookup(counts.where(alone).select("one", "term", "count"), "term-frequencies")
+    together = counts.where(~alone).select("one", "other", "count")
     seen = F.col("count")
     expected = 2.0 * window * F.col("term_count") * F.col("context_count") / all_tokens
     telling = (
-        together.union(together.select("context", "term", "count"))
-        .join(frequencies.toDF("term", "term_count"), "term")
-        .join(frequencies.toDF("context", "context_count"), "context")
+        together.union(together.select("other", "one", "count"))
+        .join(frequencies.toDF("one", "term", "term_count"), "one")
+        .join(frequencies.toDF("other", "context", "context_count"), "other")
         # Chance pairs of rare words get huge ratios, so each count is lowered by its own noise.
         .select("term", "context", F.log((seen - 1.5 * F.sqrt(seen)) / expected).alias("weight"))
         .where(F.col("weight") > 0)
@@ -85,9 +85,13 @@ def usage_profiles(texts: DataFrame, window: int, min_count: int) -> DataFrame:
 
 
 def _neighbour_counts(texts: DataFrame, window: int, min_count: int) -> DataFrame:
-    """How often two terms stand near each other, and, with a null ``context``, one term at all."""
+    """How often the terms with the hashes ``one`` and ``other`` stand near each other.
+
+    A term is also paired with itself once per occurrence, and only that row names the ``term``.
+    """
     word, step = F.col("word"), F.col("step")
     neighbour = F.get("tokens", F.col("place") + step)
+    hashes = F.xxhash64(word), F.xxhash64(neighbour)
     # A text that was copied a thousand times is still only one piece of evidence.
     return (
         texts.select("tokens")
@@ -96,11 +100,12 @@ def _neighbour_counts(texts: DataFrame, window: int, min_count: int) -> DataFram
         .withColumn("step", F.explode(F.lit(list(range(window + 1)))))
         .where((step == 0) | (neighbour != word))
         .groupBy(
-            F.least(word, neighbour).alias("term"),
-            F.when(step > 0, F.greatest(word, neighbour)).alias("context"),
+            F.least(*hashes).alias("one"),
+            F.greatest(*hashes).alias("other"),
+            F.when(step == 0, word).alias("term"),
         )
         .count()
-        .where(F.col("count") >= F.nvl2("context", F.lit(_MIN_TOGETHER), F.lit(min_count)))
+        .where(F.col("count") >= F.nvl2("term", F.lit(min_count), F.lit(_MIN_TOGETHER)))
     )
 
 

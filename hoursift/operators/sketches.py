@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from hoursift.functions.hours import Instant, labels_between
 from hoursift.operators.collection import Collection
-from hoursift.sources.hourly import list_folders, read_folders, spread, write_folders
+from hoursift.sources.hourly import list_folders, read_folders, write_folders
+from hoursift.sources.layout import spread
 from hoursift.sources.scratch import stage
 
 # 2^14 registers: at most 16 KB per hour, and a standard error of 0.8 percent.

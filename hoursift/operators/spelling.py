@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoursift.functions.edits import MAX_EDITS
 from hoursift.operators.collection import Collection
 from hoursift.operators.ordering import top_per_group
-from hoursift.sources.hourly import spread
+from hoursift.sources.layout import spread
 from hoursift.sources.scratch import stage
 
 # In a pattern this stands for any one character. It occurs in no token, and neither does a space.

@@ -48,7 +48,7 @@ def with_found(collection: Collection, field: str, keys: DataFrame) -> Collectio
     keys = keys.toDF("_key").dropna().distinct()
     rows, tokens = collection.analyzed(field).rows, f"`{tokens_column(field)}`"
     few = collect_if_few(keys)
-    if few is None:
+    if few is None or any(row["_key"].endswith(_PREFIX_MARK) for row in few):
         return collection.with_rows(_found_by_join(rows, tokens, keys))
     found = _found_in_row(tokens, [row["_key"] for row in few])
     return collection.with_rows(rows.withColumn(FOUND, F.explode(F.array(F.expr(found)))))
@@ -67,7 +67,7 @@ def _prefixes_of_token(lengths: Iterable[int]) -> str:
 
 
 def _found_in_row(tokens: str, keys: list[str]) -> str:
-    """SQL for the keys that a token array holds.
+    """SQL for the keys of the terms and phrases that a token array holds.
 
     This is SQL because the column API makes one call to the JVM for every literal in a list.
     """
@@ -75,24 +75,20 @@ def _found_in_row(tokens: str, keys: list[str]) -> str:
     def listed(values: Iterable[str]) -> str:
         return f"({', '.join(map(sql_string, sorted(set(values))))})"
 
-    def at_each_token(promising: str, candidates: str, wanted: list[str]) -> str:
-        found = f"if({promising}, filter({candidates}, key -> key IN {listed(wanted)}), array())"
-        return f"flatten(transform({tokens}, (token, place) -> {found}))"
-
-    prefixes = [key for key in keys if key.endswith(_PREFIX_MARK)]
-    phrases = [key for key in keys if " " in key]
-    words = set(keys).difference(prefixes, phrases)
+    words = [key for key in keys if " " not in key]
+    phrases = [key.split(" ") for key in keys if " " in key]
     parts = ["cast(array() AS array<string>)"]
     if words:
         parts.append(f"filter({tokens}, token -> token IN {listed(words)})")
     if phrases:
-        openers = listed(phrase.split(" ")[0] for phrase in phrases)
-        lengths = sorted({phrase.count(" ") + 1 for phrase in phrases})
-        parts.append(at_each_token(f"token IN {openers}", _phrases_at(tokens, lengths), phrases))
-    if prefixes:
-        lengths = sorted({len(prefix) - 1 for prefix in prefixes})
-        stems = f"left(token, {lengths[0]}) IN {listed(prefix[: lengths[0]] for prefix in prefixes)}"
-        parts.append(at_each_token(stems, _prefixes_of_token(lengths), prefixes))
+        opens_one = (
+            f"token IN {listed(phrase[0] for phrase in phrases)} AND token || ' ' ||"
+            f" get({tokens}, place + 1) IN {listed(' '.join(phrase[:2]) for phrase in phrases)}"
+        )
+        candidates = _phrases_at(tokens, sorted(set(map(len, phrases))))
+        found = f"filter({candidates}, key -> key IN {listed(map(' '.join, phrases))})"
+        at_each_token = f"transform({tokens}, (token, place) -> if({opens_one}, {found}, NULL))"
+        parts.append(f"flatten(array_compact({at_each_token}))")
     return f"concat({', '.join(parts)})"
 
 

@@ -21,8 +21,9 @@ from hoursift.plans.query import Query
 from hoursift.sources.scratch import lookup, stage
 from hoursift.sources.store import CHUNK
 
-# How much of an hour one task writes during compaction, in bytes of existing shards.
+# How much of an hour one task writes during compaction: bytes of existing shards, and new shards.
 COMPACTION_TASK_BYTES = 64 << 20
+_COMPACTION_TASK_SHARDS = 64
 
 
 def shard_stats(index: Index, field: str | None = None) -> DataFrame:
@@ -96,11 +97,12 @@ def _compaction_plan(shards: DataFrame, max_docs: int | None, task_bytes: int) -
     docs = F.sum("_docs").over(hour)
     task_docs = F.greatest(F.floor(docs * (task_bytes / F.sum("_bytes").over(hour))), F.lit(1))
     shard_docs = task_docs if max_docs is None else F.lit(max_docs)
+    task_shards = F.least(F.ceil(task_docs / shard_docs), F.lit(_COMPACTION_TASK_SHARDS))
     plan = shards.select(
         "date",
         "_shard",
         (F.sum("_docs").over(hour.orderBy("_shard")) - F.col("_docs")).alias("_docs_before"),
-        (F.ceil(task_docs / shard_docs) * shard_docs).alias("_chunk_docs"),
+        (task_shards * shard_docs).alias("_chunk_docs"),
         (F.count("*").over(hour) > F.ceil(docs / shard_docs)).alias("_too_many"),
     )
     return plan.where("_too_many").drop("_too_many")
@@ -120,7 +122,7 @@ def replace_hours(index: Index, records: DataFrame, *, start: Instant, end: Inst
     with index.store.batch() as batch:
         added = []
         if len(held) < (stop - first) // HOUR_MS:
-            added = index.add(batch, inside.where(~F.col("date").isin(held)), validated=True)
+            added = index.add(batch, inside.where(~F.col("date").isin(held)))
         if held:
             index.rewrite(batch, inside.where(F.col("date").isin(held)), held)
     return sorted(held + added)
@@ -135,12 +137,11 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     """
     usable = delivery.where(F.col(key).isNotNull() & is_hour_label(F.col("date")))
     newest = top_per_group(usable, [key], list(map(F.desc, newest_by)), 1, "_age").drop("_age")
+    incoming = stage(newest, "delivery")
     if not index.exists():
-        with index.store.batch() as batch:
-            return index.add(batch, newest, validated=True)
+        return index.append(incoming.rows)
 
     index.store.recover()
-    incoming = stage(newest, "delivery")
     version = F.struct(*newest_by)
     offered = incoming.for_lookup().select(key, version.alias("_offered"))
     # Only the key column of the whole index is read; versions are compared where keys were found.
@@ -153,7 +154,7 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     winners = incoming.rows.join(verdicts.where("NOT _outdated"), key, "left_anti")
     hours = hours_of(losers)
     with index.store.batch() as batch:
-        added = index.add(batch, winners.where(~F.col("date").isin(hours)), validated=True)
+        added = index.add(batch, winners.where(~F.col("date").isin(hours)))
         if hours:
             kept = index.read_hours(hours).rows.join(losers, list(DOC_KEY), "left_anti")
             newer = index.documents(winners.where(F.col("date").isin(hours)))

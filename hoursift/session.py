@@ -18,6 +18,8 @@ def local_session(cores: int | None = None, settings: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         # On a local disk, listing hour folders directly is faster than running a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Isolating sessions from each other's jars slows down every compilation of generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every column operation triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, is_hour_label, labels_between
 from hoursift.sources.files import Folder
+from hoursift.sources.layout import balanced
 
 WindowReader = Callable[[int, int], DataFrame]
 """Gives the source records of the instants from a start to just before an end."""
@@ -32,16 +33,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def balanced(rows: DataFrame, column: str = "date") -> DataFrame:
-    """Bring the rows of a folder together, so it gets few files. Busy folders get several tasks."""
-    return rows.hint("rebalance", column)
-
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Use all shuffle partitions for rows that are small, but each cause much work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def list_folders(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values for which a table has a folder ``<column>=<value>``, in order."""
     names = Folder(spark, path).names(f"{column}=*")

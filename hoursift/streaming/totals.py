@@ -12,7 +12,6 @@ from hoursift.functions.hours import HOUR_MS, hour_number
 from hoursift.operators.collection import Collection
 from hoursift.operators.vocabulary import count_occurrences
 from hoursift.plans.query import Query
-from hoursift.sources.hourly import balanced
 from hoursift.sources.store import Batch, Store
 from hoursift.streaming.sink import start_stream
 
@@ -52,7 +51,8 @@ class RunningTotals:
         bucket = F.pmod(F.xxhash64(*self.keys), _BUCKETS).cast("string")
         unfolded = batch.properties.get(_UNFOLDED, 0)
         if unfolded < self._fold_every:
-            batch.append(_TOTALS, balanced(subtotals.withColumn(_BUCKET, bucket), _BUCKET), _BUCKET)
+            by_bucket = subtotals.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            batch.append(_TOTALS, by_bucket, _BUCKET)
             batch.properties[_UNFOLDED] = unfolded + 1
         else:
             stored = self.store.read(_TOTALS).select(*subtotals.columns)

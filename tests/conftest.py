@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, which must make no difference to any result."""
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
+        # Checksum files would double the time of writing many tiny files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = local_session(4, settings)
