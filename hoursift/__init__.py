@@ -1,7 +1,7 @@
 """Exhaustive text search over hourly partitioned records, as plain Spark jobs."""
 
 from hoursift.operators.collection import Collection, union_hits
-from hoursift.operators.index import Index
+from hoursift.operators.index import UNCAPPED, Index
 from hoursift.plans.compound import Boolean, Boost, Constant, DisMax
 from hoursift.plans.fields import Field, keyword, number, text
 from hoursift.plans.phrases import Phrase
@@ -19,6 +19,7 @@ from hoursift.plans.terms import Fuzzy, Prefix, Range, Regexp, Synonyms, Term, T
 from hoursift.session import local_session
 
 __all__ = [
+    "UNCAPPED",
     "Boolean",
     "Boost",
     "Collection",

@@ -5,8 +5,8 @@ Run it as ``python -m hoursift``, or hand ``hoursift/__main__.py`` to ``spark-su
 
 from __future__ import annotations
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoursift.functions.hours import epoch_ms
 from hoursift.operators import ingest, upkeep
-from hoursift.operators.index import DEFAULT_MAX_DOCS, Index
+from hoursift.operators.index import Index
 from hoursift.operators.postings import refresh_postings
 from hoursift.plans.compound import Boolean
 from hoursift.plans.fields import KEYWORD, NUMBER, TEXT, Field
@@ -26,9 +26,9 @@ from hoursift.sources.hourly import window_reader
 _TIME_HELP = "epoch milliseconds, an hour label or ISO 8601; UTC unless a zone is given"
 
 
-def _target_index(spark: SparkSession, args: argparse.Namespace) -> Index:
+def _target_index(spark: SparkSession, args: Namespace) -> Index:
     fields = [Field(name, kind) for kind in (TEXT, KEYWORD, NUMBER) for name in getattr(args, kind)]
-    return Index(spark, args.index, fields or None, args.max_docs or None)
+    return Index(spark, args.index, fields or None, args.max_docs)
 
 
 def _print_rows(rows: DataFrame) -> None:
@@ -36,7 +36,7 @@ def _print_rows(rows: DataFrame) -> None:
         print(line)
 
 
-def _window(spark: SparkSession, args: argparse.Namespace) -> None:
+def _window(spark: SparkSession, args: Namespace) -> None:
     index, source = _target_index(spark, args), spark.read.parquet(args.source)
     if args.replace:
         hours = upkeep.replace_hours(index, source, start=args.start, end=args.end)
@@ -45,7 +45,7 @@ def _window(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"hours written: {len(hours)}")
 
 
-def _hourly(spark: SparkSession, args: argparse.Namespace) -> None:
+def _hourly(spark: SparkSession, args: Namespace) -> None:
     done = ingest.index_closed_hours(
         _target_index(spark, args),
         window_reader(spark.read.parquet(args.source)),
@@ -56,7 +56,7 @@ def _hourly(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"hours indexed: {done}")
 
 
-def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+def _search(spark: SparkSession, args: Namespace) -> None:
     def terms(words: Sequence[str]) -> list[Term]:
         return [Term(args.field, word) for word in words]
 
@@ -73,69 +73,67 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
         _print_rows(hits)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    index = Index(spark, args.index, max_docs=args.max_docs or None)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    index = Index(spark, args.index, max_docs=args.max_docs)
     print(f"hours compacted: {len(upkeep.compact(index, args.start, args.end))}")
 
 
-def _postings(spark: SparkSession, args: argparse.Namespace) -> None:
+def _postings(spark: SparkSession, args: Namespace) -> None:
     print(f"hours refreshed: {len(refresh_postings(Index(spark, args.index)))}")
 
 
-def _stats(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stats(spark: SparkSession, args: Namespace) -> None:
     _print_rows(upkeep.hour_stats(Index(spark, args.index)).orderBy("date"))
 
 
-def _parser() -> argparse.ArgumentParser:
-    located = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    located = ArgumentParser(add_help=False)
     located.add_argument("index", help="the index's folder")
 
-    ranged = argparse.ArgumentParser(add_help=False)
+    ranged = ArgumentParser(add_help=False)
     ranged.add_argument("--start", type=epoch_ms, help=f"in the first hour: {_TIME_HELP}")
     ranged.add_argument("--end", type=epoch_ms, help="in the last hour")
 
-    capped = argparse.ArgumentParser(add_help=False)
-    capped.add_argument(
-        "--max-docs", type=int, default=DEFAULT_MAX_DOCS, help="per shard; 0 sizes shards in bytes"
-    )
+    capped = ArgumentParser(add_help=False)
+    capped.add_argument("--max-docs", type=int, help="per shard: 1000 at first, or 0 for no cap")
 
-    sourced = argparse.ArgumentParser(add_help=False, parents=[capped])
+    sourced = ArgumentParser(add_help=False, parents=[capped])
     sourced.add_argument("--source", required=True, help="Parquet records with timestamp and date")
     sourced.add_argument("--start", type=epoch_ms, required=True, help=_TIME_HELP)
     for kind in (TEXT, KEYWORD, NUMBER):
-        sourced.add_argument(f"--{kind}", nargs="+", default=[], help=f"a new index's {kind} fields")
+        sourced.add_argument(f"--{kind}", nargs="+", default=[], help=f"the {kind} fields")
 
-    parser = argparse.ArgumentParser(prog="hoursift", description=__doc__.splitlines()[0])
+    parser = ArgumentParser(prog="hoursift", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True)
 
-    def command(run, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_"), help=summary, parents=[located, *parents])
+    def command(name: str, run: Callable, summary: str, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=summary, parents=[located, *parents])
         added.set_defaults(run=run)
         return added
 
-    window = command(_window, "index the records of one time window", sourced)
+    window = command("window", _window, "index the records of one time window", sourced)
     window.add_argument("--end", type=epoch_ms, required=True, help="the first instant left out")
     window.add_argument("--replace", action="store_true", help="replace these hours, by label")
 
-    hourly = command(_hourly, "index every closed hour that is not done yet", sourced)
+    hourly = command("hourly", _hourly, "index every closed hour that is not done yet", sourced)
     hourly.add_argument("--clock", type=epoch_ms, help="what time it is; by default now")
     hourly.add_argument("--runs", help="a Parquet log of earlier runs, whose hours are skipped")
 
-    search = command(_search, "return every match, as JSON lines or Parquet", ranged)
+    search = command("search", _search, "return every match, as JSON lines or Parquet", ranged)
     search.add_argument("--field", default="text")
     for quantity in ("all", "any", "none"):
-        search.add_argument(f"--{quantity}", nargs="+", default=[], help=f"{quantity} of these terms")
+        search.add_argument(f"--{quantity}", nargs="+", default=[], help=f"{quantity} of these")
     search.add_argument("--phrase", nargs="+", action="append", default=[], help="terms in a row")
     search.add_argument("--output", help="a new folder for the hits")
 
-    command(_compact, "merge small shards", ranged, capped)
-    command(_postings, "bring the inverted index up to date")
-    command(_stats, "report documents and shards per hour")
+    command("compact", _compact, "merge small shards", ranged, capped)
+    command("postings", _postings, "bring the inverted index up to date")
+    command("stats", _stats, "report documents and shards per hour")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments are refused before Spark is started."""
     args = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName("hoursift").config("spark.ui.enabled", "false").getOrCreate()
-    args.run(spark, args)
+    builder = SparkSession.builder.appName("hoursift").config("spark.ui.enabled", "false")
+    args.run(builder.getOrCreate(), args)

@@ -53,8 +53,7 @@ def _one_edit_beside_a_swap(token: Column, swaps: Column, pairs: int) -> Column:
 
     def second_swap(place: Column) -> Column:
         rest = place + 2
-        return starts_alike(place) & F.exists(
-            F.slice(swaps, rest, pairs), lambda later: F.substr(token, rest) == F.substr(later, rest)
-        )
+        endings = F.transform(F.slice(swaps, rest, pairs), lambda later: F.substr(later, rest))
+        return starts_alike(place) & F.array_contains(endings, F.substr(token, rest))
 
     return F.exists(places, lambda place: plain_edit(place) | second_swap(place))

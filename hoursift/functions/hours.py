@@ -26,7 +26,7 @@ _LABEL_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}-(?:[01][0-9]|2[0-3])"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down and is exact over the whole 64-bit range."""
+    """Integer division towards minus infinity, exact over the whole 64-bit range."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 

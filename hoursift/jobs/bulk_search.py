@@ -61,4 +61,5 @@ def query_tree_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synonym_group_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed synonym, its group and how many more posts the whole group finds."""
-    return group_hits(POSTS.collection(spark, data_dir), "text", SYNONYM_PAIRS.read(spark, data_dir))
+    pairs = SYNONYM_PAIRS.read(spark, data_dir)
+    return group_hits(POSTS.collection(spark, data_dir), "text", pairs)

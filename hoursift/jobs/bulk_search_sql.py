@@ -9,12 +9,13 @@ from hoursift.jobs.sql_parts import DATED_POSTS, POSTS, bm25, hour
 _SEARCHED_POSTS = f"""(
     WITH searches AS (
         SELECT *, list_distinct(coalesce(must_terms, [])) AS must,
-               list_distinct(coalesce(should_terms, [])) AS should
+               list_distinct(coalesce(should_terms, [])) AS should,
+               greatest(min_should_match, (must = [])::INT) AS needed
         FROM saved_searches
     )
     SELECT *,
            list_has_all(tok, must) AND list_has_any(tok, must_not_terms) IS NOT TRUE
-           AND len(list_intersect(tok, should)) >= greatest(min_should_match, (must = [])::INT) AS hit
+           AND len(list_intersect(tok, should)) >= needed AS hit
     FROM searches JOIN {DATED_POSTS}
       ON (calc_start IS NULL OR hour >= {hour("calc_start")})
      AND (calc_end IS NULL OR hour <= {hour("calc_end")})

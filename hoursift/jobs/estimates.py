@@ -14,9 +14,9 @@ from hoursift.sources.scratch import scratch_folder
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct terms of each hour, each day and all posts, from saved hourly sketches."""
-    path = scratch_folder(spark, "vocabulary-sketches").path
-    sketches.save_vocabulary_sketches(POSTS.collection(spark, data_dir), "text", path)
-    return sketches.estimate_vocabulary(spark, path)
+    saved = sketches.VocabularySketches(spark, scratch_folder(spark, "sketches").path)
+    saved.add(POSTS.collection(spark, data_dir), "text")
+    return saved.estimate()
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,13 @@ def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hour_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours worth searching for each watched word, from saved hourly Bloom filters."""
-    path = scratch_folder(spark, "term-filters").path
-    sketches.save_term_filters(POSTS.collection(spark, data_dir), "text", path)
-    return sketches.possible_hours(single_terms(WATCH_PHRASES.read(spark, data_dir)), path)
+    filters = sketches.TermFilters(spark, scratch_folder(spark, "filters").path)
+    filters.add(POSTS.collection(spark, data_dir), "text")
+    return filters.possible_hours(single_terms(WATCH_PHRASES.read(spark, data_dir)))
 
 
 def approx_hit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles per service, over the log records on API calls and timeouts."""
     hits = LOG_RECORDS.collection(spark, data_dir).search(Terms("message", ["api", "timeout"]))
-    return sketches.percentiles(hits, "latency_ms", "service", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    fractions = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    return sketches.percentiles(hits, "latency_ms", "service", fractions)

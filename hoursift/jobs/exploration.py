@@ -18,7 +18,8 @@ def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_related_terms(spark: SparkSession, data_dir: str, word: str = "ferry") -> DataFrame:
     """The other terms of the posts that hold a word, and how typical of those posts they are."""
-    related = vocabulary.related_terms(POSTS.collection(spark, data_dir), "text", Term("text", word))
+    posts = POSTS.collection(spark, data_dir)
+    related = vocabulary.related_terms(posts, "text", Term("text", word))
     return related.where(F.col("term") != word)
 
 

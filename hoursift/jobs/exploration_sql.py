@@ -39,7 +39,8 @@ WITH hourly AS (
     FROM hourly a LEFT JOIN hourly b ON b.term = a.term AND b.hour = a.hour - 1
 )
 SELECT date,
-       row_number() OVER (PARTITION BY date ORDER BY rise DESC, doc_freq DESC, term)::INT AS term_rank,
+       row_number() OVER (PARTITION BY date ORDER BY rise DESC, doc_freq DESC, term)::INT
+           AS term_rank,
        term, doc_freq, previous_freq, rise
 FROM compared WHERE doc_freq > previous_freq QUALIFY term_rank <= 10
 """

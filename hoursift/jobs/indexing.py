@@ -16,15 +16,17 @@ from hoursift.jobs.tables import (
     post_records,
 )
 from hoursift.operators import ingest
-from hoursift.operators.index import DEFAULT_MAX_DOCS
+from hoursift.operators.index import DEFAULT_MAX_DOCS, UNCAPPED
+from hoursift.operators.sketches import TermFilters
 from hoursift.sources.hourly import window_reader
 from hoursift.sources.lines import RECORD_COLUMNS, parse_csv
+from hoursift.sources.scratch import scratch_folder
 
 ARCHIVE_START, ARCHIVE_END = "2024-03-09 00:00", "2024-03-12 00:00"
 SECOND_DELIVERY = "2024-03-10 14:30"
 
 
-def indexed_posts(spark: SparkSession, data_dir: str, max_docs: int | None = None) -> Index:
+def indexed_posts(spark: SparkSession, data_dir: str, max_docs: int = UNCAPPED) -> Index:
     """A new index of all posts."""
     index = new_index(spark, max_docs=max_docs)
     index.append(post_records(spark, data_dir))
@@ -93,7 +95,7 @@ def index_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     index = new_index(spark)
     posts = post_records(spark, data_dir, "received_ms")
     ingest.catch_up(index, posts, INDEX_RUNS.read(spark, data_dir))
-    return index.read().records().select("post_id", "timestamp", "date", "received_ms", "last_run_ms")
+    return index.read().records().drop("text")
 
 
 def index_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def index_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     index = new_index(spark)
     lines = LANDING_LINES.read(spark, data_dir).where(F.col("file_name").endswith(".csv"))
     ingest.index_lines(index, parse_csv(lines))
-    good = index.read().records().select("line_id", F.lit("indexed").alias("status"), *RECORD_COLUMNS)
+    good = index.read().rows.select("line_id", F.lit("indexed").alias("status"), *RECORD_COLUMNS)
     bad = ingest.rejected_lines(index).select("line_id", F.col("reason").alias("status"))
     return good.unionByName(bad, allowMissingColumns=True)
 
@@ -142,3 +144,14 @@ def search_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     index = indexed_posts(spark, data_dir)
     hits = index.search(Term("text", "ferry"), start="2024-03-10 06:20", end="2024-03-11 17:40")
     return hits.transform(_with_true_hour)
+
+
+def search_rare_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the log records with one of three error codes, opening only hours that may hold one."""
+    index = new_index(spark, LOG_RECORDS.fields)
+    index.append(LOG_RECORDS.read(spark, data_dir))
+    filters = TermFilters(spark, scratch_folder(spark, "filters").path)
+    filters.add(index.read(), "message")
+    codes = ["e1037", "e1148", "e2480"]
+    hits = filters.narrow(index, codes).search(Terms("message", codes), details=True)
+    return hits.select("log_id", "date", "message", "matched_terms")

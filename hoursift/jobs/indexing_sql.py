@@ -53,7 +53,8 @@ WITH split AS (
     SELECT line_id, line, regexp_extract(line, '{_CSV_RECORD}', ['a', 'b', 'c', 'd', 'e', 'f']) AS m
     FROM landing_lines WHERE ends_with(file_name, '.csv')
 ), fields AS (
-    SELECT line_id, line, replace(m.a, '""', '"') || m.b AS text, m.c || m.d AS ms, m.e || m.f AS date
+    SELECT line_id, line, replace(m.a, '""', '"') || m.b AS text,
+           m.c || m.d AS ms, m.e || m.f AS date
     FROM split
 ), judged AS (
     SELECT *, CASE
@@ -91,3 +92,9 @@ SEARCH_TIMELINE = f"""
 SELECT post_id, text, timestamp, date, {label("timestamp")} AS hour_label FROM {DATED_POSTS}
 WHERE date BETWEEN '2024-03-10-06' AND '2024-03-11-17' AND list_contains(tok, 'ferry')
 """
+
+SEARCH_RARE_TERMS = f"""
+SELECT log_id, date, message,
+       list_sort(list_intersect(tok, ['e1037', 'e1148', 'e2480'])) AS matched_terms
+FROM {DATED_LOGS} WHERE len(matched_terms) > 0
+"""

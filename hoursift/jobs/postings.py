@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursift import Boolean, Term, Terms
+from hoursift import Boolean, Collection, Phrase, Prefix, SpanNear, Term, Terms
 from hoursift.jobs.indexing import indexed_posts, split_by_arrival
 from hoursift.jobs.tables import ARTICLES, new_index, post_records
 from hoursift.operators import postings
-from hoursift.operators.collection import Collection
 from hoursift.sources.hourly import read_folders, write_folders
 from hoursift.sources.layout import balanced
 from hoursift.sources.scratch import scratch_folder
@@ -20,7 +19,8 @@ def index_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = Collection(ARTICLES.read(spark, data_dir), ARTICLES.fields).in_hours()
     inverted = postings.invert(articles.with_rows(balanced(articles.rows)), "article_id")
     path = scratch_folder(spark, "postings").path
-    written = read_folders(spark, path, inverted.schema, "date", write_folders(inverted, path, "date"))
+    hours = write_folders(inverted, path, "date")
+    written = read_folders(spark, path, inverted.schema, "date", hours)
     return written.select("article_id", "field", "term", "date", "tf", "positions")
 
 
@@ -53,3 +53,16 @@ def search_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         "all": Boolean(must=[Term("text", word) for word in ("ferry", "storm", "delayed")]),
     }
     return postings.search_postings(index, queries).select("query_name", "post_id", "text", "date")
+
+
+def search_postings_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find articles by a phrase and by nearby words, from the stored positions alone."""
+    index = new_index(spark, ARTICLES.fields)
+    index.append(ARTICLES.read(spark, data_dir))
+    postings.refresh_postings(index)
+    queries = {
+        "phrase": Phrase("body", ["north", "harbor", "bridge"]),
+        "near": SpanNear([Prefix("body", "flood"), Term("body", "coast")], slop=2, in_order=False),
+    }
+    hits = postings.search_postings(index, queries)
+    return hits.select("query_name", "article_id", "title", "date")

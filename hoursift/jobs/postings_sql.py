@@ -1,6 +1,6 @@
 """What the jobs of ``postings`` return, in DuckDB's SQL."""
 
-from hoursift.jobs.sql_parts import ARTICLES, DATED_POSTS, VALID, instant
+from hoursift.jobs.sql_parts import ARTICLES, DATED_POSTS, VALID, instant, phrase_starts, positions
 
 INDEX_POSTINGS = f"""
 WITH fields AS (
@@ -29,3 +29,12 @@ WHERE list_has_any(tok, ['gale', 'tempest', 'squall'])
 UNION ALL
 SELECT 'all', post_id, text, date FROM docs WHERE list_has_all(tok, ['ferry', 'storm', 'delayed'])
 """
+
+SEARCH_POSTINGS_PHRASES = f"""
+WITH docs AS (SELECT * FROM {ARTICLES} WHERE {VALID})
+SELECT 'phrase' AS query_name, article_id, title, date FROM docs
+WHERE len({phrase_starts("north harbor bridge")}) > 0
+UNION
+SELECT 'near', article_id, title, date FROM docs, unnest({positions("coast")}) coasts(pos)
+WHERE len([t FOR t IN tok[greatest(pos - 2, 1):pos + 4] IF starts_with(t, 'flood')]) > 0
+"""

@@ -1,4 +1,4 @@
-"""What the jobs of ``proximity`` return, in DuckDB's SQL, by trying all combinations of positions."""
+"""What the jobs of ``proximity`` return, in DuckDB's SQL, from all combinations of positions."""
 
 from hoursift.jobs.sql_parts import ARTICLES, POSTS, phrase_starts, positions
 

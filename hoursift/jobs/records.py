@@ -19,14 +19,20 @@ _LOG_COLUMNS = ("log_id", "message", "timestamp", "date")
 
 
 def source_window(
-    spark: SparkSession, data_dir: str, start: str = "2024-03-10 02:00", end: str = "2024-03-10 14:00"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-03-10 02:00",
+    end: str = "2024-03-10 14:00",
 ) -> DataFrame:
     """The log records stamped from ``start`` to just before ``end``, whatever their label says."""
     return in_window(LOG_RECORDS.read(spark, data_dir), start, end).select(*_LOG_COLUMNS)
 
 
 def load_partitions(
-    spark: SparkSession, data_dir: str, start: str = "2024-03-10 06:20", end: str = "2024-03-10 17:40"
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-03-10 06:20",
+    end: str = "2024-03-10 17:40",
 ) -> DataFrame:
     """File the logs in hourly folders, then load the hours after ``start``'s through ``end``'s."""
     logs, path = LOG_RECORDS.read(spark, data_dir), scratch_folder(spark, "hourly-logs").path

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoursift.jobs.tables import ARTICLES, JUDGMENTS, SAVED_SEARCHES
 from hoursift.operators import relevance
 from hoursift.operators.learned_ranking import RankingModel, with_features
-from hoursift.sources.scratch import scratch_folder, stage
+from hoursift.sources.scratch import scratch_folder
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,9 @@ def feedback_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save what title, body and captions count for; predict the held-out grades."""
     articles, searches = ARTICLES.collection(spark, data_dir), SAVED_SEARCHES.read(spark, data_dir)
-    fields = ("title", "body", "captions")
-    pairs = relevance.judged_pairs(articles, "article_id", searches, JUDGMENTS.read(spark, data_dir))
-    examples = stage(with_features(pairs, articles, fields, "article_id", searches), "examples").rows
+    fields, judgments = ("title", "body", "captions"), JUDGMENTS.read(spark, data_dir)
+    pairs = relevance.judged_pairs(articles, "article_id", searches, judgments)
+    examples = with_features(pairs, articles, fields, "article_id", searches)
 
     path = scratch_folder(spark, "ranking-model").path
     RankingModel.fit(examples.where("NOT held_out"), fields).save(spark, path)

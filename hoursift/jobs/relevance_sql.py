@@ -1,4 +1,4 @@
-"""What the jobs of ``relevance`` return, in DuckDB's SQL. A learned model's predictions are open."""
+"""What the jobs of ``relevance`` return, in DuckDB's SQL. Predictions are not fixed."""
 
 from hoursift.jobs.sql_parts import ARTICLES, bm25, term_scores
 
@@ -17,7 +17,8 @@ _SEARCH_TERMS = """(
 def _quality(k1_values: str, b_values: str) -> str:
     return f"""(
         WITH matched AS (
-            SELECT *, doc AS article_id FROM {_SEARCH_TERMS} JOIN {term_scores(ARTICLES)} USING (term)
+            SELECT *, doc AS article_id
+            FROM {_SEARCH_TERMS} JOIN {term_scores(ARTICLES)} USING (term)
         ), scored AS (
             SELECT k1, b, search_id, held_out, article_id, mean_grade,
                    coalesce(sum({bm25("k1", "b")}), 0) AS total
@@ -56,11 +57,13 @@ SELECT *, row_number() OVER (ORDER BY round(train_ndcg, 6) DESC, k1, b) = 1 AS c
 def _expansion(step: int) -> str:
     return f"""
     best_{step} AS (
-        SELECT search_id, doc FROM terms_{step - 1} JOIN postings USING (term) GROUP BY search_id, doc
-        QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY round(sum(score), 6) DESC, doc) <= 10
+        SELECT search_id, doc, sum(score) AS total
+        FROM terms_{step - 1} JOIN postings USING (term) GROUP BY search_id, doc
+        QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY round(total, 6) DESC, doc) <= 10
     ), added_{step} AS (
         SELECT search_id, term, {step} AS round_number, sum(score) AS weight
-        FROM best_{step} JOIN postings USING (doc) ANTI JOIN terms_{step - 1} USING (search_id, term)
+        FROM best_{step} JOIN postings USING (doc)
+        ANTI JOIN terms_{step - 1} USING (search_id, term)
         GROUP BY search_id, term
         QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY round(weight, 6) DESC, term) = 1
     ), terms_{step} AS MATERIALIZED (FROM terms_{step - 1} UNION ALL BY NAME FROM added_{step})"""

@@ -82,7 +82,8 @@ def score_synonym(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score articles for all spellings of ``harbor``; the closer ones count more."""
-    hits = ranking.score(ARTICLES.collection(spark, data_dir), Fuzzy("body", "harbor"), details=True)
+    articles = ARTICLES.collection(spark, data_dir)
+    hits = ranking.score(articles, Fuzzy("body", "harbor"), details=True)
     return hits.select("article_id", F.size("matched_terms").alias("variants"), "score")
 
 
@@ -128,5 +129,6 @@ def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all posts on storms, floods or the harbor, best first, in pages of a thousand."""
     posts, path = POSTS.collection(spark, data_dir), scratch_folder(spark, "export").path
-    export = ranking.export_hits(posts, _any_word("text", "storm", "flood", "harbor"), "post_id", path)
+    query = _any_word("text", "storm", "flood", "harbor")
+    export = ranking.export_hits(posts, query, "post_id", path)
     return export.select("hit_rank", "page", "post_id", "score")

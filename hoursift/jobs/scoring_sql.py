@@ -70,7 +70,8 @@ SELECT doc AS article_id, tf, {bm25()} AS score FROM blended
 
 SCORE_FUZZY = f"""
 WITH words AS {term_scores(ARTICLES)}, variants AS (
-    SELECT doc, tf, dl, n, avgdl, max(df) OVER () AS df, 1 - edits / least(6, length(term)) AS weight
+    SELECT doc, tf, dl, n, avgdl, max(df) OVER () AS df,
+           1 - edits / least(6, length(term)) AS weight
     FROM words
     JOIN {edit_distances("(SELECT DISTINCT 'harbor' AS a, term AS b FROM words)")} ON term = b
 )
@@ -86,7 +87,8 @@ FROM {term_scores("docs")} WHERE term = 'thing' QUALIFY hit_rank <= 10
 
 SEARCH_AFTER = f"""
 WITH docs AS MATERIALIZED {POSTS}, ranked AS (
-    SELECT row_number() OVER (ORDER BY round(score, 6) DESC, post_id)::INT AS hit_rank, post_id, score
+    SELECT row_number() OVER (ORDER BY round(score, 6) DESC, post_id)::INT AS hit_rank,
+           post_id, score
     FROM {term_scores("docs")} JOIN docs USING (doc) WHERE term = 'ferry'
 )
 SELECT hit_rank, (hit_rank + 9) // 10 AS page, post_id, score FROM ranked WHERE hit_rank <= 30
@@ -97,7 +99,8 @@ WITH docs AS MATERIALIZED {DATED_POSTS}, hits AS (
     SELECT doc, sum(score) AS score FROM {term_scores("docs", scope="date")}
     WHERE term IN ('storm', 'warning') GROUP BY doc
 )
-SELECT date, row_number() OVER (PARTITION BY date ORDER BY round(score, 6) DESC, post_id) AS hit_rank,
+SELECT date,
+       row_number() OVER (PARTITION BY date ORDER BY round(score, 6) DESC, post_id) AS hit_rank,
        post_id, score
 FROM hits JOIN docs USING (doc)
 """

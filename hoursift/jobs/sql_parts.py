@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that the ``*_sql`` modules share.
 
-Those modules state each job's result in the plainest way, with no regard for scale, over views named
-after the tables. They deliberately use other methods than the jobs do.
+Those modules state each job's result in the plainest way, with no regard for scale, over views
+named after the tables. They deliberately use other methods than the jobs do.
 """
 
 from __future__ import annotations
@@ -77,7 +77,8 @@ def edit_distances(pairs: str) -> str:
             SELECT a, b, 0, 0, 0 FROM {pairs} WHERE abs(length(a) - length(b)) <= 2
             UNION
             SELECT a, b, i + di, j + dj, edits + cost
-            FROM walk, (VALUES (1, 1, 0), (1, 1, 1), (1, 0, 1), (0, 1, 1), (2, 2, 1)) m(di, dj, cost)
+            FROM walk,
+                 (VALUES (1, 1, 0), (1, 1, 1), (1, 0, 1), (0, 1, 1), (2, 2, 1)) m(di, dj, cost)
             WHERE i + di <= length(a) AND j + dj <= length(b) AND edits + cost <= 2
               AND (cost = 1 OR a[i + 1] = b[j + 1])
               AND (di < 2 OR (a[i + 1] = b[j + 2] AND a[i + 2] = b[j + 1]))

@@ -7,14 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hoursift.operators.collection import Collection
-from hoursift.operators.index import Index
+from hoursift.operators.index import UNCAPPED, Index
 from hoursift.plans.fields import Field, keyword, number, text
 from hoursift.sources.files import Folder
+from hoursift.sources.layout import spread_scan
 from hoursift.sources.scratch import scratch_folder
 
-# Below this many bytes per core, a table has too few row groups to keep every core busy.
-_SMALL_TABLE_BYTES_PER_CORE = 8 << 20
-
 
 @dataclass(frozen=True)
 class Table:
@@ -33,12 +31,10 @@ class Table:
         return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
     def collection(self, spark: SparkSession, data_dir: str, streaming: bool = False) -> Collection:
-        """The rows, ready to search. A small table is first spread over all cores for tokenising."""
+        """The rows, ready to search."""
         rows = self.read_stream(spark, data_dir) if streaming else self.read(spark, data_dir)
-        cores = spark.sparkContext.defaultParallelism
-        if Folder(spark, self._path(data_dir)).size() < cores * _SMALL_TABLE_BYTES_PER_CORE:
-            rows = rows.repartition(cores)
-        return Collection(rows, self.fields)
+        size = Folder(spark, self._path(data_dir)).size()
+        return Collection(spread_scan(rows, size), self.fields)
 
     def _path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -110,7 +106,7 @@ def post_records(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 
 def new_index(
-    spark: SparkSession, fields: tuple[Field, ...] = POST_FIELDS, max_docs: int | None = None
+    spark: SparkSession, fields: tuple[Field, ...] = POST_FIELDS, max_docs: int = UNCAPPED
 ) -> Index:
     """An empty index in a scratch folder, by default for posts and with shards sized in bytes."""
     return Index(spark, scratch_folder(spark, "index").path, fields, max_docs)

@@ -19,13 +19,17 @@ def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.hour_stats(indexed_posts(spark, data_dir), "text").drop("largest_shard")
 
 
-def index_rollover(spark: SparkSession, data_dir: str, max_docs: int = DEFAULT_MAX_DOCS) -> DataFrame:
+def index_rollover(
+    spark: SparkSession, data_dir: str, max_docs: int = DEFAULT_MAX_DOCS
+) -> DataFrame:
     """Index the posts with a cap on each shard, and report the shards of each hour."""
     hours = upkeep.hour_stats(indexed_posts(spark, data_dir, max_docs))
     return hours.select("date", "docs", "shards", "largest_shard")
 
 
-def index_compact(spark: SparkSession, data_dir: str, max_docs: int = DEFAULT_MAX_DOCS) -> DataFrame:
+def index_compact(
+    spark: SparkSession, data_dir: str, max_docs: int = DEFAULT_MAX_DOCS
+) -> DataFrame:
     """Append the posts by the quarter of the hour in which they came, then merge the shards."""
     index = new_index(spark, max_docs=max_docs)
     posts = post_records(spark, data_dir, "received_ms")

@@ -104,8 +104,8 @@ class Collection:
             return self.describe_hits(queries, [q.details(self.doc) for q in queries.values()])
         names = [F.when(query.matches(self.doc), name) for name, query in queries.items()]
         rows = self.candidates(queries.values()).rows
-        named = rows.select(*self.doc.record_columns(), F.explode(F.array(*names)).alias(QUERY_NAME))
-        return named.where(F.col(QUERY_NAME).isNotNull())
+        hits = rows.withColumn(QUERY_NAME, F.explode(F.array(*names))).dropna(subset=QUERY_NAME)
+        return hits.select(*self.doc.record_columns(), QUERY_NAME)
 
     def describe_hits(self, queries: Mapping[str, Query], facts: Iterable[Column]) -> DataFrame:
         """Like ``search_each``, with the fields of one struct per query that is null for no hit."""
@@ -120,11 +120,11 @@ class Collection:
     def count_each(self, queries: Mapping[str, Query]) -> DataFrame:
         """Count the hits of named queries in one scan: ``query_name`` and ``hits``, zeros too."""
         counts = [
-            F.struct(F.lit(name).alias(QUERY_NAME), F.count_if(query.matches(self.doc)).alias("hits"))
+            F.struct(F.lit(name), F.count_if(query.matches(self.doc)))
             for name, query in queries.items()
         ]
         totals = self.candidates(queries.values()).rows.agg(F.array(*counts).alias("counts"))
-        return totals.select(F.inline("counts"))
+        return totals.select(F.inline("counts").alias(QUERY_NAME, "hits"))
 
 
 def with_ids(rows: DataFrame) -> DataFrame:

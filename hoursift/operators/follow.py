@@ -20,7 +20,8 @@ def follow_groups(collection: Collection, query: Query, group: str) -> DataFrame
     groups = lookup(grouped.matching(query).rows.select(group).distinct(), "hit-groups")
     members = collection.with_rows(grouped.rows.join(groups, group, "left_semi"))
     is_hit = is_true(query.matches(collection.doc)).alias("is_hit")
-    together = members.analyzed(*query.fields()).rows.select(*collection.doc.record_columns(), is_hit)
+    record = collection.doc.record_columns()
+    together = members.analyzed(*query.fields()).rows.select(*record, is_hit)
     alone = collection.where(F.col(group).isNull()).search(query)
     return together.union(alone.withColumn("is_hit", F.lit(True)))
 
@@ -28,50 +29,67 @@ def follow_groups(collection: Collection, query: Query, group: str) -> DataFrame
 def follow_replies(collection: Collection, query: Query, key: str, parent: str) -> DataFrame:
     """The hits of a query and all replies below them, at any depth.
 
-    Gives each ``key`` once, with its ``depth`` below the nearest hit and that ``hit_id``, the lowest
-    if several are as near. A key may have several rows and parents, and links may form cycles.
+    Gives each ``key`` once, with its ``depth`` below the nearest hit and that ``hit_id``, the
+    lowest if several are as near. A key may have several rows and parents, and links may form
+    cycles.
 
-    This is a breadth-first search whose stride doubles: once all depths below ``n`` are known, links
-    that skip exactly ``n`` replies give all depths below ``2n``. So a chain of a million replies
-    takes twenty steps. Where skipping would multiply the links, the stride stays as it is.
+    This is a breadth-first search whose stride doubles: once all depths below ``n`` are known,
+    links that skip exactly ``n`` replies give all depths below ``2n``. So a chain of a million
+    replies takes twenty steps. Where skipping would multiply the links, the stride stays as it is.
     """
-    hits = collection.matching(query).rows.select(F.col(key).alias("node")).dropna().distinct()
-    nearest = F.struct(F.lit(0).alias("depth"), F.col("node").alias("hit_id"))
-    newest = stage(hits.withColumn("nearest", nearest), "thread-hits")
-    reached = newest.rows
-    links = collection.rows.select(F.col(key).alias("node"), F.col(parent).alias("ancestor"))
-    open_links = stage(_unreached(links.dropna().distinct(), newest, "node"), "reply-links")
-    single_parents = open_links.rows.groupBy("node").count().where("count > 1").isEmpty()
-
-    stride = 1
-    while newest.count and open_links.count:
-        above = F.col("nearest")
-        further = above.withField("depth", above["depth"] + stride)
-        offers = open_links.rows.join(reached.withColumnRenamed("node", "ancestor"), "ancestor")
-        newest = stage(offers.groupBy("node").agg(F.min(further).alias("nearest")), "thread-level")
-        reached = reached.union(newest.rows)
-        if newest.count:
-            links = _unreached(open_links.rows, newest, "node")
-            if single_parents or _skips_needed(links, open_links) <= open_links.count:
-                links, stride = _skipping(links, open_links), stride * 2
-            open_links = stage(links, "reply-links")
+    # A row is either a link from a node to an ancestor, or a node's nearest hit.
+    node = F.col(key).alias("node")
+    itself = F.struct(F.lit(0).alias("depth"), F.col(key).alias("hit_id")).alias("nearest")
+    hits = collection.matching(query).rows.select(node, itself).dropna()
+    links = collection.rows.select(node, F.col(parent).alias("ancestor")).dropna()
+    step = _settled(links.unionByName(hits, allowMissingColumns=True))
+    several_parents = not _links(step).groupBy("node").count().where("count > 1").isEmpty()
+
+    reached, stride = _found(step), 1
+    while step.count:
+        links = _links(step)
+        if several_parents or stride == 1:
+            links = links.join(_found(step), "node", "left_anti")
+        if several_parents and _skipping_multiplies(links):
+            step = _settled(_followed(links, reached, stride).unionByName(links))
+        else:
+            step = _settled(_followed(links, reached.unionByName(links), stride))
+            stride *= 2
+        reached = reached.union(_found(step))
     return reached.select(F.col("node").alias(key), "nearest.hit_id", "nearest.depth")
 
 
-def _unreached(links: DataFrame, reached: Staged, end: str) -> DataFrame:
-    return links.join(reached.for_lookup().select(F.col("node").alias(end)), end, "left_anti")
+def _settled(rows: DataFrame) -> Staged:
+    """Distinct links and each node's nearest hit, written down. Only the latter are counted."""
+    merged = rows.groupBy("node", "ancestor").agg(F.min("nearest").alias("nearest"))
+    return stage(merged, "reply-step", weight=F.col("nearest").isNotNull().cast("int"))
 
 
-def _skipping(links: DataFrame, onward: Staged) -> DataFrame:
-    """The links that follow one of ``links`` and then one of ``onward``."""
-    second = onward.for_lookup().select(F.col("node").alias("middle"), "ancestor")
-    first = links.withColumnRenamed("ancestor", "middle")
-    return first.join(second, "middle").select("node", "ancestor").distinct()
+def _links(step: Staged) -> DataFrame:
+    return step.rows.where(F.col("ancestor").isNotNull())
 
 
-def _skips_needed(links: DataFrame, onward: Staged) -> float:
-    """How many rows ``_skipping`` would produce, found from counts without producing them."""
-    arriving = links.groupBy(F.col("ancestor").alias("node")).agg(F.count("*").alias("arriving"))
-    leaving = onward.rows.groupBy("node").agg(F.count("*").cast("double").alias("leaving"))
-    pairs = F.sum(F.col("arriving") * F.col("leaving"))
-    return arriving.join(leaving, "node").agg(pairs).first()[0] or 0
+def _found(step: Staged) -> DataFrame:
+    return step.rows.where(F.col("ancestor").isNull())
+
+
+def _followed(links: DataFrame, known: DataFrame, stride: int) -> DataFrame:
+    """Hand down to each link's node what is known of its ancestor.
+
+    Both sides are plain shuffles, so adaptive execution splits an ancestor with very many replies.
+    """
+    above = known.withColumnRenamed("node", "via")
+    joined = links.select("node", F.col("ancestor").alias("via")).join(above, "via")
+    further = F.col("nearest").withField("depth", F.col("nearest.depth") + stride)
+    return joined.select("node", "ancestor", further.alias("nearest"))
+
+
+def _skipping_multiplies(links: DataFrame) -> bool:
+    """Whether there are more paths of two links than links, judged by counts alone."""
+    ends = links.select(F.posexplode(F.array("node", "ancestor")).alias("arrives", "end"))
+    degrees = ends.groupBy("end").agg(
+        F.sum("arrives").cast("double").alias("arriving"),
+        F.sum(1 - F.col("arrives")).alias("leaving"),
+    )
+    paths = F.sum(F.col("arriving") * F.col("leaving"))
+    return bool(degrees.agg(paths > F.sum("leaving")).first()[0])

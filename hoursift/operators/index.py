@@ -32,14 +32,15 @@ LIVE = "_live"
 DOC_KEY = ("date", BATCH, ROW)
 
 DEFAULT_MAX_DOCS = 1000
+UNCAPPED = 0
 
 
 class Index:
     """A searchable archive of records that have a ``timestamp`` and an hour label ``date``.
 
-    ``fields`` is needed to create an index; an existing one remembers its own. ``max_docs`` caps
-    the documents per shard. For large hours pass ``None``, and shards are sized in bytes instead,
-    by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    ``fields`` is needed to create an index. ``max_docs`` caps the documents per shard, at 1000 by
+    default. An existing index remembers both. For large hours pass ``UNCAPPED``, and shards are
+    sized in bytes instead, by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
 
     def __init__(
@@ -47,13 +48,14 @@ class Index:
         spark: SparkSession,
         path: str,
         fields: Iterable[Field] | None = None,
-        max_docs: int | None = DEFAULT_MAX_DOCS,
+        max_docs: int | None = None,
     ) -> None:
-        if max_docs is not None and max_docs < 1:
-            raise ValueError(f"a shard must be able to hold a document, but max_docs is {max_docs}")
-        self.spark, self.max_docs = spark, max_docs
-        self.store = Store(spark, path)
-        saved = self.store.state().properties.get("fields")
+        if max_docs is not None and max_docs < 0:
+            raise ValueError(f"max_docs cannot be {max_docs}")
+        self.spark, self.store = spark, Store(spark, path)
+        properties = self.store.state().properties
+        usual_cap, saved = properties.get("max_docs", DEFAULT_MAX_DOCS), properties.get("fields")
+        self.max_docs = usual_cap if max_docs is None else max_docs
         if saved is None and fields is None:
             raise FileNotFoundError(f"there is no index at {path}; pass fields to create one")
         known = tuple(Field(**field) for field in saved or ())
@@ -81,7 +83,7 @@ class Index:
         sizes = folder_sizes(records, F.when(valid, F.col("date")))
         if sizes.pop(None, 0):
             batch.append(QUARANTINE, records.where(~valid).hint("rebalance"))
-        batch.properties["fields"] = [asdict(field) for field in self.fields]
+        batch.properties.update(fields=list(map(asdict, self.fields)), max_docs=self.max_docs)
         # Tokens are made after the shuffle, so only the records themselves cross the network.
         documents = self.documents(balanced(records.where(valid), "date", sizes))
         return batch.append(DOCS, documents, "date", self.max_docs)
@@ -109,7 +111,7 @@ class Index:
 
     def read_files(self, start: Instant | None = None, end: Instant | None = None) -> Collection:
         """Like ``read``, with what failed writes left in the files; ``LIVE`` tells them apart."""
-        live = self.store.recover().is_committed()
+        live = self.store.state().is_committed()
         rows = self.store.read(DOCS, self.folders(start, end), unfinished=True)
         return Collection(rows.withColumn(LIVE, live), self.fields)
 

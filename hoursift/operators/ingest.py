@@ -21,7 +21,7 @@ from hoursift.functions.logic import fingerprint
 from hoursift.operators.index import Index, hours_of
 from hoursift.sources.hourly import WindowReader, in_window
 from hoursift.sources.lines import RECORD_COLUMNS
-from hoursift.sources.scratch import lookup, stage
+from hoursift.sources.scratch import lookup, scratch_scope, stage
 from hoursift.sources.store import BATCH, Batch
 
 WINDOWS = "windows"
@@ -29,7 +29,7 @@ REJECTED_LINES = "rejected_lines"
 
 _INVOCATIONS = "invocations"
 _MOST_READS = 4
-# A run is filed under blocks of 2^0, 2^6, 2^12, ... hours: the finest of which it spans at most 2^6.
+# A run is filed under blocks of 1, 64, 4096, ... hours: the largest that is no longer than the run.
 _BLOCK_BITS = 6
 
 
@@ -45,7 +45,12 @@ def index_window(index: Index, read: WindowReader, *, start: Instant, end: Insta
 
 
 def index_closed_hours(
-    index: Index, read: WindowReader, *, start: Instant, clock: Instant, runs: DataFrame | None = None
+    index: Index,
+    read: WindowReader,
+    *,
+    start: Instant,
+    clock: Instant,
+    runs: DataFrame | None = None,
 ) -> int:
     """Index, exactly once, each hour from ``start`` that has ended by ``clock``; returns how many.
 
@@ -62,14 +67,17 @@ def index_closed_hours(
         done = [] if runs is None else [_succeeded(runs)]
         if index.store.has(WINDOWS):
             done.append(index.store.read(WINDOWS))
-        due = sorted(set(range(first, stop)).difference(*(_covered(log, first, stop) for log in done)))
+        covered = {hour for log in done for hour in _covered(log, first, stop)}
+        due = [hour for hour in range(first, stop) if hour not in covered]
         if due or not index.store.has(WINDOWS):
             hours = index.spark.createDataFrame(pa.table({"_hour": pa.array(due, pa.int64())}))
             windows = _windows_around(due) or [(first * HOUR_MS, first * HOUR_MS)]
             parts = [in_window(read(*window), *window) for window in windows]
+            records = reduce(DataFrame.unionByName, parts)
+            # The calendar bounds the broadcast: a whole century has under a million hours.
             is_due = hour_number(F.col("timestamp")) == F.col("_hour")
-            index.add(batch, reduce(DataFrame.unionByName, parts).join(hours, is_due, "left_semi"))
-            batch.append(WINDOWS, _as_windows(hours).withColumn("invocation", F.lit(invocation)))
+            index.add(batch, records.join(F.broadcast(hours), is_due, "left_semi"))
+            batch.append(WINDOWS, _as_windows(hours, invocation))
     return len(due)
 
 
@@ -89,9 +97,10 @@ def _succeeded(runs: DataFrame) -> DataFrame:
     return runs.where((F.col("status") == "succeeded") & (F.col("calc_start") < F.col("calc_end")))
 
 
-def _as_windows(hours: DataFrame) -> DataFrame:
+def _as_windows(hours: DataFrame, invocation: int) -> DataFrame:
     start = F.col("_hour") * HOUR_MS
-    return hours.select(start.alias("calc_start"), (start + HOUR_MS).alias("calc_end")).hint("rebalance")
+    windows = hours.coalesce(1).select(start, start + HOUR_MS, F.lit(invocation))
+    return windows.toDF("calc_start", "calc_end", "invocation")
 
 
 def _covered(windows: DataFrame, first: int, stop: int) -> list[int]:
@@ -153,6 +162,7 @@ def _runs_by_block(runs: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def catch_up(index: Index, records: DataFrame, runs: DataFrame) -> list[str]:
     """Append the late records that the index lacks, each to its own hour; returns those hours.
 
@@ -160,17 +170,20 @@ def catch_up(index: Index, records: DataFrame, runs: DataFrame) -> list[str]:
     catch-up adds nothing. ``last_run_ms`` is stored only in an index that has such a column, or
     that this call creates.
     """
-    late = stage(late_records(records.where(is_hour_label(F.col("date"))), runs), "late").rows
+    found = stage(late_records(records.where(is_hour_label(F.col("date"))), runs), "late")
+    late = found.rows
     with index.store.batch() as batch:
         if index.exists():
             held = index.read_hours(hours_of(late)).records()
             record = fingerprint(*held.drop("last_run_ms").columns)
-            known = lookup(held.select(record.alias("_record")).distinct(), "held-records")
+            suspects = found.prefilter(held, "timestamp")
+            known = lookup(suspects.select(record.alias("_record")).distinct(), "held-records")
             late = late.join(known, record == F.col("_record"), "left_anti")
             late = late if "last_run_ms" in held.columns else late.drop("last_run_ms")
         return index.add(batch, late)
 
 
+@scratch_scope()
 def add_lines(index: Index, batch: Batch, parsed: DataFrame) -> None:
     """``index_lines`` as part of a larger batch."""
     parsed, good = stage(parsed, "parsed-lines").rows, F.col("reason").isNull()

@@ -27,6 +27,7 @@ from hoursift.operators.relevance import (
     weighted_postings,
 )
 from hoursift.sources.files import Folder
+from hoursift.sources.scratch import stage
 
 _MODEL_FILE = "model.json"
 
@@ -53,7 +54,7 @@ def with_features(
     terms = search_terms(searches)
     matched = matched_postings(pairs, terms, weighted_postings(collection, fields, key, terms), key)
     features = [feature.alias(name) for name, feature in _features(fields).items()]
-    return matched.groupBy(*pairs.columns).agg(*features)
+    return stage(matched.groupBy(*pairs.columns).agg(*features), "features").rows
 
 
 @dataclass(frozen=True)

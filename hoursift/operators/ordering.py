@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoursift.functions.logic import all_of
-from hoursift.sources.scratch import stage
+from hoursift.sources.scratch import lookup, stage
 
 
 def top_per_group(
@@ -45,7 +45,8 @@ def number_rows(
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
         .select(*by, "_range", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
     )
-    same_run = all_of(F.col(f"row.{key}").eqNullSafe(F.col(f"run.{key}")) for key in (*by, "_range"))
-    numbered = placed.alias("row").join(shifts.alias("run"), same_run)
+    run_keys = [*by, "_range"]
+    same_run = all_of(F.col(f"row.{key}").eqNullSafe(F.col(f"run.{key}")) for key in run_keys)
+    numbered = placed.alias("row").join(lookup(shifts, "shifts").alias("run"), same_run)
     number = (F.col("_place") + F.col("_shift")).alias(name)
     return numbered.select("row.*", number).drop(*places)

@@ -19,9 +19,8 @@ from hoursift.operators.index import DOC_KEY, DOCS, ROW, Index, hours_of
 from hoursift.plans.compound import Boolean
 from hoursift.plans.fields import TEXT, text, tokens_column
 from hoursift.plans.query import Query
-from hoursift.plans.terms import TermQuery
 from hoursift.sources.layout import balanced
-from hoursift.sources.scratch import lookup
+from hoursift.sources.scratch import stage
 from hoursift.sources.store import BATCH
 
 POSTINGS = "postings"
@@ -89,9 +88,9 @@ def stale_hours(index: Index) -> list[str]:
 
 def refresh_postings(index: Index) -> list[str]:
     """Write the postings of the stale hours, and of no others; returns those hours."""
-    hours = stale_hours(index)
+    basis, hours = index.store.recover(), stale_hours(index)
     if hours or not index.store.has(POSTINGS):
-        with index.store.batch() as batch:
+        with index.store.batch(basis) as batch:
             documents = index.read_hours(hours)
             keyed = documents.rows.withColumnsRenamed({BATCH: "doc_batch", ROW: "doc_row"})
             postings = invert(documents.with_rows(balanced(keyed)), "doc_batch", "doc_row")
@@ -108,15 +107,6 @@ def read_postings(
     return index.store.read(POSTINGS, current & set(index.store.folders(POSTINGS))).drop(BATCH)
 
 
-def _term_clauses(query: Query) -> list[TermQuery]:
-    if isinstance(query, TermQuery):
-        return [query]
-    if isinstance(query, Boolean):
-        clauses = (*query.must, *query.filter, *query.should, *query.must_not)
-        return [leaf for clause in clauses for leaf in _term_clauses(clause)]
-    raise ValueError(f"postings answer term queries and Boolean nests of them, not {query!r}")
-
-
 def search_postings(
     index: Index,
     queries: Mapping[str, Query],
@@ -126,28 +116,47 @@ def search_postings(
 ) -> DataFrame:
     """Find the hits of named queries in the postings, then fetch their records.
 
-    The queries are term queries on text fields, or Boolean nests of them. The result equals that of
-    ``Collection.search_each``: stale hours are scanned instead, and of the others only those with
-    a hit are opened.
+    The queries may be of any kind that asks only for terms of text fields. The result equals that
+    of ``Collection.search_each``: stale hours are scanned instead, and of the others only those
+    with a hit are opened.
     """
     stale = index.read_hours(set(stale_hours(index)) & set(index.folders(start, end)))
+    together = Boolean(should=list(queries.values()))
+    fields = sorted(together.fields())
+    if not together.needs_a_term() or any(stale.doc.kind(name) != TEXT for name in fields):
+        raise ValueError("postings only know the terms of text fields")
     scanned = stale.search_each(queries)
-    clauses = [clause for query in queries.values() for clause in _term_clauses(query)]
-    fields = sorted({clause.field for clause in clauses})
-    if any(stale.doc.kind(name) != TEXT for name in fields):
-        raise ValueError("only text fields have postings")
-    if not clauses or not index.store.has(POSTINGS):
+    if not fields or not index.store.has(POSTINGS):
         return scanned
 
     field, term = F.col("field"), F.col("term")
-    wanted = any_of((field == clause.field) & clause.accepts(term) for clause in clauses)
-    held = [F.collect_list(F.when(field == name, term)).alias(tokens_column(name)) for name in fields]
-    # A document cut down to the terms that the queries ask about matches just as the whole one does.
-    postings = read_postings(index, start, end).where(wanted)
-    digests = postings.groupBy("date", "doc_batch", "doc_row").agg(*held)
-    hits = Collection(digests, map(text, fields)).search_each(queries)
-    hits = lookup(hits.toDF(*DOC_KEY, QUERY_NAME), "postings-hits")
-
-    documents = index.read_hours(hours_of(hits))
-    fetched = documents.rows.join(hits, list(DOC_KEY))
+    wanted = any_of((field == leaf.field) & leaf.accepts(term) for leaf in together.leaves())
+    outlines = _outlines(read_postings(index, start, end).where(wanted), fields)
+    hits = Collection(outlines, map(text, fields)).search_each(queries)
+    hits = stage(hits.toDF(*DOC_KEY, QUERY_NAME), "postings-hits")
+
+    documents = index.read_hours(hours_of(hits.rows))
+    fetched = documents.rows.join(hits.for_lookup(), list(DOC_KEY))
     return fetched.select(*scanned.columns).union(scanned)
+
+
+def _outlines(postings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Documents as far as some postings know them: token arrays with null for all other tokens.
+
+    If these are all postings that a query's leaves accept, an outline matches as its document does.
+    """
+
+    def spaced_out(known: Column) -> Column:
+        def after_a_gap(entry: Column, index: Column) -> Column:
+            skipped = entry["pos"] - F.coalesce(F.get(known, index - 1)["pos"] + 1, F.lit(0))
+            gap = F.array_repeat(F.lit(None).cast("string"), skipped)
+            return F.concat(gap, F.array(entry["term"]))
+
+        return F.flatten(F.transform(known, after_a_gap))
+
+    def tokens_of(name: str) -> Column:
+        known = F.collect_list(F.when(F.col("field") == name, F.struct("pos", "term")))
+        return evaluated_once(F.sort_array(known), spaced_out).alias(tokens_column(name))
+
+    placed = postings.withColumn("pos", F.explode("positions"))
+    return placed.groupBy("date", "doc_batch", "doc_row").agg(*map(tokens_of, fields))

@@ -19,7 +19,7 @@ from hoursift.functions.text import sql_string
 from hoursift.operators.collection import DOC_ID, Collection, with_ids
 from hoursift.operators.ordering import number_rows
 from hoursift.operators.term_lists import FOUND, phrase_key, prefix_key, with_found
-from hoursift.sources.scratch import Staged, collect_if_few, lookup, stage
+from hoursift.sources.scratch import Staged, collect_if_few, stage
 
 Children = dict[int | None, list[Row]]
 
@@ -51,7 +51,8 @@ def tree_hits(collection: Collection, field: str, nodes: DataFrame) -> DataFrame
         hits = _hits_in_place(collection, field, children)
     else:
         forest = stage(forest, "query-nodes").rows
-        hits = _hits_by_level(with_ids(with_found(collection, field, forest.select("key")).rows), forest)
+        marked = with_found(collection, field, forest.select("key"))
+        hits = _hits_by_level(with_ids(marked.rows), forest)
     return hits.select("root_id", *collection.doc.record_columns())
 
 
@@ -152,7 +153,7 @@ def _fails_parent() -> Column:
 
 
 def _with_usual_value(level: DataFrame, below: Staged | None) -> DataFrame:
-    """Add ``usual``, with the ``failures`` and ``optional`` matches among the children behind it."""
+    """Add ``usual``, and the usual ``failures`` and ``optional`` matches among the children."""
     children = level.withColumn("usual", F.lit(False)).limit(0) if below is None else below.rows
     tallies = children.groupBy(F.col("parent_id").alias("node_id")).agg(
         F.count_if(F.col("occur").isin(*_REQUIRED)).alias("required"),
@@ -186,7 +187,7 @@ def _unusual_parents(exceptions: DataFrame, parents: Staged) -> DataFrame:
 
 def _with_every_root(documents: DataFrame, roots: DataFrame) -> DataFrame:
     """Each document with each root that usually matches; all but the exceptions are hits."""
-    numbered = lookup(number_rows(roots, [], ["node_id"], "_number"), "catch-all-roots")
-    numbers = F.sequence(F.lit(1).cast("long"), F.lit(numbered.count()))
-    paired = documents.withColumn("_number", F.explode(numbers)).join(numbered, "_number")
-    return paired.select(DOC_ID, "node_id")
+    numbered = stage(number_rows(roots, [], ["node_id"], "_number"), "catch-all-roots")
+    numbers = F.sequence(F.lit(1).cast("long"), F.lit(numbered.count))
+    paired = documents.withColumn("_number", F.explode(numbers))
+    return paired.join(numbered.for_lookup(), "_number").select(DOC_ID, "node_id")

@@ -22,6 +22,7 @@ from hoursift.operators.ordering import number_rows
 from hoursift.plans.query import Query
 from hoursift.plans.scorer import STATISTICS, Scorer
 from hoursift.sources.files import Folder, WorkFolder
+from hoursift.sources.scratch import lookup, scratch_scope
 
 # Sums of doubles differ in their last bits with the order of addition. Comparing them at this many
 # decimals keeps rankings the same from run to run.
@@ -72,7 +73,7 @@ def score(
     hits = collection.matching(query).rows
     if per_hour and scorer.measured_fields:
         analyzed = collection.analyzed(*scorer.measured_fields).rows
-        hits = hits.join(scorer.measure(analyzed, per=["date"]), "date")
+        hits = hits.join(lookup(scorer.measure(analyzed, per=["date"]), "statistics"), "date")
     else:
         hits = _with_statistics(hits, _measure(collection, scorer))
     return hits.select(*doc.record_columns(), *columns)
@@ -93,7 +94,7 @@ def score_each(collection: Collection, queries: Mapping[str, Query]) -> DataFram
 
 
 def top_k(scored: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` best of some scored hits, with ``hit_rank``. Each task passes on only its own best."""
+    """The ``k`` best of some scored hits, with ``hit_rank``. A task passes on only its best."""
     order = best_first("score", key)
     return scored.orderBy(*order).limit(k).withColumn("hit_rank", _place_in_few(order))
 
@@ -132,7 +133,7 @@ class Page:
 def search_after(
     collection: Collection, query: Query, key: str, size: int, cursor: Cursor | None = None
 ) -> Page:
-    """The next ``size`` hits after a cursor, or the first. A late page costs no more than an early one."""
+    """The next ``size`` hits after a cursor, or the first. Late pages cost what early ones do."""
     doc = collection.doc
     scorer = Scorer(doc)
     hit_score = query.score(doc, scorer).alias("score")
@@ -146,8 +147,8 @@ def search_after(
     hits = _with_statistics(collection.matching(query).rows, cursor.statistics)
     hits = hits.select(*record, hit_score).withColumn("_place", F.explode(F.array(place)))
     if cursor.place is not None:
-        last = F.struct(*map(F.lit, cursor.place)).cast(hits.schema["_place"].dataType.simpleString())
-        hits = hits.where(F.col("_place") >= last)
+        place_type = hits.schema["_place"].dataType.toNullable()
+        hits = hits.where(F.col("_place") >= F.struct(*map(F.lit, cursor.place)).cast(place_type))
     fetched = hits.orderBy("_place").offset(cursor.copies).limit(size).toArrow()
 
     places = [tuple(value.values()) for value in fetched["_place"].to_pylist()]
@@ -173,6 +174,7 @@ def _advanced(cursor: Cursor, places: list[tuple[Any, ...]]) -> Cursor:
     return Cursor(cursor.statistics, cursor.fetched + len(places), places[-1], copies)
 
 
+@scratch_scope()
 def export_hits(
     collection: Collection, query: Query, key: str, path: str, page_size: int = 1000
 ) -> DataFrame:
@@ -198,7 +200,7 @@ def export_hits(
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a complete export. Files are in rank order, so a filter on ``page`` skips most."""
+    """The rows of a complete export. A filter on ``page`` skips most files, which are sorted."""
     export = Folder(spark, path)
     if not export.exists(_EXPORT_MARKER):
         raise FileNotFoundError(f"{path} holds no complete export")

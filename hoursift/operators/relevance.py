@@ -49,7 +49,7 @@ def weighted_postings(
     postings = explode_terms(marked, positions=False)
     if terms is not None:
         wanted = terms.select(F.explode(F.array(term, F.lit(ANY_TERM))).alias("term")).distinct()
-        postings = postings.join(lookup(wanted, "wanted-terms"), "term", "left_semi")
+        postings = stage(wanted, "wanted-terms").prefilter(postings, "term")
     postings = stage(postings, "postings").rows
 
     one_row_per_field = (
@@ -62,7 +62,7 @@ def weighted_postings(
         real.groupBy("field", "term")
         .count()
         .join(F.broadcast(one_row_per_field), "field")
-        .select("field", "term", bm25.idf(F.col("count"), F.col("docs")).alias("idf"), "mean_length")
+        .withColumn("idf", bm25.idf(F.col("count"), F.col("docs")))
     )
     relative_length = (F.col("length") / F.col("mean_length")).alias("relative_length")
     weighted = real.join(lookup(statistics, "term-statistics"), ["field", "term"])
@@ -89,7 +89,9 @@ def judged_pairs(
     return stage(pairs, "judged-pairs").rows
 
 
-def matched_postings(pairs: DataFrame, terms: DataFrame, postings: DataFrame, key: str) -> DataFrame:
+def matched_postings(
+    pairs: DataFrame, terms: DataFrame, postings: DataFrame, key: str
+) -> DataFrame:
     """Each pair with its document's postings for its search's terms, and once with no posting."""
     matched = pairs.join(terms, "search_id").join(postings, [key, "term"])
     return matched.unionByName(pairs, allowMissingColumns=True)
@@ -184,8 +186,9 @@ def expand_searches(
     added = []
     for step in range(1, additions + 1):
         current = terms.for_lookup().select("search_id", "term")
-        hits = postings.join(current, "term").groupBy("search_id", key).agg(F.sum("score").alias("sum"))
-        best_hits = top_per_group(hits, ["search_id"], best_first("sum", key), feedback_docs, "rank")
+        matches = postings.join(current, "term").groupBy("search_id", key)
+        hits, order = matches.agg(F.sum("score").alias("sum")), best_first("sum", key)
+        best_hits = top_per_group(hits, ["search_id"], order, feedback_docs, "rank")
         candidates = (
             postings.join(lookup(best_hits, "best-hits"), key)
             .groupBy("search_id", "term")
@@ -193,7 +196,8 @@ def expand_searches(
             .join(current, ["search_id", "term"], "left_anti")
         )
         best = top_per_group(candidates, ["search_id"], best_first("weight", "term"), 1, "rank")
-        terms = stage(best.unionByName(current, allowMissingColumns=True), "search-terms")
+        so_far = terms.rows.select("search_id", "term")
+        terms = stage(best.unionByName(so_far, allowMissingColumns=True), "search-terms")
         added.append(terms.rows.where("weight IS NOT NULL").withColumn("step", F.lit(step)))
     added_term = F.col("term").alias("added_term")
     return reduce(DataFrame.union, added).select("search_id", "step", added_term, "weight")

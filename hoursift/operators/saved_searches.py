@@ -13,7 +13,7 @@ from hoursift.operators.collection import DOC_ID, Collection, with_ids
 from hoursift.operators.ordering import top_per_group
 from hoursift.operators.ranking import best_first
 from hoursift.operators.timelines import sum_over_ranges
-from hoursift.sources.scratch import lookup, stage
+from hoursift.sources.scratch import stage
 
 # Counted beside the real terms; a token never holds a space.
 _ALL_DOCS, _ALL_TOKENS = "all docs", "all tokens"
@@ -57,11 +57,9 @@ class SavedSearches:
     def estimate_hits(self, collection: Collection, one_in: int = 10, seed: int = 0) -> DataFrame:
         """Preview every search on one random sample: ``sample_hits`` and ``estimated_hits``."""
         sample = collection.with_rows(collection.rows.sample(1 / one_in, seed))
-        counts = self.hits(sample).groupBy("search_id").count()
-        sample_hits = F.coalesce("count", F.lit(0))
-        return self._searches.rows.join(counts, "search_id", "left").select(
-            "search_id", sample_hits.alias("sample_hits"), (sample_hits * one_in).alias("estimated_hits")
-        )
+        counts = self.hits(sample).groupBy("search_id").agg(F.count("*").alias("sample_hits"))
+        every = self._searches.rows.select("search_id").join(counts, "search_id", "left")
+        return every.fillna(0).withColumn("estimated_hits", F.col("sample_hits") * one_in)
 
     def top_k(self, collection: Collection, key: str, k: int = 10) -> DataFrame:
         """Each search's best hits: ``search_id``, ``hit_rank``, the ``key`` and ``score``.
@@ -125,7 +123,7 @@ class SavedSearches:
         return pairs.join(documents, DOC_ID).join(self._searches.rows, "search_id")
 
     def _weights(self, collection: Collection) -> DataFrame:
-        """Per search: ``_weights``, each scored term's idf times its listings, and ``_mean_length``."""
+        """Per search: ``_weights``, each term's idf times its listings, and ``_mean_length``."""
         scored_terms = F.array_union(F.concat("_must", "_should"), F.lit([_ALL_DOCS, _ALL_TOKENS]))
         term, amount = F.col("term"), F.col("total")
         ranges = self._searches.rows.withColumn("term", F.explode(scored_terms)).select(
@@ -135,14 +133,8 @@ class SavedSearches:
             F.col("_first_hour").alias("first_hour"),
             F.col("_last_hour").alias("last_hour"),
         )
-        tokens = collection.in_hours().tokens(self.field, hour_of_label(F.col("date")).alias("hour"))
-        counted = F.concat(F.array_distinct("tokens"), F.lit([_ALL_DOCS, _ALL_TOKENS]))
-        hourly = (
-            tokens.where(F.size("tokens") > 0)
-            .select("hour", F.size("tokens").alias("length"), F.explode(counted).alias("term"))
-            .join(lookup(ranges.select("term").distinct(), "scored-terms"), "term", "left_semi")
-            .select("term", "hour", F.when(term == _ALL_TOKENS, F.col("length")).otherwise(1).alias("amount"))
-        )
+        wanted = stage(ranges.select("term").distinct(), "scored-terms")
+        hourly = wanted.prefilter(self._hourly_amounts(collection), "term")
         per_search = (
             sum_over_ranges(hourly, ranges)
             .where(amount > 0)
@@ -162,3 +154,12 @@ class SavedSearches:
             F.map_from_entries(F.transform("own_terms", weighted)).alias("_weights"),
             (F.col("tokens") / F.col("docs")).alias("_mean_length"),
         )
+
+    def _hourly_amounts(self, collection: Collection) -> DataFrame:
+        """What each document adds in its hour: to its terms, to all documents and to all tokens."""
+        hour = hour_of_label(F.col("date")).alias("hour")
+        sized = collection.in_hours().tokens(self.field, hour).withColumn("size", F.size("tokens"))
+        counted = F.concat(F.array_distinct("tokens"), F.lit([_ALL_DOCS, _ALL_TOKENS]))
+        amount = F.when(F.col("term") == _ALL_TOKENS, F.col("size")).otherwise(1)
+        each = sized.where(F.col("size") > 0).withColumn("term", F.explode(counted))
+        return each.select("term", "hour", amount.alias("amount"))

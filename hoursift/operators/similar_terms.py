@@ -1,8 +1,8 @@
 """Learning from a corpus which terms are used alike.
 
 A term's profile is the words that stand near it far more often than chance would have it, weighted
-by pointwise mutual information (Levy and Goldberg, 2014). Two terms are alike if the cosine of their
-profiles is high. That finds synonyms and spelling variants, but also other words of the same
+by pointwise mutual information (Levy and Goldberg, 2014). Two terms are alike if the cosine of
+their profiles is high. That finds synonyms and spelling variants, but also other words of the same
 subject, so the proposals are for an editor to accept.
 """
 
@@ -32,9 +32,9 @@ def propose_synonyms(
 ) -> DataFrame:
     """For each term of a ``tokens`` column, up to ``count`` terms that are used most like it.
 
-    Gives ``term``, ``synonym_rank``, ``synonym``, ``similarity`` and ``shared_contexts``. Terms that
-    occur fewer than ``min_count`` times give too little evidence. Similarities are exact, but the
-    pairs to compare are found by hashing, which may miss some of the less similar ones.
+    Gives ``term``, ``synonym_rank``, ``synonym``, ``similarity`` and ``shared_contexts``. Terms
+    that occur fewer than ``min_count`` times give too little evidence. Similarities are exact, but
+    the pairs to compare are found by hashing, which may miss some of the less similar ones.
     """
     profiles = usage_profiles(texts, window, min_count)
     profiles = stage(profiles, "profiles", weight=F.size("profile"))
@@ -55,7 +55,8 @@ def propose_synonyms(
         array_sum(F.col("products"), lambda product: product).alias("similarity"),
         F.size("products").alias("shared_contexts"),
     ).where((F.col("similarity") >= min_similarity) & (F.col("shared_contexts") >= 2))
-    best = top_per_group(alike, ["term"], best_first("similarity", "synonym"), count, "synonym_rank")
+    order = best_first("similarity", "synonym")
+    best = top_per_group(alike, ["term"], order, count, "synonym_rank")
     return best.select("term", "synonym_rank", "synonym", "similarity", "shared_contexts")
 
 
@@ -76,7 +77,8 @@ def usage_profiles(texts: DataFrame, window: int, min_count: int) -> DataFrame:
         .select("term", "context", F.log((seen - 1.5 * F.sqrt(seen)) / expected).alias("weight"))
         .where(F.col("weight") > 0)
     )
-    strongest = top_per_group(telling, ["term"], best_first("weight", "context"), _PROFILE_SIZE, "place")
+    order = best_first("weight", "context")
+    strongest = top_per_group(telling, ["term"], order, _PROFILE_SIZE, "place")
     weights = F.map_from_entries(F.collect_list(F.struct("context", "weight")))
     length = F.sqrt(F.sum(F.col("weight") ** 2))
     raw = strongest.groupBy("term").agg(weights.alias("weights"), length.alias("length"))
@@ -117,20 +119,21 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
     """
     seed = F.col("seed")
     uniform = (F.shiftrightunsigned(F.xxhash64("context", seed), 11) + 1) / 2.0**53
+    drawn = F.max_by(F.xxhash64(seed, "context"), F.log(uniform) / F.col("weight") ** 2)
     draws = (
         profiles.select("term", F.explode("profile").alias("context", "weight"))
-        .withColumn("seed", F.explode(F.lit(list(range(_BANDS * _HASHES_PER_BAND)))))
+        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_BANDS * _HASHES_PER_BAND))))
         .groupBy("term", seed)
-        .agg(F.max_by(F.xxhash64(seed, "context"), F.log(uniform) / F.col("weight") ** 2).alias("draw"))
-    )
-    signatures = draws.groupBy("term", (seed % _BANDS).alias("band")).agg(
-        F.array(F.min_by("draw", seed), F.bit_xor("draw")).alias("buckets")
+        .agg(drawn.alias("draw"))
     )
+    coarse_and_fine = F.array(F.min_by("draw", seed), F.bit_xor("draw")).alias("buckets")
+    signatures = draws.groupBy("term", seed % _BANDS).agg(coarse_and_fine)
     members = stage(signatures.select("term", F.explode("buckets").alias("bucket")), "buckets").rows
-    pivots = members.groupBy("bucket").agg(F.min_by("term", F.xxhash64("term", "bucket")).alias("pivot"))
+    pivot = F.min_by("term", F.xxhash64("term", "bucket")).alias("pivot")
     return (
-        members.join(lookup(pivots, "pivots"), "bucket")
+        members.join(lookup(members.groupBy("bucket").agg(pivot), "pivots"), "bucket")
         .where(F.col("term") != F.col("pivot"))
-        .select(F.least("term", "pivot").alias("term"), F.greatest("term", "pivot").alias("synonym"))
+        .select(F.least("term", "pivot"), F.greatest("term", "pivot"))
+        .toDF("term", "synonym")
         .distinct()
     )

@@ -3,121 +3,130 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hoursift.functions.hours import Instant, labels_between
 from hoursift.operators.collection import Collection
-from hoursift.sources.hourly import list_folders, read_folders, write_folders
+from hoursift.operators.index import Index, hours_of
 from hoursift.sources.layout import spread
-from hoursift.sources.scratch import stage
+from hoursift.sources.scratch import lookup, scratch_scope, stage
+from hoursift.sources.store import Store
 
-# 2^14 registers: at most 16 KB per hour, and a standard error of 0.8 percent.
+# 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
 _HLL_REGISTER_BITS = 14
-_VOCABULARY_SCHEMA = "tokens long, sketch binary, date string"
 
 # A Bloom filter in 64-bit blocks: 4 terms per block at most and 5 bits per term give about 0.5
 # percent of false positives.
 _TERMS_PER_BLOCK = 4
 _BITS_PER_TERM = 5
 _BLOCKS_PER_FILE = 1 << 22
-_FILTER_SCHEMA = "blocks long, block long, bits long, date string"
 
 _MERGE_GROUPS = 1024
 
 
-def _read_summaries(
-    spark: SparkSession, path: str, schema: str, start: Instant | None, end: Instant | None
-) -> DataFrame:
-    hours = labels_between(list_folders(spark, path, "date"), start, end)
-    return read_folders(spark, path, StructType.fromDDL(schema), "date", hours)
+class _HourlySummaries(ABC):
+    """Saved summaries of the tokens in each hour. Those of several deliveries add up."""
 
+    table: str
 
-def save_vocabulary_sketches(collection: Collection, field: str, path: str) -> list[str]:
-    """Save a HyperLogLog sketch of each hour's tokens, replacing any earlier one for that hour."""
-    tokens = collection.in_hours().tokens(field, "date")
-    sketches = (
-        tokens.select("date", F.explode("tokens").alias("term"))
-        .groupBy("date")
-        .agg(
-            F.count("*").alias("tokens"),
-            F.hll_sketch_agg("term", _HLL_REGISTER_BITS).alias("sketch"),
-        )
-    )
-    return write_folders(spread(sketches, "date"), path, "date", replace=True)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.store = Store(spark, path)
 
+    def add(self, collection: Collection, field: str) -> list[str]:
+        """Summarise a text field of the records with a valid date; returns the hours added to."""
+        tokens = collection.in_hours().tokens(field, "date")
+        terms = tokens.select("date", F.explode("tokens").alias("term"))
+        with scratch_scope(), self.store.batch() as batch:
+            return batch.append(self.table, self._summarise(terms), "date")
 
-def estimate_vocabulary(
-    spark: SparkSession, path: str, start: Instant | None = None, end: Instant | None = None
-) -> DataFrame:
-    """Exact ``tokens`` and estimated ``distinct_terms`` per ``period``: hour, day and ``all``."""
-    periods = F.array("date", F.substring("date", 1, 10), F.lit("all"))
-    return (
-        _read_summaries(spark, path, _VOCABULARY_SCHEMA, start, end)
-        .withColumn("period", F.explode(periods))
-        .groupBy("period")
-        .agg(
-            F.sum("tokens").alias("tokens"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_terms"),
-        )
-    )
+    @abstractmethod
+    def _summarise(self, terms: DataFrame) -> DataFrame:
+        """The rows to save for occurrences of ``term`` on a ``date``."""
 
+    def _read(self, start: Instant | None, end: Instant | None) -> DataFrame:
+        hours = labels_between(self.store.folders(self.table), start, end)
+        return self.store.read(self.table, hours)
 
-def _block_of(term_hash: Column, blocks: Column) -> Column:
-    return F.shiftrightunsigned(term_hash, 6 * _BITS_PER_TERM) % blocks
 
+class VocabularySketches(_HourlySummaries):
+    """HyperLogLog sketches, which tell how many distinct terms any set of hours holds."""
 
-def _bits_of(term_hash: Column) -> Column:
-    one = F.lit(1).cast("long")
-    places = (F.shiftright(term_hash, 6 * i).bitwiseAND(63) for i in range(_BITS_PER_TERM))
-    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    table = "vocabulary"
 
+    def estimate(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """Exact ``tokens`` and estimated ``distinct_terms`` per ``period``: hour, day and all."""
+        periods = F.array("date", F.substring("date", 1, 10), F.lit("all"))
+        distinct_terms = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+        by_period = self._read(start, end).withColumn("period", F.explode(periods))
+        return by_period.groupBy("period").agg(
+            F.sum("tokens").alias("tokens"), distinct_terms.alias("distinct_terms")
+        )
+
+    def _summarise(self, terms: DataFrame) -> DataFrame:
+        sketch = F.hll_sketch_agg("term", _HLL_REGISTER_BITS).alias("sketch")
+        return spread(terms.groupBy("date").agg(F.count("*").alias("tokens"), sketch), "date")
 
-def save_term_filters(collection: Collection, field: str, path: str) -> list[str]:
-    """Save a Bloom filter of each hour's tokens, replacing any earlier one for that hour.
+
+class TermFilters(_HourlySummaries):
+    """Bloom filters, which tell the hours that cannot hold a term.
 
     A filter is sized to its hour's vocabulary and stored as one row per block, so no task ever
     holds a whole one.
     """
-    tokens = collection.in_hours().tokens(field, "date")
-    terms = tokens.select("date", F.explode("tokens").alias("term"))
-    hashes = stage(terms.select("date", F.xxhash64("term").alias("hash")).distinct(), "hashes").rows
-    doublings = F.greatest(F.ceil(F.log2(F.count("*") / _TERMS_PER_BLOCK)), F.lit(0))
-    sizes = hashes.groupBy("date").agg(F.pow(2, doublings).cast("long").alias("blocks"))
-    filters = (
-        hashes.join(sizes, "date")
-        .groupBy("date", "blocks", _block_of(F.col("hash"), F.col("blocks")).alias("block"))
-        .agg(F.bit_or(_bits_of(F.col("hash"))).alias("bits"))
-    )
-    by_file = spread(filters, "date", F.floor(F.col("block") / _BLOCKS_PER_FILE))
-    return write_folders(by_file, path, "date", replace=True)
 
+    table = "term_filters"
+
+    def possible_hours(
+        self, terms: DataFrame, start: Instant | None = None, end: Instant | None = None
+    ) -> DataFrame:
+        """The pairs of ``term`` and ``date`` that cannot be ruled out. No true pair is missed.
+
+        Filter sizes are powers of two, so a term needs one block number for each of a few sizes,
+        and meets the filters in an equality join.
+        """
+        filters = self._read(start, end)
+        sizes = F.lit(filters.agg(F.collect_set("blocks")).first()[0]).cast("array<long>")
+        term_hash = F.xxhash64("term")
+        probes = (
+            terms.dropna(subset="term")
+            .select("term", _bits_of(term_hash).alias("wanted"), F.explode(sizes).alias("blocks"))
+            .withColumn("block", _block_of(term_hash))
+        )
+        all_set = F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
+        passed = filters.join(probes.distinct(), ["blocks", "block"]).where(all_set)
+        return passed.select("term", "date").distinct()
+
+    def narrow(self, index: Index, terms: Sequence[str]) -> Collection:
+        """Those hours of a fully summarised index that may hold any of some terms."""
+        listed = F.explode(F.lit(list(terms)).cast("array<string>")).alias("term")
+        return index.read_hours(hours_of(self.possible_hours(index.spark.range(1).select(listed))))
+
+    def _summarise(self, terms: DataFrame) -> DataFrame:
+        hashes = stage(terms.select("date", F.xxhash64("term").alias("hash")).distinct(), "hashes")
+        doublings = F.greatest(F.ceil(F.log2(F.count("*") / _TERMS_PER_BLOCK)), F.lit(0))
+        sizes = hashes.rows.groupBy("date").agg(F.pow(2, doublings).cast("long").alias("blocks"))
+        filters = (
+            hashes.rows.join(lookup(sizes, "filter-sizes"), "date")
+            .groupBy("date", "blocks", _block_of(F.col("hash")).alias("block"))
+            .agg(F.bit_or(_bits_of(F.col("hash"))).alias("bits"))
+        )
+        return spread(filters, "date", F.floor(F.col("block") / _BLOCKS_PER_FILE))
 
-def possible_hours(
-    terms: DataFrame, path: str, start: Instant | None = None, end: Instant | None = None
-) -> DataFrame:
-    """The pairs of ``term`` and ``date`` that the saved filters cannot rule out.
 
-    No hour that holds a term is missed. Filter sizes are powers of two, so a term needs one block
-    number for each of a few sizes, and meets the filters in an equality join.
-    """
-    filters = _read_summaries(terms.sparkSession, path, _FILTER_SCHEMA, start, end)
-    sizes = F.lit(filters.agg(F.collect_set("blocks")).first()[0]).cast("array<long>")
-    term_hash = F.xxhash64("term")
-    probes = (
-        terms.select("term")
-        .dropna()
-        .distinct()
-        .select("term", _bits_of(term_hash).alias("wanted"), F.explode(sizes).alias("blocks"))
-        .withColumn("block", _block_of(term_hash, F.col("blocks")))
-    )
-    all_set = F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
-    return filters.join(probes, ["blocks", "block"]).where(all_set).select("term", "date")
+def _block_of(term_hash: Column) -> Column:
+    return F.shiftrightunsigned(term_hash, 6 * _BITS_PER_TERM) % F.col("blocks")
+
+
+def _bits_of(term_hash: Column) -> Column:
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(term_hash, 6 * i).bitwiseAND(63) for i in range(_BITS_PER_TERM))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
 
 
 def frequent_terms(collection: Collection, field: str, share: float = 0.001) -> DataFrame:

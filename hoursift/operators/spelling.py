@@ -32,7 +32,10 @@ def suggest(collection: Collection, field: str, terms: DataFrame, count: int = 3
     unknown = asked.join(vocabulary, "term", "left_anti")
     unknown = spread(stage(unknown.where(_near_in_length(vocabulary)), "unknown").rows, "term")
 
-    choices = _promising(_blanks(spread(vocabulary.where(_near_in_length(unknown)), "term")), unknown)
+    # Apart from its blanks, a useful pattern has an unknown term's characters, less at most two.
+    useful = stage(_blanks(unknown).select("characters").distinct(), "characters")
+    choices = _blanks(spread(vocabulary.where(_near_in_length(unknown)), "term"))
+    choices = useful.prefilter(choices, "characters")
     pattern = _blanked(_blanked(F.col("term"), F.col("later")), F.col("earlier"))
     tokens = choices.select(pattern, "term", "doc_freq").toDF("pattern", "suggestion", "doc_freq")
     commonest = [F.desc("doc_freq"), "suggestion"]
@@ -47,18 +50,6 @@ def suggest(collection: Collection, field: str, terms: DataFrame, count: int = 3
     return best.select("term", "suggestion_rank", "suggestion", "edits", "doc_freq")
 
 
-def _promising(patterns: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Drop, before they are shuffled, most of the patterns that no unknown term can lead to.
-
-    Apart from its blanks, a useful pattern has the characters of an unknown term less at most two,
-    in some order. This only saves work, so it is skipped if there are too many terms to broadcast.
-    """
-    wanted = stage(_blanks(unknown).select("characters").distinct(), "characters")
-    if not wanted.fits_broadcast():
-        return patterns
-    return patterns.join(wanted.for_lookup(), "characters", "left_semi")
-
-
 def _near_in_length(others: DataFrame) -> Column:
     """Whether a term's length is within reach of some other term's. Tokens have 255 lengths."""
     lengths = others.agg(F.collect_set(F.length("term"))).first()[0]

@@ -86,7 +86,8 @@ def group_hits(collection: Collection, field: str, pairs: DataFrame) -> DataFram
     Gives ``term``, ``group_term``, ``group_size``, the ``own_hits`` of the term, and the
     ``group_hits`` of the documents that hold any term of the group.
     """
-    groups = lookup(synonym_groups(pairs), "synonym-groups")
+    staged = stage(synonym_groups(pairs), "synonym-groups")
+    groups = staged.rows
     marked = with_found_terms(collection, field, groups).rows.where(F.size(FOUND) > 0)
     # Documents that hold the same listed terms count alike, and most hold only one or two.
     kinds = marked.groupBy(F.sort_array(F.array_distinct(FOUND)).alias("held")).count()
@@ -97,7 +98,7 @@ def group_hits(collection: Collection, field: str, pairs: DataFrame) -> DataFram
     hits = (
         kinds.select(fingerprint("held").alias("kind"), "count", "held")
         .withColumn("term", F.explode("held"))
-        .join(groups, "term")
+        .join(staged.for_lookup(), "term")
         .select("kind", "count", F.inline(counted_under))
         .distinct()
     )

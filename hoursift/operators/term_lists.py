@@ -44,7 +44,7 @@ def single_terms(phrases: DataFrame) -> DataFrame:
 
 
 def with_found(collection: Collection, field: str, keys: DataFrame) -> Collection:
-    """Add ``FOUND``: those of the one column of ``keys`` that a field holds, once per occurrence."""
+    """Add ``FOUND``: the values of a one-column table that a field holds, once per occurrence."""
     keys = keys.toDF("_key").dropna().distinct()
     rows, tokens = collection.analyzed(field).rows, f"`{tokens_column(field)}`"
     few = collect_if_few(keys)
@@ -142,7 +142,7 @@ def score_listed_synonyms(collection: Collection, field: str, terms: DataFrame)
 
 
 def screen(collection: Collection, field: str, phrases: DataFrame, author: str) -> DataFrame:
-    """For each ``watch_id`` of a watch list: its ``hits``, ``occurrences`` and distinct ``authors``.
+    """For each ``watch_id`` of a watch list: its ``hits``, ``occurrences`` and ``authors``.
 
     An entry occurs where its ``terms`` equal consecutive tokens; occurrences may overlap.
     """

@@ -9,7 +9,7 @@ from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_number, la
 from hoursift.operators.collection import Collection
 from hoursift.operators.vocabulary import hourly_terms
 from hoursift.plans.query import Query
-from hoursift.sources.scratch import lookup
+from hoursift.sources.scratch import lookup, stage
 
 
 def hits_per_hour(
@@ -44,7 +44,7 @@ def sum_over_ranges(hourly: DataFrame, ranges: DataFrame) -> DataFrame:
     edges = F.array(F.col("first_hour"), F.col("last_hour") + 1)
     ends = ranges.select("*", F.posexplode(edges).alias("_is_stop", "hour"))
 
-    # Equal ends collapse before the shuffle, so the calendar bounds even a very popular term's rows.
+    # Equal ends collapse before the shuffle, so the calendar bounds even a popular term's rows.
     asked = ends.select("term", "hour", F.lit(0).alias("amount"), F.lit(True).alias("_asked"))
     points = (
         asked.unionByName(hourly.withColumn("_asked", F.lit(False)))
@@ -83,12 +83,8 @@ def count_requests(collection: Collection, field: str, requests: DataFrame) -> D
     A request has a ``request_id``, a ``term``, and the instants ``calc_start`` and ``calc_end``,
     whose hours are both included. Each gets its ``hits``, ``first_date`` and ``last_date``.
     """
-    asked = lookup(requests.select("term").distinct(), "requested-terms")
-    hourly = (
-        hourly_terms(collection, field)
-        .join(asked, "term", "left_semi")
-        .select("term", "hour", F.lit(1).alias("amount"))
-    )
+    asked = stage(requests.select("term").distinct(), "requested-terms")
+    hourly = asked.prefilter(hourly_terms(collection, field), "term").withColumn("amount", F.lit(1))
     ranges = requests.select(
         "request_id",
         "term",

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_label, is_hour_label
 from hoursift.functions.logic import fingerprint, is_true
 from hoursift.operators.collection import Collection
-from hoursift.operators.index import DOC_KEY, LIVE, Index, hours_of
+from hoursift.operators.index import DOC_KEY, LIVE, UNCAPPED, Index, hours_of
 from hoursift.operators.ordering import top_per_group
 from hoursift.operators.postings import POSTINGS, refresh_postings
 from hoursift.plans.query import Query
-from hoursift.sources.scratch import lookup, stage
+from hoursift.sources.scratch import lookup, scratch_scope, stage
 from hoursift.sources.store import CHUNK
 
 # How much of an hour one task writes during compaction: bytes of existing shards, and new shards.
@@ -60,6 +60,7 @@ def hour_stats(index: Index, field: str | None = None) -> DataFrame:
     )
 
 
+@scratch_scope()
 def compact(
     index: Index,
     start: Instant | None = None,
@@ -71,9 +72,10 @@ def compact(
     Hours that are compact already are not touched. A large hour is cut into chunks of whole shards,
     one per task, so that only its last shard is partly filled. Leftovers of failed writes go too.
     """
-    rows = index.read_files(start, end).rows
+    basis = index.store.recover()
     if not index.folders(start, end):
         return []
+    rows = index.read_files(start, end).rows
     located = rows.select(
         "*",
         F.col("_metadata.file_name").alias("_shard"),
@@ -84,19 +86,20 @@ def compact(
     plan = lookup(_compaction_plan(shards, index.max_docs, task_bytes), "compaction")
     hours = hours_of(plan)
     if hours:
-        moved = located.where(F.col("date").isin(hours) & F.col(LIVE)).join(plan, ["date", "_shard"])
+        moving = located.where(F.col("date").isin(hours) & F.col(LIVE))
+        moved = moving.join(plan, ["date", "_shard"])
         chunk = F.floor((F.col("_docs_before") + F.col("_line")) / F.col("_chunk_docs"))
-        with index.store.batch() as batch:
+        with index.store.batch(basis) as batch:
             index.rewrite(batch, moved.select(*rows.drop(LIVE).columns, chunk.alias(CHUNK)), hours)
     return hours
 
 
-def _compaction_plan(shards: DataFrame, max_docs: int | None, task_bytes: int) -> DataFrame:
+def _compaction_plan(shards: DataFrame, max_docs: int, task_bytes: int) -> DataFrame:
     """For each shard of an hour that has too many: the documents before it, and those per chunk."""
     hour = Window.partitionBy("date")
     docs = F.sum("_docs").over(hour)
     task_docs = F.greatest(F.floor(docs * (task_bytes / F.sum("_bytes").over(hour))), F.lit(1))
-    shard_docs = task_docs if max_docs is None else F.lit(max_docs)
+    shard_docs = task_docs if max_docs == UNCAPPED else F.lit(max_docs)
     task_shards = F.least(F.ceil(task_docs / shard_docs), F.lit(_COMPACTION_TASK_SHARDS))
     plan = shards.select(
         "date",
@@ -118,8 +121,8 @@ def replace_hours(index: Index, records: DataFrame, *, start: Instant, end: Inst
     if first % HOUR_MS or stop % HOUR_MS or first >= stop:
         raise ValueError(f"from {start!r} to {end!r} is not a run of whole hours")
     inside = Collection(records, index.fields).in_hours(first, stop - 1).rows
-    held = index.folders(first, stop - 1) if index.exists() else []
     with index.store.batch() as batch:
+        held = index.folders(first, stop - 1) if index.exists() else []
         added = []
         if len(held) < (stop - first) // HOUR_MS:
             added = index.add(batch, inside.where(~F.col("date").isin(held)))
@@ -128,6 +131,7 @@ def replace_hours(index: Index, records: DataFrame, *, start: Instant, end: Inst
     return sorted(held + added)
 
 
+@scratch_scope()
 def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]) -> list[str]:
     """Merge a delivery into an index that keeps only the newest version of each ``key``.
 
@@ -137,11 +141,10 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     """
     usable = delivery.where(F.col(key).isNotNull() & is_hour_label(F.col("date")))
     newest = top_per_group(usable, [key], list(map(F.desc, newest_by)), 1, "_age").drop("_age")
-    incoming = stage(newest, "delivery")
+    incoming, basis = stage(newest, "delivery"), index.store.recover()
     if not index.exists():
         return index.append(incoming.rows)
 
-    index.store.recover()
     version = F.struct(*newest_by)
     offered = incoming.for_lookup().select(key, version.alias("_offered"))
     # Only the key column of the whole index is read; versions are compared where keys were found.
@@ -153,7 +156,7 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     losers = verdicts.where("_outdated")
     winners = incoming.rows.join(verdicts.where("NOT _outdated"), key, "left_anti")
     hours = hours_of(losers)
-    with index.store.batch() as batch:
+    with index.store.batch(basis) as batch:
         added = index.add(batch, winners.where(~F.col("date").isin(hours)))
         if hours:
             kept = index.read_hours(hours).rows.join(losers, list(DOC_KEY), "left_anti")
@@ -165,9 +168,10 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
 def erase(index: Index, query: Query) -> DataFrame:
     """Remove every document that matches from the index's files, and from its postings.
 
-    Returns ``date`` and the number ``erased`` for each hour that the index had.
+    Returns ``date`` and the number ``erased`` for each hour that the index had. The quarantine is
+    not searched.
     """
-    stored = index.read_files()
+    basis, stored = index.store.recover(), index.read_files()
     doomed, live = is_true(query.matches(stored.doc)), F.col(LIVE)
     counts = stored.rows.groupBy("date").agg(
         F.count_if(doomed & live).alias("erased"),
@@ -177,7 +181,7 @@ def erase(index: Index, query: Query) -> DataFrame:
     report = stage(counts, "erasure").rows
     hours = hours_of(report.where("tainted"))
     if hours:
-        with index.store.batch() as batch:
+        with index.store.batch(basis) as batch:
             index.rewrite(batch, index.read_hours(hours).rows.where(~doomed), hours)
     if index.store.has(POSTINGS):
         refresh_postings(index)

@@ -12,6 +12,7 @@ from hoursift.functions.logic import all_of, any_of, count_true, is_true, total
 from hoursift.plans.fields import Document
 from hoursift.plans.query import Query
 from hoursift.plans.scorer import Scorer
+from hoursift.plans.terms import TermQuery
 
 
 def _score_or_zero(query: Query, doc: Document, scorer: Scorer) -> Column:
@@ -41,9 +42,14 @@ class Boolean(Query):
             return F.lit(True)
         return any_of(optional) if needed == 1 else count_true(optional) >= needed
 
-    def fields(self) -> set[str]:
-        clauses = (*self.must, *self.filter, *self.should, *self.must_not)
-        return {name for clause in clauses for name in clause.fields()}
+    def _clauses(self) -> list[Query]:
+        return [*self.must, *self.filter, *self.should, *self.must_not]
+
+    def leaves(self) -> list[TermQuery]:
+        return [leaf for clause in self._clauses() for leaf in clause.leaves()]
+
+    def needs_a_term(self) -> bool:
+        return all(clause.needs_a_term() for clause in self._clauses())
 
     def matches(self, doc: Document) -> Column:
         required = [clause.matches(doc) for clause in (*self.filter, *self.must)]
@@ -65,36 +71,16 @@ class Boolean(Query):
         return F.when(self.matches(doc), F.struct(matched.alias("should_matches")))
 
 
-@dataclass(frozen=True)
-class DisMax(Query):
-    """Any clause, scored as the best one plus ``tie_breaker`` times the others."""
-
-    clauses: Sequence[Query]
-    tie_breaker: float = 0.0
-
-    def fields(self) -> set[str]:
-        return Boolean(should=self.clauses).fields()
-
-    def matches(self, doc: Document) -> Column:
-        return Boolean(should=self.clauses).matches(doc)
-
-    def may_match(self, doc: Document) -> Column:
-        return Boolean(should=self.clauses).may_match(doc)
-
-    def score(self, doc: Document, scorer: Scorer) -> Column:
-        scores = [_score_or_zero(clause, doc, scorer) for clause in self.clauses]
-        best = F.array_max(F.array(F.lit(0.0), *scores))
-        return best + self.tie_breaker * (total(scores) - best) if self.tie_breaker else best
-
-
-@dataclass(frozen=True)
 class _Rescored(Query):
     """The hits of another query, with a different score."""
 
     query: Query
 
-    def fields(self) -> set[str]:
-        return self.query.fields()
+    def leaves(self) -> list[TermQuery]:
+        return self.query.leaves()
+
+    def needs_a_term(self) -> bool:
+        return self.query.needs_a_term()
 
     def matches(self, doc: Document) -> Column:
         return self.query.matches(doc)
@@ -106,10 +92,28 @@ class _Rescored(Query):
         return self.query.details(doc)
 
 
+@dataclass(frozen=True)
+class DisMax(_Rescored):
+    """Any clause, scored as the best one plus ``tie_breaker`` times the others."""
+
+    clauses: Sequence[Query]
+    tie_breaker: float = 0.0
+
+    @property
+    def query(self) -> Query:
+        return Boolean(should=self.clauses)
+
+    def score(self, doc: Document, scorer: Scorer) -> Column:
+        scores = [_score_or_zero(clause, doc, scorer) for clause in self.clauses]
+        best = F.array_max(F.array(F.lit(0.0), *scores))
+        return best + self.tie_breaker * (total(scores) - best) if self.tie_breaker else best
+
+
 @dataclass(frozen=True)
 class Boost(_Rescored):
     """A query whose score is multiplied by a factor."""
 
+    query: Query
     factor: float
 
     def __post_init__(self) -> None:
@@ -124,6 +128,7 @@ class Boost(_Rescored):
 class Constant(_Rescored):
     """A query that gives all its hits the same score."""
 
+    query: Query
     value: float = 1.0
 
     def score(self, doc: Document, scorer: Scorer) -> Column:

@@ -13,7 +13,7 @@ from hoursift.functions.logic import all_of
 from hoursift.plans.compound import Boolean
 from hoursift.plans.positional import PositionalQuery, check_distance
 from hoursift.plans.query import Query
-from hoursift.plans.terms import Term, TermQuery
+from hoursift.plans.terms import Term
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,8 @@ class Phrase(PositionalQuery):
 
     With ``slop``, words may be out of place. Give each word its own position in the text and
     subtract its offset in the phrase: the match's gap is the largest result minus the smallest. So
-    a word in between makes a gap of 1, and swapping two words one of 2. Equal words that trade places
-    are still the same match.
+    a word in between makes a gap of 1, and swapping two words one of 2. Equal words that trade
+    places are still the same match.
     """
 
     field: str
@@ -57,9 +57,6 @@ class Phrase(PositionalQuery):
         each_word = [[Term(self.field, word) for word in choices] for choices, _ in self._slots()]
         return Boolean(must=[Boolean(should=alternatives) for alternatives in each_word])
 
-    def scored_words(self) -> list[TermQuery]:
-        return [Term(self.field, word) for choices, _ in self._slots() for word in choices]
-
     def occurrences(self, tokens: Column) -> Column:
         return self._loose_occurrences(tokens) if self.slop else self._exact_occurrences(tokens)
 
@@ -110,13 +107,13 @@ class Phrase(PositionalQuery):
                 )
                 return F.concat(taken, F.array(F.array_min(fits)))
 
-            def judge(taken: Column) -> Column:
+            def as_match(taken: Column) -> Column:
                 moves = F.zip_with(taken, slots, lambda at, slot: at - slot["offset"] - origin)
                 complete = F.forall(taken, lambda at: at.isNotNull()) & (F.array_min(moves) == 0)
                 start, gap = F.array_min(taken), F.array_max(moves)
                 return F.when(complete, F.struct(start.alias("start"), gap.alias("gap")))
 
-            return F.aggregate(slots, F.array().cast("array<int>"), place_word, judge)
+            return F.aggregate(slots, F.array().cast("array<int>"), place_word, as_match)
 
         origins = F.array_distinct(F.flatten(F.transform(slots, origins_of)))
         return F.array_compact(F.transform(origins, match_from))

@@ -37,14 +37,10 @@ class PositionalQuery(Query):
 
     @abstractmethod
     def needs(self) -> Query:
-        """A cheaper query, without positions, that every hit matches."""
+        """A cheaper query, without positions, that every hit matches. Its leaves are scored."""
 
-    @abstractmethod
-    def scored_words(self) -> list[TermQuery]:
-        """The term queries whose idfs add up."""
-
-    def fields(self) -> set[str]:
-        return self.needs().fields()
+    def leaves(self) -> list[TermQuery]:
+        return self.needs().leaves()
 
     def matches(self, doc: Document) -> Column:
         return self.needs().matches(doc) & (F.size(self._found(doc)) > 0)
@@ -54,7 +50,7 @@ class PositionalQuery(Query):
 
     def score(self, doc: Document, scorer: Scorer) -> Column:
         frequency = array_sum(self._found(doc), lambda match: 1 / (1 + match["gap"]))
-        rarity = total(map(scorer.idf, self.scored_words()))
+        rarity = total(map(scorer.idf, self.needs().leaves()))
         return rarity * scorer.saturation(self._only_field(), frequency)
 
     def details(self, doc: Document) -> Column:

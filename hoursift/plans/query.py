@@ -13,14 +13,23 @@ from hoursift.plans.fields import Document
 
 if TYPE_CHECKING:
     from hoursift.plans.scorer import Scorer
+    from hoursift.plans.terms import TermQuery
 
 
 class Query(ABC):
     """A description of the documents wanted. Its terms are taken as written, never analysed."""
 
+    def leaves(self) -> list[TermQuery]:
+        """The term queries inside. No token that they all reject can matter to a match."""
+        return []
+
     def fields(self) -> set[str]:
         """The names of the fields whose terms the query looks at."""
-        return set()
+        return {leaf.field for leaf in self.leaves()}
+
+    def needs_a_term(self) -> bool:
+        """Whether a match depends on the leaves alone, and always takes at least one of them."""
+        return True
 
     @abstractmethod
     def matches(self, doc: Document) -> Column:
@@ -43,6 +52,9 @@ class Query(ABC):
 class MatchAll(Query):
     """Every document, also one without any token."""
 
+    def needs_a_term(self) -> bool:
+        return False
+
     def matches(self, doc: Document) -> Column:
         return F.lit(True)
 
@@ -64,6 +76,9 @@ class Exists(Query):
 
     field: str
 
+    def needs_a_term(self) -> bool:
+        return False
+
     def matches(self, doc: Document) -> Column:
         return doc.present(self.field)
 

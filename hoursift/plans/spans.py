@@ -86,9 +86,6 @@ class _Word(SpanQuery):
     def needs(self) -> Query:
         return self.query
 
-    def scored_words(self) -> list[TermQuery]:
-        return [self.query]
-
 
 def _spans_of(clause: Clause) -> SpanQuery:
     if isinstance(clause, TermQuery):
@@ -171,8 +168,8 @@ class SpanNear(SpanQuery):
     def needs(self) -> Query:
         return Boolean(must=[_spans_of(clause).needs() for clause in self.clauses])
 
-    def scored_words(self) -> list[TermQuery]:
-        return [word for clause in self.clauses for word in _spans_of(clause).scored_words()]
+    def leaves(self) -> list[TermQuery]:
+        return [leaf for clause in self.clauses for leaf in clause.leaves()]
 
 
 @dataclass(frozen=True)
@@ -195,8 +192,8 @@ class SpanOr(SpanQuery):
     def needs(self) -> Query:
         return Boolean(should=[_spans_of(clause).needs() for clause in self.clauses])
 
-    def scored_words(self) -> list[TermQuery]:
-        return [word for clause in self.clauses for word in _spans_of(clause).scored_words()]
+    def leaves(self) -> list[TermQuery]:
+        return [leaf for clause in self.clauses for leaf in clause.leaves()]
 
 
 @dataclass(frozen=True)
@@ -219,8 +216,8 @@ class _SpanFilter(SpanQuery):
     def needs(self) -> Query:
         return _spans_of(self.clause).needs()
 
-    def scored_words(self) -> list[TermQuery]:
-        return _spans_of(self.clause).scored_words()
+    def leaves(self) -> list[TermQuery]:
+        return self.clause.leaves()
 
 
 @dataclass(frozen=True)
@@ -250,9 +247,8 @@ class _SpanComparison(_SpanFilter):
 
     other: Clause
 
-    def __post_init__(self) -> None:
-        if _spans_of(self.clause).fields() != _spans_of(self.other).fields():
-            raise ValueError("spans can only be compared within one field")
+    def leaves(self) -> list[TermQuery]:
+        return self.clause.leaves() + self.other.leaves()
 
     def _overlapping(self, tokens: Column, start: Column, end: Column) -> Column:
         """The other clause's spans that share a position with a stretch."""
@@ -264,13 +260,12 @@ class _SpanComparison(_SpanFilter):
 
 @dataclass(frozen=True)
 class SpanNot(_SpanComparison):
-    """The spans that no span of ``other`` overlaps, nor the tokens ``before`` and ``after`` them."""
+    """The spans that no span of ``other`` overlaps, with margins ``before`` and ``after``."""
 
     before: int = 0
     after: int = 0
 
     def __post_init__(self) -> None:
-        super().__post_init__()
         check_distance("before", self.before)
         check_distance("after", self.after)
 
@@ -286,9 +281,6 @@ class _SpanNesting(_SpanComparison):
     def needs(self) -> Query:
         return Boolean(must=[super().needs(), _spans_of(self.other).needs()])
 
-    def scored_words(self) -> list[TermQuery]:
-        return super().scored_words() + _spans_of(self.other).scored_words()
-
 
 def _encloses(outer: Column, inner: Column) -> Column:
     return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"])

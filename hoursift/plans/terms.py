@@ -52,8 +52,8 @@ class TermQuery(Query):
         """The distinct accepted terms of a document."""
         return F.array_distinct(self.occurrences(doc))
 
-    def fields(self) -> set[str]:
-        return {self.field}
+    def leaves(self) -> list[TermQuery]:
+        return [self]
 
     def matches(self, doc: Document) -> Column:
         return doc.any_term(self.field, self.accepts)

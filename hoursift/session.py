@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start, or return, a local session sized to the machine; ``settings`` override the defaults."""
+    """Start, or return, a local session sized to the machine; ``settings`` take precedence."""
     cores = cores or os.cpu_count() or 1
     defaults = {
         "spark.ui.enabled": "false",

@@ -73,6 +73,7 @@ class WorkFolder(Folder):
     def remove(self) -> None:
         """Remove the folder and all in it."""
         self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

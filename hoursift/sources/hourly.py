@@ -47,7 +47,7 @@ def read_folders(
     values: Sequence[str],
     files: str = "*.parquet",
 ) -> DataFrame:
-    """Read the matching ``files`` in some existing folders of a table. No other folder is listed."""
+    """Read the matching ``files`` in some existing folders. No other folder is even listed."""
     if not values:
         return no_rows(spark, schema)
     folders = [f"{path}/{column}={value}" for value in values]
@@ -56,19 +56,19 @@ def read_folders(
 
 
 def write_folders(
-    rows: DataFrame, path: str, column: str, max_rows: int | None = None, replace: bool = False
+    rows: DataFrame, path: str, column: str, max_rows: int = 0, replace: bool = False
 ) -> list[str]:
     """Write each row to the folder of its value in ``column``, and return the values written.
 
-    No file gets more than ``max_rows``. With ``replace``, Spark's dynamic partition overwrite swaps
-    out the folders that get rows and leaves all others alone.
+    No file gets more than ``max_rows``, unless that is 0. With ``replace``, Spark's dynamic
+    partition overwrite swaps out the folders that get rows and leaves all others alone.
     """
     written = Observation()
     (
         rows.observe(written, F.collect_set(column).alias("values"))
         .write.mode("overwrite" if replace else "append")
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_rows or 0)
+        .option("maxRecordsPerFile", max_rows)
         .partitionBy(column)
         .parquet(path)
     )

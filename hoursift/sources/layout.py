@@ -8,11 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A folder with more than this share of all rows is cut into pieces of about this share.
-_PIECE_SHARE = 1 / 16
+# A folder is cut into one piece for each sixteenth of all rows that it holds.
+_MOST_PIECES = 16
 _SMALLEST_PIECE = 2_000
 _FEW_ROWS = 200_000
 
+_SMALL_BYTES_PER_CORE = 4 << 20
+_LARGE_BYTES_PER_CORE = 256 << 20
+
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -24,6 +27,18 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(cores, _shuffle_partitions(rows)), *keys)
 
 
+def spread_scan(rows: DataFrame, size: int) -> DataFrame:
+    """Deal out a table of ``size`` bytes over all cores if it has too few row groups for them.
+
+    A large table is never shuffled. For one in between, the files' footers decide.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    too_few = size < cores * _SMALL_BYTES_PER_CORE
+    if not too_few and size < cores * _LARGE_BYTES_PER_CORE and not rows.isStreaming:
+        too_few = 2 * rows.select(F.spark_partition_id()).distinct().count() < cores
+    return rows.repartition(cores) if too_few else rows
+
+
 def folder_sizes(rows: DataFrame, folder: Column | str) -> dict[str | None, int]:
     """The rows that each folder will get. Only the columns behind ``folder`` are read."""
     return dict(rows.groupBy(folder).count().collect())
@@ -35,20 +50,23 @@ def balanced(
     """Bring the rows of a folder together, so that it gets few files, but split the busy folders.
 
     Adaptive execution splits a folder by its compressed size, which a flood of copies hides. So
-    folders with a large share of the rows are salted as well. The salt is the number of a row's
-    input partition, which parts even identical rows and stays the same when a task is retried.
+    folders with a large share of the rows are salted as well. The salt stays the same when a task
+    is retried, and it parts even identical rows, because it includes their input partition.
     """
     sizes = folder_sizes(rows, column) if sizes is None else sizes
     total = sum(sizes.values())
-    piece_rows = max(total * _PIECE_SHARE, _SMALLEST_PIECE)
+    piece_rows = max(total / _MOST_PIECES, _SMALLEST_PIECE)
     pieces = F.lit(1)
     for value, size in sizes.items():
         if size > piece_rows:
             pieces = F.when(F.col(column) == value, math.ceil(size / piece_rows)).otherwise(pieces)
-    salted = rows.withColumn("_piece", F.spark_partition_id() % pieces)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    numbers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
+    salt = F.hash(column, *numbers).cast("long") + F.spark_partition_id()
+    salted = rows.withColumn("_piece", F.pmod(salt, pieces))
+    # With fewer partitions, several pieces of a busy folder would often meet again.
+    partitions = max(2 * rows.sparkSession.sparkContext.defaultParallelism, _MOST_PIECES)
     if total <= _FEW_ROWS:
         # The time goes into opening files here, so the rows must not be merged into one task.
-        return salted.repartition(cores, column, "_piece").drop("_piece")
-    partitions = max(4 * cores, _shuffle_partitions(rows))
+        return salted.repartition(partitions, column, "_piece").drop("_piece")
+    partitions = max(2 * partitions, _shuffle_partitions(rows))
     return salted.hint("rebalance", partitions, column, "_piece").drop("_piece")

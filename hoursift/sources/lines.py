@@ -24,7 +24,7 @@ _CSV_RECORD = rf"\A{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}\z"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str, suffix: str) -> DataFrame:
-    """``file_name`` and ``line`` for the files of a folder; pass ``spark.read`` or ``readStream``."""
+    """``file_name`` and ``line`` of a folder's files; pass ``spark.read`` or ``readStream``."""
     lines = reader.option("pathGlobFilter", f"*{suffix}").text(path)
     return lines.select("_metadata.file_name", F.col("value").alias("line"))
 

@@ -7,6 +7,9 @@ ids, and tells how large the table really is.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -26,6 +29,8 @@ _DEFAULT_LIMITS = {
     MAX_INLINE_ROWS: 10_000,
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
@@ -42,12 +47,25 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
-    """A new, empty, shared folder that lasts until the Spark application ends."""
+    """A new, empty, shared folder that lasts as long as its ``scratch_scope``, or Spark."""
     folder = WorkFolder(spark, _shared_root(spark), f"hoursift-{purpose}")
     folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when a block ends, the scratch folders that were made in it.
+
+    Results may read from such folders, so write or collect them inside the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @dataclass(frozen=True)
 class Staged:
     """A written intermediate table with its measured size."""
@@ -64,6 +82,10 @@ class Staged:
         """
         return F.broadcast(self.rows) if self.fits_broadcast() else self.rows.hint("merge")
 
+    def prefilter(self, rows: DataFrame, on: str) -> DataFrame:
+        """Drop the rows without a partner here, if that takes no shuffle. This only saves work."""
+        return rows.join(self.for_lookup(), on, "left_semi") if self.fits_broadcast() else rows
+
     def fits_broadcast(self) -> bool:
         """Whether the table is within the session's broadcast limits."""
         spark = self.rows.sparkSession

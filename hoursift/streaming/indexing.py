@@ -26,5 +26,5 @@ def stream_records(
 def stream_lines(
     parsed: DataFrame, index: Index, name: str = "lines", interval: str | None = None
 ) -> StreamingQuery:
-    """Index a stream of parsed lines. Each ends up once, in the index or among its rejected lines."""
+    """Index a stream of parsed lines. Each is either indexed or rejected, exactly once."""
     return start_stream(parsed, index.store, name, partial(add_lines, index), interval)

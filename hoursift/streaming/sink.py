@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoursift.sources.files import Folder
+from hoursift.sources.scratch import scratch_scope
 from hoursift.sources.store import Batch, Store
 
 
@@ -31,11 +32,12 @@ def start_stream(
 
     def write_once(rows: DataFrame, number: int) -> None:
         checkpoint = json.loads(checkpoints.read_text("metadata"))["id"]
-        known, committed = store.state().properties.get(progress, (checkpoint, -1))
+        basis = store.recover()
+        known, committed = basis.properties.get(progress, (checkpoint, -1))
         if known != checkpoint or number < committed:
             raise RuntimeError(f"the checkpoint of stream {name!r} does not belong to {store.path}")
         if number > committed:
-            with store.batch() as batch:
+            with scratch_scope(), store.batch(basis) as batch:
                 write(batch, rows)
                 batch.properties[progress] = (checkpoint, number)
 

@@ -77,7 +77,9 @@ class HourlyHits(RunningTotals):
         super().__init__(spark, path, fold_every)
         self.keys = ("window_start", group)
 
-    def follow(self, stream: Collection, query: Query, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, stream: Collection, query: Query, interval: str | None = None
+    ) -> StreamingQuery:
         """Count the hits among a collection of streaming rows."""
         window_start = F.try_multiply(hour_number(F.col("timestamp")), F.lit(HOUR_MS))
 

@@ -35,7 +35,8 @@ def tokens(text: str) -> list[str]:
         before = kind
     runs = groupby(zip(owners, lowered), key=lambda pair: pair[0])
     words = ["".join(character for _, character in run) for owner, run in runs if owner is not None]
-    return [word[i : i + 255] for word in words if word.strip("_") for i in range(0, len(word), 255)]
+    words = [word for word in words if word.strip("_")]
+    return [word[i : i + 255] for word in words for i in range(0, len(word), 255)]
 
 
 @cache

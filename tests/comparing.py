@@ -48,8 +48,9 @@ def assert_same_rows(actual, expected) -> None:
         return sorted(bag(rows).elements(), key=key)
 
     def close(one, other) -> bool:
-        both_doubles = isinstance(one, float) and isinstance(other, float)
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) if both_doubles else one == other
+        if isinstance(one, float) and isinstance(other, float):
+            return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
+        return one == other
 
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):

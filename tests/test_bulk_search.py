@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from hoursift import Collection, Synonyms
+from hoursift.functions.hours import HOUR_MS
 from hoursift.operators import ranking, term_lists
 from hoursift.operators.query_trees import tree_hits
 from hoursift.operators.saved_searches import SavedSearches
@@ -13,7 +15,17 @@ from hoursift.operators.spelling import suggest
 from hoursift.operators.synonyms import direct_synonyms, group_hits, synonym_groups
 from hoursift.operators.timelines import count_requests
 from tests import brute_force
-from tests.building import FIELDS, SEARCH_SCHEMA, at, label, random_texts, record, records, table, texts
+from tests.building import (
+    FIELDS,
+    SEARCH_SCHEMA,
+    at,
+    label,
+    random_texts,
+    record,
+    records,
+    table,
+    texts,
+)
 from tests.comparing import assert_same_rows, bag
 
 WORDS = ["a", "b", "c", "ab", "abc", "it's", "🌊"]
@@ -23,8 +35,9 @@ NODE_SCHEMA = (
     " min_should_match int"
 )
 
+TEXTS = random_texts(5, WORDS, 80, 6)
 # Keys repeat with other texts, and the first rows repeat whole.
-DATED = [record(key % 30, words, key % 4) for key, words in enumerate(random_texts(5, WORDS, 80, 6))]
+DATED = [record(key % 30, words, key % 4) for key, words in enumerate(TEXTS)]
 DATED += [*DATED[:10], record(40, None)]
 ROWS = [*DATED, (41, "a b c", at(1), None), (42, "a b c", at(1), label(1) + "?")]
 
@@ -45,10 +58,8 @@ def random_terms(chance, most):
 
 
 def rows_between(start, end):
-    def inside(hour):
-        return (start is None or hour >= start // 3_600_000) and (end is None or hour <= end // 3_600_000)
-
-    return [row for row in DATED if inside(row[2] // 3_600_000)]
+    rows = [row for row in DATED if start is None or row[2] // HOUR_MS >= start // HOUR_MS]
+    return [row for row in rows if end is None or row[2] // HOUR_MS <= end // HOUR_MS]
 
 
 def random_searches():
@@ -89,7 +100,7 @@ def test_saved_searches(spark, posts, list_size):
 
 def test_request_counts(spark, posts, list_size):
     bounds = [-(2**63), at(0), at(1) - 1, at(1), at(2.5), at(99), 2**63 - 1]
-    ranges = [(term, start, end) for term in WORDS + ODD_TERMS for start in bounds for end in bounds]
+    ranges = list(product(WORDS + ODD_TERMS, bounds, bounds))
     expected = []
     for key, (term, start, end) in enumerate(ranges):
         dates = [row[3] for row in rows_between(start, end) if term in words_of(row)]
@@ -145,7 +156,9 @@ def node_matches(node, nodes, words):
 
 def assert_tree_hits(spark, posts, nodes):
     roots = [node for node in nodes if node[1] is None]
-    expected = [(r[0], *row) for r in roots for row in ROWS if node_matches(r, nodes, words_of(row))]
+    expected = [
+        (r[0], *row) for r in roots for row in ROWS if node_matches(r, nodes, words_of(row))
+    ]
     assert bag(tree_hits(posts, "text", table(spark, NODE_SCHEMA, nodes))) == bag(expected)
 
 
@@ -158,7 +171,9 @@ def test_random_query_trees(spark, posts, list_size):
         node_id = len(nodes)
         kind = "boolean" if chance.random() < (0.9, 0.6, 0.5, 0.1)[depth] else chance.choice(leaves)
         needed = chance.choice([None, None, -1, 0, 1, 2])
-        nodes.append((node_id, parent, chance.choice(occurs), kind, random_terms(chance, 2), needed))
+        nodes.append(
+            (node_id, parent, chance.choice(occurs), kind, random_terms(chance, 2), needed)
+        )
         for _ in range(chance.randint(0, 4 if kind == "boolean" else 1) if depth < 3 else 0):
             grow(node_id, depth + 1)
 

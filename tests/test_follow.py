@@ -21,14 +21,17 @@ def breadth_first(rows):
     found, depth = {}, 0
     while frontier:
         found.update({key: (key, hit, depth) for key, hit in frontier.items()})
-        below = [(frontier[link], key) for key, _, link in rows if link in frontier and key not in found]
+        below = [
+            (frontier[link], key) for key, _, link in rows if link in frontier and key not in found
+        ]
         frontier, depth = {key: hit for hit, key in sorted(below, reverse=True)}, depth + 1
     return found.values()
 
 
 def test_whole_traces_come_back_once(spark, list_size):
     returned = [(1, "hit", 7), (1, "hit", 7), (2, "hit", 7), (3, None, 7), (4, "hit", None)]
-    found = follow_groups(linked(spark, [*returned, (5, "miss", None), (6, "miss", 8)]), HIT, "link")
+    others = [(5, "miss", None), (6, "miss", 8)]
+    found = follow_groups(linked(spark, returned + others), HIT, "link")
     assert bag(found) == bag((*row, row[1] == "hit") for row in returned)
 
 
@@ -43,7 +46,8 @@ def hub():
     """One key with many parents and many replies, far below a hit."""
     chain = [(0, "hit", None), *((key, "x", key - 1) for key in range(1, 6))]
     parents = [(key, "x", 5) for key in range(100, 300)]
-    return chain + parents + [(7, "x", key) for key, _, _ in parents] + [(-n, "x", 7) for n in range(1, 200)]
+    replies = [(key, "x", 7) for key in range(300, 500)]
+    return chain + parents + [(7, "x", key) for key, _, _ in parents] + replies
 
 
 THREADS = {

@@ -53,7 +53,8 @@ def test_only_exact_labels_have_a_start(spark):
 
 def test_time_bounds_can_be_written_in_several_ways():
     in_paris = datetime(2021, 3, 12, 2, tzinfo=timezone(timedelta(hours=1)))
-    ways = ["1615510800000", "2021-03-12-01", "2021-03-12 01:00", datetime(2021, 3, 12, 1), in_paris]
+    ways = ["1615510800000", "2021-03-12-01", "2021-03-12 01:00"]
+    ways += [datetime(2021, 3, 12, 1), in_paris]
     assert {epoch_ms(way) for way in ways} == {1615510800000}
 
 

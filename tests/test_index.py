@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoursift import Index, MatchAll, Term, keyword, text
+from hoursift import UNCAPPED, Index, MatchAll, Term, keyword, text
 from hoursift.operators.documents import from_stored_fields
 from hoursift.operators.upkeep import hour_stats, shard_stats
 from hoursift.sources.store import ConcurrentWriteError
@@ -31,7 +31,8 @@ def test_records_come_back_unchanged(spark, tmp_path):
 
 
 def test_nested_and_binary_columns_pass_through(spark, tmp_path):
-    schema = "timestamp long, date string, tag string, at struct<x: int>, raw binary, n map<int, int>"
+    payload = "origin struct<x: int>, raw binary, counts map<int, int>"
+    schema = f"timestamp long, date string, tag string, {payload}"
     rows = table(spark, schema, [(at(1), label(1), "A b", {"x": 1}, b"\0", [(1, 2)])])
     rows = rows.union(table(spark, schema, [(at(1), label(1), "A b", None, b"", None)]))
     index = Index(spark, str(tmp_path), [keyword("tag"), text("timestamp")])
@@ -64,8 +65,9 @@ def test_appends_keep_everything_and_set_bad_labels_aside(spark, tmp_path):
     misfiled, bad = (3, "c", at(1), label(7)), [(4, "d", 0, None), (5, "e", 0, "2021-03-12-24")]
     index = indexed(spark, tmp_path, [])
     assert index.search(MatchAll()).isEmpty() and hour_stats(index).isEmpty()
+    delivery = records(spark, [record(1, "a"), misfiled, *bad])
     for _ in range(2):
-        assert index.append(records(spark, [record(1, "a"), misfiled, *bad])) == [label(1), label(7)]
+        assert index.append(delivery) == [label(1), label(7)]
     files = data_files(tmp_path / "docs")
     assert index.append(records(spark, [])) == [] and data_files(tmp_path / "docs") == files
     assert bag(index.search(MatchAll())) == bag([record(1, "a"), misfiled] * 2)
@@ -86,7 +88,7 @@ def test_a_busy_hour_is_written_by_several_tasks(spark, tmp_path):
         F.lit(at(1)).alias("timestamp"),
         F.lit(label(1)).alias("date"),
     )
-    index = Index(spark, str(tmp_path), FIELDS, max_docs=None)
+    index = Index(spark, str(tmp_path), FIELDS, max_docs=UNCAPPED)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         index.append(busy)
     sizes = column(shard_stats(index), "docs")

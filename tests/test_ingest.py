@@ -102,7 +102,9 @@ def test_each_closed_hour_is_indexed_once_despite_a_stop(spark, index, monkeypat
         invoke(4)
     assert (invoke(4), invoke(4.9)) == (2, 0) and ids(index) == [0, 2, 3]
     expected = [(0, 2, 1), (1, 2, 0), (2, 3, 1), (3, 3, 1)]
-    assert bag(ingest.done_windows(index)) == bag((at(h), at(h + 1), *rest) for h, *rest in expected)
+    assert bag(ingest.done_windows(index)) == bag(
+        (at(h), at(h + 1), *rest) for h, *rest in expected
+    )
 
 
 def test_a_backfill_takes_only_hours_that_no_single_run_completed(spark, index):
@@ -117,8 +119,8 @@ def test_a_backfill_takes_only_hours_that_no_single_run_completed(spark, index):
     ]
     runs = table(spark, RUN_SCHEMA, log)
     for expected in (6, 0):
-        assert ingest.index_closed_hours(index, read, start=at(0), clock=at(20), runs=runs) == expected
-        assert ids(index) == [1, 4, 6, 8, 10, 12]
+        done = ingest.index_closed_hours(index, read, start=at(0), clock=at(20), runs=runs)
+        assert done == expected and ids(index) == [1, 4, 6, 8, 10, 12]
 
 
 def test_late_records_are_added_once(spark, index, list_size):
@@ -132,7 +134,8 @@ def test_late_records_are_added_once(spark, index, list_size):
     arrivals = [(1, 1, 150), (2, 1, 151), (2, 1, 151), (3, 1.2, 101), (4, 1.7, 150), (5, 2, 201)]
     arrivals += [(6, 3, 999), (7, -10_000, 999)]
     rows = [(*record(key, None, hour), received) for key, hour, received in arrivals]
-    posts, runs = table(spark, f"{RECORD_SCHEMA}, received_ms long", rows), table(spark, RUN_SCHEMA, log)
+    posts = table(spark, f"{RECORD_SCHEMA}, received_ms long", rows)
+    runs = table(spark, RUN_SCHEMA, log)
     late = ingest.late_records(posts, runs).select("id", "last_run_ms")
     assert bag(late) == bag([(2, 150), (2, 150), (3, 100), (5, 200), (7, 150)])
 

@@ -49,7 +49,8 @@ def test_index_rollover(spark, small_tables):
     report = upkeep.index_rollover(spark, small_tables, max_docs=40)
     assert_hour_contents(report.select("date", "docs"), small_tables)
     for hour in report.collect():
-        assert hour.largest_shard <= 40 and hour.shards <= hour.docs <= hour.shards * hour.largest_shard
+        assert hour.largest_shard <= 40
+        assert hour.shards <= hour.docs <= hour.shards * hour.largest_shard
 
 
 def test_index_compact(spark, small_tables):
@@ -63,7 +64,9 @@ def test_vocabulary_estimates_are_within_five_percent(spark, medium_tables):
     exact = sorted(fetch(estimates_sql.EXACT_VOCABULARY, medium_tables))
     estimated = sorted(estimates.approx_vocabulary(spark, medium_tables).collect())
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
-    assert [row[2] for row in estimated] == pytest.approx([row[2] for row in exact], rel=0.05, abs=3)
+    assert [row[2] for row in estimated] == pytest.approx(
+        [row[2] for row in exact], rel=0.05, abs=3
+    )
 
 
 def test_frequent_terms_are_all_found_and_closely_counted(spark, medium_tables):
@@ -100,6 +103,7 @@ def test_latency_percentiles_have_nearly_the_right_rank(spark, medium_tables):
     assert {row.service: row.hits for row in summaries} == {key: len(exact[key]) for key in exact}
     for service, hits, *values in summaries:
         for fraction, value in zip((0.5, 0.95, 0.99), values):
-            first, last = bisect_left(exact[service], value) + 1, bisect_right(exact[service], value)
+            first = bisect_left(exact[service], value) + 1
+            last = bisect_right(exact[service], value)
             slack = 1 + 0.005 * hits
             assert first <= last and first - slack <= fraction * hits <= last + slack

@@ -17,7 +17,9 @@ from tests.comparing import assert_same_rows, bag, connect
 SEARCHES = "search_id long, must_terms array<string>, should_terms array<string>, held_out boolean"
 
 
-def test_a_learned_ranking_beats_the_mean_and_ignores_held_out_grades(spark, medium_tables, tmp_path):
+def test_a_learned_ranking_beats_the_mean_and_ignores_held_out_grades(
+    spark, medium_tables, tmp_path
+):
     with connect(medium_tables) as database:
         pairs = database.sql(relevance_sql.JUDGED_PAIRS).fetchall()
         flipped = """
@@ -48,8 +50,12 @@ def test_a_model_with_nothing_to_learn_predicts_a_constant(spark, grades, expect
 
 def test_tuning_without_judgments_chooses_the_lowest_setting(spark):
     searches = table(spark, SEARCHES, [(1, ["a"], None, None)])
-    judgments = table(spark, "search_id long, id long, grade int", [(1, 0, -1), (1, 9, 3), (9, 0, 3)])
-    tuned = tune_bm25(texts(spark, ["a"]), "text", "id", searches, judgments, [(2, 1), (1, 1), (1, 0)])
+    judgments = table(
+        spark, "search_id long, id long, grade int", [(1, 0, -1), (1, 9, 3), (9, 0, 3)]
+    )
+    tuned = tune_bm25(
+        texts(spark, ["a"]), "text", "id", searches, judgments, [(2, 1), (1, 1), (1, 0)]
+    )
     assert bag(tuned) == bag([(2, 1, 0, 0, False), (1, 1, 0, 0, False), (1, 0, 0, 0, True)])
 
 

@@ -48,7 +48,8 @@ def test_an_index_is_searched_without_reading_text(spark, tmp_path):
 
 
 def test_small_tables_of_searches_need_no_shuffle(spark, posts, small_tables):
-    assert shuffles(SavedSearches(SAVED_SEARCHES.read(spark, small_tables), "text").hits(posts)) == 0
+    saved = SavedSearches(SAVED_SEARCHES.read(spark, small_tables), "text")
+    assert shuffles(saved.hits(posts)) == 0
     assert shuffles(tree_hits(posts, "text", QUERY_NODES.read(spark, small_tables))) == 0
 
 

@@ -67,7 +67,9 @@ def spans(query, words):
     """The start, end and gap of each span."""
     match query:
         case Term():
-            return [(place, place + 1, 0) for place, word in enumerate(words) if word == query.value]
+            return [
+                (place, place + 1, 0) for place, word in enumerate(words) if word == query.value
+            ]
         case SpanNear():
             return near_spans(query, words)
         case SpanOr():
@@ -89,7 +91,14 @@ def assert_details(spark, query, find):
 @pytest.mark.parametrize("slop", [0, 1, 3])
 @pytest.mark.parametrize(
     "words",
-    [["a"], ["a", "b"], ["a", "a"], ["b", "a", "b"], ["a", None, "c", "a"], [["a", "c"], "b", ["c", "a"]]],
+    [
+        ["a"],
+        ["a", "b"],
+        ["a", "a"],
+        ["b", "a", "b"],
+        ["a", None, "c", "a"],
+        [["a", "c"], "b", ["c", "a"]],
+    ],
     ids=str,
 )
 def test_phrases(spark, words, slop):

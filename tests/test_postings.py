@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from hoursift import Boolean, Fuzzy, MatchAll, Prefix, Term, Terms
+from hoursift import Boolean, Fuzzy, MatchAll, Phrase, Prefix, SpanFirst, SpanNot, Term, Terms
 from hoursift.operators import postings, upkeep
 from tests.building import at, data_files, indexed, label, random_texts, record, records, texts
 from tests.comparing import bag
@@ -16,6 +16,8 @@ QUERIES = {
     "all": Boolean(must=[B, C]),
     "nested": Boolean(must=[Prefix("text", "a")], must_not=[Boolean(must=[B], must_not=[C])]),
     "fuzzy": Fuzzy("text", "harbor", 1),
+    "gap": Phrase("text", ["b", None, "c"]),
+    "early": SpanFirst(SpanNot(Prefix("text", "a"), B, before=1), end=3),
     "none": Term("text", "absent"),
 }
 
@@ -69,7 +71,7 @@ def test_files_are_sorted_by_term(spark, tmp_path):
         assert terms == sorted(terms)
 
 
-@pytest.mark.parametrize("query", [MatchAll(), Term("timestamp", 1)])
+@pytest.mark.parametrize("query", [Boolean(must=[MatchAll()], must_not=[B]), Term("timestamp", 1)])
 def test_queries_that_postings_cannot_answer_are_refused(spark, tmp_path, query):
     with pytest.raises(ValueError):
         postings.search_postings(indexed(spark, tmp_path, []), {"refused": query})

@@ -141,7 +141,9 @@ def test_hits_are_whole_records_without_unstored_fields(collection):
 
 def test_details_say_how_a_hit_matched(collection):
     hits = collection.search(Fuzzy("text", "pail"), details=True).where("id = 6")
-    assert bag(hits.select("matched_terms", "occurrences", "edits")) == bag([(["oil", "palm"], 2, 2)])
+    assert bag(hits.select("matched_terms", "occurrences", "edits")) == bag(
+        [(["oil", "palm"], 2, 2)]
+    )
     assert column(collection.search(Exists("tags"), details=True), "id") == [1, 5]
 
 

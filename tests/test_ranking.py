@@ -24,7 +24,17 @@ from hoursift.operators import ranking
 from hoursift.operators.ordering import number_rows
 from hoursift.sources.files import Folder
 from tests.brute_force import bm25, idf, phrase_count, saturation
-from tests.building import FIELDS, data_files, indexed, label, random_texts, record, records, table, texts
+from tests.building import (
+    FIELDS,
+    data_files,
+    indexed,
+    label,
+    random_texts,
+    record,
+    records,
+    table,
+    texts,
+)
 from tests.comparing import bag, column
 
 TEXTS = random_texts(3, ["a", "a", "b", "c", "dd", "e"], 60, 8)
@@ -117,7 +127,9 @@ def test_nothing_to_score_gives_no_rows(spark):
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_numbering_cuts_through_large_groups_and_ties(spark, by):
     rows = [("hot", 5)] * 300 + [(team, n % 7) for n in range(50) for team in ("hot", "cold", None)]
-    numbered = number_rows(table(spark, "team string, points int", rows), by, [F.desc("points")], "n")
+    numbered = number_rows(
+        table(spark, "team string, points int", rows), by, [F.desc("points")], "n"
+    )
     groups = {}
     for row in numbered.orderBy("n").collect():
         groups.setdefault(row.team if by else None, []).append(row)

@@ -47,7 +47,8 @@ def test_random_texts_agree_with_the_definition(spark):
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
-    values = ["a1" * 100_000, "a.b" * 50_000, "_" * 200_000 + " a", " " * 200_000 + "-", "a" * 200_000]
+    values = ["a1" * 100_000, "a.b" * 50_000, "a" * 200_000]
+    values += ["_" * 200_000 + " a", " " * 200_000 + "-"]
     assert tokenized(spark, values) == {value: brute_force.tokens(value) for value in values}
 
 

@@ -6,7 +6,7 @@ from itertools import permutations
 import pyarrow.parquet as pq
 import pytest
 
-from hoursift import Index, MatchAll, Term, keyword
+from hoursift import UNCAPPED, Index, MatchAll, Term, keyword
 from hoursift.operators import upkeep
 from hoursift.operators.postings import refresh_postings
 from hoursift.sources import store
@@ -54,7 +54,7 @@ def test_compaction_leaves_the_fewest_shards_and_all_rows(spark, tmp_path, task_
 
 
 def test_compaction_without_a_cap_goes_by_bytes(spark, tmp_path):
-    index = indexed(spark, tmp_path, [], max_docs=None)
+    index = indexed(spark, tmp_path, [], max_docs=UNCAPPED)
     assert upkeep.compact(index) == []
     for key in range(2):
         index.append(records(spark, [record(key, "a")]))
@@ -153,7 +153,12 @@ def test_erased_records_leave_no_trace_in_any_file(spark, tmp_path):
 
 
 def test_a_rebuild_refiles_by_timestamp(spark, tmp_path):
-    rows = [record(1, "a B"), (2, "b", at(1), label(9)), (3, None, -1, label(9)), (4, "d", 2**62, label(9))]
+    rows = [
+        record(1, "a B"),
+        (2, "b", at(1), label(9)),
+        (3, None, -1, label(9)),
+        (4, "d", 2**62, label(9)),
+    ]
     old = indexed(spark, tmp_path / "old", rows)
     new = Index(spark, str(tmp_path / "new"), [keyword("text")])
     assert bag(upkeep.rebuild(old, new)) == bag([(label(1), 2, 1), ("1969-12-31-23", 1, 1)])
@@ -166,8 +171,16 @@ def test_a_rebuild_refiles_by_timestamp(spark, tmp_path):
 def test_an_audit_counts_missing_and_surplus_copies(spark, tmp_path):
     held = [record(1, None), record(2, "b"), record(2, "b"), record(3, ""), record(7, "stray", 3)]
     index = indexed(spark, tmp_path, held)
-    source = [*[record(1, None)] * 3, record(2, "b"), record(3, None), record(4, "d", 2), (5, "e", 0, "?")]
+    source = [
+        *[record(1, None)] * 3,
+        record(2, "b"),
+        record(3, None),
+        record(4, "d", 2),
+        (5, "e", 0, "?"),
+    ]
     files = data_files(tmp_path)
     report = upkeep.reconcile(index, records(spark, source))
-    assert bag(report) == bag([(label(1), 5, 4, 3, 2), (label(2), 1, 0, 1, 0), (label(3), 0, 1, 0, 1)])
+    assert bag(report) == bag(
+        [(label(1), 5, 4, 3, 2), (label(2), 1, 0, 1, 0), (label(3), 0, 1, 0, 1)]
+    )
     assert data_files(tmp_path) == files
