@@ -17,6 +17,8 @@ from hoursift.operators.ranking import best_first
 from hoursift.sources.scratch import lookup, stage
 
 _MIN_TOGETHER = 3
+_MIN_SHARED_CONTEXTS = 3
+_UNSEEN_CONTEXTS = 5
 _PROFILE_SIZE = 64
 _BANDS = 12
 _HASHES_PER_BAND = 2
@@ -45,6 +47,7 @@ def propose_synonyms(
         .join(profiles.for_lookup().toDF("synonym", "other"), "synonym")
         .select("term", "synonym", F.explode(F.array(F.array_compact(F.map_values(products)))))
         .toDF("term", "synonym", "products")
+        .where(F.size("products") >= _MIN_SHARED_CONTEXTS)
     )
     both_ways = F.array(
         F.struct("term", "synonym"),
@@ -54,14 +57,18 @@ def propose_synonyms(
         F.inline(both_ways),
         array_sum(F.col("products"), lambda product: product).alias("similarity"),
         F.size("products").alias("shared_contexts"),
-    ).where((F.col("similarity") >= min_similarity) & (F.col("shared_contexts") >= 2))
+    ).where(F.col("similarity") >= min_similarity)
     order = best_first("similarity", "synonym")
     best = top_per_group(alike, ["term"], order, count, "synonym_rank")
     return best.select("term", "synonym_rank", "synonym", "similarity", "shared_contexts")
 
 
 def usage_profiles(texts: DataFrame, window: int, min_count: int) -> DataFrame:
-    """Each ``term`` with its ``profile``: a map of unit length from its most telling neighbours."""
+    """Each ``term`` with its ``profile``: a map from its most telling neighbours to weights.
+
+    The weights are scaled to unit length as if there were a few more neighbours not seen yet, so
+    that two terms known by the same three words do not look identical.
+    """
     counts = stage(_neighbour_counts(texts, window, min_count), "neighbours").rows
     alone = F.col("term").isNotNull()
     all_tokens = counts.where(alone).select(F.sum("count")).scalar()
@@ -80,10 +87,11 @@ def usage_profiles(texts: DataFrame, window: int, min_count: int) -> DataFrame:
     order = best_first("weight", "context")
     strongest = top_per_group(telling, ["term"], order, _PROFILE_SIZE, "place")
     weights = F.map_from_entries(F.collect_list(F.struct("context", "weight")))
-    length = F.sqrt(F.sum(F.col("weight") ** 2))
+    length = F.sqrt(F.avg(F.col("weight") ** 2) * (F.count("*") + _UNSEEN_CONTEXTS))
     raw = strongest.groupBy("term").agg(weights.alias("weights"), length.alias("length"))
     profile = F.transform_values("weights", lambda _, weight: weight / F.col("length"))
-    return raw.where(F.size("weights") >= 2).select("term", profile.alias("profile"))
+    comparable = raw.where(F.size("weights") >= _MIN_SHARED_CONTEXTS)
+    return comparable.select("term", profile.alias("profile"))
 
 
 def _neighbour_counts(texts: DataFrame, window: int, min_count: int) -> DataFrame:

@@ -148,16 +148,14 @@ def frequent_terms(collection: Collection, field: str, share: float = 0.001) ->
             F.count("*").alias("tokens"),
         )
     )
-    merged = sketches.agg(
+    # The constant key keeps Spark from merging no sketch at all, which fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("tokens").alias("total_tokens"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    return (
-        merged.where(F.col("total_tokens") > 0)
-        .select(F.inline(top).alias("term", "occurrences"), "total_tokens")
-        .where(F.col("occurrences") >= 0.75 * share * F.col("total_tokens"))
-    )
+    counted = merged.select(F.inline(top).alias("term", "occurrences"), "total_tokens")
+    return counted.where(F.col("occurrences") >= 0.75 * share * F.col("total_tokens"))
 
 
 def percentiles(
