@@ -118,7 +118,11 @@ class Index:
     def search(
         self, query: Query, *, start: Instant | None = None, end: Instant | None = None
     ) -> DataFrame:
-        """Every record that matches, from the hour of ``start`` through that of ``end``."""
+        """Every record that matches, from the hour of ``start`` through that of ``end``.
+
+        Only those hours are read. The result has the stored columns, also when it is empty; rebuild
+        any others with its ``transform`` method.
+        """
         return self.read(start, end).search(query)
 
     def search_hour(self, query: Query, hour: Instant) -> DataFrame:

@@ -29,6 +29,8 @@ REJECTED_LINES = "rejected_lines"
 
 _INVOCATIONS = "invocations"
 _MOST_READS = 4
+# In hours. This bounds the list of due hours, which is held in memory and broadcast.
+_LONGEST_SCHEDULE = 1_000_000
 # A run is filed under blocks of 1, 64, 4096, ... hours: the largest that is no longer than the run.
 _BLOCK_BITS = 6
 
@@ -62,6 +64,8 @@ def index_closed_hours(
     if remainder:
         raise ValueError(f"a schedule starts on the hour, not at {start!r}")
     stop = epoch_ms(clock) // HOUR_MS
+    if stop - first > _LONGEST_SCHEDULE:
+        raise ValueError(f"{start!r} is over a century before {clock!r}")
     with index.store.batch() as batch:
         invocation = batch.properties[_INVOCATIONS] = batch.properties.get(_INVOCATIONS, 0) + 1
         done = [] if runs is None else [_succeeded(runs)]
@@ -74,7 +78,6 @@ def index_closed_hours(
             windows = _windows_around(due) or [(first * HOUR_MS, first * HOUR_MS)]
             parts = [in_window(read(*window), *window) for window in windows]
             records = reduce(DataFrame.unionByName, parts)
-            # The calendar bounds the broadcast: a whole century has under a million hours.
             is_due = hour_number(F.col("timestamp")) == F.col("_hour")
             index.add(batch, records.join(F.broadcast(hours), is_due, "left_semi"))
             batch.append(WINDOWS, _as_windows(hours, invocation))

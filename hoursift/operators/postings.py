@@ -18,7 +18,9 @@ from hoursift.operators.collection import QUERY_NAME, Collection
 from hoursift.operators.index import DOC_KEY, DOCS, ROW, Index, hours_of
 from hoursift.plans.compound import Boolean
 from hoursift.plans.fields import TEXT, text, tokens_column
+from hoursift.plans.positional import PositionalQuery
 from hoursift.plans.query import Query
+from hoursift.plans.terms import TermQuery
 from hoursift.sources.layout import balanced
 from hoursift.sources.scratch import stage
 from hoursift.sources.store import BATCH
@@ -122,8 +124,9 @@ def search_postings(
     """
     stale = index.read_hours(set(stale_hours(index)) & set(index.folders(start, end)))
     together = Boolean(should=list(queries.values()))
-    fields = sorted(together.fields())
-    if not together.needs_a_term() or any(stale.doc.kind(name) != TEXT for name in fields):
+    fields, parts = sorted(together.fields()), together.parts()
+    on_terms = all(isinstance(part, TermQuery | PositionalQuery) for part in parts)
+    if not on_terms or any(stale.doc.kind(name) != TEXT for name in fields):
         raise ValueError("postings only know the terms of text fields")
     scanned = stale.search_each(queries)
     if not fields or not index.store.has(POSTINGS):
@@ -131,7 +134,8 @@ def search_postings(
 
     field, term = F.col("field"), F.col("term")
     wanted = any_of((field == leaf.field) & leaf.accepts(term) for leaf in together.leaves())
-    outlines = _outlines(read_postings(index, start, end).where(wanted), fields)
+    positions = any(isinstance(part, PositionalQuery) for part in parts)
+    outlines = _outlines(read_postings(index, start, end).where(wanted), fields, positions)
     hits = Collection(outlines, map(text, fields)).search_each(queries)
     hits = stage(hits.toDF(*DOC_KEY, QUERY_NAME), "postings-hits")
 
@@ -140,23 +144,27 @@ def search_postings(
     return fetched.select(*scanned.columns).union(scanned)
 
 
-def _outlines(postings: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Documents as far as some postings know them: token arrays with null for all other tokens.
+def _outlines(postings: DataFrame, fields: Sequence[str], positions: bool) -> DataFrame:
+    """Documents as far as some postings know them, as token arrays that lack all other tokens.
 
     If these are all postings that a query's leaves accept, an outline matches as its document does.
     """
 
-    def spaced_out(known: Column) -> Column:
-        def after_a_gap(entry: Column, index: Column) -> Column:
-            skipped = entry["pos"] - F.coalesce(F.get(known, index - 1)["pos"] + 1, F.lit(0))
-            gap = F.array_repeat(F.lit(None).cast("string"), skipped)
-            return F.concat(gap, F.array(entry["term"]))
+    def tokens_of(name: str) -> Column:
+        entry = F.struct("pos", "term") if positions else F.col("term")
+        known = F.collect_list(F.when(F.col("field") == name, entry))
+        tokens = evaluated_once(F.sort_array(known), _at_their_positions) if positions else known
+        return tokens.alias(tokens_column(name))
 
-        return F.flatten(F.transform(known, after_a_gap))
+    entries = postings.withColumn("pos", F.explode("positions")) if positions else postings
+    return entries.groupBy("date", "doc_batch", "doc_row").agg(*map(tokens_of, fields))
 
-    def tokens_of(name: str) -> Column:
-        known = F.collect_list(F.when(F.col("field") == name, F.struct("pos", "term")))
-        return evaluated_once(F.sort_array(known), spaced_out).alias(tokens_column(name))
 
-    placed = postings.withColumn("pos", F.explode("positions"))
-    return placed.groupBy("date", "doc_batch", "doc_row").agg(*map(tokens_of, fields))
+def _at_their_positions(known: Column) -> Column:
+    """Sorted structs of ``pos`` and ``term`` as a token array with nulls in between."""
+
+    def after_a_gap(entry: Column, index: Column) -> Column:
+        skipped = entry["pos"] - F.coalesce(F.get(known, index - 1)["pos"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None).cast("string"), skipped), F.array(entry["term"]))
+
+    return F.flatten(F.transform(known, after_a_gap))

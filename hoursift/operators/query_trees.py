@@ -19,6 +19,7 @@ from hoursift.functions.text import sql_string
 from hoursift.operators.collection import DOC_ID, Collection, with_ids
 from hoursift.operators.ordering import number_rows
 from hoursift.operators.term_lists import FOUND, phrase_key, prefix_key, with_found
+from hoursift.plans.terms import Terms
 from hoursift.sources.scratch import Staged, collect_if_few, stage
 
 Children = dict[int | None, list[Row]]
@@ -65,16 +66,26 @@ def _fits_one_expression(children: Children) -> bool:
 
 
 def _hits_in_place(collection: Collection, field: str, children: Children) -> DataFrame:
-    """Test each distinct leaf once, as a substring of the spaced tokens, then combine the results.
+    """Test each distinct leaf once, then combine the results, all within the scan.
 
     The expressions are SQL because the column API would make thousands of calls to the JVM.
     """
     leaves: dict[str, str] = {}
+    words: set[str] = set()
+
+    def leaf_test(node: Row) -> str:
+        if node["kind"] == "prefix":
+            return f"contains(_spaced, {sql_string(' ' + node['key'][:-1])})"
+        phrase = node["key"].split(" ")
+        words.update(phrase)
+        tests = [f"array_contains(_words, {sql_string(word)})" for word in phrase[:2]]
+        if len(phrase) > 1:
+            tests.append(f"contains(_spaced, {sql_string(' ' + node['key'] + ' ')})")
+        return " AND ".join(tests)
 
     def condition(node: Row) -> str:
         if node["key"] is not None:
-            wanted = node["key"][:-1] if node["kind"] == "prefix" else f"{node['key']} "
-            return leaves.setdefault(f" {wanted}", f"_leaf{len(leaves)}")
+            return leaves.setdefault(leaf_test(node), f"_leaf{len(leaves)}")
         if node["kind"] != "boolean":
             return str(node["kind"] == "all")
 
@@ -93,13 +104,16 @@ def _hits_in_place(collection: Collection, field: str, children: Children) -> Da
         return f"({' AND '.join(tests)})"
 
     ids = [f"if({condition(root)}, {root['node_id']}L, NULL)" for root in children[None]]
-    tests = [f"contains(_spaced, {sql_string(part)}) AS {name}" for part, name in leaves.items()]
     tokens = collection.doc.tokens(field)
     spaced = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+    views = F.struct(
+        F.when(F.size(tokens) > 0, spaced).otherwise("").alias("_spaced"),
+        Terms(field, sorted(words)).occurrences(collection.doc).alias("_words"),
+    )
     return (
         collection.analyzed(field)
-        .rows.withColumn("_spaced", F.coalesce(F.when(F.size(tokens) > 0, spaced), F.lit("")))
-        .selectExpr("*", *tests)
+        .rows.select("*", F.inline(F.array(views)))
+        .selectExpr("*", *[f"{test} AS {name}" for test, name in leaves.items()])
         .withColumn("root_id", F.explode(F.expr(f"array({', '.join(ids)})").cast("array<long>")))
         .where(F.col("root_id").isNotNull())
     )

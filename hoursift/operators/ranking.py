@@ -100,6 +100,7 @@ def top_k(scored: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def _place_in_few(order: Sequence[Column]) -> Column:
+    """Number the rows that a limit has left, which are in one task already."""
     return F.row_number().over(Window.orderBy(*order))
 
 

@@ -162,6 +162,7 @@ def tune_bm25(
         .groupBy("k1", "b")
         .agg(mean_ndcg(False).alias("train_ndcg"), mean_ndcg(True).alias("test_ndcg"))
     )
+    # One row per setting is left, so this window is tiny.
     among_settings = Window.orderBy(*best_first("train_ndcg", "k1", "b"))
     return means.withColumn("chosen", F.row_number().over(among_settings) == 1)
 

@@ -71,14 +71,13 @@ def related_terms(collection: Collection, field: str, query: Query, min_hits: in
     doc = collection.doc
     held = collection.analyzed(field, *query.fields()).rows.select(
         is_true(query.matches(doc)).alias("is_hit"),
-        with_any_term(F.array_distinct(doc.tokens(field))).alias("terms"),
+        F.explode(with_any_term(F.array_distinct(doc.tokens(field)))).alias("term"),
     )
-    frequencies = (
-        held.select("is_hit", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("is_hit").alias("hit_freq"), F.count("*").alias("doc_freq"))
+    frequencies = held.groupBy("term").agg(
+        F.count_if("is_hit").alias("hit_freq"), F.count("*").alias("doc_freq")
     )
     counts = stage(frequencies.where(F.col("hit_freq") >= max(min_hits, 1)), "related-terms").rows
+    # Both maxima are those of ANY_TERM: all hits, and all documents with a token.
     overall_share = counts.select(F.max("hit_freq") / F.max("doc_freq")).scalar()
     lift = F.col("hit_freq") / F.col("doc_freq") / overall_share
     return counts.where(F.col("term") != ANY_TERM).withColumn("lift", lift)

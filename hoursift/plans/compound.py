@@ -42,14 +42,12 @@ class Boolean(Query):
             return F.lit(True)
         return any_of(optional) if needed == 1 else count_true(optional) >= needed
 
-    def _clauses(self) -> list[Query]:
-        return [*self.must, *self.filter, *self.should, *self.must_not]
+    def parts(self) -> list[Query]:
+        clauses = (*self.must, *self.filter, *self.should, *self.must_not)
+        return [part for clause in clauses for part in clause.parts()]
 
     def leaves(self) -> list[TermQuery]:
-        return [leaf for clause in self._clauses() for leaf in clause.leaves()]
-
-    def needs_a_term(self) -> bool:
-        return all(clause.needs_a_term() for clause in self._clauses())
+        return [leaf for part in self.parts() for leaf in part.leaves()]
 
     def matches(self, doc: Document) -> Column:
         required = [clause.matches(doc) for clause in (*self.filter, *self.must)]
@@ -79,8 +77,8 @@ class _Rescored(Query):
     def leaves(self) -> list[TermQuery]:
         return self.query.leaves()
 
-    def needs_a_term(self) -> bool:
-        return self.query.needs_a_term()
+    def parts(self) -> list[Query]:
+        return self.query.parts()
 
     def matches(self, doc: Document) -> Column:
         return self.query.matches(doc)

@@ -19,6 +19,10 @@ if TYPE_CHECKING:
 class Query(ABC):
     """A description of the documents wanted. Its terms are taken as written, never analysed."""
 
+    def parts(self) -> list[Query]:
+        """The queries that this one combines or rescores, at any depth; otherwise just itself."""
+        return [self]
+
     def leaves(self) -> list[TermQuery]:
         """The term queries inside. No token that they all reject can matter to a match."""
         return []
@@ -27,10 +31,6 @@ class Query(ABC):
         """The names of the fields whose terms the query looks at."""
         return {leaf.field for leaf in self.leaves()}
 
-    def needs_a_term(self) -> bool:
-        """Whether a match depends on the leaves alone, and always takes at least one of them."""
-        return True
-
     @abstractmethod
     def matches(self, doc: Document) -> Column:
         """True for a hit. Null counts as false."""
@@ -52,9 +52,6 @@ class Query(ABC):
 class MatchAll(Query):
     """Every document, also one without any token."""
 
-    def needs_a_term(self) -> bool:
-        return False
-
     def matches(self, doc: Document) -> Column:
         return F.lit(True)
 
@@ -76,9 +73,6 @@ class Exists(Query):
 
     field: str
 
-    def needs_a_term(self) -> bool:
-        return False
-
     def matches(self, doc: Document) -> Column:
         return doc.present(self.field)
 

@@ -14,6 +14,7 @@ def local_session(cores: int | None = None, settings: dict[str, str] | None = No
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:NewSize=1g -XX:MetaspaceSize=256m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         # On a local disk, listing hour folders directly is faster than running a job to do it.

@@ -26,6 +26,7 @@ def test_records_come_back_unchanged(spark, tmp_path):
     rows = [record(0, words) for words in ("banana", "mango", "coconut", "coconut oil", "", None)]
     indexed(spark, tmp_path, rows, max_docs=100)
     reopened = Index(spark, str(tmp_path))
+    assert (reopened.fields, reopened.max_docs) == (FIELDS, 100)
     assert bag(reopened.search_hour(MatchAll(), label(1))) == bag(rows)
     assert bag(reopened.search_hour(Term("text", "coconut"), label(1))) == bag(rows[2:4])
 
@@ -119,6 +120,21 @@ def test_of_two_writers_at_once_only_the_later_one_commits(spark, tmp_path):
     assert column(index.search(MatchAll()), "id") == [2]
 
 
+def test_a_write_decided_on_an_older_state_is_refused(spark, tmp_path):
+    index = indexed(spark, tmp_path, [])
+    basis = index.store.recover()
+    index.append(records(spark, [record(1, "meanwhile")]))
+    with pytest.raises(ConcurrentWriteError), index.store.batch(basis):
+        pytest.fail("the batch must not begin")
+
+
+def test_an_index_is_never_started_among_other_data(spark, tmp_path):
+    (tmp_path / "docs").mkdir()
+    with pytest.raises(FileExistsError):
+        indexed(spark, tmp_path, [record(1, "a")])
+    assert list(tmp_path.rglob("*")) == [tmp_path / "docs"]
+
+
 def test_mismatches_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Index(spark, str(tmp_path))

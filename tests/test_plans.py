@@ -1,5 +1,8 @@
 """The properties of physical plans that the jobs' behaviour on large data rests on."""
 
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
 
 from hoursift import Boolean, Collection, Fuzzy, Phrase, Range, SpanNear, Term
@@ -66,6 +69,20 @@ def test_only_tables_within_the_limits_are_broadcast(spark, limit):
         assert "Broadcast" not in plan(spark.range(10**9).join(staged.for_lookup(), "id"))
 
 
-def test_scratch_tables_go_to_the_checkpoint_folder(spark):
-    files = scratch.stage(spark.range(1), "number").rows.inputFiles()
-    assert files and all(spark.conf.get(scratch.CHECKPOINT_DIR) in file for file in files)
+def test_scratch_tables_go_to_the_checkpoint_folder_until_their_scope_ends(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
+    outside = scratch.stage(spark.range(2), "outside").rows
+    before = set(shared.iterdir())
+    with scratch.scratch_scope():
+        files = scratch.stage(spark.range(1), "inside").rows.inputFiles()
+        assert files and all(str(shared) in file for file in files)
+    assert set(shared.iterdir()) == before and outside.count() == 2
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = master
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
+        scratch.scratch_folder(cluster, "refused")
