@@ -66,59 +66,59 @@ def _fits_one_expression(children: Children) -> bool:
 
 
 def _hits_in_place(collection: Collection, field: str, children: Children) -> DataFrame:
-    """Test each distinct leaf once, then combine the results, all within the scan.
-
-    The expressions are SQL because the column API would make thousands of calls to the JVM.
-    """
-    leaves: dict[str, str] = {}
-    words: set[str] = set()
-
-    def leaf_test(node: Row) -> str:
-        if node["kind"] == "prefix":
-            return f"contains(_spaced, {sql_string(' ' + node['key'][:-1])})"
-        phrase = node["key"].split(" ")
-        words.update(phrase)
-        tests = [f"array_contains(_words, {sql_string(word)})" for word in phrase[:2]]
-        if len(phrase) > 1:
-            tests.append(f"contains(_spaced, {sql_string(' ' + node['key'] + ' ')})")
-        return " AND ".join(tests)
-
-    def condition(node: Row) -> str:
-        if node["key"] is not None:
-            return leaves.setdefault(leaf_test(node), f"_leaf{len(leaves)}")
-        if node["kind"] != "boolean":
-            return str(node["kind"] == "all")
-
-        def clauses(*occurs: str) -> list[str]:
-            return [condition(c) for c in children[node["node_id"]] if c["occur"] in occurs]
-
-        tests, optional = clauses(*_REQUIRED), clauses("should")
-        needed = max(node["min_should_match"] or 0, 0 if tests else 1)
-        if needed > len(optional):
-            return "false"
-        if needed == 1:
-            tests.append(f"({' OR '.join(optional)})")
-        elif needed > 1:
-            tests.append(f"size(array_remove(array({', '.join(optional)}), false)) >= {needed}")
-        tests += [f"NOT {forbidden}" for forbidden in clauses("must_not")]
-        return f"({' AND '.join(tests)})"
-
-    ids = [f"if({condition(root)}, {root['node_id']}L, NULL)" for root in children[None]]
+    """Evaluate all trees on two views of a document: its relevant words, and its spaced tokens."""
+    nodes = [node for siblings in children.values() for node in siblings]
+    words = {word for node in nodes if node["key"] for word in node["key"].split(" ")}
     tokens = collection.doc.tokens(field)
     spaced = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
     views = F.struct(
-        F.when(F.size(tokens) > 0, spaced).otherwise("").alias("_spaced"),
         Terms(field, sorted(words)).occurrences(collection.doc).alias("_words"),
+        F.when(F.size(tokens) > 0, spaced).otherwise("").alias("_spaced"),
     )
+    ids = [f"if({_as_sql(root, children)}, {root['node_id']}L, NULL)" for root in children[None]]
+    # A lambda keeps a projection out of whole-stage code generation, which would put all trees in
+    # one method that is too large for the JVM to compile, and so three times slower.
+    always = F.exists(F.array("_spaced"), lambda view: view.isNotNull())
     return (
         collection.analyzed(field)
         .rows.select("*", F.inline(F.array(views)))
-        .selectExpr("*", *[f"{test} AS {name}" for test, name in leaves.items()])
-        .withColumn("root_id", F.explode(F.expr(f"array({', '.join(ids)})").cast("array<long>")))
+        .withColumn("_roots", F.when(always, F.expr(f"array({', '.join(ids)})")))
+        .withColumn("root_id", F.explode_outer(F.col("_roots").cast("array<long>")))
         .where(F.col("root_id").isNotNull())
     )
 
 
+def _as_sql(node: Row, children: Children) -> str:
+    """A node's condition. It is SQL because the column API calls the JVM for every operator."""
+    if node["key"] is not None:
+        return _leaf_as_sql(node["kind"], node["key"])
+    if node["kind"] != "boolean":
+        return str(node["kind"] == "all")
+
+    def clauses(*occurs: str) -> list[str]:
+        own = children[node["node_id"]]
+        return [_as_sql(child, children) for child in own if child["occur"] in occurs]
+
+    tests, optional = clauses(*_REQUIRED), clauses("should")
+    needed = max(node["min_should_match"] or 0, 0 if tests else 1)
+    if needed > len(optional):
+        return "false"
+    if needed == 1:
+        tests.append(f"({' OR '.join(optional)})")
+    elif needed > 1:
+        tests.append(f"size(array_remove(array({', '.join(optional)}), false)) >= {needed}")
+    tests += [f"NOT {forbidden}" for forbidden in clauses("must_not")]
+    return f"({' AND '.join(tests)})"
+
+
+def _leaf_as_sql(kind: str, key: str) -> str:
+    if kind == "prefix":
+        return f"contains(_spaced, {sql_string(' ' + key[:-1])})"
+    first, *more = key.split(" ")
+    test = f"array_contains(_words, {sql_string(first)})"
+    return f"({test} AND contains(_spaced, {sql_string(f' {key} ')}))" if more else test
+
+
 def _hits_by_level(documents: DataFrame, forest: DataFrame) -> DataFrame:
     """Evaluate the trees from their deepest nodes upwards.
 

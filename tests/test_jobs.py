@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -21,7 +22,10 @@ def jobs_with_sql():
         for constant, sql in vars(statements).items():
             job = getattr(jobs, constant.lower(), None)
             if constant.isupper() and callable(job):
-                yield pytest.param(job, sql, id=job.__name__)
+                yield job, sql
+
+
+STATEMENTS = dict(jobs_with_sql())
 
 
 def fetch(sql, data_dir):
@@ -29,9 +33,23 @@ def fetch(sql, data_dir):
         return database.sql(sql).fetchall()
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, small_tables, job, sql):
-    assert_matches_sql(job(spark, small_tables), sql, small_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_tables):
+    """Run the selected comparisons side by side; on such small tables each uses only one core."""
+    calls = [getattr(item, "callspec", None) for item in request.session.items]
+    selected = [call.params["job"] for call in calls if call and "job" in call.params]
+
+    def compare(job):
+        assert_matches_sql(job(spark, small_tables), STATEMENTS[job], small_tables)
+
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 def assert_hour_contents(report, data_dir):
