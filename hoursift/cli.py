@@ -86,6 +86,11 @@ def _stats(spark: SparkSession, args: Namespace) -> None:
     _print_rows(upkeep.hour_stats(Index(spark, args.index)).orderBy("date"))
 
 
+def _retired(spark: SparkSession, args: Namespace) -> None:
+    for folder in Index(spark, args.index).store.retired_folders():
+        print(folder)
+
+
 def _parser() -> ArgumentParser:
     located = ArgumentParser(add_help=False)
     located.add_argument("index", help="the index's folder")
@@ -129,6 +134,7 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, "merge small shards", ranged, capped)
     command("postings", _postings, "bring the inverted index up to date")
     command("stats", _stats, "report documents and shards per hour")
+    command("retired", _retired, "list the folders that are no longer read and can be deleted")
     return parser
 
 

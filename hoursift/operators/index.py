@@ -2,25 +2,26 @@
 
 ::
 
-    <path>/docs/date=<label>/*.parquet    the documents; each file is a shard
-    <path>/quarantine/*.parquet           records that came without a valid hour label
+    <path>/docs/date=<label>/...    the documents; each Parquet file is a shard
+    <path>/quarantine/...           records that came without a valid hour label
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from hoursift.functions.hours import Instant, is_hour_label, label_start, labels_between
+from hoursift.functions.hours import Instant, is_hour_label, label_start
 from hoursift.operators.collection import Collection
 from hoursift.operators.documents import to_documents
 from hoursift.plans.fields import Field
 from hoursift.plans.query import Query
-from hoursift.sources.layout import balanced, folder_sizes
+from hoursift.sources.layout import balanced, hour_sizes
 from hoursift.sources.store import BATCH, Batch, Store
 
 DOCS = "docs"
@@ -80,40 +81,40 @@ class Index:
         """``append`` as part of a larger batch."""
         _require_time_columns(records)
         valid = is_hour_label(F.col("date"))
-        sizes = folder_sizes(records, F.when(valid, F.col("date")))
+        sizes = hour_sizes(records, F.when(valid, F.col("date")))
         if sizes.pop(None, 0):
             batch.append(QUARANTINE, records.where(~valid).hint("rebalance"))
         batch.properties.update(fields=list(map(asdict, self.fields)), max_docs=self.max_docs)
         # Tokens are made after the shuffle, so only the records themselves cross the network.
-        documents = self.documents(balanced(records.where(valid), "date", sizes))
-        return batch.append(DOCS, documents, "date", self.max_docs)
-
-    def rewrite(self, batch: Batch, records: DataFrame, hours: Sequence[str]) -> None:
-        """Make records, or documents read from this index, the whole content of some hours."""
-        batch.replace(DOCS, self.documents(records), hours, self.max_docs)
+        return self.write(batch, self.documents(balanced(records.where(valid), sizes)))
 
     def documents(self, records: DataFrame) -> DataFrame:
         """Records in the form in which this index stores them."""
-        documents = to_documents(Collection(records, self.fields))
-        return documents.withColumn(ROW, F.monotonically_increasing_id())
+        return to_documents(Collection(records, self.fields))
+
+    def write(self, batch: Batch, documents: DataFrame, replacing: Iterable[str] = ()) -> list[str]:
+        """Store documents as they are spread over tasks, once per batch; returns their hours.
 
-    def folders(self, start: Instant | None = None, end: Instant | None = None) -> list[str]:
-        """The labels of the hour folders from the hour of ``start`` through that of ``end``."""
-        return labels_between(self.store.folders(DOCS), start, end)
+        In the hours ``replacing``, they take the place of all that was there.
+        """
+        batch.retire(DOCS, replacing)
+        numbered = documents.withColumn(ROW, F.monotonically_increasing_id())
+        return batch.append_by_hour(DOCS, numbered, self.max_docs)
+
+    def labels(self, start: Instant | None = None, end: Instant | None = None) -> list[str]:
+        """The hours that hold a document, from the hour of ``start`` through that of ``end``."""
+        return sorted({part.hour for part in self.store.parts(DOCS, start, end)})
 
     def read_hours(self, hours: Iterable[str]) -> Collection:
         """The documents of some hours. Hours that the index lacks are skipped."""
-        return Collection(self.store.read(DOCS, set(hours) & set(self.folders())), self.fields)
+        hours = set(hours)
+        around = self.store.parts(DOCS, min(hours), max(hours)) if hours else []
+        parts = [part for part in around if part.hour in hours]
+        return Collection(self.store.read(DOCS, parts), self.fields)
 
     def read(self, start: Instant | None = None, end: Instant | None = None) -> Collection:
         """The documents from the hour of ``start`` through that of ``end``, by default all."""
-        return Collection(self.store.read(DOCS, self.folders(start, end)), self.fields)
-
-    def read_files(self, start: Instant | None = None, end: Instant | None = None) -> Collection:
-        """Like ``read``, with what failed writes left in the files; ``LIVE`` tells them apart."""
-        live = self.store.state().is_committed()
-        rows = self.store.read(DOCS, self.folders(start, end), unfinished=True)
-        return Collection(rows.withColumn(LIVE, live), self.fields)
+        return Collection(self.store.read(DOCS, self.store.parts(DOCS, start, end)), self.fields)
 
     def search(
         self, query: Query, *, start: Instant | None = None, end: Instant | None = None
@@ -139,7 +140,8 @@ class Index:
         """``date``, ``folder`` and ``start_ms`` of each hour in a range that holds a document."""
         date = F.col("date")
         folder = F.concat(F.lit("date="), date)
-        held = self.read(start, end).rows.select(date).distinct()
+        labels = pa.array(self.labels(start, end), pa.string())
+        held = self.spark.createDataFrame(pa.table({"date": labels}))
         return held.withColumns({"folder": folder, "start_ms": label_start(date)})
 
 

@@ -23,7 +23,7 @@ from hoursift.plans.query import Query
 from hoursift.plans.terms import TermQuery
 from hoursift.sources.layout import balanced
 from hoursift.sources.scratch import stage
-from hoursift.sources.store import BATCH
+from hoursift.sources.store import BATCH, Batch
 
 POSTINGS = "postings"
 
@@ -70,33 +70,42 @@ def field_tokens(collection: Collection, fields: Sequence[str], *keep: str) -> D
 
 
 def invert(collection: Collection, *keep: str) -> DataFrame:
-    """The postings of all text fields, in the order in which they are stored.
+    """The postings of all text fields.
 
     There is one row per record, field and distinct token, with ``date``, the columns ``keep``,
     ``field``, ``term``, ``tf`` and ``positions``.
     """
     fields = [field.name for field in collection.fields if field.kind == TEXT]
-    postings = explode_terms(field_tokens(collection, fields, "date", *keep))
-    return postings.sortWithinPartitions("date", "term")
+    return explode_terms(field_tokens(collection, fields, "date", *keep))
 
 
-def stale_hours(index: Index) -> list[str]:
-    """The hours whose documents changed after their postings were written."""
-    refreshed_at = index.store.state().properties.get(_REFRESHED_AT)
-    if refreshed_at is None:
-        return index.folders()
-    return sorted(index.store.changed_since(DOCS, refreshed_at))
+def stale_hours(
+    index: Index, start: Instant | None = None, end: Instant | None = None
+) -> list[str]:
+    """The hours whose documents changed, or all went, after their postings were written."""
+    refreshed_at = index.store.state().properties.get(_REFRESHED_AT, 0)
+    documents = index.store.parts(DOCS, start, end)
+    postings = index.store.parts(POSTINGS, start, end) if refreshed_at else []
+    emptied = {part.hour for part in postings} - {part.hour for part in documents}
+    return sorted(emptied | {part.hour for part in documents if part.batch > refreshed_at})
+
+
+def write_postings(batch: Batch, collection: Collection, *keep: str) -> None:
+    """Add the postings of records with valid labels to a store, with the columns ``keep``."""
+    postings = invert(collection.with_rows(balanced(collection.rows)), *keep)
+    batch.append_by_hour(POSTINGS, postings, sorted_by=["term"])
 
 
 def refresh_postings(index: Index) -> list[str]:
     """Write the postings of the stale hours, and of no others; returns those hours."""
-    basis, hours = index.store.recover(), stale_hours(index)
-    if hours or not index.store.has(POSTINGS):
+    basis, hours = index.store.state(), stale_hours(index)
+    is_first = POSTINGS not in basis.schemas
+    if hours or is_first:
+        documents = index.read_hours(hours)
+        keyed = documents.rows.withColumnsRenamed({BATCH: "doc_batch", ROW: "doc_row"})
         with index.store.batch(basis) as batch:
-            documents = index.read_hours(hours)
-            keyed = documents.rows.withColumnsRenamed({BATCH: "doc_batch", ROW: "doc_row"})
-            postings = invert(documents.with_rows(balanced(keyed)), "doc_batch", "doc_row")
-            batch.rebuild(POSTINGS, postings, "date", hours)
+            batch.retire(POSTINGS, [] if is_first else hours)
+            write_postings(batch, documents.with_rows(keyed), "doc_batch", "doc_row")
             batch.properties[_REFRESHED_AT] = batch.number
     return hours
 
@@ -105,8 +114,9 @@ def read_postings(
     index: Index, start: Instant | None = None, end: Instant | None = None
 ) -> DataFrame:
     """The stored postings of a range of hours, stale hours left out."""
-    current = set(index.folders(start, end)) - set(stale_hours(index))
-    return index.store.read(POSTINGS, current & set(index.store.folders(POSTINGS))).drop(BATCH)
+    stale = set(stale_hours(index, start, end))
+    current = [part for part in index.store.parts(POSTINGS, start, end) if part.hour not in stale]
+    return index.store.read(POSTINGS, current).drop(BATCH)
 
 
 def search_postings(
@@ -122,7 +132,7 @@ def search_postings(
     of ``Collection.search_each``: stale hours are scanned instead, and of the others only those
     with a hit are opened.
     """
-    stale = index.read_hours(set(stale_hours(index)) & set(index.folders(start, end)))
+    stale = index.read_hours(stale_hours(index, start, end))
     together = Boolean(should=list(queries.values()))
     fields, parts = sorted(together.fields()), together.parts()
     on_terms = all(isinstance(part, TermQuery | PositionalQuery) for part in parts)

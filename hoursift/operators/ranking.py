@@ -7,6 +7,7 @@ depend on how documents are spread over shards.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -21,7 +22,7 @@ from hoursift.operators.collection import Collection
 from hoursift.operators.ordering import number_rows
 from hoursift.plans.query import Query
 from hoursift.plans.scorer import STATISTICS, Scorer
-from hoursift.sources.files import Folder, WorkFolder
+from hoursift.sources.files import Folder
 from hoursift.sources.scratch import lookup, scratch_scope
 
 # Sums of doubles differ in their last bits with the order of addition. Comparing them at this many
@@ -191,9 +192,9 @@ def export_hits(
     if not export.exists(_EXPORT_MARKER):
         ranked = rank(score(collection, query), key)
         paged = ranked.withColumn("page", F.ceil(F.col("hit_rank") / page_size))
-        attempt = WorkFolder(spark, export.path, "pages")
-        paged.write.mode("append").parquet(attempt.path)
-        marker = {"request": request, "folder": attempt.name, "schema": paged.schema.jsonValue()}
+        attempt = f"pages-{uuid.uuid4().hex}"
+        paged.write.parquet(f"{export.path}/{attempt}")
+        marker = {"request": request, "folder": attempt, "schema": paged.schema.jsonValue()}
         export.create_text(_EXPORT_MARKER, json.dumps(marker))
     elif json.loads(export.read_text(_EXPORT_MARKER))["request"] != request:
         raise FileExistsError(f"{path} holds the export of another search")

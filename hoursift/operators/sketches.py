@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursift.functions.hours import Instant, labels_between
+from hoursift.functions.hours import Instant
 from hoursift.operators.collection import Collection
 from hoursift.operators.index import Index, hours_of
 from hoursift.sources.layout import spread
@@ -42,15 +42,14 @@ class _HourlySummaries(ABC):
         tokens = collection.in_hours().tokens(field, "date")
         terms = tokens.select("date", F.explode("tokens").alias("term"))
         with scratch_scope(), self.store.batch() as batch:
-            return batch.append(self.table, self._summarise(terms), "date")
+            return batch.append_by_hour(self.table, self._summarise(terms))
 
     @abstractmethod
     def _summarise(self, terms: DataFrame) -> DataFrame:
         """The rows to save for occurrences of ``term`` on a ``date``."""
 
     def _read(self, start: Instant | None, end: Instant | None) -> DataFrame:
-        hours = labels_between(self.store.folders(self.table), start, end)
-        return self.store.read(self.table, hours)
+        return self.store.read(self.table, self.store.parts(self.table, start, end))
 
 
 class VocabularySketches(_HourlySummaries):

@@ -2,10 +2,12 @@
 
 Whatever changes documents rewrites only the hours concerned, as one batch. After a stop the index
 is complete and searchable, in either its old or its new state, and the call can be repeated.
+Superseded files that an earlier run wrote stay on disk; ``Store.retired_folders`` lists them.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -14,17 +16,19 @@ from pyspark.sql import functions as F
 from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_label, is_hour_label
 from hoursift.functions.logic import fingerprint, is_true
 from hoursift.operators.collection import Collection
-from hoursift.operators.index import DOC_KEY, LIVE, UNCAPPED, Index, hours_of
+from hoursift.operators.index import DOC_KEY, DOCS, UNCAPPED, Index, hours_of
 from hoursift.operators.ordering import top_per_group
 from hoursift.operators.postings import POSTINGS, refresh_postings
 from hoursift.plans.query import Query
+from hoursift.sources.layout import balanced, hour_sizes, spread
 from hoursift.sources.scratch import lookup, scratch_scope, stage
-from hoursift.sources.store import CHUNK
 
 # How much of an hour one task writes during compaction: bytes of existing shards, and new shards.
 COMPACTION_TASK_BYTES = 64 << 20
 _COMPACTION_TASK_SHARDS = 64
 
+_log = logging.getLogger(__name__)
+
 
 def shard_stats(index: Index, field: str | None = None) -> DataFrame:
     """One row per non-empty shard: ``date``, ``shard``, ``docs`` and the span of its timestamps.
@@ -70,27 +74,26 @@ def compact(
     """Merge shards into as few as the index's cap allows; returns the hours that were rewritten.
 
     Hours that are compact already are not touched. A large hour is cut into chunks of whole shards,
-    one per task, so that only its last shard is partly filled. Leftovers of failed writes go too.
+    one per task, so that only its last shard is partly filled.
     """
-    basis = index.store.recover()
-    if not index.folders(start, end):
+    basis = index.store.state()
+    if not index.labels(start, end):
         return []
-    rows = index.read_files(start, end).rows
+    rows = index.read(start, end).rows
     located = rows.select(
         "*",
         F.col("_metadata.file_name").alias("_shard"),
         F.col("_metadata.file_size").alias("_bytes"),
         F.col("_metadata.row_index").alias("_line"),
     )
-    shards = located.groupBy("date", "_shard", "_bytes").agg(F.count_if(LIVE).alias("_docs"))
+    shards = located.groupBy("date", "_shard", "_bytes").agg(F.count("*").alias("_docs"))
     plan = lookup(_compaction_plan(shards, index.max_docs, task_bytes), "compaction")
     hours = hours_of(plan)
     if hours:
-        moving = located.where(F.col("date").isin(hours) & F.col(LIVE))
-        moved = moving.join(plan, ["date", "_shard"])
+        moved = located.where(F.col("date").isin(hours)).join(plan, ["date", "_shard"])
         chunk = F.floor((F.col("_docs_before") + F.col("_line")) / F.col("_chunk_docs"))
         with index.store.batch(basis) as batch:
-            index.rewrite(batch, moved.select(*rows.drop(LIVE).columns, chunk.alias(CHUNK)), hours)
+            index.write(batch, spread(moved, "date", chunk).select(*rows.columns), replacing=hours)
     return hours
 
 
@@ -115,20 +118,16 @@ def replace_hours(index: Index, records: DataFrame, *, start: Instant, end: Inst
     """Make each hour from ``start`` to just before ``end`` hold exactly the records labelled so.
 
     An hour without such a record is emptied, and records with other labels are ignored. Unlike an
-    append, this can be repeated without doubling anything. Returns the hours that were written.
+    append, this can be repeated without doubling anything. Returns the hours that changed.
     """
     first, stop = epoch_ms(start), epoch_ms(end)
     if first % HOUR_MS or stop % HOUR_MS or first >= stop:
         raise ValueError(f"from {start!r} to {end!r} is not a run of whole hours")
     inside = Collection(records, index.fields).in_hours(first, stop - 1).rows
     with index.store.batch() as batch:
-        held = index.folders(first, stop - 1) if index.exists() else []
-        added = []
-        if len(held) < (stop - first) // HOUR_MS:
-            added = index.add(batch, inside.where(~F.col("date").isin(held)))
-        if held:
-            index.rewrite(batch, inside.where(F.col("date").isin(held)), held)
-    return sorted(held + added)
+        held = index.labels(first, stop - 1) if index.exists() else []
+        batch.retire(DOCS, held)
+        return sorted({*held, *index.add(batch, inside)})
 
 
 @scratch_scope()
@@ -141,7 +140,7 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     """
     usable = delivery.where(F.col(key).isNotNull() & is_hour_label(F.col("date")))
     newest = top_per_group(usable, [key], list(map(F.desc, newest_by)), 1, "_age").drop("_age")
-    incoming, basis = stage(newest, "delivery"), index.store.recover()
+    incoming, basis = stage(newest, "delivery"), index.store.state()
     if not index.exists():
         return index.append(incoming.rows)
 
@@ -156,36 +155,32 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     losers = verdicts.where("_outdated")
     winners = incoming.rows.join(verdicts.where("NOT _outdated"), key, "left_anti")
     hours = hours_of(losers)
+    newer = index.documents(balanced(winners, hour_sizes(incoming.rows)))
+    kept = index.read_hours(hours).rows.join(losers, list(DOC_KEY), "left_anti")
     with index.store.batch(basis) as batch:
-        added = index.add(batch, winners.where(~F.col("date").isin(hours)))
-        if hours:
-            kept = index.read_hours(hours).rows.join(losers, list(DOC_KEY), "left_anti")
-            newer = index.documents(winners.where(F.col("date").isin(hours)))
-            index.rewrite(batch, newer.union(kept.select(*newer.columns)), hours)
-    return sorted(hours + added)
+        written = index.write(batch, newer.union(kept.select(*newer.columns)), replacing=hours)
+    return sorted({*hours, *written})
 
 
 def erase(index: Index, query: Query) -> DataFrame:
-    """Remove every document that matches from the index's files, and from its postings.
+    """Rewrite the hours that hold a match without the matches, and their postings likewise.
 
-    Returns ``date`` and the number ``erased`` for each hour that the index had. The quarantine is
-    not searched.
+    Returns ``date`` and the number ``erased`` for each hour that the index had. The old files are
+    gone at once if this ``index`` wrote them. Otherwise the erasure is complete only when the
+    store's ``retired_folders`` have been deleted. The quarantine is not searched.
     """
-    basis, stored = index.store.recover(), index.read_files()
-    doomed, live = is_true(query.matches(stored.doc)), F.col(LIVE)
-    counts = stored.rows.groupBy("date").agg(
-        F.count_if(doomed & live).alias("erased"),
-        F.bool_or(doomed).alias("tainted"),
-        F.bool_or(live).alias("held"),
-    )
+    basis, stored = index.store.state(), index.read()
+    doomed = is_true(query.matches(stored.doc))
+    counts = stored.rows.groupBy("date").agg(F.count_if(doomed).alias("erased"))
     report = stage(counts, "erasure").rows
-    hours = hours_of(report.where("tainted"))
-    if hours:
+    if hours := hours_of(report.where(F.col("erased") > 0)):
         with index.store.batch(basis) as batch:
-            index.rewrite(batch, index.read_hours(hours).rows.where(~doomed), hours)
+            index.write(batch, index.read_hours(hours).rows.where(~doomed), replacing=hours)
     if index.store.has(POSTINGS):
         refresh_postings(index)
-    return report.where("held").select("date", "erased")
+    if retired := index.store.retired_folders():
+        _log.warning("%d retired folders in %s await deletion", len(retired), index.store.path)
+    return report
 
 
 def rebuild(old: Index, new: Index) -> DataFrame:

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
+_PATTERNS_PER_CALL = 256
+_LISTING_THREADS = 32
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -21,15 +27,13 @@ class Folder:
         """Whether an entry, or by default the folder itself, exists."""
         return self._fs.exists(self._child(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in order."""
-        entries = self._fs.globStatus(self._child(pattern))
-        if not entries:
-            return []
-        # Joined in the JVM: a call per entry would take a minute for some years of hour folders.
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        joined = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\n"))
+    def find(self, *patterns: str) -> list[str]:
+        """The relative paths of the entries that match any of some glob patterns, in order."""
+        starts = range(0, len(patterns), _PATTERNS_PER_CALL)
+        groups = [patterns[start : start + _PATTERNS_PER_CALL] for start in starts]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            found = (pool.map if len(groups) > 1 else map)(self._glob, groups)
+            return sorted(chain.from_iterable(found))
 
     def size(self) -> int:
         """The bytes in all files below."""
@@ -55,6 +59,16 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _glob(self, patterns: Sequence[str]) -> list[str]:
+        entries = self._fs.globStatus(self._child("{" + ",".join(patterns) + "}"))
+        if not entries:
+            return []
+        # Joined in the JVM: a call per entry would take a minute for some years of hour folders.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        root = self._fs.makeQualified(self._root).toString().rstrip("/")
+        return [path.removeprefix(f"{root}/") for path in joined.split("\n")]
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
@@ -62,13 +76,15 @@ class Folder:
         return getattr(self._jvm, name)
 
 
-class WorkFolder(Folder):
-    """A folder under a new random name. It is the only kind that the library ever removes."""
+class OwnFolder(Folder):
+    """A folder that this run of the library made. No other kind is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
-        self.name = f"{purpose}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
-        self._fs.mkdirs(self._root)
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str, purpose: str) -> OwnFolder:
+        """Make a folder under a new random name."""
+        folder = cls(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        folder._fs.mkdirs(folder._root)
+        return folder
 
     def remove(self) -> None:
         """Remove the folder and all in it."""

@@ -33,51 +33,51 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def list_folders(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values for which a table has a folder ``<column>=<value>``, in order."""
-    names = Folder(spark, path).names(f"{column}=*")
-    return [name.removeprefix(f"{column}=") for name in names]
+def list_hours(
+    spark: SparkSession, path: str, start: Instant | None = None, end: Instant | None = None
+) -> list[str]:
+    """The labels of a table's hour folders, from the hour of ``start`` through that of ``end``."""
+    names = Folder(spark, path).find("date=*")
+    return labels_between((name.removeprefix("date=") for name in names), start, end)
 
 
 def read_folders(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    column: str,
-    values: Sequence[str],
-    files: str = "*.parquet",
+    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]
 ) -> DataFrame:
-    """Read the matching ``files`` in some existing folders. No other folder is even listed."""
-    if not values:
+    """Read some existing folders inside a table. No other folder is even listed."""
+    if not folders:
         return no_rows(spark, schema)
-    folders = [f"{path}/{column}={value}" for value in values]
-    reader = spark.read.schema(schema).options(basePath=path, pathGlobFilter=files)
-    return reader.parquet(*folders).select(*schema.names)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*[f"{path}/{folder}" for folder in folders]).select(*schema.names)
 
 
-def write_folders(
-    rows: DataFrame, path: str, column: str, max_rows: int = 0, replace: bool = False
+def write_by_hour(
+    rows: DataFrame,
+    path: str,
+    max_rows: int = 0,
+    then_by: Sequence[str] = (),
+    sorted_by: Sequence[str] = (),
 ) -> list[str]:
-    """Write each row to the folder of its value in ``column``, and return the values written.
+    """Append each row to the folder of its ``date``, and return the hours written.
 
-    No file gets more than ``max_rows``, unless that is 0. With ``replace``, Spark's dynamic
-    partition overwrite swaps out the folders that get rows and leaves all others alone.
+    The columns ``then_by`` make further folders inside. No file gets more than ``max_rows``, unless
+    that is 0.
     """
-    written = Observation()
+    written, folders = Observation(), ["date", *then_by]
     (
-        rows.observe(written, F.collect_set(column).alias("values"))
-        .write.mode("overwrite" if replace else "append")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.observe(written, F.collect_set("date").alias("hours"))
+        .sortWithinPartitions(*folders, *sorted_by)
+        .write.mode("append")
         .option("maxRecordsPerFile", max_rows)
-        .partitionBy(column)
+        .partitionBy(*folders)
         .parquet(path)
     )
-    return sorted(written.get["values"])
+    return sorted(written.get["hours"])
 
 
 def write_hours(records: DataFrame, path: str) -> list[str]:
     """Append the records with a valid ``date`` to plain hourly folders; returns the hours."""
-    return write_folders(balanced(records.where(is_hour_label(F.col("date")))), path, "date")
+    return write_by_hour(balanced(records.where(is_hour_label(F.col("date")))), path)
 
 
 def load_hours(
@@ -89,5 +89,5 @@ def load_hours(
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(path)
-    hours = labels_between(list_folders(spark, path, "date"), epoch_ms(start) + HOUR_MS, end)
-    return read_folders(spark, path, schema, "date", hours, files="*")
+    hours = list_hours(spark, path, epoch_ms(start) + HOUR_MS, end)
+    return read_folders(spark, path, schema, [f"date={hour}" for hour in hours])

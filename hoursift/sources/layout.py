@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A folder is cut into one piece for each sixteenth of all rows that it holds.
+# An hour is cut into one piece for each sixteenth of all rows that it holds.
 _MOST_PIECES = 16
 _SMALLEST_PIECE = 2_000
 _FEW_ROWS = 200_000
@@ -39,34 +39,32 @@ def spread_scan(rows: DataFrame, size: int) -> DataFrame:
     return rows.repartition(cores) if too_few else rows
 
 
-def folder_sizes(rows: DataFrame, folder: Column | str) -> dict[str | None, int]:
-    """The rows that each folder will get. Only the columns behind ``folder`` are read."""
-    return dict(rows.groupBy(folder).count().collect())
+def hour_sizes(rows: DataFrame, label: Column | str = "date") -> dict[str | None, int]:
+    """How many rows each hour has. The calendar bounds the answer, not the data."""
+    return dict(rows.groupBy(label).count().collect())
 
 
-def balanced(
-    rows: DataFrame, column: str = "date", sizes: Mapping[str | None, int] | None = None
-) -> DataFrame:
-    """Bring the rows of a folder together, so that it gets few files, but split the busy folders.
+def balanced(rows: DataFrame, sizes: Mapping[str | None, int] | None = None) -> DataFrame:
+    """Bring the rows of each ``date`` together, so that it gets few files, but split busy hours.
 
-    Adaptive execution splits a folder by its compressed size, which a flood of copies hides. So
-    folders with a large share of the rows are salted as well. The salt stays the same when a task
-    is retried, and it parts even identical rows, because it includes their input partition.
+    Adaptive execution splits an hour by its compressed size, which a flood of copies hides. So
+    hours with a large share of the rows are salted as well. The salt stays the same when a task is
+    retried, and it includes the input partition, which parts even identical rows.
     """
-    sizes = folder_sizes(rows, column) if sizes is None else sizes
+    sizes = hour_sizes(rows) if sizes is None else sizes
     total = sum(sizes.values())
     piece_rows = max(total / _MOST_PIECES, _SMALLEST_PIECE)
     pieces = F.lit(1)
-    for value, size in sizes.items():
+    for hour, size in sizes.items():
         if size > piece_rows:
-            pieces = F.when(F.col(column) == value, math.ceil(size / piece_rows)).otherwise(pieces)
+            pieces = F.when(F.col("date") == hour, math.ceil(size / piece_rows)).otherwise(pieces)
     numbers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
-    salt = F.hash(column, *numbers).cast("long") + F.spark_partition_id()
+    salt = F.hash("date", *numbers).cast("long") + F.spark_partition_id()
     salted = rows.withColumn("_piece", F.pmod(salt, pieces))
-    # With fewer partitions, several pieces of a busy folder would often meet again.
+    # With fewer partitions, several pieces of a busy hour would often meet again.
     partitions = max(2 * rows.sparkSession.sparkContext.defaultParallelism, _MOST_PIECES)
     if total <= _FEW_ROWS:
         # The time goes into opening files here, so the rows must not be merged into one task.
-        return salted.repartition(partitions, column, "_piece").drop("_piece")
+        return salted.repartition(partitions, "date", "_piece").drop("_piece")
     partitions = max(2 * partitions, _shuffle_partitions(rows))
-    return salted.hint("rebalance", partitions, column, "_piece").drop("_piece")
+    return salted.hint("rebalance", partitions, "date", "_piece").drop("_piece")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hoursift.sources.files import WorkFolder
+from hoursift.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -46,9 +46,9 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty, shared folder that lasts as long as its ``scratch_scope``, or Spark."""
-    folder = WorkFolder(spark, _shared_root(spark), f"hoursift-{purpose}")
+    folder = OwnFolder.create(spark, _shared_root(spark), f"hoursift-{purpose}")
     folder.remove_at_exit()
     if scope := _scope.get():
         scope.callback(folder.remove)

@@ -32,7 +32,7 @@ def start_stream(
 
     def write_once(rows: DataFrame, number: int) -> None:
         checkpoint = json.loads(checkpoints.read_text("metadata"))["id"]
-        basis = store.recover()
+        basis = store.state()
         known, committed = basis.properties.get(progress, (checkpoint, -1))
         if known != checkpoint or number < committed:
             raise RuntimeError(f"the checkpoint of stream {name!r} does not belong to {store.path}")

@@ -16,9 +16,6 @@ from hoursift.sources.store import Batch, Store
 from hoursift.streaming.sink import start_stream
 
 _TOTALS = "totals"
-_BUCKET = "bucket"
-_BUCKETS = 8
-_UNFOLDED = "unfolded_batches"
 
 
 class RunningTotals:
@@ -48,17 +45,12 @@ class RunningTotals:
         return start_stream(stream.rows, self.store, _TOTALS, write, interval)
 
     def _add(self, batch: Batch, subtotals: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64(*self.keys), _BUCKETS).cast("string")
-        unfolded = batch.properties.get(_UNFOLDED, 0)
-        if unfolded < self._fold_every:
-            by_bucket = subtotals.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-            batch.append(_TOTALS, by_bucket, _BUCKET)
-            batch.properties[_UNFOLDED] = unfolded + 1
-        else:
-            stored = self.store.read(_TOTALS).select(*subtotals.columns)
-            folded = self._merged(subtotals.union(stored)).withColumn(_BUCKET, bucket)
-            batch.replace(_TOTALS, folded, map(str, range(_BUCKETS)))
-            batch.properties[_UNFOLDED] = 1
+        parts = self.store.parts(_TOTALS) if self.store.has(_TOTALS) else []
+        if len(parts) >= self._fold_every:
+            stored = self.store.read(_TOTALS, parts).select(*subtotals.columns)
+            subtotals = self._merged(subtotals.union(stored))
+            batch.retire(_TOTALS)
+        batch.append(_TOTALS, subtotals)
 
     def _merged(self, subtotals: DataFrame) -> DataFrame:
         merged = [merge(name).alias(name) for name, merge in self.measures.items()]

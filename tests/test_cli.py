@@ -31,6 +31,7 @@ def test_index_search_and_upkeep(spark, tmp_path, capsys):
     assert run("compact") == ["hours compacted: 1"]
     run("window", f"{reading} --end {at(2)} --replace")
     assert [json.loads(line)["docs"] for line in run("stats")] == [2, 1]
+    assert [folder.split("/")[-2] for folder in run("retired")] == [f"date={label(1)}"] * 3
     assert run("postings") == ["hours refreshed: 2"]
     run("search", f"--output {output}")
     assert column(spark.read.parquet(output), "id") == [1, 2, 3]

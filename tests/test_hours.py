@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoursift.functions.hours import epoch_ms, hour_label, is_label, label_at, label_start
+from hoursift.sources.files import Folder
 from hoursift.sources.hourly import in_window, load_hours, write_hours
 from tests.building import at, label, record, records, table
 from tests.comparing import bag, column
@@ -83,3 +84,11 @@ def test_loading_leaves_out_the_start_hour_and_opens_no_other_folder(spark, tmp_
     assert load(10, 20).dtypes == rows.dtypes and load(10, 20).isEmpty() and load(3, 2).isEmpty()
     with pytest.raises(FileNotFoundError):
         load_hours(spark, str(tmp_path / "absent"), rows.schema, start=0, end=1)
+
+
+def test_many_folders_are_listed_side_by_side(spark, tmp_path):
+    expected = [f"date={label(hour)}/part" for hour in range(0, 900, 2)]
+    for name in expected:
+        (tmp_path / "a b" / name).mkdir(parents=True)
+    patterns = [f"date={label(hour)}/*" for hour in range(900)]
+    assert Folder(spark, f"file://{tmp_path}/a b").find(*patterns) == expected

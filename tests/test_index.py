@@ -19,7 +19,8 @@ def test_each_hour_gets_one_folder_with_its_own_rows(spark, tmp_path):
     indexed(spark, tmp_path, [record(hour, "abc", hour) for hour in range(4)])
     folders = sorted(path for path in (tmp_path / "docs").iterdir() if path.is_dir())
     assert [folder.name for folder in folders] == [f"date=2021-03-12-0{hour}" for hour in range(4)]
-    assert [pq.read_table(folder)["id"].to_pylist() for folder in folders] == [[0], [1], [2], [3]]
+    held = [pq.read_table(list(data_files(folder)))["id"].to_pylist() for folder in folders]
+    assert held == [[0], [1], [2], [3]]
 
 
 def test_records_come_back_unchanged(spark, tmp_path):
@@ -45,7 +46,8 @@ def test_nested_and_binary_columns_pass_through(spark, tmp_path):
 def test_a_range_includes_both_end_hours_and_opens_no_others(spark, tmp_path):
     index = indexed(spark, tmp_path, [record(hour, "abc", hour) for hour in (0, 1, 3, 4)])
     for hour in (0, 4):
-        (tmp_path / "docs" / f"date={label(hour)}" / "unreadable.parquet").write_text("not Parquet")
+        (shard,) = data_files(tmp_path / "docs" / f"date={label(hour)}")
+        shard.write_text("spoilt on purpose, so that reading it would fail")
     assert column(index.search(MatchAll(), start=at(1.5), end=at(3.5)), "id") == [1, 3]
     for start, end in ((2, 2), (10, 20), (3, 1)):
         nothing = index.search(MatchAll(), start=at(start), end=at(end))
@@ -122,7 +124,7 @@ def test_of_two_writers_at_once_only_the_later_one_commits(spark, tmp_path):
 
 def test_a_write_decided_on_an_older_state_is_refused(spark, tmp_path):
     index = indexed(spark, tmp_path, [])
-    basis = index.store.recover()
+    basis = index.store.state()
     index.append(records(spark, [record(1, "meanwhile")]))
     with pytest.raises(ConcurrentWriteError), index.store.batch(basis):
         pytest.fail("the batch must not begin")

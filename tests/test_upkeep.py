@@ -9,7 +9,7 @@ import pytest
 from hoursift import UNCAPPED, Index, MatchAll, Term, keyword
 from hoursift.operators import upkeep
 from hoursift.operators.postings import refresh_postings
-from hoursift.sources import store
+from hoursift.sources.store import Store
 from tests.building import (
     FIELDS,
     RECORD_SCHEMA,
@@ -46,11 +46,12 @@ def test_compaction_leaves_the_fewest_shards_and_all_rows(spark, tmp_path, task_
     fail_after_adding(index, [record(9, "lost"), record(9, "lost", 3)])
     before, quiet = everything(index), hour_files(tmp_path, 2)
 
-    assert upkeep.compact(index, task_bytes=task_bytes) == [label(1), label(3)]
+    assert upkeep.compact(index, task_bytes=task_bytes) == [label(1)]
+    assert not hour_files(tmp_path, 3)
     sizes = sorted(pq.read_metadata(file).num_rows for file in hour_files(tmp_path, 1))
     assert sizes == [1, 5, 5, 5, 5]
     assert everything(index) == before and hour_files(tmp_path, 2) == quiet
-    assert upkeep.compact(index) == [] and not data_files(tmp_path / "staging")
+    assert upkeep.compact(index) == [] and index.store.retired_folders() == []
 
 
 def test_compaction_without_a_cap_goes_by_bytes(spark, tmp_path):
@@ -62,24 +63,45 @@ def test_compaction_without_a_cap_goes_by_bytes(spark, tmp_path):
     assert column(upkeep.shard_stats(index), "docs") == [2]
 
 
-def test_a_stop_between_deleting_and_moving_a_folder_loses_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("owner", "step", "shards"), [(Index, "write", [1, 1, 1]), (Store, "_record", [1, 2])]
+)
+def test_a_stop_just_before_or_after_the_commit_loses_nothing(
+    spark, tmp_path, monkeypatch, owner, step, shards
+):
     index = indexed(spark, tmp_path, [record(1, "a"), record(2, "b", 2)])
     index.append(records(spark, [record(3, "c")]))
-    before = everything(index)
+    before, take_step = everything(index), getattr(owner, step)
 
-    def stop_halfway(*_):
-        shutil.rmtree(tmp_path / "docs" / f"date={label(1)}")
-        raise OSError("stopped")
+    def stop_once_written(*arguments, **options):
+        take_step(*arguments, **options)
+        if len(hour_files(tmp_path, 1)) == 3:
+            raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(store, "_overwrite", stop_halfway)
+        patch.setattr(owner, step, stop_once_written)
         upkeep.compact(index)
     reopened = Index(spark, str(tmp_path))
-    assert everything(reopened) == before
+    assert everything(reopened) == before and column(upkeep.shard_stats(reopened), "docs") == shards
+    upkeep.compact(reopened)
+    assert everything(reopened) == before and column(upkeep.shard_stats(reopened), "docs") == [1, 2]
+
+
+def test_files_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
+    earlier = indexed(spark, tmp_path, [record(1, "private"), record(2, "b"), record(3, "c", 2)])
+    fail_after_adding(earlier, [record(4, "private", 3)])
+    files, index = data_files(tmp_path), Index(spark, str(tmp_path))
+    assert index.store.retired_folders() == []
+
+    upkeep.erase(index, Term("text", "private"))
+    assert column(index.search(MatchAll()), "id") == [2, 3] and files <= data_files(tmp_path)
+    for folder in index.store.retired_folders():
+        shutil.rmtree(folder)
+    assert not any("private" in str(pq.read_table(f).to_pylist()) for f in data_files(tmp_path))
 
-    reopened.append(records(spark, [record(4, "d")]))
-    assert everything(reopened) == before + bag([record(4, "d")])
-    assert sorted(pq.read_metadata(file).num_rows for file in hour_files(tmp_path, 1)) == [1, 2]
+    index.append(records(spark, [record(5, "e")]))
+    assert column(index.search(MatchAll()), "id") == [2, 3, 5]
+    assert not any(index.store.state().oldest_live.values())
 
 
 def test_replacing_hours_can_be_repeated(spark, tmp_path):
