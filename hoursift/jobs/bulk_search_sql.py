@@ -5,38 +5,43 @@ Query trees and spelling suggestions have no plain statement in SQL.
 
 from hoursift.jobs.sql_parts import DATED_POSTS, POSTS, bm25, hour
 
-# Every search with every post in its hours, and whether that post is a hit.
-_SEARCHED_POSTS = f"""(
-    WITH searches AS (
-        SELECT *, list_distinct(coalesce(must_terms, [])) AS must,
-               list_distinct(coalesce(should_terms, [])) AS should,
-               greatest(min_should_match, (must = [])::INT) AS needed
-        FROM saved_searches
-    )
-    SELECT *,
-           list_has_all(tok, must) AND list_has_any(tok, must_not_terms) IS NOT TRUE
-           AND len(list_intersect(tok, should)) >= needed AS hit
-    FROM searches JOIN {DATED_POSTS}
-      ON (calc_start IS NULL OR hour >= {hour("calc_start")})
-     AND (calc_end IS NULL OR hour <= {hour("calc_end")})
+_IN_SEARCHED_HOURS = (
+    f"(calc_start IS NULL OR hour >= {hour('calc_start')})"
+    f" AND (calc_end IS NULL OR hour <= {hour('calc_end')})"
+)
+
+# A hit holds at least one term of its search, so all hits are among the pairs in ``held``.
+_SAVED_HITS = f"""
+docs AS MATERIALIZED {DATED_POSTS}, clauses AS (
+    SELECT *, 'must' AS occur, unnest(list_distinct(must_terms)) AS term FROM saved_searches
+    UNION ALL SELECT *, 'should', unnest(list_distinct(should_terms)) FROM saved_searches
+    UNION ALL SELECT *, 'must_not', unnest(list_distinct(must_not_terms)) FROM saved_searches
+), postings AS (
+    SELECT *, count(*) AS tf
+    FROM (SELECT doc, hour, len(tok) AS dl, unnest(tok) AS term FROM docs) GROUP BY ALL
+), held AS (
+    SELECT search_id, occur, doc, tf, dl, count(*) OVER (PARTITION BY search_id, occur, term) AS df,
+           coalesce(list_unique(must_terms), 0) AS musts, min_should_match
+    FROM clauses JOIN postings USING (term) WHERE {_IN_SEARCHED_HOURS}
+), matches AS (
+    SELECT search_id, doc FROM held GROUP BY search_id, doc, musts, min_should_match
+    HAVING count(*) FILTER (occur = 'must') = musts AND NOT bool_or(occur = 'must_not')
+       AND count(*) FILTER (occur = 'should') >= greatest(min_should_match, (musts = 0)::INT)
 )"""
 
-SAVED_SEARCH_HITS = f"SELECT search_id, post_id, date FROM {_SEARCHED_POSTS} WHERE hit"
+SAVED_SEARCH_HITS = f"""
+WITH {_SAVED_HITS} SELECT search_id, post_id, date FROM matches JOIN docs USING (doc)
+"""
 
 SAVED_SEARCH_TOP_K = f"""
-WITH sized AS (
-    SELECT search_id, doc, post_id, hit, must, should, tok, len(tok) AS dl,
-           count(*) OVER own AS n, avg(len(tok)) OVER own AS avgdl
-    FROM {_SEARCHED_POSTS} WHERE len(tok) > 0 WINDOW own AS (PARTITION BY search_id)
-), held AS (
-    SELECT *, unnest(list_intersect(must, tok) || list_intersect(should, tok)) AS term FROM sized
-), counted AS (
-    SELECT *, len([t FOR t IN tok IF t = term]) AS tf,
-           count(DISTINCT doc) OVER (PARTITION BY search_id, term) AS df
-    FROM held
+WITH {_SAVED_HITS}, sizes AS (
+    SELECT search_id, count(*) AS n, avg(words) AS avgdl
+    FROM saved_searches JOIN (SELECT hour, len(tok) AS words FROM docs) ON {_IN_SEARCHED_HOURS}
+    WHERE words > 0 GROUP BY search_id
 ), hits AS (
-    SELECT search_id, post_id, sum({bm25()}) AS score FROM counted
-    WHERE hit GROUP BY search_id, doc, post_id
+    SELECT search_id, post_id, sum({bm25()}) AS score
+    FROM matches JOIN held USING (search_id, doc) JOIN sizes USING (search_id) JOIN docs USING (doc)
+    GROUP BY search_id, doc, post_id
 )
 SELECT search_id,
        row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, post_id)::INT

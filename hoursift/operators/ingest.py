@@ -68,7 +68,7 @@ def index_closed_hours(
         raise ValueError(f"{start!r} is over a century before {clock!r}")
     with index.store.batch() as batch:
         invocation = batch.properties[_INVOCATIONS] = batch.properties.get(_INVOCATIONS, 0) + 1
-        done = [] if runs is None else [_succeeded(runs)]
+        done = [] if runs is None else [succeeded(runs)]
         if index.store.has(WINDOWS):
             done.append(index.store.read(WINDOWS))
         covered = {hour for log in done for hour in _covered(log, first, stop)}
@@ -96,7 +96,8 @@ def done_windows(index: Index) -> DataFrame:
     return windows.join(sizes, "_hour", "left").select("calc_start", "calc_end", "invocation", docs)
 
 
-def _succeeded(runs: DataFrame) -> DataFrame:
+def succeeded(runs: DataFrame) -> DataFrame:
+    """The runs of a log that count."""
     return runs.where((F.col("status") == "succeeded") & (F.col("calc_start") < F.col("calc_end")))
 
 
@@ -129,7 +130,10 @@ def late_records(records: DataFrame, runs: DataFrame) -> DataFrame:
     They keep their columns and gain ``last_run_ms``, the start of the latest covering run. Runs are
     looked up by block of time, so this is an equality join in which no record is multiplied.
     """
-    blocks = _runs_by_block(runs)
+    windows = succeeded(runs).groupBy("calc_start", "calc_end")
+    latest_runs = windows.agg(F.max("started_ms").alias("started_ms"))
+    overlapping = F.collect_list(F.struct(*latest_runs.columns)).alias("_runs")
+    blocks = by_block(latest_runs).groupBy("_bits", "_block").agg(overlapping)
     staged = stage(blocks, "runs", weight=F.size("_runs"))
     timestamp = F.col("timestamp")
 
@@ -147,22 +151,15 @@ def late_records(records: DataFrame, runs: DataFrame) -> DataFrame:
     return marked.where(F.col("received_ms") > F.col("last_run_ms"))
 
 
-def _runs_by_block(runs: DataFrame) -> DataFrame:
-    """The distinct windows that overlap each block of hours, with their latest start.
+def by_block(runs: DataFrame) -> DataFrame:
+    """Each run with each ``_block`` that it overlaps: an hour number shifted right by ``_bits``.
 
     Long runs use larger blocks, of at most eight sizes, so that none yields more than 65 rows.
     """
     first, last = hour_number(F.col("calc_start")), hour_number(F.col("calc_end") - 1)
     bits = (F.floor(F.log2(last - first + 1) / _BLOCK_BITS) * _BLOCK_BITS).cast("int")
     blocks = F.sequence(*(F.call_function("shiftright", hour, bits) for hour in (first, last)))
-    return (
-        _succeeded(runs)
-        .groupBy("calc_start", "calc_end")
-        .agg(F.max("started_ms").alias("started_ms"))
-        .select(F.struct("*").alias("_run"), bits.alias("_bits"), F.explode(blocks).alias("_block"))
-        .groupBy("_bits", "_block")
-        .agg(F.collect_list("_run").alias("_runs"))
-    )
+    return runs.select("*", bits.alias("_bits"), F.explode(blocks).alias("_block"))
 
 
 @scratch_scope()

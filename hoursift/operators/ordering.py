@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoursift.functions.logic import all_of
 from hoursift.sources.scratch import lookup, stage
 
 
@@ -35,18 +34,19 @@ def number_rows(
     told_apart = stage(rows.withColumn("_tie", F.monotonically_increasing_id()), "unsorted").rows
     keys = [*by, *order, "_tie"]
     in_ranges = told_apart.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    places = {
+        "_group": F.struct(F.lit(True).alias("_any"), *by),
+        "_range": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id(),
+    }
     placed = stage(in_ranges.withColumns(places).drop("_tie"), "sorted").rows
 
     # One row per range and group, so this window holds at most as many rows as there are ranges.
-    so_far = Window.partitionBy(*by).orderBy("_range")
+    rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_range"))
     shifts = (
-        placed.groupBy(*by, "_range")
+        placed.groupBy("_group", "_range")
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-        .select(*by, "_range", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
+        .select("_group", "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    run_keys = [*by, "_range"]
-    same_run = all_of(F.col(f"row.{key}").eqNullSafe(F.col(f"run.{key}")) for key in run_keys)
-    numbered = placed.alias("row").join(lookup(shifts, "shifts").alias("run"), same_run)
-    number = (F.col("_place") + F.col("_shift")).alias(name)
-    return numbered.select("row.*", number).drop(*places)
+    numbered = placed.join(lookup(shifts, "shifts"), ["_group", "_range"])
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

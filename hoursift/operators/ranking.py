@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hoursift.functions import bm25
 from hoursift.functions.logic import evaluated_once
@@ -96,13 +97,9 @@ def score_each(collection: Collection, queries: Mapping[str, Query]) -> DataFram
 
 def top_k(scored: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` best of some scored hits, with ``hit_rank``. A task passes on only its best."""
-    order = best_first("score", key)
-    return scored.orderBy(*order).limit(k).withColumn("hit_rank", _place_in_few(order))
-
-
-def _place_in_few(order: Sequence[Column]) -> Column:
-    """Number the rows that a limit has left, which are in one task already."""
-    return F.row_number().over(Window.orderBy(*order))
+    # The limit leaves one sorted partition, whose row ids count from 0.
+    best = scored.orderBy(*best_first("score", key)).limit(k)
+    return best.withColumn("hit_rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def rank(scored: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
@@ -154,9 +151,11 @@ def search_after(
     fetched = hits.orderBy("_place").offset(cursor.copies).limit(size).toArrow()
 
     places = [tuple(value.values()) for value in fetched["_place"].to_pylist()]
-    page = collection.rows.sparkSession.createDataFrame(fetched, hits.schema)
-    hit_rank = _place_in_few([F.col("_place")]).cast("long") + cursor.fetched
-    return Page(page.withColumn("hit_rank", hit_rank).drop("_place"), _advanced(cursor, places))
+    advanced = _advanced(cursor, places)
+    ranks = pa.array(range(cursor.fetched + 1, advanced.fetched + 1), pa.int64())
+    schema = StructType([*hits.schema, StructField("hit_rank", LongType())])
+    page = hits.sparkSession.createDataFrame(fetched.append_column("hit_rank", ranks), schema)
+    return Page(page.drop("_place"), advanced)
 
 
 def _content_hash(schema: StructType) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursift.functions import bm25
@@ -18,7 +18,7 @@ from hoursift.functions.text import term_set
 from hoursift.operators.collection import Collection
 from hoursift.operators.ordering import top_per_group
 from hoursift.operators.postings import explode_terms, field_tokens
-from hoursift.operators.ranking import best_first
+from hoursift.operators.ranking import SCORE_DECIMALS, best_first
 from hoursift.operators.vocabulary import ANY_TERM, with_any_term
 from hoursift.sources.scratch import lookup, stage
 
@@ -162,9 +162,12 @@ def tune_bm25(
         .groupBy("k1", "b")
         .agg(mean_ndcg(False).alias("train_ndcg"), mean_ndcg(True).alias("test_ndcg"))
     )
-    # One row per setting is left, so this window is tiny.
-    among_settings = Window.orderBy(*best_first("train_ndcg", "k1", "b"))
-    return means.withColumn("chosen", F.row_number().over(among_settings) == 1)
+    setting = F.struct("k1", "b")
+    preference = F.struct(-F.round("train_ndcg", SCORE_DECIMALS), "k1", "b")
+    every_row = F.collect_list(F.struct("*")).alias("one_per_setting")
+    compared = means.agg(every_row, F.min_by(setting, preference).alias("best"))
+    listed = compared.select(F.inline("one_per_setting"), "best")
+    return listed.withColumn("chosen", setting == F.col("best")).drop("best")
 
 
 def expand_searches(

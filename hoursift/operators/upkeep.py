@@ -21,7 +21,7 @@ from hoursift.operators.ordering import top_per_group
 from hoursift.operators.postings import POSTINGS, refresh_postings
 from hoursift.plans.query import Query
 from hoursift.sources.layout import balanced, hour_sizes, spread
-from hoursift.sources.scratch import lookup, scratch_scope, stage
+from hoursift.sources.scratch import scratch_scope, stage
 
 # How much of an hour one task writes during compaction: bytes of existing shards, and new shards.
 COMPACTION_TASK_BYTES = 64 << 20
@@ -87,10 +87,10 @@ def compact(
         F.col("_metadata.row_index").alias("_line"),
     )
     shards = located.groupBy("date", "_shard", "_bytes").agg(F.count("*").alias("_docs"))
-    plan = lookup(_compaction_plan(shards, index.max_docs, task_bytes), "compaction")
-    hours = hours_of(plan)
+    plan = stage(_compaction_plan(shards, index.max_docs, task_bytes), "compaction")
+    hours = hours_of(plan.rows)
     if hours:
-        moved = located.where(F.col("date").isin(hours)).join(plan, ["date", "_shard"])
+        moved = located.where(F.col("date").isin(hours)).join(plan.for_lookup(), ["date", "_shard"])
         chunk = F.floor((F.col("_docs_before") + F.col("_line")) / F.col("_chunk_docs"))
         with index.store.batch(basis) as batch:
             index.write(batch, spread(moved, "date", chunk).select(*rows.columns), replacing=hours)
@@ -150,11 +150,11 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     known = index.read().rows.join(offered.select(key), key, "left_semi")
     contested = index.read_hours(hours_of(known)).rows.join(offered, key)
     outdated = (version < F.col("_offered")).alias("_outdated")
-    verdicts = lookup(contested.select(key, *DOC_KEY, outdated), "versions")
+    verdicts = stage(contested.select(key, *DOC_KEY, outdated), "versions")
 
-    losers = verdicts.where("_outdated")
-    winners = incoming.rows.join(verdicts.where("NOT _outdated"), key, "left_anti")
-    hours = hours_of(losers)
+    hours = hours_of(verdicts.rows.where("_outdated"))
+    losers = verdicts.for_lookup().where("_outdated")
+    winners = incoming.rows.join(verdicts.for_lookup().where("NOT _outdated"), key, "left_anti")
     newer = index.documents(balanced(winners, hour_sizes(incoming.rows)))
     kept = index.read_hours(hours).rows.join(losers, list(DOC_KEY), "left_anti")
     with index.store.batch(basis) as batch:
