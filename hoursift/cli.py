@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoursift.functions.hours import epoch_ms
-from hoursift.operators import ingest, upkeep
+from hoursift.operators import ingest, late, upkeep
+from hoursift.operators.collection import Collection
 from hoursift.operators.index import Index
 from hoursift.operators.postings import refresh_postings
 from hoursift.plans.compound import Boolean
@@ -56,6 +57,13 @@ def _hourly(spark: SparkSession, args: Namespace) -> None:
     print(f"hours indexed: {done}")
 
 
+def _late(spark: SparkSession, args: Namespace) -> None:
+    index = Index(spark, args.index)
+    source = Collection(spark.read.parquet(args.source), ()).in_hours(args.start, args.end)
+    runs = spark.read.parquet(args.runs) if args.runs else ingest.run_log(index)
+    print(f"hours added to: {len(late.catch_up(index, source.rows, runs))}")
+
+
 def _search(spark: SparkSession, args: Namespace) -> None:
     def terms(words: Sequence[str]) -> list[Term]:
         return [Term(args.field, word) for word in words]
@@ -124,6 +132,10 @@ def _parser() -> ArgumentParser:
     hourly.add_argument("--clock", type=epoch_ms, help="what time it is; by default now")
     hourly.add_argument("--runs", help="a Parquet log of earlier runs, whose hours are skipped")
 
+    catch_up = command("late", _late, "add records that came after their hour was indexed", ranged)
+    catch_up.add_argument("--source", required=True, help="Parquet records with received_ms")
+    catch_up.add_argument("--runs", help="a Parquet log of runs; by default the index's own")
+
     search = command("search", _search, "return every match, as JSON lines or Parquet", ranged)
     search.add_argument("--field", default="text")
     for quantity in ("all", "any", "none"):

@@ -15,7 +15,7 @@ from hoursift.jobs.tables import (
     new_index,
     post_records,
 )
-from hoursift.operators import ingest
+from hoursift.operators import ingest, late
 from hoursift.operators.index import DEFAULT_MAX_DOCS, UNCAPPED
 from hoursift.operators.sketches import TermFilters
 from hoursift.sources.hourly import window_reader
@@ -94,7 +94,7 @@ def index_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the posts that arrived after the last run for their hour had started."""
     index = new_index(spark)
     posts = post_records(spark, data_dir, "received_ms")
-    ingest.catch_up(index, posts, INDEX_RUNS.read(spark, data_dir))
+    late.catch_up(index, posts, INDEX_RUNS.read(spark, data_dir))
     return index.read().records().drop("text")
 
 

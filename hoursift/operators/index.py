@@ -9,9 +9,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -82,11 +84,21 @@ class Index:
         _require_time_columns(records)
         valid = is_hour_label(F.col("date"))
         sizes = hour_sizes(records, F.when(valid, F.col("date")))
-        if sizes.pop(None, 0):
-            batch.append(QUARANTINE, records.where(~valid).hint("rebalance"))
+        unlabelled = sizes.pop(None, 0)
         batch.properties.update(fields=list(map(asdict, self.fields)), max_docs=self.max_docs)
         # Tokens are made after the shuffle, so only the records themselves cross the network.
-        return self.write(batch, self.documents(balanced(records.where(valid), sizes)))
+        documents = self.documents(balanced(records.where(valid), sizes))
+
+        @inheritable_thread_target(self.spark)
+        def set_aside() -> None:
+            if unlabelled:
+                batch.append(QUARANTINE, records.where(~valid).hint("rebalance"))
+
+        with ThreadPoolExecutor(1) as meanwhile:
+            quarantine = meanwhile.submit(set_aside)
+            hours = self.write(batch, documents)
+            quarantine.result()
+        return hours
 
     def documents(self, records: DataFrame) -> DataFrame:
         """Records in the form in which this index stores them."""

@@ -1,10 +1,7 @@
-"""Getting records into an index: by window, hour by hour, after the fact, or from raw lines.
+"""Getting records into an index: by window, hour by hour, or from raw lines.
 
 Nothing here keeps time. Call ``index_closed_hours`` from cron or any workflow tool, as often as
 you like: it works out what is due from what the index has recorded.
-
-A run log is a table of ``calc_start``, ``calc_end`` (excluded), ``started_ms`` and ``status``, kept
-by whatever indexed the source before. Only runs with the status ``succeeded`` count.
 """
 
 from __future__ import annotations
@@ -13,15 +10,15 @@ from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_number, is_hour_label
-from hoursift.functions.logic import fingerprint
-from hoursift.operators.index import Index, hours_of
+from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_number
+from hoursift.operators.index import Index
+from hoursift.operators.late import succeeded
 from hoursift.sources.hourly import WindowReader, in_window
 from hoursift.sources.lines import RECORD_COLUMNS
-from hoursift.sources.scratch import lookup, scratch_scope, stage
+from hoursift.sources.scratch import scratch_scope, stage
 from hoursift.sources.store import BATCH, Batch
 
 WINDOWS = "windows"
@@ -31,8 +28,6 @@ _INVOCATIONS = "invocations"
 _MOST_READS = 4
 # In hours. This bounds the list of due hours, which is held in memory and broadcast.
 _LONGEST_SCHEDULE = 1_000_000
-# A run is filed under blocks of 1, 64, 4096, ... hours: the largest that is no longer than the run.
-_BLOCK_BITS = 6
 
 
 def index_window(index: Index, read: WindowReader, *, start: Instant, end: Instant) -> list[str]:
@@ -80,7 +75,7 @@ def index_closed_hours(
             records = reduce(DataFrame.unionByName, parts)
             is_due = hour_number(F.col("timestamp")) == F.col("_hour")
             index.add(batch, records.join(F.broadcast(hours), is_due, "left_semi"))
-            batch.append(WINDOWS, _as_windows(hours, invocation))
+            batch.append(WINDOWS, _as_windows(hours, invocation, epoch_ms(clock)))
     return len(due)
 
 
@@ -96,15 +91,20 @@ def done_windows(index: Index) -> DataFrame:
     return windows.join(sizes, "_hour", "left").select("calc_start", "calc_end", "invocation", docs)
 
 
-def succeeded(runs: DataFrame) -> DataFrame:
-    """The runs of a log that count."""
-    return runs.where((F.col("status") == "succeeded") & (F.col("calc_start") < F.col("calc_end")))
+def run_log(index: Index) -> DataFrame:
+    """The hours recorded as done, as a run log with which to catch up on late records."""
+    windows = index.store.read(WINDOWS).select("calc_start", "calc_end", "started_ms")
+    return windows.withColumn("status", F.lit("succeeded"))
 
 
-def _as_windows(hours: DataFrame, invocation: int) -> DataFrame:
+def _as_windows(hours: DataFrame, invocation: int, started_ms: int) -> DataFrame:
     start = F.col("_hour") * HOUR_MS
-    windows = hours.coalesce(1).select(start, start + HOUR_MS, F.lit(invocation))
-    return windows.toDF("calc_start", "calc_end", "invocation")
+    return hours.coalesce(1).select(
+        start.alias("calc_start"),
+        (start + HOUR_MS).alias("calc_end"),
+        F.lit(invocation).alias("invocation"),
+        F.lit(started_ms).cast("long").alias("started_ms"),
+    )
 
 
 def _covered(windows: DataFrame, first: int, stop: int) -> list[int]:
@@ -124,65 +124,6 @@ def _windows_around(hours: list[int]) -> list[tuple[int, int]]:
     return [(first * HOUR_MS, (last + 1) * HOUR_MS) for first, last in zip(edges[::2], edges[1::2])]
 
 
-def late_records(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """The records that some run covers, but that were received after all such runs had started.
-
-    They keep their columns and gain ``last_run_ms``, the start of the latest covering run. Runs are
-    looked up by block of time, so this is an equality join in which no record is multiplied.
-    """
-    windows = succeeded(runs).groupBy("calc_start", "calc_end")
-    latest_runs = windows.agg(F.max("started_ms").alias("started_ms"))
-    overlapping = F.collect_list(F.struct(*latest_runs.columns)).alias("_runs")
-    blocks = by_block(latest_runs).groupBy("_bits", "_block").agg(overlapping)
-    staged = stage(blocks, "runs", weight=F.size("_runs"))
-    timestamp = F.col("timestamp")
-
-    def start_if_covering(run: Column) -> Column:
-        covers = (run["calc_start"] <= timestamp) & (timestamp < run["calc_end"])
-        return F.when(covers, run["started_ms"])
-
-    latest = F.greatest("last_run_ms", F.array_max(F.transform("_runs", start_if_covering)))
-    marked = records.withColumn("last_run_ms", F.lit(None).cast("long"))
-    for (bits,) in staged.rows.select("_bits").distinct().collect():
-        same_size = staged.for_lookup().where(F.col("_bits") == bits)
-        same_block = F.shiftright(hour_number(timestamp), bits) == F.col("_block")
-        joined = marked.join(same_size, same_block, "left")
-        marked = joined.withColumn("last_run_ms", latest).drop(*blocks.columns)
-    return marked.where(F.col("received_ms") > F.col("last_run_ms"))
-
-
-def by_block(runs: DataFrame) -> DataFrame:
-    """Each run with each ``_block`` that it overlaps: an hour number shifted right by ``_bits``.
-
-    Long runs use larger blocks, of at most eight sizes, so that none yields more than 65 rows.
-    """
-    first, last = hour_number(F.col("calc_start")), hour_number(F.col("calc_end") - 1)
-    bits = (F.floor(F.log2(last - first + 1) / _BLOCK_BITS) * _BLOCK_BITS).cast("int")
-    blocks = F.sequence(*(F.call_function("shiftright", hour, bits) for hour in (first, last)))
-    return runs.select("*", bits.alias("_bits"), F.explode(blocks).alias("_block"))
-
-
-@scratch_scope()
-def catch_up(index: Index, records: DataFrame, runs: DataFrame) -> list[str]:
-    """Append the late records that the index lacks, each to its own hour; returns those hours.
-
-    Identical copies arrive together, so either all are in the index or none is, and a second
-    catch-up adds nothing. ``last_run_ms`` is stored only in an index that has such a column, or
-    that this call creates.
-    """
-    found = stage(late_records(records.where(is_hour_label(F.col("date"))), runs), "late")
-    late = found.rows
-    with index.store.batch() as batch:
-        if index.exists():
-            held = index.read_hours(hours_of(late)).records()
-            record = fingerprint(*held.drop("last_run_ms").columns)
-            suspects = found.prefilter(held, "timestamp")
-            known = lookup(suspects.select(record.alias("_record")).distinct(), "held-records")
-            late = late.join(known, record == F.col("_record"), "left_anti")
-            late = late if "last_run_ms" in held.columns else late.drop("last_run_ms")
-        return index.add(batch, late)
-
-
 @scratch_scope()
 def add_lines(index: Index, batch: Batch, parsed: DataFrame) -> None:
     """``index_lines`` as part of a larger batch."""

@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from hoursift import Index
 from hoursift.cli import main
 from tests.building import at, label, record, records
 from tests.comparing import column
@@ -37,6 +39,21 @@ def test_index_search_and_upkeep(spark, tmp_path, capsys):
     assert column(spark.read.parquet(output), "id") == [1, 2, 3]
 
 
+def test_an_hourly_index_catches_up_by_its_own_log(spark, tmp_path):
+    source, index = str(tmp_path / "source"), str(tmp_path / "index")
+
+    def deliver(key, received):
+        delivery = records(spark, [record(key, "a")]).withColumn("received_ms", F.lit(at(received)))
+        delivery.write.mode("append").parquet(source)
+
+    deliver(1, received=1.5)
+    deliver(2, received=2.1)
+    main(f"hourly {index} --source {source} --start {at(1)} --clock {at(2)} --text text".split())
+    deliver(3, received=5)
+    main(["late", index, "--source", source])
+    assert column(Index(spark, index).read().rows, "id") == [1, 2, 3]
+
+
 @pytest.mark.parametrize("bounds", ["--start 0", "--start 0 --end soon"])
 def test_bad_bounds_are_refused_before_writing(tmp_path, bounds):
     with pytest.raises(SystemExit):

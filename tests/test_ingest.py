@@ -4,6 +4,7 @@ import pytest
 
 from hoursift import Index, MatchAll
 from hoursift.operators import ingest
+from hoursift.operators.late import catch_up, late_records
 from hoursift.sources.hourly import window_reader
 from hoursift.sources.lines import parse_csv, parse_json, read_lines
 from tests.building import FIELDS, RECORD_SCHEMA, at, label, record, records, table
@@ -136,12 +137,12 @@ def test_late_records_are_added_once(spark, index, list_size):
     rows = [(*record(key, None, hour), received) for key, hour, received in arrivals]
     posts = table(spark, f"{RECORD_SCHEMA}, received_ms long", rows)
     runs = table(spark, RUN_SCHEMA, log)
-    late = ingest.late_records(posts, runs).select("id", "last_run_ms")
+    late = late_records(posts, runs).select("id", "last_run_ms")
     assert bag(late) == bag([(2, 150), (2, 150), (3, 100), (5, 200), (7, 150)])
 
     index.append(posts.where("id IN (1, 3)"))
-    ingest.catch_up(index, posts, runs)
-    assert ingest.catch_up(index, posts, runs) == [] and ids(index) == [1, 2, 2, 3, 5, 7]
+    catch_up(index, posts, runs)
+    assert catch_up(index, posts, runs) == [] and ids(index) == [1, 2, 2, 3, 5, 7]
 
 
 @pytest.mark.parametrize(("parse", "lines"), [(parse_csv, CSV_LINES), (parse_json, JSON_LINES)])
