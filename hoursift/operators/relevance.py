@@ -93,7 +93,12 @@ def matched_postings(
     pairs: DataFrame, terms: DataFrame, postings: DataFrame, key: str
 ) -> DataFrame:
     """Each pair with its document's postings for its search's terms, and once with no posting."""
-    matched = pairs.join(terms, "search_id").join(postings, [key, "term"])
+    listed = stage(terms, "search-terms")
+    if listed.fits_broadcast():
+        # Going by document never gathers the pairs of a much-judged search in one task.
+        matched = pairs.join(postings, key).join(listed.for_lookup(), ["search_id", "term"])
+    else:
+        matched = pairs.join(listed.for_lookup(), "search_id").join(postings, [key, "term"])
     return matched.unionByName(pairs, allowMissingColumns=True)
 
 

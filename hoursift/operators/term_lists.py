@@ -99,10 +99,11 @@ def _found_by_join(rows: DataFrame, tokens: str, keys: DataFrame) -> DataFrame:
         F.collect_set(F.when(~is_prefix, F.size(F.split(key, " ")))),
         F.collect_set(F.when(is_prefix, F.length(key) - 1)),
     ).first()
-    at_token = [_phrases_at(tokens, phrase_lengths or [1])]
-    if prefix_lengths:
-        at_token.append(_prefixes_of_token(prefix_lengths))
-    candidates = f"flatten(transform({tokens}, (token, place) -> concat({', '.join(at_token)})))"
+    at_token = [_prefixes_of_token(prefix_lengths)] if prefix_lengths else []
+    if longer := [length for length in phrase_lengths if length > 1]:
+        at_token.append(_phrases_at(tokens, longer))
+    derived = [f"flatten(transform({tokens}, (token, place) -> {sql}))" for sql in at_token]
+    candidates = f"concat({', '.join([tokens, *derived])})"
 
     documents = with_ids(rows)
     found = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoursift.jobs import exploration, relevance, relevance_sql
 from hoursift.operators.learned_ranking import RankingModel
-from hoursift.operators.relevance import expand_searches, tune_bm25
+from hoursift.operators.relevance import expand_searches, ranking_quality, tune_bm25
 from hoursift.operators.similar_terms import propose_synonyms
 from tests.building import table, texts
 from tests.comparing import assert_same_rows, bag, connect
@@ -48,6 +48,15 @@ def test_a_model_with_nothing_to_learn_predicts_a_constant(spark, grades, expect
     assert spark.range(1).select(model.prediction()).first()[0] == expected
 
 
+def test_ranking_quality_of_a_worked_example(spark, list_size):
+    searches = table(spark, SEARCHES, [(1, ["a"], ["a", None], True), (2, None, None, None)])
+    grades = [(1, 0, 1), (1, 1, 3), (1, 1, 2), (1, 1, None), (1, 2, 2), (2, 0, 0)]
+    judgments = table(spark, "search_id long, id long, grade int", grades)
+    quality = ranking_quality(texts(spark, ["a", "a b", None]), "text", "id", searches, judgments)
+    ndcg = (1 + 2.5 / math.log2(3) + 2 / 2) / (2.5 + 2 / math.log2(3) + 1 / 2)
+    assert_same_rows(quality.drop("k1", "b"), [(1, True, 3, ndcg), (2, False, 1, 0.0)])
+
+
 def test_tuning_without_judgments_chooses_the_lowest_setting(spark):
     searches = table(spark, SEARCHES, [(1, ["a"], None, None)])
     judgments = table(
