@@ -27,6 +27,11 @@ class Folder:
         """Whether an entry, or by default the folder itself, exists."""
         return self._fs.exists(self._child(name))
 
+    def make(self) -> str:
+        """Create the folder unless it exists, and return its absolute address."""
+        self._fs.mkdirs(self._root)
+        return self._fs.makeQualified(self._root).toString()
+
     def find(self, *patterns: str) -> list[str]:
         """The relative paths of the entries that match any of some glob patterns, in order."""
         starts = range(0, len(patterns), _PATTERNS_PER_CALL)
@@ -83,7 +88,7 @@ class OwnFolder(Folder):
     def create(cls, spark: SparkSession, parent: str, purpose: str) -> OwnFolder:
         """Make a folder under a new random name."""
         folder = cls(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-        folder._fs.mkdirs(folder._root)
+        folder.make()
         return folder
 
     def remove(self) -> None:
