@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoursift.functions.logic import fingerprint
 from hoursift.operators.collection import Collection
+from hoursift.operators.components import connected_components
 from hoursift.operators.term_lists import FOUND, with_found_terms
-from hoursift.sources.scratch import Staged, collect_if_few, lookup, stage
+from hoursift.sources.scratch import lookup, stage
 
 
 def direct_synonyms(pairs: DataFrame, word: str) -> DataFrame:
@@ -22,64 +22,14 @@ def direct_synonyms(pairs: DataFrame, word: str) -> DataFrame:
 def synonym_groups(pairs: DataFrame) -> DataFrame:
     """Each ``term`` with the ``group_term`` that is first among all joined to it by any chain.
 
-    Pairs with a null are ignored. A list that is checked to be short is closed at once. A long one
-    is contracted into stars (Kiveris and others, 2014), in a logarithmic number of steps.
+    Pairs with a null are ignored.
     """
     links = pairs.select("term", "equivalent").dropna()
-    few = collect_if_few(links)
-    if few is not None:
-        first = _first_of_group(few)
-        table = pa.table({"term": list(first), "group_term": list(first.values())})
-        return pairs.sparkSession.createDataFrame(table, "term string, group_term string")
     terms = links.select(F.explode(F.array("term", "equivalent")).alias("term")).distinct()
-    grouped = terms.join(_stars(links).toDF("term", "group_term"), "term", "left")
+    grouped = terms.join(connected_components(links).toDF("term", "group_term"), "term", "left")
     return grouped.select("term", F.coalesce("group_term", "term").alias("group_term"))
 
 
-def _first_of_group(links: list[Row]) -> dict[str, str]:
-    above = {term: term for link in links for term in link}
-
-    def root(term: str) -> str:
-        while above[term] != term:
-            above[term] = above[above[term]]
-            term = above[term]
-        return term
-
-    for one, other in links:
-        low, high = sorted((root(one), root(other)))
-        above[high] = low
-    return {term: root(term) for term in above}
-
-
-def _stars(links: DataFrame) -> DataFrame:
-    """Edges from each term, ``high``, to the first of its group, ``low``."""
-    high, low = F.col("high"), F.col("low")
-    ordered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
-    edges = stage(ordered.where(high != low).distinct(), "synonym-links")
-    while not _are_stars(edges.rows):
-        # Every edge moves its low end on to that end's own lowest neighbour.
-        onward = edges.rows.join(_lowest_neighbours(edges, "low"), "low", "left")
-        moved = onward.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
-        edges = stage(moved, "synonym-links")
-        # Every term ties itself and all its lower neighbours to the lowest of them.
-        around = edges.rows.join(_lowest_neighbours(edges, "high"), "high")
-        tied = around.select(F.when(low == F.col("lowest"), high).otherwise(low), "lowest")
-        edges = stage(tied.toDF("high", "low").distinct(), "synonym-links")
-    return edges.rows
-
-
-def _lowest_neighbours(edges: Staged, name: str) -> DataFrame:
-    lowest = edges.rows.groupBy("high").agg(F.min("low"))
-    return lookup(lowest.toDF(name, "lowest"), "lowest-neighbours")
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no term that points to a lower one takes part in any other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "term"))
-    roles = ends.groupBy("term").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
-    return roles.where("points = 1 AND edges > 1").isEmpty()
-
-
 def group_hits(collection: Collection, field: str, pairs: DataFrame) -> DataFrame:
     """What each synonym gains from its group.
 

@@ -6,7 +6,9 @@ ids, and tells how large the table really is.
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -111,6 +113,17 @@ def lookup(rows: DataFrame, purpose: str) -> DataFrame:
     return stage(rows, purpose).for_lookup()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, before a large step adds its own.
+
+    It does so only once their plans are garbage collected, which may take half an hour by itself.
+    """
+    gc.collect()
+    # Python hands its references back to the JVM from a thread that wakes once a second.
+    time.sleep(1.1)
+    spark._jvm.System.gc()
+
+
 def collect_if_few(rows: DataFrame) -> list[Row] | None:
     """All rows if they are few enough to write into an expression, otherwise ``None``."""
     most = _limit(rows.sparkSession, MAX_INLINE_ROWS)
