@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 2 << 20
+_BYTES_PER_ROW = 128
 
 # The increment of the SplitMix64 generator; its two multipliers are in ``mix``.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +65,7 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, into parts with about ``limit`` bytes in the column ``text``."""
     for batch in batches:
-        for portion in portions(byte_lengths(batch["text"]), limit):
+        for portion in portions(byte_lengths(batch["text"]) + _BYTES_PER_ROW, limit):
             yield batch[portion]
 
 

@@ -11,8 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursift.llm import decontamination, mixing, pseudonyms, token_counts, warc
+from hoursift.llm import (
+    decontamination,
+    mixing,
+    pseudonyms,
+    secret_scan,
+    token_counts,
+    toxicity,
+    warc,
+)
 from hoursift.llm.archive import PAGE_RECORD_ID, Archive
+from hoursift.llm.language_model import LanguageModel
+from hoursift.llm.near_duplicates import NearDuplicates
 from hoursift.llm.tables import read_table, read_texts
 from hoursift.sources.scratch import scratch_folder, stage
 
@@ -23,6 +33,9 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 
+# One in so many documents is held out from learning.
+TOXICITY_FOLDS, LANGUAGE_FOLDS = 5, 10
+
 # Pages carry no time of capture.
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
 
@@ -114,3 +127,63 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = stage(responses.distinct().toDF("payload_digest", "payload_bytes"), "payloads").rows
     listed = records.join(payloads, "payload_digest", "left")
     return listed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: counts and a digest of the rules' finds, and all spans."""
+    docs = read_texts(spark, data_dir)
+    formats = secret_scan.learn_formats(secret_scan.labelled_by_rules(docs))
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.concat_ws(",", written)
+
+    by_rules = F.filter("spans", lambda span: span["kind"] != secret_scan.LEARNED)
+    return secret_scan.scan_secrets(docs, formats).select(
+        "doc_id",
+        *(count(rule.kind) for rule in secret_scan.RULES),
+        F.sha2(listed(by_rules), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least id in its class of near copies, and the size of that class."""
+    classes = NearDuplicates().classes(read_texts(spark, data_dir))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def _held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The network fitted to the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(TOXICITY_FOLDS))
+    return toxicity.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out from learning."""
+    scores = toxicity_model(spark, data_dir).score(read_texts(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out(TOXICITY_FOLDS).alias("held_out"), "score", predicted)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under unigrams and trigrams of nine tenths of them."""
+    docs, held_out = read_texts(spark, data_dir), _held_out(LANGUAGE_FOLDS)
+    model = LanguageModel.train(docs.where(~held_out), scratch_folder(spark, "trigrams").path)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
