@@ -1,9 +1,9 @@
 """Span queries: stretches of tokens that can be nested, placed and compared.
 
 A span is a struct of ``start``, ``end`` (the position after its last token) and ``gap`` (how many
-of its tokens belong to no clause). A query only ever asks its clauses for the spans that start in a
-narrow window, so the work in a long document grows with its length and the slop, and not with the
-combinations of all occurrences.
+of its tokens are none of its words, at any depth of nesting). A query only ever asks its clauses for
+the spans that start in a narrow window, so the work in a long document grows with its length and the
+slop, and not with the combinations of all occurrences.
 """
 
 from __future__ import annotations
@@ -23,11 +23,16 @@ from hoursift.plans.query import Query
 from hoursift.plans.terms import TermQuery
 
 _MOST_NEAR_CLAUSES = 63
-_PARTIAL_FIELDS = ("start", "end", "gap", "used")
+# Of partial matches that agree in these, only the one with the least gap need go on.
+_PARTIAL_KEY = ("start", "end", "slop_spent", "used")
 
 
-def _span(start: Column, end: Column, gap: Column, *more: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"), gap.alias("gap"), *more)
+def _span(start: Column, end: Column, gap: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), gap.alias("gap"))
+
+
+def _partial(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, (*_PARTIAL_KEY, "gap"))))
 
 
 def _least_per(spans: Column, *keys: str) -> Column:
@@ -56,6 +61,10 @@ class SpanQuery(PositionalQuery):
     def starting_in(self, tokens: Column, first: Column, count: Column) -> Column:
         """The spans that start at one of ``count`` positions from ``first``."""
 
+    def with_every_end(self, tokens: Column, first: Column, count: Column) -> Column:
+        """Like ``starting_in``, with the longer matches too, which a clause after this may need."""
+        return self.starting_in(tokens, first, count)
+
     @abstractmethod
     def longest(self) -> int:
         """The most tokens that one span can cover."""
@@ -99,7 +108,8 @@ def _spans_of(clause: Clause) -> SpanQuery:
 class SpanNear(SpanQuery):
     """One span of each clause, without overlap, with at most ``slop`` other tokens among them.
 
-    Of the matches that start at one position, only the shortest is a span.
+    Of the matches that start at one position, only the shortest is a span, but an enclosing
+    ``SpanNear`` may use any of them. Gaps inside clauses lower the score and use up no slop.
     """
 
     clauses: Sequence[Clause]
@@ -114,7 +124,12 @@ class SpanNear(SpanQuery):
     def starting_in(self, tokens: Column, first: Column, count: Column) -> Column:
         if self.in_order and all(isinstance(clause, TermQuery) for clause in self.clauses):
             return self._words_in_order(tokens, first, count)
-        return self._any_arrangement(tokens, first, count)
+        return _least_per(self._arrangements(tokens, first, count), "start")
+
+    def with_every_end(self, tokens: Column, first: Column, count: Column) -> Column:
+        if self.longest() == len(self.clauses):
+            return self.starting_in(tokens, first, count)
+        return _least_per(self._arrangements(tokens, first, count), "start", "end")
 
     def _words_in_order(self, tokens: Column, first: Column, count: Column) -> Column:
         """Single words in order leave no choice: the nearest next word is always the best."""
@@ -131,36 +146,38 @@ class SpanNear(SpanQuery):
         opening, *others = self.clauses
         return reduce(followed_by, others, _Word(opening).starting_in(tokens, first, count))
 
-    def _any_arrangement(self, tokens: Column, first: Column, count: Column) -> Column:
+    def _arrangements(self, tokens: Column, first: Column, count: Column) -> Column:
         """Grow partial matches from left to right; ``used`` has one bit per clause taken."""
 
         def extend(partial: Column) -> Column:
-            start, end, gap, used = (partial[name] for name in _PARTIAL_FIELDS)
+            start, end, spent, used = (partial[name] for name in _PARTIAL_KEY)
             begun = used != 0
-            room = F.when(begun, self.slop + 1 - gap).otherwise(count)
+            room = F.when(begun, self.slop + 1 - spent).otherwise(count)
 
             def taking(bit: int, clause: Clause) -> Column:
                 def joined(span: Column) -> Column:
-                    return _span(
+                    skipped = F.when(begun, span["start"] - end).otherwise(0)
+                    return _partial(
                         F.when(begun, start).otherwise(span["start"]),
                         span["end"],
-                        F.when(begun, gap + span["start"] - end).otherwise(0),
-                        (used + bit).alias("used"),
+                        spent + skipped,
+                        used + bit,
+                        partial["gap"] + skipped + span["gap"],
                     )
 
                 due = used == bit - 1 if self.in_order else used.bitwiseAND(bit) == 0
-                nearby = _spans_of(clause).starting_in(tokens, end, room)
+                nearby = _spans_of(clause).with_every_end(tokens, end, room)
                 return F.when(due, F.transform(nearby, joined)).otherwise(F.array())
 
             return F.concat(*[taking(1 << i, clause) for i, clause in enumerate(self.clauses)])
 
         def add_a_clause(partials: Column, _: Column) -> Column:
-            return _least_per(F.flatten(F.transform(partials, extend)), *_PARTIAL_FIELDS)
+            return _least_per(F.flatten(F.transform(partials, extend)), *_PARTIAL_KEY)
 
-        nothing_yet = _span(first, first, F.lit(0), F.lit(0).cast("long").alias("used"))
+        nothing_yet = _partial(first, first, F.lit(0), F.lit(0).cast("long"), F.lit(0))
         steps = F.array_repeat(F.lit(0), len(self.clauses))
         complete = F.aggregate(steps, F.array(nothing_yet), add_a_clause)
-        return F.transform(_least_per(complete, "start"), lambda match: match.dropFields("used"))
+        return F.transform(complete, lambda match: match.dropFields("slop_spent", "used"))
 
     def longest(self) -> int:
         return min(self.slop + sum(_spans_of(c).longest() for c in self.clauses), MAX_DISTANCE)
@@ -186,6 +203,10 @@ class SpanOr(SpanQuery):
         found = [_spans_of(clause).starting_in(tokens, first, count) for clause in self.clauses]
         return _least_per(F.concat(*found), "start", "end")
 
+    def with_every_end(self, tokens: Column, first: Column, count: Column) -> Column:
+        found = [_spans_of(clause).with_every_end(tokens, first, count) for clause in self.clauses]
+        return _least_per(F.concat(*found), "start", "end")
+
     def longest(self) -> int:
         return max(_spans_of(clause).longest() for clause in self.clauses)
 
@@ -210,6 +231,10 @@ class _SpanFilter(SpanQuery):
         spans = _spans_of(self.clause).starting_in(tokens, first, count)
         return F.filter(spans, lambda span: self.keeps(tokens, span))
 
+    def with_every_end(self, tokens: Column, first: Column, count: Column) -> Column:
+        spans = _spans_of(self.clause).with_every_end(tokens, first, count)
+        return F.filter(spans, lambda span: self.keeps(tokens, span))
+
     def longest(self) -> int:
         return _spans_of(self.clause).longest()
 

@@ -15,7 +15,11 @@ from hoursift import (
     SpanWithin,
     Term,
 )
+from hoursift.jobs import scoring
+from hoursift.jobs.tables import ARTICLES
+from tests import brute_force
 from tests.building import random_texts, texts
+from tests.comparing import assert_same_rows
 
 CORPUS = random_texts(2, "aabbcd", 400, 12)
 A, B, C, D = (Term("text", word) for word in "abcd")
@@ -38,15 +42,16 @@ def phrase_matches(phrase, words):
     return [(start, gap) for gap, start in tightest.values()]
 
 
-def near_spans(query, words):
-    shortest = {}
-    for choice in product(*(spans(clause, words) for clause in query.clauses)):
+def near_spans(query, words, every_end):
+    tightest = {}
+    for choice in product(*(spans(clause, words, True) for clause in query.clauses)):
         parts = choice if query.in_order else sorted(choice)
         gaps = [after[0] - before[1] for before, after in pairwise(parts)]
-        span = (parts[0][0], parts[-1][1], sum(gaps))
+        span = (parts[0][0], parts[-1][1], sum(gaps) + sum(part[2] for part in parts))
         if min(gaps, default=0) >= 0 and sum(gaps) <= query.slop:
-            shortest[span[0]] = min(span, shortest.get(span[0], span))
-    return list(shortest.values())
+            key = span[: 1 + every_end]
+            tightest[key] = min(span, tightest.get(key, span))
+    return list(tightest.values())
 
 
 def stays(query, start, end, words):
@@ -63,7 +68,7 @@ def stays(query, start, end, words):
     return any(s <= start and end <= e for s, e, _ in spans(query.other, words))
 
 
-def spans(query, words):
+def spans(query, words, every_end=False):
     """The start, end and gap of each span."""
     match query:
         case Term():
@@ -71,11 +76,12 @@ def spans(query, words):
                 (place, place + 1, 0) for place, word in enumerate(words) if word == query.value
             ]
         case SpanNear():
-            return near_spans(query, words)
+            return near_spans(query, words, every_end)
         case SpanOr():
-            found = sorted(span for clause in query.clauses for span in spans(clause, words))
+            found = sorted(span for each in query.clauses for span in spans(each, words, every_end))
             return list({span[:2]: span for span in reversed(found)}.values())
-    return [span for span in spans(query.clause, words) if stays(query, *span[:2], words)]
+    found = spans(query.clause, words, every_end)
+    return [span for span in found if stays(query, *span[:2], words)]
 
 
 def assert_details(spark, query, find):
@@ -128,6 +134,32 @@ def test_spans(spark, query):
     assert_details(spark, query, spans)
 
 
+def test_an_outer_query_may_use_a_longer_inner_span(spark):
+    corpus = texts(spark, ["a x b c", "a b b c", "a b x c"])
+    hits = corpus.search(SpanNear([SpanNear([A, B], slop=1), C]))
+    assert sorted(hit.id for hit in hits.collect()) == [0, 1]
+
+
+def test_the_proximity_ranking_of_the_sample_articles(spark, medium_tables):
+    bodies = dict(ARTICLES.collection(spark, medium_tables).tokens("body", "article_id").collect())
+    corpus = list(bodies.values())
+    storm, warning, coast = (Term("body", word) for word in ("storm", "warning", "coast"))
+    searches = {
+        "loose_phrase": (Phrase("body", ["storm", "warning"], slop=3), phrase_matches),
+        "nested_span": (SpanNear([SpanNear([storm, warning], 1), coast], 6, False), spans),
+    }
+    expected = []
+    for name, (query, find) in searches.items():
+        rarity, hits = sum(brute_force.idf(leaf.value, corpus) for leaf in query.leaves()), []
+        for key, words in bodies.items():
+            if gaps := [match[-1] for match in find(query, words)]:
+                share = brute_force.saturation(sum(1 / (1 + gap) for gap in gaps), words, corpus)
+                hits.append((name, key, len(gaps), min(gaps), rarity * share))
+        hits.sort(key=lambda hit: (-round(hit[-1], 6), hit[1]))
+        expected += [(*hit, place) for place, hit in enumerate(hits, start=1)]
+    assert_same_rows(scoring.score_proximity(spark, medium_tables), expected)
+
+
 def test_a_long_text_of_only_the_query_words_takes_linear_time(spark):
     queries = {
         "phrase": Phrase("text", ["b", "a", "b"], slop=3),
