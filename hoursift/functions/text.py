@@ -39,6 +39,10 @@ PICTOGRAPHS = (
 EMOJI_MODIFIERS = r"\x{FE0E}\x{FE0F}\x{1F3FB}-\x{1F3FF}\x{E0020}-\x{E007F}"
 FLAG = r"[\x{1F1E6}-\x{1F1FF}]{1,2}"
 KEYCAP = r"[#*0-9]\x{FE0F}?\x{20E3}"
+# Two pictographs behave like letters. The circled M has a lower case, which is no emoji by itself,
+# and the information sign is a letter unless its selector follows.
+FOLDED_PICTOGRAPH = "\N{CIRCLED LATIN SMALL LETTER M}"
+LETTER_EMOJI = "\N{INFORMATION SOURCE}\N{VARIATION SELECTOR-16}"
 
 # Groups repeat possessively: Java recurses on the other kinds and overflows on long words.
 _SOLITARY = r"\p{IsHan}\p{IsHiragana}"
@@ -46,7 +50,7 @@ _LETTER = rf"[a-z[\p{{L}}&&[^{_SOLITARY}]]]"
 _LETTERS = rf"{_LETTER}[{_LETTER}\p{{M}}]*+(?:[.:'’](?={_LETTER}))?+"
 _DIGITS = r"\p{Nd}++(?:[.,;'’](?=\p{Nd}))?+"
 _WORD = rf"(?:(?<!_)_++)?+(?:(?:{_LETTERS}|{_DIGITS})_*+)++"
-_PICTURE = rf"[{PICTOGRAPHS}][{EMOJI_MODIFIERS}]*+"
+_PICTURE = rf"[{PICTOGRAPHS}{FOLDED_PICTOGRAPH}][{EMOJI_MODIFIERS}]*+"
 _SYMBOL = rf"(?=\P{{ASCII}})(?:[{_SOLITARY}]\p{{M}}*+|{_PICTURE}(?:\x{{200D}}{_PICTURE})*+|{FLAG})"
 # Trying plain words first, and stepping over the usual separators, halves the cost on prose.
 _PLAIN_WORD = r"(?>\p{Ll}+)(?=[ ,!?\n]|\. |\.?\z)"
@@ -69,7 +73,9 @@ def tokenize(text: Column) -> Column:
 
     A token of more than ``MAX_TOKEN_LENGTH`` code points is cut into pieces of that length.
     """
-    words = F.regexp_extract_all(fold_case(text), F.lit(_TOKEN), 1)
+    apart = F.replace(text, F.lit(FOLDED_PICTOGRAPH), F.lit(" "))
+    apart = F.replace(apart, F.lit(LETTER_EMOJI), F.lit(f" {LETTER_EMOJI} "))
+    words = F.regexp_extract_all(fold_case(apart), F.lit(_TOKEN), 1)
     pieces = F.regexp_extract_all(F.array_join(words, " "), F.lit(_PIECE), 0)
     overlong = (F.octet_length(text) > MAX_TOKEN_LENGTH) & text.rlike(_OVERLONG_RUN)
     return F.coalesce(F.when(overlong, pieces).otherwise(words), F.array())

@@ -6,17 +6,27 @@ named after the tables. They deliberately use other methods than the jobs do.
 
 from __future__ import annotations
 
-from hoursift.functions.text import EMOJI_MODIFIERS, FLAG, KEYCAP, MAX_TOKEN_LENGTH, PICTOGRAPHS
+from hoursift.functions.text import (
+    EMOJI_MODIFIERS,
+    FLAG,
+    FOLDED_PICTOGRAPH,
+    KEYCAP,
+    LETTER_EMOJI,
+    MAX_TOKEN_LENGTH,
+    PICTOGRAPHS,
+)
 
 _LETTERS = r"\pL[\pL\pM]*(?:[.:''’]\pL[\pL\pM]*)*"
 _DIGITS = r"\p{Nd}+(?:[.,;''’]\p{Nd}+)*"
-_PICTURE = f"[{PICTOGRAPHS}][{EMOJI_MODIFIERS}]*"
+_PICTURE = f"[{PICTOGRAPHS}{FOLDED_PICTOGRAPH}][{EMOJI_MODIFIERS}]*"
 _TOKEN = rf"{KEYCAP}|_*(?:(?:{_LETTERS}|{_DIGITS})_*)+|{_PICTURE}(?:\x{{200D}}{_PICTURE})*|{FLAG}"
 
 
 def tokens(text: str) -> str:
     """The list of tokens of a text expression."""
-    apart = rf"regexp_replace(lower({text}), '[\p{{Han}}\p{{Hiragana}}]\pM*', ' \0 ', 'g')"
+    lowered = f"lower(replace({text}, '{FOLDED_PICTOGRAPH}', ' '))"
+    alone = rf"[\p{{Han}}\p{{Hiragana}}]\pM*|{LETTER_EMOJI}"
+    apart = rf"regexp_replace({lowered}, '{alone}', ' \0 ', 'g')"
     pieces = f"regexp_extract_all(word, '.{{1,{MAX_TOKEN_LENGTH}}}')"
     return f"coalesce(flatten([{pieces} FOR word IN regexp_extract_all({apart}, '{_TOKEN}')]), [])"
 

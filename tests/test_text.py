@@ -25,6 +25,7 @@ EXAMPLES = {
     "a\tb c\r\nd": ["a", "b", "c", "d"],
     "x " + "A" * 300 + " y": ["x", "a" * 255, "a" * 45, "y"],
     "𝐚" * 256: ["𝐚" * 255, "𝐚"],
+    "Ⓜ️ aⓂb ⓜ ℹ️info xℹ️": ["ⓜ️", "a", "ⓜ", "b", "ℹ️", "info", "x", "ℹ️"],
     "...": [],
     "": [],
     None: [],
