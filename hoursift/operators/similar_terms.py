@@ -8,93 +8,126 @@ subject, so the proposals are for an editor to accept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoursift.functions.logic import array_sum
 from hoursift.operators.ordering import top_per_group
 from hoursift.operators.ranking import best_first
 from hoursift.sources.scratch import lookup, stage
 
-_MIN_TOGETHER = 3
-_MIN_SHARED_CONTEXTS = 3
-_UNSEEN_CONTEXTS = 5
-_PROFILE_SIZE = 64
-_BANDS = 12
-_HASHES_PER_BAND = 2
+# The terms of one context that meet in one join key.
+_TERMS_PER_BLOCK = 512
+_ROUNDING = 1e-9
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What counts as knowing how a term is used.
+
+    Terms must occur ``min_count`` times. A context must stand within ``window`` tokens of a term
+    ``min_together`` times, and two terms must have ``min_shared`` contexts in common. Profiles are
+    scaled as if they had ``unseen_contexts`` more, so that two terms known by the same three words
+    do not look identical.
+    """
+
+    window: int = 3
+    min_count: int = 10
+    min_together: int = 3
+    min_shared: int = 3
+    unseen_contexts: float = 5
 
 
 def propose_synonyms(
-    texts: DataFrame,
-    *,
-    window: int = 3,
-    min_count: int = 10,
-    min_similarity: float = 0.2,
-    count: int = 5,
+    texts: DataFrame, evidence: Evidence = Evidence(), min_similarity: float = 0.2, count: int = 5
 ) -> DataFrame:
-    """For each term of a ``tokens`` column, up to ``count`` terms that are used most like it.
+    """For each term of a ``tokens`` column, the ``count`` terms that are used most like it.
 
-    Gives ``term``, ``synonym_rank``, ``synonym``, ``similarity`` and ``shared_contexts``. Terms
-    that occur fewer than ``min_count`` times give too little evidence. Similarities are exact, but
-    the pairs to compare are found by hashing, which may miss some of the less similar ones.
+    Gives ``term``, ``synonym_rank``, ``synonym``, ``similarity`` and ``shared_contexts``, exactly
+    as comparing every two whole profiles would.
     """
-    profiles = usage_profiles(texts, window, min_count)
-    profiles = stage(profiles, "profiles", weight=F.size("profile"))
-    products = F.map_zip_with("profile", "other", lambda _, one, other: one * other)
-    compared = (
-        _candidate_pairs(profiles.rows)
-        .join(profiles.for_lookup(), "term")
-        .join(profiles.for_lookup().toDF("synonym", "other"), "synonym")
-        .select("term", "synonym", F.explode(F.array(F.array_compact(F.map_values(products)))))
-        .toDF("term", "synonym", "products")
-        .where(F.size("products") >= _MIN_SHARED_CONTEXTS)
-    )
-    both_ways = F.array(
-        F.struct("term", "synonym"),
-        F.struct(F.col("synonym").alias("term"), F.col("term").alias("synonym")),
-    )
-    alike = compared.select(
-        F.inline(both_ways),
-        array_sum(F.col("products"), lambda product: product).alias("similarity"),
-        F.size("products").alias("shared_contexts"),
-    ).where(F.col("similarity") >= min_similarity)
-    order = best_first("similarity", "synonym")
-    best = top_per_group(alike, ["term"], order, count, "synonym_rank")
+    pairs = similar_pairs(usage_profiles(texts, evidence), min_similarity)
+    alike = _both_ways(pairs.where(F.col("shared_contexts") >= evidence.min_shared))
+    best = top_per_group(alike, ["term"], best_first("similarity", "synonym"), count, "synonym_rank")
     return best.select("term", "synonym_rank", "synonym", "similarity", "shared_contexts")
 
 
-def usage_profiles(texts: DataFrame, window: int, min_count: int) -> DataFrame:
-    """Each ``term`` with its ``profile``: a map from its most telling neighbours to weights.
-
-    The weights are scaled to unit length as if there were a few more neighbours not seen yet, so
-    that two terms known by the same three words do not look identical.
-    """
-    counts = stage(_neighbour_counts(texts, window, min_count), "neighbours").rows
+def usage_profiles(texts: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+    """Each ``term`` with each telling neighbour, as ``context``, and its ``weight``."""
+    counts = stage(_neighbour_counts(texts, evidence), "neighbours").rows
     alone = F.col("term").isNotNull()
     all_tokens = counts.where(alone).select(F.sum("count")).scalar()
     frequencies = lookup(counts.where(alone).select("one", "term", "count"), "term-frequencies")
     together = counts.where(~alone).select("one", "other", "count")
-    seen = F.col("count")
-    expected = 2.0 * window * F.col("term_count") * F.col("context_count") / all_tokens
-    telling = (
+    seen, weight = F.col("count"), F.col("weight")
+    expected = 2.0 * evidence.window * F.col("term_count") * F.col("context_count") / all_tokens
+    profile = Window.partitionBy("term")
+    contexts = F.count("*").over(profile) + evidence.unseen_contexts
+    return (
         together.union(together.select("other", "one", "count"))
         .join(frequencies.toDF("one", "term", "term_count"), "one")
         .join(frequencies.toDF("other", "context", "context_count"), "other")
         # Chance pairs of rare words get huge ratios, so each count is lowered by its own noise.
         .select("term", "context", F.log((seen - 1.5 * F.sqrt(seen)) / expected).alias("weight"))
-        .where(F.col("weight") > 0)
+        .where(weight > 0)
+        .withColumn("weight", weight / F.sqrt(F.avg(weight**2).over(profile) * contexts))
+    )
+
+
+def similar_pairs(profiles: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``term`` and later ``synonym`` whose profiles, of length 1 at most, reach a dot product.
+
+    Contexts are ordered from rare to common. From the first that two terms share, their product is
+    at most that of the lengths that their profiles have left (Bayardo, Ma and Srikant, 2007). So
+    the common tail of a profile brings no candidates, and is added only for pairs within the bound.
+    """
+    weights = stage(profiles, "profiles").rows
+    holders = lookup(weights.groupBy("context").agg(F.count("*").alias("holders")), "contexts")
+    from_the_tail = Window.partitionBy("term").orderBy(F.desc("holders"), F.desc("context"))
+    left = F.sqrt(F.sum(F.col("weight") ** 2).over(from_the_tail))
+    entries = stage(weights.join(holders, "context").withColumn("left", left), "entries").rows
+    least = min_similarity - _ROUNDING
+    others = entries.select("term", "context", "holders", "weight", "left")
+    others = others.toDF("synonym", "context", "holders", "other_weight", "other_left")
+    product = F.col("weight") * F.col("other_weight")
+
+    # A context with many terms is split: each term has one block, and meets all others in theirs.
+    blocks = F.ceil(F.col("holders") / _TERMS_PER_BLOCK).cast("int")
+    heads = entries.where(F.col("left") >= least).withColumn("block", F.pmod(F.hash("term"), blocks))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    other_heads = others.where(F.col("other_left") >= least).withColumn("block", every_block)
+    in_heads = (
+        heads.join(other_heads, ["context", "block"])
+        .where("term < synonym")
+        .groupBy("term", "synonym")
+        .agg(
+            F.sum(product).alias("product"),
+            F.count("*").alias("contexts"),
+            F.max(F.col("left") * F.col("other_left")).alias("bound"),
+        )
+    )
+    in_heads = stage(in_heads.where(F.col("bound") >= least).drop("bound"), "candidates").rows
+    in_tails = (
+        _both_ways(in_heads.select("term", "synonym"))
+        .join(entries.where(F.col("left") < least), "term")
+        .join(others, ["synonym", "context"])
+        .where((F.col("other_left") >= least) | (F.col("term") < F.col("synonym")))
+        .select(F.least("term", "synonym"), F.greatest("term", "synonym"), product, F.lit(1))
     )
-    order = best_first("weight", "context")
-    strongest = top_per_group(telling, ["term"], order, _PROFILE_SIZE, "place")
-    weights = F.map_from_entries(F.collect_list(F.struct("context", "weight")))
-    length = F.sqrt(F.avg(F.col("weight") ** 2) * (F.count("*") + _UNSEEN_CONTEXTS))
-    raw = strongest.groupBy("term").agg(weights.alias("weights"), length.alias("length"))
-    profile = F.transform_values("weights", lambda _, weight: weight / F.col("length"))
-    comparable = raw.where(F.size("weights") >= _MIN_SHARED_CONTEXTS)
-    return comparable.select("term", profile.alias("profile"))
+    totals = F.sum("product").alias("similarity"), F.sum("contexts").cast("int")
+    summed = in_heads.union(in_tails).groupBy("term", "synonym").agg(*totals)
+    similar = summed.where(F.col("similarity") >= min_similarity)
+    return similar.toDF("term", "synonym", "similarity", "shared_contexts")
 
 
-def _neighbour_counts(texts: DataFrame, window: int, min_count: int) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    swapped = F.struct(F.col("synonym").alias("term"), F.col("term").alias("synonym"))
+    rest = pairs.drop("term", "synonym").columns
+    return pairs.select(F.inline(F.array(F.struct("term", "synonym"), swapped)), *rest)
+
+
+def _neighbour_counts(texts: DataFrame, evidence: Evidence) -> DataFrame:
     """How often the terms with the hashes ``one`` and ``other`` stand near each other.
 
     A term is also paired with itself once per occurrence, and only that row names the ``term``.
@@ -102,12 +135,13 @@ def _neighbour_counts(texts: DataFrame, window: int, min_count: int) -> DataFram
     word, step = F.col("word"), F.col("step")
     neighbour = F.get("tokens", F.col("place") + step)
     hashes = F.xxhash64(word), F.xxhash64(neighbour)
+    floor = F.nvl2("term", F.lit(evidence.min_count), F.lit(evidence.min_together))
     # A text that was copied a thousand times is still only one piece of evidence.
     return (
         texts.select("tokens")
         .distinct()
         .select("tokens", F.posexplode("tokens").alias("place", "word"))
-        .withColumn("step", F.explode(F.lit(list(range(window + 1)))))
+        .withColumn("step", F.explode(F.lit(list(range(evidence.window + 1)))))
         .where((step == 0) | (neighbour != word))
         .groupBy(
             F.least(*hashes).alias("one"),
@@ -115,33 +149,5 @@ def _neighbour_counts(texts: DataFrame, window: int, min_count: int) -> DataFram
             F.when(step == 0, word).alias("term"),
         )
         .count()
-        .where(F.col("count") >= F.nvl2("term", F.lit(min_count), F.lit(_MIN_TOGETHER)))
-    )
-
-
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs of ``term`` and ``synonym`` whose profiles share a weighted min-hash signature.
-
-    Each term is paired with one pivot of each bucket that it falls into, and each band draws its
-    own pivots. So the pairs grow with the terms, however large a bucket is.
-    """
-    seed = F.col("seed")
-    uniform = (F.shiftrightunsigned(F.xxhash64("context", seed), 11) + 1) / 2.0**53
-    drawn = F.max_by(F.xxhash64(seed, "context"), F.log(uniform) / F.col("weight") ** 2)
-    draws = (
-        profiles.select("term", F.explode("profile").alias("context", "weight"))
-        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_BANDS * _HASHES_PER_BAND))))
-        .groupBy("term", seed)
-        .agg(drawn.alias("draw"))
-    )
-    coarse_and_fine = F.array(F.min_by("draw", seed), F.bit_xor("draw")).alias("buckets")
-    signatures = draws.groupBy("term", seed % _BANDS).agg(coarse_and_fine)
-    members = stage(signatures.select("term", F.explode("buckets").alias("bucket")), "buckets").rows
-    pivot = F.min_by("term", F.xxhash64("term", "bucket")).alias("pivot")
-    return (
-        members.join(lookup(members.groupBy("bucket").agg(pivot), "pivots"), "bucket")
-        .where(F.col("term") != F.col("pivot"))
-        .select(F.least("term", "pivot"), F.greatest("term", "pivot"))
-        .toDF("term", "synonym")
-        .distinct()
+        .where(F.col("count") >= floor)
     )

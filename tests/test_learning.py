@@ -3,14 +3,17 @@
 import math
 import random
 import statistics
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoursift.jobs import exploration, relevance, relevance_sql
+from hoursift.jobs.tables import ARTICLES, POSTS
+from hoursift.operators import similar_terms
 from hoursift.operators.learned_ranking import RankingModel
 from hoursift.operators.relevance import expand_searches, ranking_quality, tune_bm25
-from hoursift.operators.similar_terms import propose_synonyms
+from hoursift.operators.similar_terms import Evidence, propose_synonyms, similar_pairs
 from tests.building import table, texts
 from tests.comparing import assert_same_rows, bag, connect
 
@@ -86,19 +89,47 @@ def test_planted_synonyms_are_found(spark):
         noise = " ".join(chance.choices(filler, k=4))
         corpus.append(f"{noise} {before} {chance.choice('ab')}{meaning} {after}")
 
-    proposals = propose_synonyms(texts(spark, corpus).tokens("text"), window=1)
+    proposals = propose_synonyms(texts(spark, corpus).tokens("text"), Evidence(window=1))
     first = dict(proposals.where(F.col("synonym_rank") == 1).select("term", "synonym").collect())
     assert sum(first.get(f"a{meaning}") == f"b{meaning}" for meaning in range(40)) >= 38
     assert "spam0" not in first
 
 
-def test_proposals_from_the_sample_tables_are_well_formed(spark, medium_tables):
-    by_term = {}
-    for row in exploration.learn_synonyms(spark, medium_tables).orderBy("synonym_rank").collect():
-        by_term.setdefault(row.term, []).append(row)
-    assert len(by_term) > 100
-    for term, rows in by_term.items():
-        similarities = [round(row.similarity, 6) for row in rows]
-        assert [row.synonym_rank for row in rows] == list(range(1, len(rows) + 1))
-        assert similarities == sorted(similarities, reverse=True) and similarities[0] <= 1
-        assert len({term, *(row.synonym for row in rows)}) == len(rows) + 1
+def all_pairs(weights, least):
+    profiles = {}
+    for term, context, weight in weights:
+        profiles.setdefault(term, {})[context] = weight
+    for one, other in combinations(sorted(profiles), 2):
+        shared = profiles[one].keys() & profiles[other].keys()
+        cosine = sum(profiles[one][context] * profiles[other][context] for context in shared)
+        if cosine >= least:
+            yield one, other, cosine, len(shared)
+
+
+@pytest.mark.parametrize("least", [0.2, 0.45])
+def test_no_pair_of_long_profiles_is_lost(spark, monkeypatch, least):
+    chance, weights = random.Random(14), []
+    for term in range(60):
+        raw = {f"c{int(400 ** chance.random())}": chance.random() for _ in range(300)}
+        weights += [(f"t{term}", name, raw[name] / math.hypot(*raw.values())) for name in raw]
+        assert len(raw) > 64
+    monkeypatch.setattr(similar_terms, "_TERMS_PER_BLOCK", 8)
+    profiles = table(spark, "term string, context string, weight double", weights)
+    assert_same_rows(similar_pairs(profiles, least), all_pairs(weights, least))
+
+
+def test_proposals_from_the_sample_tables_are_the_best_of_all_pairs(spark, medium_tables):
+    tokens = POSTS.collection(spark, medium_tables).tokens("text")
+    for field in ("title", "body", "captions"):
+        tokens = tokens.union(ARTICLES.collection(spark, medium_tables).tokens(field))
+    partners = {}
+    for one, other, cosine, shared in all_pairs(similar_terms.usage_profiles(tokens).collect(), 0.2):
+        for term, synonym in ((one, other), (other, one)) if shared >= 3 else ():
+            partners.setdefault(term, []).append((-round(cosine, 6), synonym, cosine, shared))
+    expected = [
+        (term, place, *partner[1:])
+        for term, found in partners.items()
+        for place, partner in enumerate(sorted(found)[:5], start=1)
+    ]
+    assert len(partners) > 100
+    assert_same_rows(exploration.learn_synonyms(spark, medium_tables), expected)
