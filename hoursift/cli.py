@@ -7,20 +7,21 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursift.functions.hours import epoch_ms
-from hoursift.operators import ingest, late, upkeep
+from hoursift.functions.hours import Instant, epoch_ms
+from hoursift.operators import ingest, late, removal, upkeep
 from hoursift.operators.collection import Collection
+from hoursift.operators.detached import search_folders
 from hoursift.operators.index import Index
 from hoursift.operators.postings import refresh_postings
 from hoursift.plans.compound import Boolean
 from hoursift.plans.fields import KEYWORD, NUMBER, TEXT, Field
 from hoursift.plans.phrases import Phrase
-from hoursift.plans.query import MatchAll
+from hoursift.plans.query import MatchAll, Query
 from hoursift.plans.terms import Term
 from hoursift.sources.hourly import window_reader
 
@@ -32,6 +33,10 @@ def _target_index(spark: SparkSession, args: Namespace) -> Index:
     return Index(spark, args.index, fields or None, args.max_docs)
 
 
+def _now(args: Namespace) -> Instant:
+    return datetime.now(UTC) if args.clock is None else args.clock
+
+
 def _print_rows(rows: DataFrame) -> None:
     for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
         print(line)
@@ -51,7 +56,7 @@ def _hourly(spark: SparkSession, args: Namespace) -> None:
         _target_index(spark, args),
         window_reader(spark.read.parquet(args.source)),
         start=args.start,
-        clock=datetime.now(UTC) if args.clock is None else args.clock,
+        clock=_now(args),
         runs=spark.read.parquet(args.runs) if args.runs else None,
     )
     print(f"hours indexed: {done}")
@@ -64,23 +69,38 @@ def _late(spark: SparkSession, args: Namespace) -> None:
     print(f"hours added to: {len(late.catch_up(index, source.rows, runs))}")
 
 
-def _search(spark: SparkSession, args: Namespace) -> None:
+def _query(args: Namespace) -> Query:
     def terms(words: Sequence[str]) -> list[Term]:
         return [Term(args.field, word) for word in words]
 
-    query = Boolean(
+    return Boolean(
         must=[MatchAll(), *terms(args.all), *(Phrase(args.field, words) for words in args.phrase)],
         should=terms(args.any),
         must_not=terms(args.none),
         min_should_match=min(len(args.any), 1),
     )
-    hits = Index(spark, args.index).search(query, start=args.start, end=args.end)
+
+
+def _deliver(hits: DataFrame, args: Namespace) -> None:
     if args.output:
         hits.write.parquet(args.output)
     else:
         _print_rows(hits)
 
 
+def _search(spark: SparkSession, args: Namespace) -> None:
+    _deliver(Index(spark, args.index).search(_query(args), start=args.start, end=args.end), args)
+
+
+def _search_folders(spark: SparkSession, args: Namespace) -> None:
+    _deliver(search_folders(spark, _query(args), args.folders), args)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    retention = timedelta(hours=args.keep_hours)
+    _print_rows(removal.expire(Index(spark, args.index), clock=_now(args), retention=retention))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     index = Index(spark, args.index, max_docs=args.max_docs)
     print(f"hours compacted: {len(upkeep.compact(index, args.start, args.end))}")
@@ -95,8 +115,12 @@ def _stats(spark: SparkSession, args: Namespace) -> None:
 
 
 def _retired(spark: SparkSession, args: Namespace) -> None:
-    for folder in Index(spark, args.index).store.retired_folders():
-        print(folder)
+    index = Index(spark, args.index)
+    if args.details:
+        _print_rows(removal.leftover_folders(index))
+    else:
+        for folder in index.store.retired_folders():
+            print(folder)
 
 
 def _parser() -> ArgumentParser:
@@ -116,6 +140,13 @@ def _parser() -> ArgumentParser:
     for kind in (TEXT, KEYWORD, NUMBER):
         sourced.add_argument(f"--{kind}", nargs="+", default=[], help=f"the {kind} fields")
 
+    asking = ArgumentParser(add_help=False)
+    asking.add_argument("--field", default="text")
+    for quantity in ("all", "any", "none"):
+        asking.add_argument(f"--{quantity}", nargs="+", default=[], help=f"{quantity} of these")
+    asking.add_argument("--phrase", nargs="+", action="append", default=[], help="terms in a row")
+    asking.add_argument("--output", help="a new folder for the hits")
+
     parser = ArgumentParser(prog="hoursift", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True)
 
@@ -136,17 +167,21 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--source", required=True, help="Parquet records with received_ms")
     catch_up.add_argument("--runs", help="a Parquet log of runs; by default the index's own")
 
-    search = command("search", _search, "return every match, as JSON lines or Parquet", ranged)
-    search.add_argument("--field", default="text")
-    for quantity in ("all", "any", "none"):
-        search.add_argument(f"--{quantity}", nargs="+", default=[], help=f"{quantity} of these")
-    search.add_argument("--phrase", nargs="+", action="append", default=[], help="terms in a row")
-    search.add_argument("--output", help="a new folder for the hits")
+    command("search", _search, "return every match, as JSON lines or Parquet", ranged, asking)
+    detached = commands.add_parser("search-folders", help="search hour folders", parents=[asking])
+    detached.add_argument("folders", nargs="+", help="copies of folders named date=<label>")
+    detached.set_defaults(run=_search_folders)
 
     command("compact", _compact, "merge small shards", ranged, capped)
     command("postings", _postings, "bring the inverted index up to date")
     command("stats", _stats, "report documents and shards per hour")
-    command("retired", _retired, "list the folders that are no longer read and can be deleted")
+
+    expire = command("expire", _expire, "drop the hours that have passed a retention period")
+    expire.add_argument("--keep-hours", type=int, required=True, help="the retention")
+    expire.add_argument("--clock", type=epoch_ms, help="what time it is; by default now")
+
+    retired = command("retired", _retired, "list the folders that can be deleted")
+    retired.add_argument("--details", action="store_true", help="with cause, size and documents")
     return parser
 
 

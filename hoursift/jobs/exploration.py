@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoursift import Phrase, Term
 from hoursift.jobs.tables import ARTICLES, LOG_RECORDS, POSTS
 from hoursift.operators import follow, timelines, vocabulary
+from hoursift.operators.postings import field_tokens
 from hoursift.operators.similar_terms import propose_synonyms
 
 
@@ -43,6 +44,13 @@ def search_follow_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("log_id", "trace_id", "timestamp", "service", "is_hit")
 
 
+def search_hit_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unhandled error in the logs, with the three entries before and after it on its host."""
+    logs, host = LOG_RECORDS.collection(spark, data_dir), F.col("origin.host")
+    around = follow.with_neighbours(logs, Term("message", "unhandled"), "log_id", host)
+    return around.select("hit_id", "distance", "log_id", host, "timestamp", "message")
+
+
 def search_reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that report a power cut, and all replies below them."""
     posts = POSTS.collection(spark, data_dir)
@@ -52,4 +60,5 @@ def search_reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each term of the posts and articles, up to five terms that are used most like it."""
     posts = POSTS.collection(spark, data_dir).tokens("text")
-    return propose_synonyms(posts.union(ARTICLES.collection(spark, data_dir).tokens("body")))
+    articles = field_tokens(ARTICLES.collection(spark, data_dir), ["title", "body", "captions"])
+    return propose_synonyms(posts.union(articles.select("tokens")))

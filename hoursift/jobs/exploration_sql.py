@@ -72,3 +72,15 @@ WITH RECURSIVE paths(post_id, hit_id, visited) AS (
 SELECT DISTINCT ON (post_id) post_id, hit_id, (len(visited) - 1)::INT AS depth
 FROM paths ORDER BY depth, hit_id
 """
+
+SEARCH_HIT_CONTEXT = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY host ORDER BY timestamp, log_id) AS place
+    FROM (SELECT DISTINCT log_id, origin.host AS host, timestamp, message, tok FROM {LOGS})
+)
+SELECT hit.log_id AS hit_id, (near.place - hit.place)::INT AS distance,
+       near.log_id, near.host, near.timestamp, near.message
+FROM placed hit JOIN placed near
+  ON hit.log_id = near.log_id OR (hit.host = near.host AND abs(near.place - hit.place) <= 3)
+WHERE list_contains(hit.tok, 'unhandled')
+"""

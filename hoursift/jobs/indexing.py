@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursift import Boolean, Index, Range, Term, Terms
+from hoursift import Boolean, Index, Range, Term, Terms, keyword
 from hoursift.functions.hours import epoch_ms, hour_label
 from hoursift.jobs.tables import (
     INDEX_RUNS,
@@ -64,6 +64,20 @@ def index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().records()
 
 
+def index_add_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Begin to index language and tags with the second delivery, and search both by them."""
+    index = new_index(spark)
+    first, second = split_by_arrival(post_records(spark, data_dir, "received_ms", "lang", "tags"))
+    index.append(first.select(*POST_COLUMNS))
+    index.append(second.drop("received_ms"), new_fields=[keyword("lang"), keyword("tags")])
+    storm = Term("text", "storm")
+    queries = {
+        "required": Boolean(must=[storm, Term("lang", "en")]),
+        "forbidden": Boolean(must=[storm], must_not=[Term("tags", "Storm Watch")]),
+    }
+    return index.read().search_each(queries).select("query_name", "post_id", "date", "lang", "tags")
+
+
 def index_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the window job for two adjacent hours of posts, and return what the index then holds."""
     index = new_index(spark, max_docs=DEFAULT_MAX_DOCS)
@@ -151,7 +165,7 @@ def search_rare_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     index = new_index(spark, LOG_RECORDS.fields)
     index.append(LOG_RECORDS.read(spark, data_dir))
     filters = TermFilters(spark, scratch_folder(spark, "filters").path)
-    filters.add(index.read(), "message")
+    filters.refresh(index, "message")
     codes = ["e1037", "e1148", "e2480"]
-    hits = filters.narrow(index, codes).search(Terms("message", codes), details=True)
+    hits = filters.narrow(index, "message", codes).search(Terms("message", codes), details=True)
     return hits.select("log_id", "date", "message", "matched_terms")

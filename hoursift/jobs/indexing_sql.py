@@ -98,3 +98,14 @@ SELECT log_id, date, message,
        list_sort(list_intersect(tok, ['e1037', 'e1148', 'e2480'])) AS matched_terms
 FROM {DATED_LOGS} WHERE len(matched_terms) > 0
 """
+
+INDEX_ADD_FIELDS = f"""
+WITH stored AS (
+    SELECT post_id, date, CASE WHEN later THEN lang END AS lang, CASE WHEN later THEN tags END AS tags
+    FROM (SELECT *, received_ms >= {instant("2024-03-10 14:30")} AS later FROM {DATED_POSTS})
+    WHERE list_contains(tok, 'storm')
+)
+SELECT 'required' AS query_name, * FROM stored WHERE lang = 'en'
+UNION ALL
+SELECT 'forbidden', * FROM stored WHERE NOT coalesce(list_contains(tags, 'Storm Watch'), false)
+"""

@@ -12,6 +12,7 @@ from hoursift.plans.fields import Field, keyword, number, text
 from hoursift.sources.files import Folder
 from hoursift.sources.layout import spread_scan
 from hoursift.sources.scratch import scratch_folder
+from hoursift.streaming.sink import batch_bytes
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,8 @@ class Table:
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as a stream. A glob lets the file source take a single file as well."""
-        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes(spark))
+        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
     def collection(self, spark: SparkSession, data_dir: str, streaming: bool = False) -> Collection:
         """The rows, ready to search."""

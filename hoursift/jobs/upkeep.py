@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoursift import Phrase
+from hoursift import Index, Phrase, union_hits
 from hoursift.functions.hours import HOUR_MS
 from hoursift.jobs.indexing import indexed_posts, split_by_arrival
 from hoursift.jobs.tables import LOG_RECORDS, new_index, post_records
-from hoursift.operators import upkeep
+from hoursift.operators import removal, upkeep
 from hoursift.operators.index import DEFAULT_MAX_DOCS
 from hoursift.sources.scratch import stage
 
@@ -69,9 +71,27 @@ def index_erase_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the log records that quote a rejected payload; count what went and stayed per hour."""
     index = new_index(spark, LOG_RECORDS.fields)
     index.append(LOG_RECORDS.read(spark, data_dir))
-    erased = upkeep.erase(index, Phrase("message", ["payload", "rejected"]))
-    kept = index.read().rows.groupBy("date").agg(F.count("*").alias("kept"))
-    return erased.join(kept, "date", "left").fillna(0)
+    report = removal.erase(index, Phrase("message", ["payload", "rejected"]))
+    erased = report.select("date", "erased").dropna()
+    return erased.join(_hour_sizes(index, "kept"), "date", "left").fillna(0)
+
+
+def index_expire_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one day of posts, checking at three times, and report which check dropped each hour."""
+    index = indexed_posts(spark, data_dir)
+    before = stage(_hour_sizes(index, "docs"), "sizes-before").rows
+    clocks = ("2024-03-10 14:30", "2024-03-11 15:00", "2024-03-11 15:59")
+    reports = [removal.expire(index, clock=clock, retention=timedelta(days=1)) for clock in clocks]
+    dropped = union_hits(
+        report.where("docs > 0").select("date", F.lit(number).alias("expired_by"))
+        for number, report in enumerate(reports, start=1)
+    )
+    hours = before.join(dropped, "date", "left").join(_hour_sizes(index, "docs_left"), "date", "left")
+    return hours.fillna(0, "docs_left")
+
+
+def _hour_sizes(index: Index, name: str) -> DataFrame:
+    return index.read().rows.groupBy("date").agg(F.count("*").alias(name))
 
 
 def index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

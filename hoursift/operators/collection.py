@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursift.functions.hours import Instant, is_hour_label, label_at
-from hoursift.functions.logic import any_of
+from hoursift.functions.logic import any_of, fingerprint
 from hoursift.functions.text import tokenize
 from hoursift.plans.fields import Document, Field, tokens_column
 from hoursift.plans.query import Query
-from hoursift.sources.scratch import stage
+from hoursift.sources.journal import BATCH
 
 DOC_ID = "_doc"
 QUERY_NAME = "query_name"
 
+ROW = "_row"
+# What tells one stored document from all others, identical copies included.
+DOC_KEY = ("date", BATCH, ROW)
+
 
 class Collection:
     """Records with a description of their searchable fields.
@@ -70,20 +74,31 @@ class Collection:
         """One row per record: the columns ``keep``, and ``tokens`` for one text field."""
         return self.analyzed(field).rows.select(*keep, self.doc.tokens(field).alias("tokens"))
 
+    def identity(self, field: str, *also: str) -> Column:
+        """A key under which to shuffle facts about a text field, and bring them back to the rows.
+
+        It needs no copy of the rows. An index has one already. Otherwise it is a digest, which the
+        rows share that are equal in the field and in the columns ``also``.
+        """
+        if set(DOC_KEY) <= set(self.rows.columns):
+            return F.struct(*DOC_KEY)
+        content = field if field in self.rows.columns else tokens_column(field)
+        return F.substring(fingerprint(content, *also), 1, 16)
+
     def candidates(self, queries: Iterable[Query]) -> Collection:
         """The records that may match any of some queries, with the tokens that those need.
 
-        Raw text is screened before it is tokenised, so a selective search skips most of that work.
+        Tests of keywords and numbers reach the scan, and raw text is screened before it is
+        tokenised, so a selective search skips most of that work.
         """
         queries = list(queries)
         fields = {name for query in queries for name in query.fields()}
-        if not any(self.doc.needs_analysis(name) for name in fields):
-            return self
         return self.where(any_of(query.may_match(self.doc) for query in queries)).analyzed(*fields)
 
     def matching(self, query: Query) -> Collection:
         """The hits of a query, as a collection that can be searched further."""
-        return self.candidates([query]).where(query.matches(self.doc))
+        is_raw = any(map(self.doc.needs_analysis, query.fields()))
+        return (self.candidates([query]) if is_raw else self).where(query.matches(self.doc))
 
     def records(self) -> DataFrame:
         """The stored columns of every record."""
@@ -127,11 +142,6 @@ class Collection:
         return totals.select(F.inline("counts").alias(QUERY_NAME, "hits"))
 
 
-def with_ids(rows: DataFrame) -> DataFrame:
-    """Give each row, copies included, a ``DOC_ID`` that stays the same when tasks are retried."""
-    return stage(rows.withColumn(DOC_ID, F.monotonically_increasing_id()), "identified").rows
-
-
 def union_hits(results: Iterable[DataFrame]) -> DataFrame:
     """All rows of several results, repeats kept. Columns are matched by name, or else null."""
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), results)

@@ -1,12 +1,13 @@
-"""Widening hits along the links between records: shared traces and chains of replies."""
+"""Widening hits along the links between records: traces, neighbours and chains of replies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursift.functions.logic import is_true
 from hoursift.operators.collection import Collection
+from hoursift.operators.ordering import number_rows
 from hoursift.plans.query import Query
 from hoursift.sources.scratch import Staged, lookup, stage
 
@@ -26,6 +27,35 @@ def follow_groups(collection: Collection, query: Query, group: str) -> DataFrame
     return together.union(alone.withColumn("is_hit", F.lit(True)))
 
 
+def with_neighbours(
+    collection: Collection, query: Query, key: str, group: Column, reach: int = 3
+) -> DataFrame:
+    """Each hit's ``hit_id`` with every record at a ``distance`` of at most ``reach`` places from it.
+
+    The records of a ``group`` are in the order of their timestamps, then of their keys, and rows
+    with one key are copies. A hit in no group has only itself. Only keys are sorted, in ranges that
+    split a large group, and only the records around hits are fetched.
+    """
+    owner = group.alias("_owner")
+    entries = collection.rows.select(key, owner, "timestamp").distinct()
+    placed = number_rows(entries, ["_owner"], ["timestamp", key], "_number")
+    hits = lookup(collection.matching(query).rows.select(key).distinct(), "hits")
+
+    own_reach = F.when(F.col("_owner").isNull(), 0).otherwise(reach)
+    around = placed.join(hits, key).select(
+        F.col(key).alias("hit_id"),
+        "_owner",
+        "_number",
+        F.explode(F.sequence(-own_reach, own_reach)).alias("distance"),
+    )
+    spot = F.struct("_owner", (F.col("_number") + F.col("distance")).alias("_number"))
+    wanted = lookup(around.select("hit_id", "distance", spot.alias("_spot")), "spots")
+    spots = placed.select(key, F.struct("_owner", "_number").alias("_spot"))
+    pairs = stage(spots.join(wanted, "_spot").drop("_spot"), "neighbours")
+    records = pairs.prefilter(collection.records(), key).dropDuplicates([key])
+    return records.join(pairs.for_lookup(), key).select("hit_id", "distance", *records.columns)
+
+
 def follow_replies(collection: Collection, query: Query, key: str, parent: str) -> DataFrame:
     """The hits of a query and all replies below them, at any depth.
 

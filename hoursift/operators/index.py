@@ -8,31 +8,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
+from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from hoursift.functions.hours import Instant, is_hour_label, label_start
-from hoursift.operators.collection import Collection
+from hoursift.operators.collection import ROW, Collection
 from hoursift.operators.documents import to_documents
-from hoursift.plans.fields import Field
+from hoursift.plans.fields import TEXT, Field, tokens_column
 from hoursift.plans.query import Query
-from hoursift.sources.layout import balanced, hour_sizes
-from hoursift.sources.store import BATCH, Batch, Store
+from hoursift.sources.layout import balanced
+from hoursift.sources.store import Batch, Store
 
 DOCS = "docs"
 QUARANTINE = "quarantine"
-ROW = "_row"
-LIVE = "_live"
-
-# What tells one stored document from all others, identical copies included.
-DOC_KEY = ("date", BATCH, ROW)
+SET_ASIDE = f"_{QUARANTINE}"
 
 DEFAULT_MAX_DOCS = 1000
 UNCAPPED = 0
@@ -43,7 +38,8 @@ class Index:
 
     ``fields`` is needed to create an index. ``max_docs`` caps the documents per shard, at 1000 by
     default. An existing index remembers both. For large hours pass ``UNCAPPED``, and shards are
-    sized in bytes instead, by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    sized in bytes instead, by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. With
+    ``keep_dead``, replaced folders are never deleted, so searches that are under way can finish.
     """
 
     def __init__(
@@ -52,10 +48,11 @@ class Index:
         path: str,
         fields: Iterable[Field] | None = None,
         max_docs: int | None = None,
+        keep_dead: bool = False,
     ) -> None:
         if max_docs is not None and max_docs < 0:
             raise ValueError(f"max_docs cannot be {max_docs}")
-        self.spark, self.store = spark, Store(spark, path)
+        self.spark, self.store = spark, Store(spark, path, keep_dead)
         properties = self.store.state().properties
         usual_cap, saved = properties.get("max_docs", DEFAULT_MAX_DOCS), properties.get("fields")
         self.max_docs = usual_cap if max_docs is None else max_docs
@@ -70,63 +67,88 @@ class Index:
         """Whether anything, even an empty delivery, has been written."""
         return self.store.has(DOCS)
 
-    def append(self, records: DataFrame) -> list[str]:
+    def append(self, records: DataFrame, new_fields: Sequence[Field] = ()) -> list[str]:
         """Add records, each under its ``date`` as supplied, and return the hours added to.
 
         The index is created if it is missing. Nothing is deduplicated. Records without a valid
-        label go to the quarantine. A write that fails adds nothing, so it is safe to retry.
+        label go to the quarantine. A write that fails adds nothing, so it is safe to retry, and
+        appends from any number of threads or applications may overlap.
+
+        With ``new_fields`` the records may bring new columns, and the index has those fields from
+        now on. Documents that are already written stay untouched and read as null in new columns.
         """
         with self.store.batch() as batch:
-            return self.add(batch, records)
+            hours = self.add(batch, records, new_fields)
+        self.fields = tuple(dict.fromkeys((*self.fields, *new_fields)))
+        return hours
 
-    def add(self, batch: Batch, records: DataFrame) -> list[str]:
-        """``append`` as part of a larger batch."""
+    def add(self, batch: Batch, records: DataFrame, new_fields: Sequence[Field] = ()) -> list[str]:
+        """``append`` as part of a larger batch. It reads ``date`` once, and whole records once."""
         _require_time_columns(records)
+        known = _with_fields(batch.basis.properties.get("fields"), (*self.fields, *new_fields))
+        fields = [Field(**field) for field in known]
+        batch.update("fields", lambda saved: _with_fields(saved, fields))
+        batch.update("max_docs", lambda _: self.max_docs)
+        if new_fields:
+            names = {field.name for field in new_fields}
+            batch.update("added_fields", lambda saved: sorted(names.union(saved or ())))
+        # A producer need not know of the fields that were added later.
+        lacking = set(batch.basis.properties.get("added_fields", ())) - set(records.columns)
+
         valid = is_hour_label(F.col("date"))
-        sizes = hour_sizes(records, F.when(valid, F.col("date")))
-        unlabelled = sizes.pop(None, 0)
-        batch.properties.update(fields=list(map(asdict, self.fields)), max_docs=self.max_docs)
+        label, whole = F.when(valid, F.col("date")), F.when(~valid, F.struct(*records.columns))
+        routed = records.withColumns({"date": label, SET_ASIDE: whole})
         # Tokens are made after the shuffle, so only the records themselves cross the network.
-        documents = self.documents(balanced(records.where(valid), sizes))
-
-        @inheritable_thread_target(self.spark)
-        def set_aside() -> None:
-            if unlabelled:
-                batch.append(QUARANTINE, records.where(~valid).hint("rebalance"))
-
-        with ThreadPoolExecutor(1) as meanwhile:
-            quarantine = meanwhile.submit(set_aside)
-            hours = self.write(batch, documents)
-            quarantine.result()
-        return hours
+        spread = Collection(balanced(routed), (each for each in fields if each.name not in lacking))
+        return self.write(batch, to_documents(spread), may_widen=bool(new_fields))
 
     def documents(self, records: DataFrame) -> DataFrame:
         """Records in the form in which this index stores them."""
         return to_documents(Collection(records, self.fields))
 
-    def write(self, batch: Batch, documents: DataFrame, replacing: Iterable[str] = ()) -> list[str]:
+    def write(
+        self,
+        batch: Batch,
+        documents: DataFrame,
+        replacing: Sequence[str] = (),
+        may_widen: bool = False,
+    ) -> list[str]:
         """Store documents as they are spread over tasks, once per batch; returns their hours.
 
         In the hours ``replacing``, they take the place of all that was there.
         """
-        batch.retire(DOCS, replacing)
-        numbered = documents.withColumn(ROW, F.monotonically_increasing_id())
-        return batch.append_by_hour(DOCS, numbered, self.max_docs)
+        self.clear(batch, replacing)
+        hours = batch.append_divided(
+            DOCS,
+            documents.withColumn(ROW, F.monotonically_increasing_id()),
+            max_rows=self.max_docs,
+            otherwise=QUARANTINE,
+            may_widen=may_widen,
+        )
+        batch.describe(DOCS, hours)
+        return hours
+
+    def clear(self, batch: Batch, hours: Sequence[str]) -> None:
+        """Drop what some hours held before a batch. It will not commit if they change meanwhile."""
+        batch.retire(DOCS, hours)
+        batch.describe(DOCS, hours)
 
     def labels(self, start: Instant | None = None, end: Instant | None = None) -> list[str]:
         """The hours that hold a document, from the hour of ``start`` through that of ``end``."""
-        return sorted({part.hour for part in self.store.parts(DOCS, start, end)})
+        return sorted({part.label for part in self.store.parts(DOCS, start, end)})
+
+    def collection(self, stored: DataFrame) -> Collection:
+        """Some rows of the table of documents, ready to search."""
+        return stored_collection(stored, self.store.state().properties)
 
     def read_hours(self, hours: Iterable[str]) -> Collection:
         """The documents of some hours. Hours that the index lacks are skipped."""
-        hours = set(hours)
-        around = self.store.parts(DOCS, min(hours), max(hours)) if hours else []
-        parts = [part for part in around if part.hour in hours]
-        return Collection(self.store.read(DOCS, parts), self.fields)
+        parts = self.store.parts_in(DOCS, sorted(set(hours)), self.store.state())
+        return self.collection(self.store.read(DOCS, parts))
 
     def read(self, start: Instant | None = None, end: Instant | None = None) -> Collection:
         """The documents from the hour of ``start`` through that of ``end``, by default all."""
-        return Collection(self.store.read(DOCS, self.store.parts(DOCS, start, end)), self.fields)
+        return self.collection(self.store.read(DOCS, self.store.parts(DOCS, start, end)))
 
     def search(
         self, query: Query, *, start: Instant | None = None, end: Instant | None = None
@@ -146,7 +168,7 @@ class Index:
         """The records that were set aside for lack of a valid label."""
         if not self.store.has(QUARANTINE):
             return self.read_hours([]).records()
-        return self.store.read(QUARANTINE).drop(BATCH)
+        return self.store.read(QUARANTINE).select(f"{SET_ASIDE}.*")
 
     def hours(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """``date``, ``folder`` and ``start_ms`` of each hour in a range that holds a document."""
@@ -157,11 +179,28 @@ class Index:
         return held.withColumns({"folder": folder, "start_ms": label_start(date)})
 
 
+def stored_collection(rows: DataFrame, properties: Mapping[str, Any]) -> Collection:
+    """Stored documents as a collection. Those from before a text field was added have no tokens."""
+    fields = [Field(**field) for field in properties["fields"]]
+    added = properties.get("added_fields", ())
+    late = [tokens_column(each.name) for each in fields if each.kind == TEXT and each.name in added]
+    filled = {name: F.coalesce(name, F.array()) for name in late}
+    return Collection(rows.withColumns(filled) if filled else rows, fields)
+
+
 def hours_of(rows: DataFrame) -> list[str]:
     """The distinct hour labels of some rows. The calendar bounds this list, not the data."""
     return sorted(row["date"] for row in rows.select("date").distinct().collect())
 
 
+def _with_fields(saved: list[dict] | None, fields: Iterable[Field]) -> list[dict]:
+    merged = {field["name"]: field for field in saved or ()}
+    for field in map(asdict, fields):
+        if merged.setdefault(field["name"], field) != field:
+            raise ValueError(f"the index already has another field named {field['name']!r}")
+    return list(merged.values())
+
+
 def _require_time_columns(records: DataFrame) -> None:
     types = {column.name: column.dataType for column in records.schema}
     if types.get("timestamp") != LongType() or types.get("date") != StringType():

@@ -6,20 +6,22 @@ you like: it works out what is due from what the index has recorded.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_number
 from hoursift.operators.index import Index
 from hoursift.operators.late import succeeded
-from hoursift.sources.hourly import WindowReader, in_window
+from hoursift.sources.hourly import WindowReader, in_window, no_rows
+from hoursift.sources.journal import BATCH, Part, State
 from hoursift.sources.lines import RECORD_COLUMNS
 from hoursift.sources.scratch import scratch_scope, stage
-from hoursift.sources.store import BATCH, Batch
+from hoursift.sources.store import Batch
 
 WINDOWS = "windows"
 REJECTED_LINES = "rejected_lines"
@@ -54,6 +56,9 @@ def index_closed_hours(
     Hours that the index has recorded as done are skipped. To backfill after another indexer, pass
     its run log, and hours that one of its runs covers completely are skipped too. The records and
     the note that their hours are done commit together, so a stop can double nothing.
+
+    Calls may overlap: each claims its hours and leaves those of the others alone. The claim of a
+    process that died lapses with its lease. A call that finds nothing due writes nothing.
     """
     first, remainder = divmod(epoch_ms(start), HOUR_MS)
     if remainder:
@@ -61,17 +66,26 @@ def index_closed_hours(
     stop = epoch_ms(clock) // HOUR_MS
     if stop - first > _LONGEST_SCHEDULE:
         raise ValueError(f"{start!r} is over a century before {clock!r}")
-    with index.store.batch() as batch:
-        invocation = batch.properties[_INVOCATIONS] = batch.properties.get(_INVOCATIONS, 0) + 1
-        done = [] if runs is None else [succeeded(runs)]
-        if index.store.has(WINDOWS):
-            done.append(index.store.read(WINDOWS))
-        covered = {hour for log in done for hour in _covered(log, first, stop)}
-        due = [hour for hour in range(first, stop) if hour not in covered]
-        if due or not index.store.has(WINDOWS):
+    elsewhere = set() if runs is None else set(_covered(succeeded(runs), first, stop))
+
+    @cache
+    def recorded(*parts: Part) -> list[int]:
+        return _covered(index.store.read(WINDOWS, parts), first, stop) if parts else []
+
+    def unclaimed(state: State) -> list[tuple[int, int]]:
+        done = recorded(*index.store.parts_in(WINDOWS, None, state))
+        taken = elsewhere.union(done, _hours_in(state.claims()))
+        free = [hour for hour in range(first, stop) if hour not in taken]
+        return _windows_around(free, len(free))
+
+    if not unclaimed(index.store.state()):
+        return 0
+    with index.store.batch(claim=unclaimed) as batch:
+        if due := _hours_in(batch.claims):
+            invocation = batch.basis.properties.get(_INVOCATIONS, 0) + 1
+            batch.update(_INVOCATIONS, lambda count: (count or 0) + 1)
             hours = index.spark.createDataFrame(pa.table({"_hour": pa.array(due, pa.int64())}))
-            windows = _windows_around(due) or [(first * HOUR_MS, first * HOUR_MS)]
-            parts = [in_window(read(*window), *window) for window in windows]
+            parts = [in_window(read(*span), *span) for span in _windows_around(due, _MOST_READS)]
             records = reduce(DataFrame.unionByName, parts)
             is_due = hour_number(F.col("timestamp")) == F.col("_hour")
             index.add(batch, records.join(F.broadcast(hours), is_due, "left_semi"))
@@ -83,7 +97,11 @@ def done_windows(index: Index) -> DataFrame:
     """The hours recorded as done: ``calc_start``, ``calc_end``, ``invocation`` and ``docs``.
 
     ``docs`` counts the indexed documents whose timestamp lies in the hour, whatever their label.
+    ``invocation`` counts the calls that had done some hour before this one's began, from 1.
     """
+    if not index.store.has(WINDOWS):
+        schema = "calc_start long, calc_end long, invocation int, docs long"
+        return no_rows(index.spark, StructType.fromDDL(schema))
     hour = hour_number(F.col("timestamp")).alias("_hour")
     sizes = index.read().rows.groupBy(hour).count()
     windows = index.store.read(WINDOWS).withColumn("_hour", hour_number(F.col("calc_start")))
@@ -116,10 +134,14 @@ def _covered(windows: DataFrame, first: int, stop: int) -> list[int]:
     return [hour for (hour,) in hours.distinct().collect()]
 
 
-def _windows_around(hours: list[int]) -> list[tuple[int, int]]:
-    """A few windows that hold all of some sorted hours and leave out the longest gaps."""
+def _hours_in(windows: list[tuple[int, int]]) -> list[int]:
+    return [hour for start, end in windows for hour in range(start // HOUR_MS, end // HOUR_MS)]
+
+
+def _windows_around(hours: list[int], most: int) -> list[tuple[int, int]]:
+    """At ``most`` so many windows that hold some sorted hours and leave out the longest gaps."""
     gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
-    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_READS - 1]
+    longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1]
     edges = [*hours[:1], *(hour for gap in sorted(longest) for hour in gap), *hours[-1:]]
     return [(first * HOUR_MS, (last + 1) * HOUR_MS) for first, last in zip(edges[::2], edges[1::2])]
 

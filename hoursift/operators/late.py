@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hoursift.functions.hours import hour_number, is_hour_label
 from hoursift.functions.logic import fingerprint
-from hoursift.operators.index import Index, hours_of
+from hoursift.operators.index import DOCS, Index, hours_of
 from hoursift.sources.scratch import lookup, scratch_scope, stage
 
 # A run is filed under blocks of 1, 64, 4096, ... hours: the largest that is no longer than the run.
@@ -71,10 +71,11 @@ def catch_up(index: Index, records: DataFrame, runs: DataFrame) -> list[str]:
     that this call creates.
     """
     found = stage(late_records(records.where(is_hour_label(F.col("date"))), runs), "late")
-    late = found.rows
+    late, hours = found.rows, hours_of(found.rows)
     with index.store.batch() as batch:
+        batch.guard(DOCS, hours)
         if index.exists():
-            held = index.read_hours(hours_of(late)).records()
+            held = index.read_hours(hours).records()
             record = fingerprint(*held.drop("last_run_ms").columns)
             suspects = found.prefilter(held, "timestamp")
             known = lookup(suspects.select(record.alias("_record")).distinct(), "held-records")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from hoursift.sources.scratch import lookup, stage
 
+# A column that tells the rows of a written table apart.
+TIE = "_tie"
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, name: str
@@ -29,18 +32,27 @@ def number_rows(
 
     The rows are sorted into even ranges, which may cut through a group and even through a run of
     equal rows. A row's number is its place in its range plus the rows of its group in earlier
-    ranges. Both steps are written down, so a retried task cannot move a row to another range.
+    ranges. The rows are written down first, so that a retried task cannot move one to another
+    range, unless they come from a written table and bring its ``TIE``.
     """
-    told_apart = stage(rows.withColumn("_tie", F.monotonically_increasing_id()), "unsorted").rows
-    keys = [*by, *order, "_tie"]
-    in_ranges = told_apart.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if TIE not in rows.columns:
+        rows = stage(rows.withColumn(TIE, F.monotonically_increasing_id()), "unsorted").rows
+    return with_numbers(stage(in_ranges(rows, by, order), "sorted").rows, name)
+
+
+def in_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first half of ``number_rows``: rows with a ``TIE``, sorted and ready to be written."""
+    keys = [*by, *order, TIE]
     places = {
         "_group": F.struct(F.lit(True).alias("_any"), *by),
         "_range": F.spark_partition_id(),
         "_place": F.monotonically_increasing_id(),
     }
-    placed = stage(in_ranges.withColumns(places).drop("_tie"), "sorted").rows
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(places).drop(TIE)
+
 
+def with_numbers(placed: DataFrame, name: str) -> DataFrame:
+    """The second half: number the rows that ``in_ranges`` gave, once they have been written."""
     # One row per range and group, so this window holds at most as many rows as there are ranges.
     rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_range"))
     shifts = (
@@ -49,4 +61,5 @@ def number_rows(
         .select("_group", "_range", (rows_so_far - F.col("_last")).alias("_shift"))
     )
     numbered = placed.join(lookup(shifts, "shifts"), ["_group", "_range"])
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    columns = placed.drop("_group", "_range", "_place").columns
+    return numbered.select(*columns, (F.col("_place") + F.col("_shift")).alias(name))

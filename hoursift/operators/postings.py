@@ -9,25 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hoursift.functions.hours import Instant
 from hoursift.functions.logic import any_of, evaluated_once
-from hoursift.operators.collection import QUERY_NAME, Collection
-from hoursift.operators.index import DOC_KEY, DOCS, ROW, Index, hours_of
+from hoursift.operators.collection import DOC_KEY, QUERY_NAME, ROW, Collection
+from hoursift.operators.index import DOCS, Index
 from hoursift.plans.compound import Boolean
 from hoursift.plans.fields import TEXT, text, tokens_column
 from hoursift.plans.positional import PositionalQuery
 from hoursift.plans.query import Query
 from hoursift.plans.terms import TermQuery
-from hoursift.sources.layout import balanced
-from hoursift.sources.scratch import stage
-from hoursift.sources.store import BATCH, Batch
+from hoursift.sources.journal import BATCH, Part, Snapshot
+from hoursift.sources.scratch import collect_if_few, stage
+from hoursift.sources.store import Batch
 
 POSTINGS = "postings"
 
-_REFRESHED_AT = "postings_version"
+_REFRESHED_AT = "postings_snapshot"
+# Where a posting's document is: its key within the hour, and the name of its file.
+_ADDRESS = ("date", "doc_batch", "doc_row", "doc_shard")
 
 
 def explode_terms(rows: DataFrame, positions: bool = True) -> DataFrame:
@@ -83,30 +87,32 @@ def stale_hours(
     index: Index, start: Instant | None = None, end: Instant | None = None
 ) -> list[str]:
     """The hours whose documents changed, or all went, after their postings were written."""
-    refreshed_at = index.store.state().properties.get(_REFRESHED_AT, 0)
+    refreshed = Snapshot(*index.store.state().properties.get(_REFRESHED_AT, ()))
     documents = index.store.parts(DOCS, start, end)
-    postings = index.store.parts(POSTINGS, start, end) if refreshed_at else []
-    emptied = {part.hour for part in postings} - {part.hour for part in documents}
-    return sorted(emptied | {part.hour for part in documents if part.batch > refreshed_at})
+    postings = index.store.parts(POSTINGS, start, end) if refreshed.version else []
+    emptied = {part.label for part in postings} - {part.label for part in documents}
+    return sorted(emptied | {part.label for part in documents if not refreshed.includes(part)})
 
 
 def write_postings(batch: Batch, collection: Collection, *keep: str) -> None:
-    """Add the postings of records with valid labels to a store, with the columns ``keep``."""
-    postings = invert(collection.with_rows(balanced(collection.rows)), *keep)
-    batch.append_by_hour(POSTINGS, postings, sorted_by=["term"])
+    """Add the postings of records with valid labels to a store, with the columns ``keep``.
+
+    Each task inverts the records it has, so these should already lie together by hour.
+    """
+    batch.append_divided(POSTINGS, invert(collection, *keep), sorted_by=["term"])
 
 
 def refresh_postings(index: Index) -> list[str]:
     """Write the postings of the stale hours, and of no others; returns those hours."""
     basis, hours = index.store.state(), stale_hours(index)
-    is_first = POSTINGS not in basis.schemas
-    if hours or is_first:
+    if hours or POSTINGS not in basis.schemas:
         documents = index.read_hours(hours)
-        keyed = documents.rows.withColumnsRenamed({BATCH: "doc_batch", ROW: "doc_row"})
+        shard = F.col("_metadata.file_name") if documents.rows.inputFiles() else F.lit("")
+        addressed = documents.rows.withColumns(dict(zip(_ADDRESS, [*map(F.col, DOC_KEY), shard])))
         with index.store.batch(basis) as batch:
-            batch.retire(POSTINGS, [] if is_first else hours)
-            write_postings(batch, documents.with_rows(keyed), "doc_batch", "doc_row")
-            batch.properties[_REFRESHED_AT] = batch.number
+            batch.retire(POSTINGS, hours)
+            write_postings(batch, documents.with_rows(addressed), *_ADDRESS[1:])
+            batch.set(_REFRESHED_AT, basis.snapshot())
     return hours
 
 
@@ -115,7 +121,8 @@ def read_postings(
 ) -> DataFrame:
     """The stored postings of a range of hours, stale hours left out."""
     stale = set(stale_hours(index, start, end))
-    current = [part for part in index.store.parts(POSTINGS, start, end) if part.hour not in stale]
+    parts = index.store.parts(POSTINGS, start, end)
+    current = [part for part in parts if part.label not in stale]
     return index.store.read(POSTINGS, current).drop(BATCH)
 
 
@@ -129,7 +136,7 @@ def search_postings(
     """Find the hits of named queries in the postings, then fetch their records.
 
     The queries may be of any kind that asks only for terms of text fields. The result equals that
-    of ``Collection.search_each``: stale hours are scanned instead, and of the others only those
+    of ``Collection.search_each``: stale hours are scanned instead, and of the others only the shards
     with a hit are opened.
     """
     stale = index.read_hours(stale_hours(index, start, end))
@@ -147,13 +154,29 @@ def search_postings(
     positions = any(isinstance(part, PositionalQuery) for part in parts)
     outlines = _outlines(read_postings(index, start, end).where(wanted), fields, positions)
     hits = Collection(outlines, map(text, fields)).search_each(queries)
-    hits = stage(hits.toDF(*DOC_KEY, QUERY_NAME), "postings-hits")
-
-    documents = index.read_hours(hours_of(hits.rows))
-    fetched = documents.rows.join(hits.for_lookup(), list(DOC_KEY))
+    fetched = _fetch(index, hits.toDF(*DOC_KEY, "_shard", QUERY_NAME))
     return fetched.select(*scanned.columns).union(scanned)
 
 
+def _fetch(index: Index, hits: DataFrame) -> DataFrame:
+    """Join hits with their documents. The row numbers of a few also reach the scan of the shards."""
+    few = collect_if_few(hits)
+    if few is None:
+        staged = stage(hits, "postings-hits")
+        # There are no more of these than files, which a scan would list on the driver as well.
+        shards = staged.rows.select("date", BATCH, "_shard").distinct().collect()
+        found, is_wanted = staged.for_lookup(), F.lit(True)
+    else:
+        table = pa.Table.from_pylist([hit.asDict() for hit in few], to_arrow_schema(hits.schema))
+        shards, found = few, F.broadcast(index.spark.createDataFrame(table, hits.schema))
+        is_wanted = F.expr(f"{ROW} IN ({', '.join(f'{hit[ROW]}L' for hit in few) or 'NULL'})")
+    files = {
+        f"{Part(DOCS, f'date={each.date}', each[BATCH]).location()}/{each['_shard']}"
+        for each in shards
+    }
+    return index.store.read_files(DOCS, sorted(files)).where(is_wanted).join(found, list(DOC_KEY))
+
+
 def _outlines(postings: DataFrame, fields: Sequence[str], positions: bool) -> DataFrame:
     """Documents as far as some postings know them, as token arrays that lack all other tokens.
 
@@ -167,7 +190,7 @@ def _outlines(postings: DataFrame, fields: Sequence[str], positions: bool) -> Da
         return tokens.alias(tokens_column(name))
 
     entries = postings.withColumn("pos", F.explode("positions")) if positions else postings
-    return entries.groupBy("date", "doc_batch", "doc_row").agg(*map(tokens_of, fields))
+    return entries.groupBy(*_ADDRESS).agg(*map(tokens_of, fields))
 
 
 def _at_their_positions(known: Column) -> Column:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoursift.functions.text import sql_string
-from hoursift.operators.collection import DOC_ID, Collection, with_ids
+from hoursift.operators.collection import DOC_ID, Collection
 from hoursift.operators.ordering import number_rows
-from hoursift.operators.term_lists import FOUND, phrase_key, prefix_key, with_found
+from hoursift.operators.term_lists import FOUND, found_by_identity, phrase_key, prefix_key
 from hoursift.plans.terms import Terms
 from hoursift.sources.scratch import Staged, collect_if_few, stage
 
@@ -52,8 +52,9 @@ def tree_hits(collection: Collection, field: str, nodes: DataFrame) -> DataFrame
         hits = _hits_in_place(collection, field, children)
     else:
         forest = stage(forest, "query-nodes").rows
-        marked = with_found(collection, field, forest.select("key"))
-        hits = _hits_by_level(with_ids(marked.rows), forest)
+        found = stage(found_by_identity(collection, field, forest.select("key")), "found").rows
+        documents = collection.rows.withColumn(DOC_ID, collection.identity(field))
+        hits = _hits_by_level(documents, found, forest)
     return hits.select("root_id", *collection.doc.record_columns())
 
 
@@ -119,14 +120,14 @@ def _leaf_as_sql(kind: str, key: str) -> str:
     return f"({test} AND contains(_spaced, {sql_string(f' {key} ')}))" if more else test
 
 
-def _hits_by_level(documents: DataFrame, forest: DataFrame) -> DataFrame:
+def _hits_by_level(documents: DataFrame, found: DataFrame, forest: DataFrame) -> DataFrame:
     """Evaluate the trees from their deepest nodes upwards.
 
     Each node has a ``usual`` value, the one it takes for a document that matches no leaf. Only the
     exceptions, the pairs of document and node with the other value, are passed up. So the work
     follows the matches, and not documents times nodes.
     """
-    found = documents.select(DOC_ID, F.explode(F.array_distinct(FOUND)).alias("key"))
+    found = found.select(DOC_ID, F.explode(F.array_distinct(FOUND)).alias("key"))
     nodes = exceptions = None
     for level in reversed(_levels(forest)):
         nodes = stage(_with_usual_value(level, nodes), "usual-values")
@@ -139,7 +140,7 @@ def _hits_by_level(documents: DataFrame, forest: DataFrame) -> DataFrame:
     pairs = exceptions.where("NOT usual").select(DOC_ID, "node_id")
     catch_all = nodes.rows.where("usual").select("node_id")
     if not catch_all.isEmpty():
-        everything = _with_every_root(documents.select(DOC_ID), catch_all)
+        everything = _with_every_root(documents.select(DOC_ID).distinct(), catch_all)
         pairs = pairs.union(everything.join(exceptions, [DOC_ID, "node_id"], "left_anti"))
     return pairs.withColumnRenamed("node_id", "root_id").join(documents, DOC_ID)
 

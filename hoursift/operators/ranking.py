@@ -6,8 +6,6 @@ depend on how documents are spread over shards.
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -18,19 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hoursift.functions import bm25
-from hoursift.functions.logic import evaluated_once
+from hoursift.functions.logic import any_of, evaluated_once, is_true
 from hoursift.operators.collection import Collection
-from hoursift.operators.ordering import number_rows
-from hoursift.plans.query import Query
+from hoursift.operators.ordering import TIE, in_ranges, number_rows, with_numbers
+from hoursift.plans.fields import TEXT, presence_column, tokens_column
+from hoursift.plans.query import Exists, Query
 from hoursift.plans.scorer import STATISTICS, Scorer
-from hoursift.sources.files import Folder
-from hoursift.sources.scratch import lookup, scratch_scope
+from hoursift.sources.journal import BATCH
+from hoursift.sources.scratch import scratch_scope, stage
+from hoursift.sources.store import Store
 
 # Sums of doubles differ in their last bits with the order of addition. Comparing them at this many
 # decimals keeps rankings the same from run to run.
 SCORE_DECIMALS = 6
 
-_EXPORT_MARKER = "_COMPLETE"
+_RANKING, _PAGES = "ranking", "pages"
+_HIT = "_hit"
 
 
 def best_first(score_column: str, *keys: str) -> list[Column]:
@@ -49,6 +50,17 @@ def _with_statistics(rows: DataFrame, statistics: Sequence[int]) -> DataFrame:
     return rows.withColumn(STATISTICS, F.lit(list(statistics)).cast("array<long>"))
 
 
+def _beside_statistics(
+    hits: DataFrame, analyzed: DataFrame, scorer: Scorer, per_hour: bool
+) -> DataFrame:
+    if not scorer.measured_fields:
+        return hits
+    if per_hour:
+        # The calendar bounds these rows, not the data.
+        return hits.join(F.broadcast(scorer.measure(analyzed, per=["date"])), "date")
+    return _with_statistics(hits, scorer.measure(analyzed).first()[STATISTICS])
+
+
 def score(
     collection: Collection,
     query: Query,
@@ -72,15 +84,50 @@ def score(
     columns = [one.score(doc, scorer).alias(name) for name, one in scored.items()]
     if details:
         columns.append(F.inline(F.array(query.details(doc))))
-    hits = collection.matching(query).rows
-    if per_hour and scorer.measured_fields:
-        analyzed = collection.analyzed(*scorer.measured_fields).rows
-        hits = hits.join(lookup(scorer.measure(analyzed, per=["date"]), "statistics"), "date")
-    else:
-        hits = _with_statistics(hits, _measure(collection, scorer))
+    analyzed = collection.analyzed(*scorer.measured_fields).rows
+    hits = _beside_statistics(collection.matching(query).rows, analyzed, scorer, per_hour)
     return hits.select(*doc.record_columns(), *columns)
 
 
+def score_in_one_pass(
+    collection: Collection, query: Query, columns: Sequence[str], per_hour: bool = False
+) -> DataFrame:
+    """Some ``columns`` of every hit and its ``score``, in a form that ``rank`` need not copy.
+
+    The collection is read and tokenised once. That pass writes down an outline of each document,
+    in which the tokens that the query does not ask for are null and take next to no room, and the
+    ``columns`` of the hits. Statistics and scores then come from the outlines.
+    """
+    collection = collection.in_hours() if per_hour else collection
+    doc, tokenised = collection.doc, query.fields()
+    names = tokenised | {part.field for part in query.parts() if isinstance(part, Exists)}
+
+    def outline(name: str) -> Column:
+        def if_wanted(token: Column) -> Column:
+            leaves = (leaf for leaf in query.leaves() if leaf.field == name)
+            return F.when(any_of(leaf.accepts(token) for leaf in leaves), token)
+
+        nothing = F.array().cast("array<string>")
+        return F.transform(doc.tokens(name), if_wanted) if name in tokenised else nothing
+
+    kept = {"date": F.col("date")} if per_hour else {}
+    for name in sorted(names):
+        if doc.kind(name) == TEXT:
+            kept |= {tokens_column(name): outline(name), presence_column(name): doc.present(name)}
+        else:
+            kept[name] = F.col(name)
+    hit = F.struct(*columns, F.monotonically_increasing_id().alias(TIE))
+    kept[_HIT] = F.when(is_true(query.matches(doc)), hit)
+    analyzed = collection.analyzed(*tokenised).rows
+    outlines = stage(analyzed.select(*kept.values()).toDF(*kept), "outlines").rows
+
+    outlined = Collection(outlines, (doc.fields[name] for name in names)).doc
+    scorer = Scorer(outlined)
+    hit_score, hits = query.score(outlined, scorer), outlines.where(F.col(_HIT).isNotNull())
+    measured = _beside_statistics(hits, outlines, scorer, per_hour)
+    return measured.select(f"{_HIT}.*", hit_score.alias("score"))
+
+
 def score_each(collection: Collection, queries: Mapping[str, Query]) -> DataFrame:
     """Score named queries together: ``query_name``, ``score`` and details for each hit."""
     doc = collection.doc
@@ -181,30 +228,27 @@ def export_hits(
 ) -> DataFrame:
     """Write every hit's record with ``score``, ``hit_rank`` and ``page``, and read them back.
 
-    Each attempt writes Parquet to a folder of its own below ``path``, and the file ``_COMPLETE``
-    names the one that finished. Calling again after a stop therefore loses and doubles nothing, and
-    calling again after success only reads.
+    The export is a store. One batch saves the sorted hits, and the next turns them into pages and
+    thereby completes it. Calling again after a stop carries on from what was saved, without another
+    search, and loses and doubles nothing. Calling again after success only reads.
     """
-    spark = collection.rows.sparkSession
-    export = Folder(spark, path)
+    store = Store(collection.rows.sparkSession, path)
     request = {"query": repr(query), "key": key, "page_size": page_size}
-    if not export.exists(_EXPORT_MARKER):
-        ranked = rank(score(collection, query), key)
-        paged = ranked.withColumn("page", F.ceil(F.col("hit_rank") / page_size))
-        attempt = f"pages-{uuid.uuid4().hex}"
-        paged.write.parquet(f"{export.path}/{attempt}")
-        marker = {"request": request, "folder": attempt, "schema": paged.schema.jsonValue()}
-        export.create_text(_EXPORT_MARKER, json.dumps(marker))
-    elif json.loads(export.read_text(_EXPORT_MARKER))["request"] != request:
+    if (state := store.state()).properties.get("request", request) != request:
         raise FileExistsError(f"{path} holds the export of another search")
-    return read_export(spark, path)
+    if _RANKING not in state.schemas:
+        scored = score_in_one_pass(collection, query, collection.doc.record_columns())
+        with store.batch(state) as batch:
+            batch.set("request", request)
+            batch.append(_RANKING, in_ranges(scored, [], best_first("score", key)))
+    if _PAGES not in (state := store.state()).schemas:
+        ranked = with_numbers(store.read(_RANKING).drop(BATCH), "hit_rank")
+        with store.batch(state) as batch:
+            batch.retire(_RANKING)
+            batch.append(_PAGES, ranked.withColumn("page", F.ceil(F.col("hit_rank") / page_size)))
+    return read_export(store.spark, path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a complete export. A filter on ``page`` skips most files, which are sorted."""
-    export = Folder(spark, path)
-    if not export.exists(_EXPORT_MARKER):
-        raise FileNotFoundError(f"{path} holds no complete export")
-    marker = json.loads(export.read_text(_EXPORT_MARKER))
-    schema = StructType.fromJson(marker["schema"])
-    return spark.read.schema(schema).parquet(f"{export.path}/{marker['folder']}")
+    return Store(spark, path).read(_PAGES).drop(BATCH)

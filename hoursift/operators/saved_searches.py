@@ -9,10 +9,12 @@ from hoursift.functions import bm25
 from hoursift.functions.hours import FIRST_HOUR, LAST_HOUR, hour_number, hour_of_label
 from hoursift.functions.logic import array_sum
 from hoursift.functions.text import term_frequency, term_set
-from hoursift.operators.collection import DOC_ID, Collection, with_ids
+from hoursift.operators.collection import DOC_ID, Collection
 from hoursift.operators.ordering import top_per_group
 from hoursift.operators.ranking import best_first
+from hoursift.operators.term_lists import FOUND, with_found_terms
 from hoursift.operators.timelines import sum_over_ranges
+from hoursift.plans.fields import text, tokens_column
 from hoursift.sources.scratch import stage
 
 # Counted beside the real terms; a token never holds a space.
@@ -65,10 +67,11 @@ class SavedSearches:
         """Each search's best hits: ``search_id``, ``hit_rank``, the ``key`` and ``score``.
 
         The score adds up BM25 over the must and the should terms, with the statistics of the
-        search's own hours.
+        search's own hours. The collection is tokenised once, for both statistics and hits.
         """
+        collection = self._outlines(collection, key)
         tokens = collection.doc.tokens(self.field)
-        relative_length = F.size(tokens) / F.col("_mean_length")
+        relative_length = F.col("_length") / F.col("_mean_length")
 
         def term_score(term: Column) -> Column:
             frequency = term_frequency(tokens, term)
@@ -81,21 +84,28 @@ class SavedSearches:
         top = top_per_group(scored, ["search_id"], best_first("score", key), k, "hit_rank")
         return top.select("search_id", "hit_rank", key, "score")
 
+    def _outlines(self, collection: Collection, key: str) -> Collection:
+        """Write down each document's key, hour and ``_length``, and the tokens that searches name."""
+        named = F.explode(F.concat("_must", "_should", "_must_not")).alias("term")
+        marked = with_found_terms(collection.in_hours(), self.field, self._searches.rows.select(named))
+        length = F.size(collection.doc.tokens(self.field)).alias("_length")
+        found = F.col(FOUND).alias(tokens_column(self.field))
+        narrow = marked.analyzed(self.field).rows.select(key, "date", length, found)
+        return Collection(stage(narrow, "outlines").rows, [text(self.field)])
+
+    def _with_terms(self, collection: Collection) -> DataFrame:
+        terms = F.array_distinct(collection.doc.tokens(self.field))
+        analyzed = collection.analyzed(self.field).rows
+        return analyzed.withColumns({"_hour": hour_of_label(F.col("date")), "_terms": terms})
+
     def _matches(self, collection: Collection) -> DataFrame:
         """The analysed documents, each joined with every search that it satisfies."""
-        analyzed = collection.in_hours().analyzed(self.field).rows
-        documents = analyzed.withColumns(
-            {
-                "_hour": hour_of_label(F.col("date")),
-                "_terms": F.array_distinct(collection.doc.tokens(self.field)),
-            }
-        )
         pair = self._pair_in_place if self._searches.fits_broadcast() else self._pair_by_id
         needed = F.col("_needed")
         has_all_must = (F.size("_must") <= 1) | (F.size(F.array_except("_must", "_terms")) == 0)
         enough_should = (needed == 0) | (F.size(F.array_intersect("_should", "_terms")) >= needed)
         allowed = ~F.arrays_overlap("_must_not", "_terms")
-        return pair(documents).where(has_all_must & enough_should & allowed)
+        return pair(collection.in_hours()).where(has_all_must & enough_should & allowed)
 
     def _anchored(self, documents: DataFrame) -> DataFrame:
         """Documents with the ``search_id`` of each search for their hour, once per ``_anchor``."""
@@ -109,18 +119,22 @@ class SavedSearches:
             .drop("_first_hour", "_last_hour")
         )
 
-    def _pair_in_place(self, documents: DataFrame) -> DataFrame:
+    def _pair_in_place(self, collection: Collection) -> DataFrame:
         """Pair with broadcast searches and no shuffle. A pair counts at its first anchor only."""
-        paired = self._anchored(documents).join(self._searches.for_lookup(), "search_id")
+        anchored = self._anchored(self._with_terms(collection))
+        paired = anchored.join(self._searches.for_lookup(), "search_id")
         first_held = F.get(F.array_intersect("_anchors", "_terms"), 0)
         return paired.where((F.size("_anchors") == 1) | (F.col("_anchor") == first_held))
 
-    def _pair_by_id(self, documents: DataFrame) -> DataFrame:
+    def _pair_by_id(self, collection: Collection) -> DataFrame:
         """Pair with too many searches to broadcast. Only ids are shuffled by term."""
-        documents = with_ids(documents)
-        anchored = self._anchored(documents.select(DOC_ID, "_hour", "_terms"))
-        pairs = anchored.select(DOC_ID, "search_id").distinct()
-        return pairs.join(documents, DOC_ID).join(self._searches.rows, "search_id")
+        rows = collection.rows.withColumn(DOC_ID, collection.identity(self.field, "date"))
+        terms = self._with_terms(collection.with_rows(rows)).select(DOC_ID, "_hour", "_terms")
+        asking = self._anchored(terms).groupBy(DOC_ID).agg(F.collect_set("search_id").alias("_ids"))
+        asked = rows.join(stage(asking, "candidates", F.size("_ids")).for_lookup(), DOC_ID)
+        candidates = self._with_terms(collection.with_rows(asked))
+        pairs = candidates.withColumn("search_id", F.explode("_ids")).drop("_ids")
+        return pairs.join(self._searches.rows, "search_id")
 
     def _weights(self, collection: Collection) -> DataFrame:
         """Per search: ``_weights``, each term's idf times its listings, and ``_mean_length``."""
@@ -156,9 +170,9 @@ class SavedSearches:
         )
 
     def _hourly_amounts(self, collection: Collection) -> DataFrame:
-        """What each document adds in its hour: to its terms, to all documents and to all tokens."""
+        """What each outline adds in its hour: to its terms, to all documents and to all tokens."""
         hour = hour_of_label(F.col("date")).alias("hour")
-        sized = collection.in_hours().tokens(self.field, hour).withColumn("size", F.size("tokens"))
+        sized = collection.tokens(self.field, hour, F.col("_length").alias("size"))
         counted = F.concat(F.array_distinct("tokens"), F.lit([_ALL_DOCS, _ALL_TOKENS]))
         amount = F.when(F.col("term") == _ALL_TOKENS, F.col("size")).otherwise(1)
         each = sized.where(F.col("size") > 0).withColumn("term", F.explode(counted))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from hoursift.functions.hours import Instant
 from hoursift.operators.collection import Collection
-from hoursift.operators.index import Index, hours_of
+from hoursift.operators.index import DOCS, Index, hours_of
+from hoursift.sources.journal import Part, Snapshot, State
 from hoursift.sources.layout import spread
 from hoursift.sources.scratch import lookup, scratch_scope, stage
-from hoursift.sources.store import Store
+from hoursift.sources.store import Batch, Store
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8 percent.
 _HLL_REGISTER_BITS = 14
@@ -39,10 +40,14 @@ class _HourlySummaries(ABC):
 
     def add(self, collection: Collection, field: str) -> list[str]:
         """Summarise a text field of the records with a valid date; returns the hours added to."""
+        with self.store.batch() as batch:
+            return self._add(batch, collection, field)
+
+    @scratch_scope()
+    def _add(self, batch: Batch, collection: Collection, field: str) -> list[str]:
         tokens = collection.in_hours().tokens(field, "date")
         terms = tokens.select("date", F.explode("tokens").alias("term"))
-        with scratch_scope(), self.store.batch() as batch:
-            return batch.append_by_hour(self.table, self._summarise(terms))
+        return batch.append_divided(self.table, self._summarise(terms))
 
     @abstractmethod
     def _summarise(self, terms: DataFrame) -> DataFrame:
@@ -100,10 +105,28 @@ class TermFilters(_HourlySummaries):
         passed = filters.join(probes.distinct(), ["blocks", "block"]).where(all_set)
         return passed.select("term", "date").distinct()
 
-    def narrow(self, index: Index, terms: Sequence[str]) -> Collection:
-        """Those hours of a fully summarised index that may hold any of some terms."""
-        listed = F.explode(F.lit(list(terms)).cast("array<string>")).alias("term")
-        return index.read_hours(hours_of(self.possible_hours(index.spark.range(1).select(listed))))
+    def refresh(self, index: Index, field: str) -> list[str]:
+        """Summarise what an index has gained in a text field; returns the hours added to."""
+        state = index.store.state()
+        with self.store.batch() as batch:
+            gained = index.store.read(DOCS, self._unsummarised(index, field, state))
+            batch.set(f"summarised:{state.store}:{field}", state.snapshot())
+            return self._add(batch, index.collection(gained), field)
+
+    def narrow(self, index: Index, field: str, terms: Sequence[str]) -> Collection:
+        """The hours of an index that may hold any of some terms in a text field.
+
+        An hour that has gained documents since the last ``refresh`` is never ruled out.
+        """
+        hours = {part.label for part in self._unsummarised(index, field, index.store.state())}
+        if self.store.has(self.table):
+            listed = F.explode(F.lit(list(terms)).cast("array<string>")).alias("term")
+            hours.update(hours_of(self.possible_hours(index.spark.range(1).select(listed))))
+        return index.read_hours(hours)
+
+    def _unsummarised(self, index: Index, field: str, state: State) -> list[Part]:
+        known = Snapshot(*self.store.state().properties.get(f"summarised:{state.store}:{field}", ()))
+        return [part for part in index.store.parts_in(DOCS, None, state) if not known.includes(part)]
 
     def _summarise(self, terms: DataFrame) -> DataFrame:
         hashes = stage(terms.select("date", F.xxhash64("term").alias("hash")).distinct(), "hashes")

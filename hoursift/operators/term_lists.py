@@ -1,7 +1,8 @@
 """Matching documents against a table of terms and phrases of any length.
 
 A list that is checked to be short becomes a hash set inside the scan, and nothing is shuffled. A
-longer one is joined with the documents' tokens. Both ways give the same result.
+longer one is joined with the documents' tokens, and only the matches are written down and joined
+back. Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursift.functions.text import sql_string
-from hoursift.operators.collection import DOC_ID, Collection, with_ids
+from hoursift.operators.collection import DOC_ID, Collection
 from hoursift.operators.ranking import score
 from hoursift.operators.vocabulary import count_occurrences
 from hoursift.plans.fields import Document, tokens_column
@@ -46,12 +47,15 @@ def single_terms(phrases: DataFrame) -> DataFrame:
 def with_found(collection: Collection, field: str, keys: DataFrame) -> Collection:
     """Add ``FOUND``: the values of a one-column table that a field holds, once per occurrence."""
     keys = keys.toDF("_key").dropna().distinct()
-    rows, tokens = collection.analyzed(field).rows, f"`{tokens_column(field)}`"
     few = collect_if_few(keys)
-    if few is None or any(row["_key"].endswith(_PREFIX_MARK) for row in few):
-        return collection.with_rows(_found_by_join(rows, tokens, keys))
-    found = _found_in_row(tokens, [row["_key"] for row in few])
-    return collection.with_rows(rows.withColumn(FOUND, F.explode(F.array(F.expr(found)))))
+    if few is None:
+        found = stage(found_by_identity(collection, field, keys), "found", weight=F.size(FOUND))
+        rows = collection.rows.withColumn(DOC_ID, collection.identity(field))
+        rows = rows.join(found.for_lookup(), DOC_ID, "left").drop(DOC_ID)
+        return collection.with_rows(rows.withColumn(FOUND, F.coalesce(FOUND, F.array())))
+    found = F.expr(_found_in_row(f"`{tokens_column(field)}`", [row["_key"] for row in few]))
+    rows = collection.analyzed(field).rows
+    return collection.with_rows(rows.withColumn(FOUND, F.explode(F.array(found))))
 
 
 def _phrases_at(tokens: str, lengths: Iterable[int]) -> str:
@@ -67,7 +71,7 @@ def _prefixes_of_token(lengths: Iterable[int]) -> str:
 
 
 def _found_in_row(tokens: str, keys: list[str]) -> str:
-    """SQL for the keys of the terms and phrases that a token array holds.
+    """SQL for the keys of the terms, prefixes and phrases that a token array holds.
 
     This is SQL because the column API makes one call to the JVM for every literal in a list.
     """
@@ -75,11 +79,16 @@ def _found_in_row(tokens: str, keys: list[str]) -> str:
     def listed(values: Iterable[str]) -> str:
         return f"({', '.join(map(sql_string, sorted(set(values))))})"
 
-    words = [key for key in keys if " " not in key]
+    prefixes = {key for key in keys if key.endswith(_PREFIX_MARK)}
+    words = [key for key in keys if " " not in key and key not in prefixes]
     phrases = [key.split(" ") for key in keys if " " in key]
     parts = ["cast(array() AS array<string>)"]
     if words:
         parts.append(f"filter({tokens}, token -> token IN {listed(words)})")
+    if prefixes:
+        starts = _prefixes_of_token(sorted({len(prefix) - 1 for prefix in prefixes}))
+        all_starts = f"flatten(transform({tokens}, token -> {starts}))"
+        parts.append(f"filter({all_starts}, key -> key IN {listed(prefixes)})")
     if phrases:
         opens_one = (
             f"token IN {listed(phrase[0] for phrase in phrases)} AND token || ' ' ||"
@@ -92,8 +101,10 @@ def _found_in_row(tokens: str, keys: list[str]) -> str:
     return f"concat({', '.join(parts)})"
 
 
-def _found_by_join(rows: DataFrame, tokens: str, keys: DataFrame) -> DataFrame:
-    listed, key = stage(keys, "term-list"), F.col("_key")
+def found_by_identity(collection: Collection, field: str, keys: DataFrame) -> DataFrame:
+    """``FOUND`` for each ``DOC_ID``, the collection's ``identity``, that holds any of the keys."""
+    tokens, key = f"`{tokens_column(field)}`", F.col("_key")
+    listed = stage(keys.toDF("_key").dropna().distinct(), "term-list")
     is_prefix = key.endswith(_PREFIX_MARK)
     phrase_lengths, prefix_lengths = listed.rows.agg(
         F.collect_set(F.when(~is_prefix, F.size(F.split(key, " ")))),
@@ -105,15 +116,15 @@ def _found_by_join(rows: DataFrame, tokens: str, keys: DataFrame) -> DataFrame:
     derived = [f"flatten(transform({tokens}, (token, place) -> {sql}))" for sql in at_token]
     candidates = f"concat({', '.join([tokens, *derived])})"
 
-    documents = with_ids(rows)
-    found = (
-        documents.select(DOC_ID, F.explode(F.expr(candidates)).alias("_key"))
+    identified = collection.with_rows(collection.rows.withColumn(DOC_ID, collection.identity(field)))
+    return (
+        identified.analyzed(field)
+        .rows.select(DOC_ID, F.posexplode(F.expr(candidates)).alias("_place", "_key"))
         .join(listed.for_lookup(), "_key", "left_semi")
+        .distinct()
         .groupBy(DOC_ID)
         .agg(F.collect_list("_key").alias(FOUND))
     )
-    joined = documents.join(found, DOC_ID, "left").drop(DOC_ID)
-    return joined.withColumn(FOUND, F.coalesce(FOUND, F.array()))
 
 
 def with_found_terms(collection: Collection, field: str, terms: DataFrame) -> Collection:

@@ -2,24 +2,21 @@
 
 Whatever changes documents rewrites only the hours concerned, as one batch. After a stop the index
 is complete and searchable, in either its old or its new state, and the call can be repeated.
-Superseded files that an earlier run wrote stay on disk; ``Store.retired_folders`` lists them.
+If another writer changes those hours meanwhile, it raises ``ConcurrentWriteError`` and has no effect.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_label, is_hour_label
-from hoursift.functions.logic import fingerprint, is_true
-from hoursift.operators.collection import Collection
-from hoursift.operators.index import DOC_KEY, DOCS, UNCAPPED, Index, hours_of
+from hoursift.functions.logic import fingerprint
+from hoursift.operators.collection import DOC_KEY, Collection
+from hoursift.operators.index import DOCS, UNCAPPED, Index, hours_of
 from hoursift.operators.ordering import top_per_group
-from hoursift.operators.postings import POSTINGS, refresh_postings
-from hoursift.plans.query import Query
 from hoursift.sources.layout import balanced, hour_sizes, spread
 from hoursift.sources.scratch import scratch_scope, stage
 
@@ -27,8 +24,6 @@ from hoursift.sources.scratch import scratch_scope, stage
 COMPACTION_TASK_BYTES = 64 << 20
 _COMPACTION_TASK_SHARDS = 64
 
-_log = logging.getLogger(__name__)
-
 
 def shard_stats(index: Index, field: str | None = None) -> DataFrame:
     """One row per non-empty shard: ``date``, ``shard``, ``docs`` and the span of its timestamps.
@@ -126,8 +121,10 @@ def replace_hours(index: Index, records: DataFrame, *, start: Instant, end: Inst
     inside = Collection(records, index.fields).in_hours(first, stop - 1).rows
     with index.store.batch() as batch:
         held = index.labels(first, stop - 1) if index.exists() else []
-        batch.retire(DOCS, held)
-        return sorted({*held, *index.add(batch, inside)})
+        index.clear(batch, held)
+        written = index.add(batch, inside)
+        batch.guard(DOCS, written)
+    return sorted({*held, *written})
 
 
 @scratch_scope()
@@ -142,7 +139,9 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     newest = top_per_group(usable, [key], list(map(F.desc, newest_by)), 1, "_age").drop("_age")
     incoming, basis = stage(newest, "delivery"), index.store.state()
     if not index.exists():
-        return index.append(incoming.rows)
+        with index.store.batch(basis) as batch:
+            batch.guard(DOCS)
+            return index.add(batch, incoming.rows)
 
     version = F.struct(*newest_by)
     offered = incoming.for_lookup().select(key, version.alias("_offered"))
@@ -158,31 +157,11 @@ def upsert(index: Index, delivery: DataFrame, key: str, newest_by: Sequence[str]
     newer = index.documents(balanced(winners, hour_sizes(incoming.rows)))
     kept = index.read_hours(hours).rows.join(losers, list(DOC_KEY), "left_anti")
     with index.store.batch(basis) as batch:
-        written = index.write(batch, newer.union(kept.select(*newer.columns)), replacing=hours)
+        batch.guard(DOCS)
+        written = index.write(batch, newer.unionByName(kept, True), replacing=hours)
     return sorted({*hours, *written})
 
 
-def erase(index: Index, query: Query) -> DataFrame:
-    """Rewrite the hours that hold a match without the matches, and their postings likewise.
-
-    Returns ``date`` and the number ``erased`` for each hour that the index had. The old files are
-    gone at once if this ``index`` wrote them. Otherwise the erasure is complete only when the
-    store's ``retired_folders`` have been deleted. The quarantine is not searched.
-    """
-    basis, stored = index.store.state(), index.read()
-    doomed = is_true(query.matches(stored.doc))
-    counts = stored.rows.groupBy("date").agg(F.count_if(doomed).alias("erased"))
-    report = stage(counts, "erasure").rows
-    if hours := hours_of(report.where(F.col("erased") > 0)):
-        with index.store.batch(basis) as batch:
-            index.write(batch, index.read_hours(hours).rows.where(~doomed), replacing=hours)
-    if index.store.has(POSTINGS):
-        refresh_postings(index)
-    if retired := index.store.retired_folders():
-        _log.warning("%d retired folders in %s await deletion", len(retired), index.store.path)
-    return report
-
-
 def rebuild(old: Index, new: Index) -> DataFrame:
     """Fill a new index from an old one's stored records, each under the hour of its timestamp.
 

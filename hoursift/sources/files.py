@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from itertools import chain
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _PATTERNS_PER_CALL = 256
-_LISTING_THREADS = 32
+_THREADS = 8
+# On these, a rename is atomic and refuses to replace its target.
+_EXCLUSIVE_RENAME = ("hdfs", "viewfs", "abfs", "abfss")
+
+
+def in_parallel(call: Callable, items: Collection) -> list:
+    """Make a call for each item, several at a time, since a file system answers slowly."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        return list((pool.map if len(items) > 1 else map)(call, items))
 
 
 class Folder:
@@ -28,17 +39,19 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def make(self) -> str:
-        """Create the folder unless it exists, and return its absolute address."""
+        """Create the folder unless it exists, and return its ``address``."""
         self._fs.mkdirs(self._root)
-        return self._fs.makeQualified(self._root).toString()
+        return self.address()
+
+    def address(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._root).toString().rstrip("/")
 
     def find(self, *patterns: str) -> list[str]:
         """The relative paths of the entries that match any of some glob patterns, in order."""
         starts = range(0, len(patterns), _PATTERNS_PER_CALL)
         groups = [patterns[start : start + _PATTERNS_PER_CALL] for start in starts]
-        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-            found = (pool.map if len(groups) > 1 else map)(self._glob, groups)
-            return sorted(chain.from_iterable(found))
+        return sorted(chain.from_iterable(in_parallel(self._glob, groups)))
 
     def size(self) -> int:
         """The bytes in all files below."""
@@ -53,16 +66,40 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
-        """Create a small file that appears whole or not at all. Raises if the name is taken."""
-        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+        """Create a small file that appears whole or not at all. Raises if the name is taken.
+
+        Of several writers exactly one succeeds on a POSIX file system, HDFS and Azure Data Lake, and
+        on object stores whose connector creates conditionally, as that of Google Cloud does.
+        """
+        target = self._fs.makeQualified(self._child(name))
+        scheme, draft_name = target.toUri().getScheme(), f".draft-{uuid.uuid4().hex}"
+        if scheme == "file":
+            _link_new(Path(target.toUri().getPath()), draft_name, content)
+        elif scheme in _EXCLUSIVE_RENAME:
+            draft = self._path_class(target.getParent(), draft_name)
+            self._write_new(draft, content)
+            if not self._fs.rename(draft, target):
+                self._fs.delete(draft, False)
+                raise FileExistsError(target.toString())
+        else:
+            self._write_new(target, content)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another path within this folder, where nothing exists yet."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+
+    def _write_new(self, path, content: str) -> None:
         try:
+            stream = self._fs.create(path, False)
             stream.write(content.encode())
-        finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+        except Py4JJavaError as error:
+            if self._fs.exists(path):
+                raise FileExistsError(path.toString()) from error
+            raise
 
     def _glob(self, patterns: Sequence[str]) -> list[str]:
         entries = self._fs.globStatus(self._child("{" + ",".join(patterns) + "}"))
@@ -71,7 +108,7 @@ class Folder:
         # Joined in the JVM: a call per entry would take a minute for some years of hour folders.
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         joined = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
-        root = self._fs.makeQualified(self._root).toString().rstrip("/")
+        root = self.address()
         return [path.removeprefix(f"{root}/") for path in joined.split("\n")]
 
     def _child(self, name: str):
@@ -81,6 +118,17 @@ class Folder:
         return getattr(self._jvm, name)
 
 
+def _link_new(target: Path, draft_name: str, content: str) -> None:
+    """A local rename would replace its target, but a hard link fails if the name is taken."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft = target.with_name(draft_name)
+    draft.write_text(content, "utf-8")
+    try:
+        target.hardlink_to(draft)
+    finally:
+        draft.unlink()
+
+
 class OwnFolder(Folder):
     """A folder that this run of the library made. No other kind is ever removed."""
 
@@ -96,6 +144,13 @@ class OwnFolder(Folder):
         self._fs.delete(self._root, True)
         self._fs.cancelDeleteOnExit(self._root)
 
+    def remove_if_holding_only(self, own_files: Iterable[str]) -> None:
+        """Remove some files of this run, and then the folder unless others have added to it."""
+        for name in own_files:
+            self._fs.delete(self._child(name), False)
+        with suppress(Py4JJavaError):
+            self._fs.delete(self._root, False)
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._fs.deleteOnExit(self._root)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, is_hour_label, labels_between
-from hoursift.sources.files import Folder
+from hoursift.sources.files import Folder, in_parallel
+from hoursift.sources.journal import BATCH
 from hoursift.sources.layout import balanced
 
+# What Spark names the folder for a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_DESCRIPTION = "_hour-{}.json"
+
 WindowReader = Callable[[int, int], DataFrame]
 """Gives the source records of the instants from a start to just before an end."""
 
@@ -51,33 +57,44 @@ def read_folders(
     return reader.parquet(*[f"{path}/{folder}" for folder in folders]).select(*schema.names)
 
 
-def write_by_hour(
-    rows: DataFrame,
-    path: str,
-    max_rows: int = 0,
-    then_by: Sequence[str] = (),
-    sorted_by: Sequence[str] = (),
-) -> list[str]:
-    """Append each row to the folder of its ``date``, and return the hours written.
+def write_divided(
+    rows: DataFrame, path: str, by: Sequence[str], max_rows: int = 0, sorted_by: Sequence[str] = ()
+) -> dict[str | None, str]:
+    """Append each row to the nested folders of its values of ``by``.
 
-    The columns ``then_by`` make further folders inside. No file gets more than ``max_rows``, unless
-    that is 0.
+    Returns the names of all top folders, by value. No file gets more than ``max_rows``, unless that
+    is 0.
     """
-    written, folders = Observation(), ["date", *then_by]
-    (
-        rows.observe(written, F.collect_set("date").alias("hours"))
-        .sortWithinPartitions(*folders, *sorted_by)
-        .write.mode("append")
-        .option("maxRecordsPerFile", max_rows)
-        .partitionBy(*folders)
-        .parquet(path)
-    )
-    return sorted(written.get["hours"])
+    writer = rows.sortWithinPartitions(*by, *sorted_by).write.mode("append")
+    writer.option("maxRecordsPerFile", max_rows).partitionBy(*by).parquet(path)
+    names = Folder(rows.sparkSession, path).find(f"{by[0]}=*")
+    values = (name.partition("=")[2] for name in names)
+    return {None if value == _NULL_FOLDER else value: name for value, name in zip(values, names)}
 
 
 def write_hours(records: DataFrame, path: str) -> list[str]:
-    """Append the records with a valid ``date`` to plain hourly folders; returns the hours."""
-    return write_by_hour(balanced(records.where(is_hour_label(F.col("date")))), path)
+    """Append the records with a valid ``date`` to plain hourly folders; returns all its hours."""
+    dated = balanced(records.where(is_hour_label(F.col("date"))))
+    return sorted(write_divided(dated, path, ["date"]))
+
+
+def describe_hour(root: Folder, hour_folder: str, version: int, description: dict) -> str | None:
+    """Leave a description in an hour's folder. Returns its path, unless another writer was first.
+
+    It names the ``folders`` inside that count, since others may hold replaced or failed writes.
+    """
+    name = f"{hour_folder}/{_DESCRIPTION.format(f'{version:012d}')}"
+    try:
+        root.create_text(name, json.dumps(description))
+    except FileExistsError:
+        return None
+    return name
+
+
+def hour_description(hour_folder: Folder) -> dict | None:
+    """The latest description in an hour's folder, if it has any."""
+    names = hour_folder.find(_DESCRIPTION.format("*"))
+    return json.loads(hour_folder.read_text(names[-1])) if names else None
 
 
 def load_hours(
@@ -85,9 +102,19 @@ def load_hours(
 ) -> DataFrame:
     """Load the folders after the hour of ``start``, through the hour of ``end``.
 
-    The start hour is left out so that loads of adjacent ranges neither overlap nor leave a gap.
+    The start hour is left out so that loads of adjacent ranges neither overlap nor leave a gap. Of
+    the documents of an index, only those that count are loaded.
     """
-    if not Folder(spark, path).exists():
+    table = Folder(spark, path)
+    if not table.exists():
         raise FileNotFoundError(path)
-    hours = list_hours(spark, path, epoch_ms(start) + HOUR_MS, end)
-    return read_folders(spark, path, schema, [f"date={hour}" for hour in hours])
+    hours = [f"date={hour}" for hour in list_hours(spark, path, epoch_ms(start) + HOUR_MS, end)]
+    batches = table.find(*(f"{hour}/{BATCH}=*" for hour in hours))
+    journalled = {batch.partition("/")[0] for batch in batches}
+
+    def live(hour: str) -> list[str]:
+        description = hour_description(Folder(spark, f"{path}/{hour}")) or {"folders": []}
+        return [f"{hour}/{name}" for name in description["folders"]]
+
+    folders = [name for names in in_parallel(live, journalled) for name in names]
+    return read_folders(spark, path, schema, sorted({*hours} - journalled | {*folders}))

@@ -57,7 +57,8 @@ def balanced(rows: DataFrame, sizes: Mapping[str | None, int] | None = None) ->
     pieces = F.lit(1)
     for hour, size in sizes.items():
         if size > piece_rows:
-            pieces = F.when(F.col("date") == hour, math.ceil(size / piece_rows)).otherwise(pieces)
+            is_this_hour = F.col("date").eqNullSafe(hour)
+            pieces = F.when(is_this_hour, math.ceil(size / piece_rows)).otherwise(pieces)
     numbers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
     salt = F.hash("date", *numbers).cast("long") + F.spark_partition_id()
     salted = rows.withColumn("_piece", F.pmod(salt, pieces))

@@ -2,32 +2,48 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType
 
 from hoursift.operators.collection import Collection
 from hoursift.operators.saved_searches import SavedSearches
 from hoursift.sources.scratch import lookup, stage
-from hoursift.sources.store import BATCH, Batch, Store
+from hoursift.sources.store import Batch, Store
 from hoursift.streaming.sink import start_stream
 
 _ALERTS = "alerts"
+_RANGE = "key_range"
+# Ranges beyond these share folders with earlier ones, which bounds the list of a batch's ranges.
+_MOST_RANGES = 4096
 
 
 class Alerts:
     """A table with one row for each ``search_id`` and record ``key`` that has ever matched it.
 
     A redelivery or an edit may come at any time, so no watermark could bound what has to be
-    remembered. The table itself is that memory, instead of state on the executors.
+    remembered. The table itself is that memory, instead of state on the executors. It is divided
+    into ranges of ``range_size`` keys, fixed at its creation, and a micro-batch reads only those
+    that its hits fall into. A range is merged when it has ``fold_every`` folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
-        self.store, self.key = Store(spark, path), key
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        range_size: int = 1 << 22,
+        fold_every: int = 16,
+    ) -> None:
+        self.store, self.key, self._fold_every = Store(spark, path), key, fold_every
+        self._range_size = self.store.state().properties.get("range_size", range_size)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self.store.read(_ALERTS).drop(BATCH)
+        return self.store.read(_ALERTS).select("search_id", self.key)
 
     def follow(
         self, stream: Collection, searches: SavedSearches, interval: str | None = None
@@ -35,15 +51,25 @@ class Alerts:
         """Match a collection of streaming rows against the searches, and add the new alerts."""
 
         def write(batch: Batch, rows: DataFrame) -> None:
-            hits = searches.hits(stream.with_rows(rows)).select("search_id", self.key).distinct()
-            batch.append(_ALERTS, self._unseen(hits) if self.store.has(_ALERTS) else hits)
+            hits = searches.hits(stream.with_rows(rows))
+            self._add(batch, hits.select("search_id", self.key).distinct())
 
         return start_stream(stream.rows, self.store, _ALERTS, write, interval)
 
-    def _unseen(self, hits: DataFrame) -> DataFrame:
-        """Old alerts are narrowed to this batch's keys in their scan, so they are not shuffled."""
-        new, pair = stage(hits, "new-hits"), ["search_id", self.key]
-        lowest, highest = new.rows.agg(F.min(self.key), F.max(self.key)).first()
-        nearby = self.read().where(F.col(self.key).between(lowest, highest))
-        seen = lookup(nearby.join(new.for_lookup(), pair, "left_semi"), "seen-hits")
-        return new.rows.join(seen, pair, "left_anti")
+    def _add(self, batch: Batch, hits: DataFrame) -> None:
+        is_number = isinstance(hits.schema[self.key].dataType, IntegralType)
+        place = F.expr(f"`{self.key}` DIV {self._range_size}") if is_number else F.hash(self.key)
+        key_range = F.pmod(F.coalesce(place, F.lit(0)), _MOST_RANGES).cast("string")
+        new, pair = stage(hits.withColumn(_RANGE, key_range), "new-hits"), ["search_id", self.key]
+        touched = [label for (label,) in new.rows.select(_RANGE).distinct().collect()]
+
+        rows = new.rows
+        if parts := self.store.parts_in(_ALERTS, touched, batch.basis):
+            old = self.store.read(_ALERTS, parts).select(*rows.columns)
+            seen = lookup(old.join(new.for_lookup(), pair, "left_semi"), "seen-hits")
+            folders = Counter(part.label for part in parts)
+            crowded = [label for label, count in folders.items() if count >= self._fold_every]
+            rows = rows.join(seen, pair, "left_anti").union(old.where(F.col(_RANGE).isin(crowded)))
+            batch.retire(_ALERTS, crowded)
+        batch.set("range_size", self._range_size)
+        batch.append_divided(_ALERTS, rows.hint("rebalance", _RANGE), _RANGE, sorted_by=[self.key])

@@ -1,7 +1,7 @@
 """Feeding an index from a stream.
 
 There is no watermark: a record is filed under its own hour however late it comes. The result is an
-ordinary index, which batch jobs can search, append to and compact between micro-batches.
+ordinary index, which batch jobs can search, append to and compact while the stream runs.
 """
 
 from __future__ import annotations

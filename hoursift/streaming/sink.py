@@ -12,6 +12,15 @@ from hoursift.sources.files import Folder
 from hoursift.sources.scratch import scratch_scope
 from hoursift.sources.store import Batch, Store
 
+MAX_BYTES_PER_TRIGGER = "spark.hoursift.maxBytesPerTrigger"
+_BYTES_PER_CORE = 256 << 20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch should take. A backlog waits for the next ones."""
+    usual = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE
+    return int(spark.conf.get(MAX_BYTES_PER_TRIGGER, str(usual)))
+
 
 def start_stream(
     stream: DataFrame,
@@ -39,7 +48,7 @@ def start_stream(
         if number > committed:
             with scratch_scope(), store.batch(basis) as batch:
                 write(batch, rows)
-                batch.properties[progress] = (checkpoint, number)
+                batch.set(progress, [checkpoint, number])
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (

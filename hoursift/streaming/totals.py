@@ -45,7 +45,7 @@ class RunningTotals:
         return start_stream(stream.rows, self.store, _TOTALS, write, interval)
 
     def _add(self, batch: Batch, subtotals: DataFrame) -> None:
-        parts = self.store.parts(_TOTALS) if self.store.has(_TOTALS) else []
+        parts = self.store.parts_in(_TOTALS, None, batch.basis)
         if len(parts) >= self._fold_every:
             stored = self.store.read(_TOTALS, parts).select(*subtotals.columns)
             subtotals = self._merged(subtotals.union(stored))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hoursift import Collection, Index, number, text
+from hoursift import Collection, Index, MatchAll, number, text
 from hoursift.functions.hours import HOUR_MS, epoch_ms, label_at
+from tests.comparing import bag
 
 RECORD_SCHEMA = "id long, text string, timestamp long, date string"
 FIELDS = (text("text"), number("timestamp"))
@@ -66,6 +69,23 @@ def data_files(path: Path) -> set[Path]:
     return set(path.rglob("*.parquet"))
 
 
+def hour_files(path: Path, hour: float) -> set[Path]:
+    """The shards of one hour of the index in a folder."""
+    return data_files(path / "docs" / f"date={label(hour)}")
+
+
+def everything(index: Index) -> Counter:
+    """All searchable records."""
+    return bag(index.search(MatchAll()))
+
+
+def fail_after_adding(index: Index, rows: Iterable[Sequence]) -> None:
+    """Let an append stop when its files are in place."""
+    with pytest.raises(OSError), index.store.batch() as batch:
+        index.add(batch, records(index.spark, rows))
+        raise OSError("stopped")
+
+
 def random_texts(seed: int, words: Sequence[str], count: int, longest: int) -> list[str]:
     """Texts over a few words, so that every kind of repeat and overlap occurs."""
     chance = random.Random(seed)

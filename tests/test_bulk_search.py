@@ -3,22 +3,29 @@
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hoursift import Collection, Synonyms
 from hoursift.functions.hours import HOUR_MS
+from hoursift.jobs import bulk_search
+from hoursift.jobs.tables import POSTS, QUERY_NODES, SEARCH_REQUESTS
 from hoursift.operators import ranking, term_lists
 from hoursift.operators.query_trees import tree_hits
 from hoursift.operators.saved_searches import SavedSearches
 from hoursift.operators.spelling import suggest
 from hoursift.operators.synonyms import direct_synonyms, group_hits, synonym_groups
 from hoursift.operators.timelines import count_requests
+from hoursift.sources.scratch import CHECKPOINT_DIR
 from tests import brute_force
 from tests.building import (
     FIELDS,
     SEARCH_SCHEMA,
     at,
+    data_files,
+    indexed,
     label,
     random_texts,
     record,
@@ -195,6 +202,42 @@ def test_a_tree_too_deep_for_one_expression(spark, posts):
     assert_tree_hits(spark, posts, nodes)
 
 
+@pytest.mark.parametrize("from_index", [False, True], ids=["raw", "indexed"])
+def test_long_lists_and_deep_trees_need_no_copy_of_the_corpus(spark, tmp_path, from_index):
+    rows = [record(key, "a b" if key % 100 == 0 else f"unrelated {key}") for key in range(300)]
+    corpus = Collection(records(spark, rows), FIELDS)
+    corpus = indexed(spark, tmp_path, rows).read() if from_index else corpus
+    phrases = [(0, ["a", "b"]), *((key, ["a", f"w{key}"]) for key in range(1, 10_001))]
+    nodes = [(depth, depth - 1 or None, "must", "boolean", None, None) for depth in range(1, 17)]
+    scratch = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = data_files(scratch)
+
+    watched = table(spark, "watch_id long, terms array<string>", phrases)
+    assert bag(term_lists.screen(corpus, "text", watched, "id").where("hits > 0")) == bag([(0, 3, 3, 3)])
+    deep = table(spark, NODE_SCHEMA, [*nodes, (17, 16, "must", "prefix", ["b"], None)])
+    assert bag(tree_hits(corpus, "text", deep)) == bag((1, *row) for row in rows[::100])
+    written = (pq.read_table(file).to_pylist() for file in data_files(scratch) - before)
+    assert not any("unrelated" in str(content) for content in written)
+
+
+def test_the_stored_trees_of_the_sample_tables(spark, small_tables):
+    nodes, children = QUERY_NODES.read(spark, small_tables).collect(), {}
+    for node in nodes:
+        children.setdefault(node.parent_id, []).append(node)
+
+    def family(node):
+        return [node, *(each for child in children.get(node.node_id, ()) for each in family(child))]
+
+    posts = POSTS.collection(spark, small_tables).tokens("text", "post_id").collect()
+    expected = [
+        (tree[0].node_id, post_id)
+        for tree in map(family, children[None])
+        for post_id, words in posts
+        if node_matches(tree[0], list(map(tuple, tree)), words)
+    ]
+    assert bag(bulk_search.query_tree_hits(spark, small_tables)) == bag(expected)
+
+
 def test_long_chains_of_synonyms_close_into_groups(spark, list_size):
     chance, pairs, expected = random.Random(9), [], {}
     for name, size in (("p", 300), ("q", 40), ("🌊", 3), ("ｚ", 1)):
@@ -222,6 +265,14 @@ def test_group_hits_count_each_document_once(spark, posts, list_size):
     assert bag(found) == bag(expected)
 
 
+def closest(asked, doc_freq):
+    for term in set(asked) - set(doc_freq):
+        near = [word for word in doc_freq if abs(len(word) - len(term)) <= 2]
+        ranked = sorted((brute_force.edits(term, word), -doc_freq[word], word) for word in near)
+        best = enumerate(ranked[:3], start=1)
+        yield from ((term, n, word, edits, -docs) for n, (edits, docs, word) in best if edits <= 2)
+
+
 def test_spelling_suggestions(spark, list_size):
     chance = random.Random(10)
 
@@ -232,11 +283,12 @@ def test_spelling_suggestions(spark, list_size):
     corpus = [*random_texts(11, random_words("abcé𝐚", 300), 200, 6), long_word]
     doc_freq = Counter(word for value in corpus for word in set(value.split()))
     asked = [*random_words("aabbcé𝐚A? ", 300), "ba" + long_word[2:-2] + "zy", "x" * 400]
-    expected = []
-    for term in set(asked) - set(doc_freq):
-        near = [word for word in doc_freq if abs(len(word) - len(term)) <= 2]
-        ranked = sorted((brute_force.edits(term, word), -doc_freq[word], word) for word in near)
-        best = enumerate(ranked[:3], start=1)
-        expected += [(term, n, word, edits, -docs) for n, (edits, docs, word) in best if edits <= 2]
     terms = table(spark, "term string", zip([*asked, "", None]))
-    assert bag(suggest(texts(spark, corpus), "text", terms)) == bag(expected)
+    assert bag(suggest(texts(spark, corpus), "text", terms)) == bag(closest(asked, doc_freq))
+
+
+def test_suggestions_for_the_requests_of_the_sample_tables(spark, small_tables):
+    posts = POSTS.collection(spark, small_tables).tokens("text").collect()
+    doc_freq = Counter(word for post in posts for word in set(post.tokens))
+    asked = [row.term for row in SEARCH_REQUESTS.read(spark, small_tables).collect() if row.term]
+    assert bag(bulk_search.suggest_spelling(spark, small_tables)) == bag(closest(asked, doc_freq))

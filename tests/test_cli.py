@@ -1,6 +1,8 @@
 """The command line, from a Parquet source to printed hits."""
 
+import glob
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,11 +35,18 @@ def test_index_search_and_upkeep(spark, tmp_path, capsys):
     assert run("compact") == ["hours compacted: 1"]
     run("window", f"{reading} --end {at(2)} --replace")
     assert [json.loads(line)["docs"] for line in run("stats")] == [2, 1]
-    assert [folder.split("/")[-2] for folder in run("retired")] == [f"date={label(1)}"] * 3
+    assert run("retired") == run("retired", "--details") == []
     assert run("postings") == ["hours refreshed: 2"]
     run("search", f"--output {output}")
     assert column(spark.read.parquet(output), "id") == [1, 2, 3]
 
+    # A copy is the work of another run, so its folders are only listed.
+    index = str(shutil.copytree(index, tmp_path / "copy"))
+    (dropped,) = map(json.loads, run("expire", f"--keep-hours 1 --clock {at(3)}"))
+    assert dropped["docs"] == 2 and run("retired") == dropped["pending_folders"] != []
+    main(["search-folders", *glob.glob(f"{index}/docs/date=*"), "--all", "oil"])
+    assert json.loads(capsys.readouterr().out)["id"] == 3
+
 
 def test_an_hourly_index_catches_up_by_its_own_log(spark, tmp_path):
     source, index = str(tmp_path / "source"), str(tmp_path / "index")

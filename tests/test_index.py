@@ -6,10 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoursift import UNCAPPED, Index, MatchAll, Term, keyword, text
+from hoursift import UNCAPPED, Boolean, Index, MatchAll, Term, keyword, text
 from hoursift.operators.documents import from_stored_fields
-from hoursift.operators.upkeep import hour_stats, shard_stats
-from hoursift.sources.store import ConcurrentWriteError
+from hoursift.operators.upkeep import compact, hour_stats, shard_stats
 from tests.building import FIELDS, at, data_files, indexed, label, record, records, table
 from tests.comparing import bag, column
 from tests.conftest import settings
@@ -114,20 +113,34 @@ def test_a_failed_write_adds_nothing_and_can_be_retried(spark, tmp_path):
     assert column(index.quarantined(), "id") == [4]
 
 
-def test_of_two_writers_at_once_only_the_later_one_commits(spark, tmp_path):
-    index = indexed(spark, tmp_path, [])
-    with pytest.raises(ConcurrentWriteError), index.store.batch() as batch:
-        index.add(batch, records(spark, [record(1, "first")]))
-        Index(spark, str(tmp_path)).append(records(spark, [record(2, "second")]))
-    assert column(index.search(MatchAll()), "id") == [2]
+def test_whole_records_are_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
 
+    @F.udf("string")
+    def costly(words):
+        reads.add(1)
+        return words
+
+    delivery = records(spark, [record(1, "a"), record(2, "b", 2), (3, "c", 0, "?")])
+    index = Index(spark, str(tmp_path), [text("text", stored=False)])
+    index.append(delivery.withColumn("text", costly("text")))
+    assert reads.value == 3 and bag(index.quarantined()) == bag([(3, "c", 0, "?")])
 
-def test_a_write_decided_on_an_older_state_is_refused(spark, tmp_path):
-    index = indexed(spark, tmp_path, [])
-    basis = index.store.state()
-    index.append(records(spark, [record(1, "meanwhile")]))
-    with pytest.raises(ConcurrentWriteError), index.store.batch(basis):
-        pytest.fail("the batch must not begin")
+
+def test_fields_can_be_added_without_touching_old_documents(spark, tmp_path):
+    old_producer = indexed(spark, tmp_path, [record(1, "a"), (9, "bad", 0, None)])
+    files, delivery = data_files(tmp_path), records(spark, [record(2, "a"), (8, "bad", 0, None)])
+    wider = delivery.withColumns({"lang": F.lit("en"), "title": F.lit("A title")})
+    Index(spark, str(tmp_path)).append(wider, new_fields=[keyword("lang"), text("title")])
+    old_producer.append(records(spark, [record(3, "a")]))
+
+    index, titled = Index(spark, str(tmp_path)), Term("title", "title")
+    assert files <= data_files(tmp_path)
+    assert column(index.search(titled), "id") == column(index.search(Term("lang", "en")), "id") == [2]
+    others = index.search(Boolean(must=[Term("text", "a")], must_not=[titled]))
+    assert bag(others) == bag((*record(key, "a"), None, None) for key in (1, 3))
+    assert bag(index.quarantined().select("id", "lang")) == bag([(9, None), (8, "en")])
+    assert compact(index) == [label(1)] and hour_stats(index, "title").first().empty_docs == 2
 
 
 def test_an_index_is_never_started_among_other_data(spark, tmp_path):
@@ -145,6 +158,8 @@ def test_mismatches_are_refused(spark, tmp_path):
         Index(spark, str(tmp_path), [keyword("text")])
     with pytest.raises(ValueError, match="columns"):
         index.append(rows.withColumn("id", F.lit("one")))
+    with pytest.raises(ValueError, match="columns"):
+        index.append(rows.withColumn("more", F.lit(1)))
     with pytest.raises(ValueError, match="timestamp"):
         index.append(rows.drop("timestamp"))
 

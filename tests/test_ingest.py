@@ -102,7 +102,7 @@ def test_each_closed_hour_is_indexed_once_despite_a_stop(spark, index, monkeypat
         patch.setattr(ingest, "_as_windows", stop)
         invoke(4)
     assert (invoke(4), invoke(4.9)) == (2, 0) and ids(index) == [0, 2, 3]
-    expected = [(0, 2, 1), (1, 2, 0), (2, 3, 1), (3, 3, 1)]
+    expected = [(0, 1, 1), (1, 1, 0), (2, 2, 1), (3, 2, 1)]
     assert bag(ingest.done_windows(index)) == bag(
         (at(h), at(h + 1), *rest) for h, *rest in expected
     )

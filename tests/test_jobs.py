@@ -1,6 +1,7 @@
 """Every job against its statement in SQL, or against the bounds that it promises."""
 
 import math
+import os
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -33,14 +34,20 @@ def fetch(sql, data_dir):
         return database.sql(sql).fetchall()
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, small_tables):
-    """Run the selected comparisons side by side; on such small tables each uses only one core."""
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def comparisons(request, spark):
+    """Run the selected comparisons side by side; on such small tables each uses only one core.
+
+    The odd tables have nulls, repeated rows and repeated keys.
+    """
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if request.param == "odd" and not os.path.isdir(tables):
+        pytest.skip("there are no odd tables")
     calls = [getattr(item, "callspec", None) for item in request.session.items]
     selected = [call.params["job"] for call in calls if call and "job" in call.params]
 
     def compare(job):
-        assert_matches_sql(job(spark, small_tables), STATEMENTS[job], small_tables)
+        assert_matches_sql(job(spark, tables), STATEMENTS[job], tables)
 
     pool = ThreadPoolExecutor(4)
     yield {job: pool.submit(compare, job) for job in selected}

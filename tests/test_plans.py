@@ -5,14 +5,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from hoursift import Boolean, Collection, Fuzzy, Phrase, Range, SpanNear, Term
+from hoursift import Boolean, Collection, Fuzzy, Index, Phrase, Range, SpanNear, Term, keyword
+from hoursift.jobs import matching
 from hoursift.jobs.tables import POSTS, QUERY_NODES, SAVED_SEARCHES
 from hoursift.operators import ranking
 from hoursift.operators.query_trees import tree_hits
 from hoursift.operators.saved_searches import SavedSearches
 from hoursift.operators.vocabulary import trending_terms
 from hoursift.sources import scratch
-from tests.building import indexed, record
+from tests.building import indexed, record, records
 from tests.conftest import settings
 
 STORM = Term("text", "storm")
@@ -45,6 +46,17 @@ def test_a_search_is_one_scan_that_tokenises_once(posts):
     assert "struct<post_id:bigint,text:string,timestamp:bigint,lang:string>" in plan(hits)
 
 
+@pytest.mark.parametrize("search", [matching.query_numeric_range, matching.query_numeric_set])
+def test_several_numeric_searches_reach_the_scan(spark, small_tables, search):
+    assert "PushedFilters: [Or(" in plan(search(spark, small_tables))
+
+
+def test_a_detailed_keyword_search_reaches_the_scan_of_an_index(spark, tmp_path):
+    index = Index(spark, str(tmp_path), [keyword("text")])
+    index.append(records(spark, [record(1, "storm")]))
+    assert "EqualTo(text,storm)" in plan(index.read().search(STORM, details=True))
+
+
 def test_an_index_is_searched_without_reading_text(spark, tmp_path):
     hits = indexed(spark, tmp_path, [record(1, "storm")]).search(STORM).select("id")
     assert shuffles(hits) == 0 and "regexp" not in plan(hits) and ",text:" not in plan(hits)

@@ -47,6 +47,16 @@ def test_postings_find_what_a_scan_finds_even_while_stale(spark, tmp_path, list_
     assert_same_hits()
 
 
+def test_a_rare_term_opens_only_the_shards_that_hold_it(spark, tmp_path, list_size):
+    index = indexed(spark, tmp_path, [*ROWS, record(77, "rare", 1)], max_docs=5)
+    postings.refresh_postings(index)
+    for shard in data_files(tmp_path / "docs"):
+        if 77 not in pq.read_table(shard)["id"].to_pylist():
+            shard.write_text("spoilt on purpose, so that reading it would fail")
+    hits = postings.search_postings(index, {"rare": Term("text", "rare")})
+    assert bag(hits) == bag([(*record(77, "rare", 1), "rare")])
+
+
 def test_a_refresh_touches_only_changed_hours(spark, tmp_path):
     index = indexed(spark, tmp_path, ROWS)
     assert postings.refresh_postings(index) == [label(0), label(1), label(2)]

@@ -11,6 +11,7 @@ from hoursift import (
     Collection,
     Constant,
     DisMax,
+    Exists,
     Fuzzy,
     MatchAll,
     Phrase,
@@ -22,7 +23,6 @@ from hoursift import (
 )
 from hoursift.operators import ranking
 from hoursift.operators.ordering import number_rows
-from hoursift.sources.files import Folder
 from tests.brute_force import bm25, idf, phrase_count, saturation
 from tests.building import (
     FIELDS,
@@ -111,6 +111,32 @@ def test_closer_and_more_frequent_matches_rank_first(spark):
         assert [hit.id for hit in hits.collect()] == [0, 1, 2, 3]
 
 
+def test_gaps_inside_nested_spans_lower_the_score(spark):
+    nested = SpanNear([SpanNear([A, B], slop=1), Term("text", "c")], slop=6, in_order=False)
+    scored = ranking.score_each(texts(spark, ["a x b c", "a b c x"]), {"nested": nested})
+    loose, tight = scored.orderBy("id").collect()
+    assert (loose.distance, tight.distance) == (1, 0) and loose.score < tight.score
+
+
+@pytest.mark.parametrize("per_hour", [False, True])
+def test_one_pass_over_the_texts_gives_the_same_scores(spark, per_hour):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = records(spark, [record(key, value, key % 2) for key, value in enumerate(TEXTS)])
+    optional = [A, Phrase("text", ["a", None, "b"]), Fuzzy("text", "harbor"), Exists("timestamp")]
+    query = Boolean(should=optional, must_not=[Term("text", "c")], min_should_match=2)
+    source = Collection(rows.mapInArrow(counted, rows.schema), FIELDS)
+    ranked = ranking.rank(ranking.score_in_one_pass(source, query, ["id"], per_hour), "id")
+    expected = scores(Collection(rows, FIELDS), query, per_hour=per_hour)
+    assert expected and dict(ranked.select("id", "score").collect()) == pytest.approx(expected)
+    assert reads.value == len(TEXTS)
+
+
 def test_scores_do_not_depend_on_shards_and_hours_can_stand_alone(spark, tmp_path):
     rows = [record(key, value, key % 2) for key, value in enumerate(TEXTS)]
     index = indexed(spark, tmp_path, rows, max_docs=7)
@@ -162,12 +188,14 @@ def test_an_export_survives_a_stop_and_is_written_once(spark, tied_hits, tmp_pat
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "create_text", stop)
+        patch.setattr(ranking, "with_numbers", stop)
         ranking.export_hits(tied_hits, A, "id", str(tmp_path), page_size=4)
     with pytest.raises(FileNotFoundError):
         ranking.read_export(spark, str(tmp_path))
 
-    export = ranking.export_hits(tied_hits, A, "id", str(tmp_path), page_size=4)
+    # The ranking was saved, so the source is not needed again.
+    export = ranking.export_hits(texts(spark, []), A, "id", str(tmp_path), page_size=4)
+    assert data_files(tmp_path) == data_files(tmp_path / "pages")
     assert bag(export.select("hit_rank", "page")) == bag((n + 1, n // 4 + 1) for n in range(11))
     assert bag(export.drop("score", "hit_rank", "page")) == bag(tied_hits.search(A))
 

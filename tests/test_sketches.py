@@ -30,13 +30,26 @@ def test_sketches_of_several_deliveries_add_up(spark, tmp_path):
     assert bag(sketches.estimate(start=label(2))) == bag([hours[1], days[1], ("all", 2, 2)])
 
 
-def test_filters_of_several_deliveries_narrow_a_search(spark, tmp_path):
+def test_filters_of_several_deliveries_add_up(spark, tmp_path):
     filters = summarised(TermFilters, spark, tmp_path / "filters")
     terms = table(spark, "term string", zip(["a", "a", "late", "c", "unlabelled", None]))
     expected = [("a", label(1)), ("late", label(1)), ("c", label(25))]
     assert bag(filters.possible_hours(terms)) == bag(expected)
+
+
+def test_only_hours_with_a_current_summary_are_ruled_out(spark, tmp_path):
     index = indexed(spark, tmp_path / "index", DELIVERIES[0])
-    assert column(filters.narrow(index, ["c", "absent"]).rows, "id") == [2]
+    filters = TermFilters(spark, str(tmp_path / "filters"))
+
+    def searched():
+        return column(filters.narrow(index, "text", ["c", "absent"]).rows, "id")
+
+    assert searched() == [1, 2, 3]
+    filters.refresh(index, "text")
+    assert searched() == [2]
+    index.append(records(spark, [record(6, "c", 2), record(7, "d", 3)]))
+    assert searched() == [2, 3, 6, 7]
+    assert filters.refresh(index, "text") == [label(2), label(3)] and searched() == [2, 3, 6]
 
 
 def test_frequent_terms_stand_out_of_a_huge_vocabulary(spark):

@@ -6,15 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hoursift import Collection, Index, MatchAll, Term
+from hoursift.jobs.streams_sql import STREAM_TERM_STATS
+from hoursift.jobs.tables import POSTS
 from hoursift.operators.ingest import rejected_lines
 from hoursift.operators.saved_searches import SavedSearches
 from hoursift.sources.lines import parse_json, read_lines
 from hoursift.streaming.alerts import Alerts
 from hoursift.streaming.indexing import stream_lines, stream_records
-from hoursift.streaming.sink import start_stream
+from hoursift.streaming.sink import MAX_BYTES_PER_TRIGGER, start_stream
 from hoursift.streaming.totals import HourlyHits, TermDictionary
 from tests.building import FIELDS, RECORD_SCHEMA, SEARCH_SCHEMA, at, label, record, records, table
-from tests.comparing import bag, column
+from tests.comparing import assert_matches_sql, bag, column
+from tests.conftest import settings
 
 
 class Landing:
@@ -99,6 +102,34 @@ def test_a_record_alerts_once_per_search(spark, landing, tmp_path):
     assert bag(alerts.read()) == bag([(1, 7), (1, 8), (1, 9), (2, 7)])
 
 
+def test_alerts_are_folded_and_a_late_edit_reads_only_its_own_range(spark, landing, tmp_path):
+    searches = SavedSearches(table(spark, SEARCH_SCHEMA, [(1, ["a"], *[None] * 5)]), "text")
+    alerts = Alerts(spark, str(tmp_path / "alerts"), "id", range_size=10, fold_every=2)
+
+    def deliver(*keys):
+        landing.drop(*(record(key, "a") for key in keys))
+        alerts.follow(landing.stream, searches).awaitTermination()
+
+    deliver(1, 11, 21)
+    (between,) = tmp_path.glob("alerts/alerts/key_range=1/*/*.parquet")
+    content = between.read_bytes()
+    between.write_text("spoilt on purpose, so that reading it would fail")
+    deliver(1, 22)
+    deliver(21, 23)
+    between.write_bytes(content)
+    assert column(alerts.read(), "id") == [1, 11, 21, 22, 23] and len(alerts.store.parts("alerts")) == 3
+
+
+def test_a_backlog_is_taken_in_several_micro_batches(spark, small_tables, tmp_path):
+    POSTS.read(spark, small_tables).repartition(3).write.parquet(str(tmp_path / "posts.parquet"))
+    dictionary = TermDictionary(spark, str(tmp_path / "terms"))
+    with settings(spark, {MAX_BYTES_PER_TRIGGER: "1"}):
+        stream = POSTS.collection(spark, str(tmp_path), streaming=True)
+    dictionary.follow(stream, "text").awaitTermination()
+    assert len(dictionary.store.parts("totals")) == 3
+    assert_matches_sql(dictionary.read(), STREAM_TERM_STATS, small_tables)
+
+
 def test_late_hits_count_in_their_own_hour(spark, landing, tmp_path):
     counts = HourlyHits(spark, str(tmp_path / "counts"), "id")
     deliveries = [

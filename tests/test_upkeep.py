@@ -6,15 +6,17 @@ from itertools import permutations
 import pyarrow.parquet as pq
 import pytest
 
-from hoursift import UNCAPPED, Index, MatchAll, Term, keyword
+from hoursift import UNCAPPED, Index, Term, keyword
 from hoursift.operators import upkeep
-from hoursift.operators.postings import refresh_postings
-from hoursift.sources.store import Store
+from hoursift.sources.journal import Journal
 from tests.building import (
     FIELDS,
     RECORD_SCHEMA,
     at,
     data_files,
+    everything,
+    fail_after_adding,
+    hour_files,
     indexed,
     label,
     record,
@@ -24,20 +26,6 @@ from tests.building import (
 from tests.comparing import bag, column
 
 
-def everything(index):
-    return bag(index.search(MatchAll()))
-
-
-def hour_files(path, hour):
-    return data_files(path / "docs" / f"date={label(hour)}")
-
-
-def fail_after_adding(index, rows):
-    with pytest.raises(OSError), index.store.batch() as batch:
-        index.add(batch, records(index.spark, rows))
-        raise OSError("stopped")
-
-
 @pytest.mark.parametrize("task_bytes", [1, 1 << 30])
 def test_compaction_leaves_the_fewest_shards_and_all_rows(spark, tmp_path, task_bytes):
     index = indexed(spark, tmp_path, [record(0, "quiet", 2)], max_docs=5)
@@ -64,7 +52,7 @@ def test_compaction_without_a_cap_goes_by_bytes(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step", "shards"), [(Index, "write", [1, 1, 1]), (Store, "_record", [1, 2])]
+    ("owner", "step", "shards"), [(Index, "write", [1, 1, 1]), (Journal, "change", [1, 2])]
 )
 def test_a_stop_just_before_or_after_the_commit_loses_nothing(
     spark, tmp_path, monkeypatch, owner, step, shards
@@ -74,9 +62,10 @@ def test_a_stop_just_before_or_after_the_commit_loses_nothing(
     before, take_step = everything(index), getattr(owner, step)
 
     def stop_once_written(*arguments, **options):
-        take_step(*arguments, **options)
+        result = take_step(*arguments, **options)
         if len(hour_files(tmp_path, 1)) == 3:
             raise OSError("stopped")
+        return result
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(owner, step, stop_once_written)
@@ -87,23 +76,6 @@ def test_a_stop_just_before_or_after_the_commit_loses_nothing(
     assert everything(reopened) == before and column(upkeep.shard_stats(reopened), "docs") == [1, 2]
 
 
-def test_files_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
-    earlier = indexed(spark, tmp_path, [record(1, "private"), record(2, "b"), record(3, "c", 2)])
-    fail_after_adding(earlier, [record(4, "private", 3)])
-    files, index = data_files(tmp_path), Index(spark, str(tmp_path))
-    assert index.store.retired_folders() == []
-
-    upkeep.erase(index, Term("text", "private"))
-    assert column(index.search(MatchAll()), "id") == [2, 3] and files <= data_files(tmp_path)
-    for folder in index.store.retired_folders():
-        shutil.rmtree(folder)
-    assert not any("private" in str(pq.read_table(f).to_pylist()) for f in data_files(tmp_path))
-
-    index.append(records(spark, [record(5, "e")]))
-    assert column(index.search(MatchAll()), "id") == [2, 3, 5]
-    assert not any(index.store.state().oldest_live.values())
-
-
 def test_replacing_hours_can_be_repeated(spark, tmp_path):
     index = indexed(spark, tmp_path, [record(hour, "old", hour) for hour in (0, 1, 2, 4)])
     untouched = hour_files(tmp_path, 0) | hour_files(tmp_path, 4)
@@ -156,24 +128,6 @@ def test_merging_keeps_the_newest_version_in_any_order(spark, tmp_path, deliveri
     assert merge(deliveries[0]) == [] and data_files(tmp_path) == files
 
 
-def test_erased_records_leave_no_trace_in_any_file(spark, tmp_path):
-    kept = [record(2, "public"), record(3, None), record(5, "public", 3)]
-    doomed = [record(1, "private"), record(1, "private"), record(4, "a private note", 2)]
-    index = indexed(spark, tmp_path, kept + doomed)
-    refresh_postings(index)
-    fail_after_adding(index, [record(6, "private", 4)])
-    untouched = hour_files(tmp_path, 3)
-
-    report = upkeep.erase(index, Term("text", "private"))
-    assert dict(report.collect()) == {label(1): 2, label(2): 1, label(3): 0}
-    assert everything(index) == bag(kept) and hour_files(tmp_path, 3) == untouched
-    assert not any("private" in str(pq.read_table(f).to_pylist()) for f in data_files(tmp_path))
-
-    files = data_files(tmp_path)
-    assert column(upkeep.erase(index, Term("text", "private")), "erased") == [0, 0]
-    assert data_files(tmp_path) == files
-
-
 def test_a_rebuild_refiles_by_timestamp(spark, tmp_path):
     rows = [
         record(1, "a B"),
