@@ -8,187 +8,12 @@ operator is one built-in Spark SQL expression.
 
 from __future__ import annotations
 
-import string
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursift.functions.logic import evaluated_once
 from hoursift.llm.feistel import permute
-
-# Takes digits and their bases, and gives other digits.
-Cipher = Callable[[Column, Column], Column]
-
-_DIGIT, _ALPHANUMERIC = "[0-9]", "[0-9A-Za-z]"
-# A number is not part of a word, nor of a longer number with dots or dashes.
-_START, _END = r"(?<!\w)(?<!\d[.-])", r"(?!\w)(?![.-]\d)"
-
-# The years 1900 to 2099 have 17 * 4297 days.
-_FIRST_DAY, _DAY_BASES = "1900-01-01", [17, 4297]
-
-
-def _matches(value: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(value, F.lit(pattern), 0)
-
-
-def _refill(value: Column, pattern: str, parts: Column) -> Column:
-    """A string with the matches of a pattern replaced, in order, by ``parts``."""
-    pieces = F.zip_with(F.split(value, pattern), parts, lambda gap, new: F.concat_ws("", gap, new))
-    return F.concat_ws("", pieces)
-
-
-def _with_digits(value: Column, digits: Column) -> Column:
-    return _refill(value, _DIGIT, _matches(digits, _DIGIT))
-
-
-def _bare_digits(value: Column) -> Column:
-    return F.regexp_replace(value, r"\D", "")
-
-
-def _permute_characters(value: Column, cipher: Cipher) -> Column:
-    """Digits become digits, and ASCII letters become letters of the same case."""
-
-    def zero(character: Column) -> Column:
-        letter = F.when(character >= "a", ord("a")).when(character >= "A", ord("A"))
-        return letter.otherwise(ord("0"))
-
-    characters = _matches(value, _ALPHANUMERIC)
-    digits = F.transform(characters, lambda each: F.ascii(each) - zero(each))
-    bases = F.transform(characters, lambda each: F.when(each >= "A", 26).otherwise(10))
-    moved = F.zip_with(characters, cipher(digits, bases), lambda old, new: F.char(zero(old) + new))
-    return _refill(value, _ALPHANUMERIC, moved)
-
-
-def _email(value: Column, cipher: Cipher) -> Column:
-    """Everything but the top-level domain changes, since a domain can name a person too."""
-    top_level = F.substring_index(value, ".", -1)
-    rest = F.left(value, F.length(value) - F.length(top_level))
-    return F.concat(_permute_characters(rest, cipher), top_level)
-
-
-def _luhn_digit(body: Column) -> Column:
-    def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, digit * 2 % 10 + (digit >= 5).cast("int")).otherwise(digit)
-
-    terms = F.transform(_matches(F.reverse(body), _DIGIT).cast("array<int>"), weighted)
-    return F.pmod(-F.aggregate(terms, F.lit(0), lambda total, term: total + term), 10).cast("string")
-
-
-def _card(value: Column, cipher: Cipher) -> Column:
-    """The first digit stays, and the check digit is made right again."""
-    digits = _bare_digits(value)
-    body = F.left(digits, F.length(digits) - 1)
-    moved = F.concat(F.substring(body, 1, 1), _permute_characters(F.substr(body, F.lit(2)), cipher))
-    number = evaluated_once(moved, lambda new: F.concat(new, _luhn_digit(new)))
-    return F.when(digits.endswith(_luhn_digit(body)), _with_digits(value, number))
-
-
-def _iban_check(country: Column, account: Column) -> Column:
-    def shifted_in(rest: Column, character: Column) -> Column:
-        number = F.position(character, F.lit(string.digits + string.ascii_uppercase)) - 1
-        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
-
-    characters = _matches(F.concat(account, country, F.lit("00")), _ALPHANUMERIC)
-    return F.format_string("%02d", 98 - F.aggregate(characters, F.lit(0), shifted_in))
-
-
-def _iban(value: Column, cipher: Cipher) -> Column:
-    """The country stays, and the check digits are made right again."""
-    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
-    moved = _permute_characters(account, cipher)
-    number = evaluated_once(moved, lambda new: F.concat(country, _iban_check(country, new), new))
-    return F.when(F.substring(value, 3, 2) == _iban_check(country, account), number)
-
-
-def _ipv4(value: Column, cipher: Cipher) -> Column:
-    octets = F.split(value, r"\.").cast("array<int>")
-    moved = cipher(octets, F.lit([256] * 4)).cast("array<string>")
-    return F.when(F.array_max(octets) < 256, F.concat_ws(".", moved))
-
-
-def _social_security(value: Column, cipher: Cipher) -> Column:
-    """No part is zero, and the area is below 900 and not 666."""
-    area, group, serial = (F.split(value, "-")[at].cast("int") for at in range(3))
-    is_valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    ranks = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
-
-    def written(new: Column) -> Column:
-        area = new[0] + 1 + (new[0] >= 665).cast("int")
-        return F.format_string("%03d-%02d-%04d", area, new[1] + 1, new[2] + 1)
-
-    return F.when(is_valid, evaluated_once(cipher(ranks, F.lit([898, 99, 9999])), written))
-
-
-def _phone(value: Column, cipher: Cipher) -> Column:
-    """North American area and exchange codes stay above 199. Elsewhere, two leading digits stay."""
-    digits = _bare_digits(value)
-    area, exchange, line = (
-        F.substring(digits, start, length).cast("int")
-        for start, length in ((-10, 3), (-7, 3), (-4, 4))
-    )
-
-    def written(new: Column) -> Column:
-        country = F.left(digits, F.length(digits) - 10)
-        return F.format_string("%s%d%d%04d", country, new[0] + 200, new[1] + 200, new[2])
-
-    ranks = F.array(area - 200, exchange - 200, line)
-    american = evaluated_once(cipher(ranks, F.lit([800, 800, 10_000])), written)
-    moved = _permute_characters(F.substr(digits, F.lit(3)), cipher)
-    is_american = F.regexp_replace(value, r"[^+\d]", "").rlike(r"^(\+?1)?([2-9]\d\d){2}\d{4}$")
-    number = F.when(is_american, american).when(
-        value.startswith("+"), F.concat(F.substring(digits, 1, 2), moved)
-    )
-    return evaluated_once(number, lambda new: F.when(new.isNotNull(), _with_digits(value, new)))
-
-
-def _date(value: Column, cipher: Cipher) -> Column:
-    """A real day of the years 1900 to 2099, written yyyy-MM-dd, dd.MM.yyyy or MM/dd/yyyy."""
-    iso = F.regexp_replace(value, r"(..)\.(..)\.(....)", "$3-$2-$1")
-    iso = F.regexp_replace(iso, "(..)/(..)/(....)", "$3-$1-$2")
-    first, (blocks, block) = F.lit(_FIRST_DAY).cast("date"), _DAY_BASES
-    number = F.date_diff(iso.try_cast("date"), first)
-    layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1")
-
-    def written(new: Column) -> Column:
-        day = F.date_add(first, (new[0] * block + new[1]).cast("int")).cast("string")
-        return F.regexp_replace(day, F.lit("(....)-(..)-(..)"), layout.otherwise("$0"))
-
-    moved = cipher(F.array(F.floor(number / block), number % block), F.lit(_DAY_BASES))
-    return F.when(number.between(0, blocks * block - 1), evaluated_once(moved, written))
-
-
-class _Format(NamedTuple):
-    """How to find a kind of value, and its pseudonym, which is null if it proves invalid."""
-
-    kind: str
-    pattern: str
-    pseudonym: Callable[[Column, Cipher], Column]
-
-
-_MAILBOX = r"[\p{L}\w.%+-]"
-_OCTET = r"(?:0|[1-9]\d{0,2})"
-_EMAIL = _Format("email", _MAILBOX + r"++@(?:[\p{L}\d-]++\.){1,8}\p{L}{2,}+", _email)
-_NUMBERS = (
-    _Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    _Format(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
-        _iban,
-    ),
-    _Format("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
-    _Format("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
-    _Format("date", r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
-    _Format(
-        "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
-        _phone,
-    ),
-)
-_ANY_NUMBER = "|".join(each.pattern for each in _NUMBERS)
-# The date of a timestamp ends at its "T".
-_CANDIDATE = rf"(?<!{_MAILBOX}){_EMAIL.pattern}|{_START}(?:{_ANY_NUMBER})(?:{_END}|(?=T\d\d:))"
+from hoursift.llm.personal_formats import CANDIDATE, FORMATS, Format, matches, refill
 
 
 def pseudonymised(text: Column, key: str, inverse: bool = False) -> Column:
@@ -204,23 +29,29 @@ def pseudonymised(text: Column, key: str, inverse: bool = False) -> Column:
         raise ValueError("pseudonyms need a key")
 
     def replacement(value: Column) -> Column:
-        def as_format(each: _Format) -> Column:
-            def cipher(digits: Column, bases: Column) -> Column:
-                return permute(digits, bases, F.lit(f"{each.kind}:{key}"), inverse)
+        def number_as(place: int, each: Format) -> Column:
+            numbered = each.number(value).withField("format", F.lit(place))
+            return F.when(value.rlike(f"^(?:{each.pattern})$"), numbered)
+
+        def permuted(numbered: Column) -> Column:
+            def written(digits: Column) -> Column:
+                ways = (each.write(value, digits) for each in FORMATS)
+                return F.elt(numbered["format"] + 1, *ways)
 
-            new = each.pseudonym(value, cipher).alias("new")
-            described = F.struct(F.lit(each.kind).alias("kind"), value.alias("old"), new)
-            return F.when(value.rlike(f"^(?:{each.pattern})$"), described)
+            kind = F.lit([each.kind for each in FORMATS])[numbered["format"]]
+            own_key = F.concat_ws(":", kind, F.lit(key))
+            digits = permute(numbered["digits"], numbered["bases"], own_key, inverse)
+            changed = F.struct(kind.alias("kind"), evaluated_once(digits, written).alias("new"))
+            same = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("new"))
+            return F.when(numbered.isNull(), same).otherwise(changed)
 
-        return F.coalesce(*map(as_format, (_EMAIL, *_NUMBERS)))
+        return evaluated_once(F.coalesce(*map(number_as, range(len(FORMATS)), FORMATS)), permuted)
 
     def rewritten(found: Column) -> Column:
-        parts = F.transform(found, lambda each: F.coalesce(each["new"], each["old"]))
-        kinds = F.filter(found, lambda each: each["new"].isNotNull())["kind"]
-        new_text = F.when(F.size(found) > 0, _refill(text, _CANDIDATE, parts)).otherwise(text)
-        return F.struct(new_text.alias("text"), kinds.alias("kinds"))
+        new_text = F.when(F.size(found) > 0, refill(text, CANDIDATE, found["new"])).otherwise(text)
+        return F.struct(new_text.alias("text"), F.array_compact(found["kind"]).alias("kinds"))
 
-    candidates = F.when(text.rlike("[0-9@]"), _matches(text, _CANDIDATE)).otherwise(F.array())
+    candidates = F.when(text.rlike("[0-9@]"), matches(text, CANDIDATE)).otherwise(F.array())
     return evaluated_once(F.transform(candidates, replacement), rewritten)
 
 

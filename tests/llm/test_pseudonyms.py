@@ -32,6 +32,8 @@ VALUES = {
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+1 (100) 555-0143": "phone",
+    "198.51.100.1": "ipv4",
 }
 HARMLESS = (
     "4111111111111112, 300.1.1.1, 1.2.3.4.5, 2023-02-29, 1850-01-01, 666-12-3456, 123-456-7890,"
@@ -65,7 +67,8 @@ def test_values_change_within_their_format_and_stay_linked(spark):
         assert results[old].kinds == [kind] and new[old] != old
         if kind != "ipv4":
             assert re.sub(r"\w", "x", new[old]) == re.sub(r"\w", "x", old)
-    mail, shouted, card, spaced, _, iban, grouped, ip, _, iso, dotted, slashed, *phones = new.values()
+    mail, shouted, card, spaced, _, iban, grouped, ip, _, *others = new.values()
+    iso, dotted, slashed, *phones = others
 
     assert mail.lower() == shouted.lower() and mail.endswith(".com")
     doubled = (sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(card))
