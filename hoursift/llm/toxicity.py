@@ -29,14 +29,14 @@ from hoursift.llm.word_features import Spelling, choose_vocabulary, normalised_w
 from hoursift.operators.ordering import top_per_group
 from hoursift.sources.scratch import stage
 
-WINDOW, STRIDE = 64, 48
+WINDOW, STRIDE = 128, 104
 
 _SLICE_BYTES = 4 << 20
 _WINDOWS_AT_ONCE = 512
 
 
 class Training(NamedTuple):
-    """The bounds of the sample, for each of the two labels, and the size and schedule of the fit."""
+    """The bounds of the sample for each label, and the size and schedule of the fit."""
 
     most_rows: int = 4000
     most_bytes: int = 8 << 20
@@ -46,7 +46,7 @@ class Training(NamedTuple):
     hidden: int = 12
     passes: int = 3
     steps_per_pass: int = 60
-    batch: int = 96
+    batch: int = 48
     rate: float = 0.01
     seed: int = 0
 
