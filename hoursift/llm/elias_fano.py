@@ -38,7 +38,8 @@ class EliasFano:
         # A zero stands before each bucket of equal high bits, and an empty bucket comes last.
         high = np.zeros(count + (top >> width) + 3, bool)
         high[(values >> width) + np.arange(1, count + 1)] = True
-        return np.array([count, width, len(low)], "<i8").tobytes() + low + np.packbits(high).tobytes()
+        header = np.array([count, width, len(low)], "<i8")
+        return header.tobytes() + low + np.packbits(high).tobytes()
 
     def __len__(self) -> int:
         return self._count

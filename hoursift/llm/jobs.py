@@ -139,8 +139,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.concat_ws(",", written)
+        each = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.concat_ws(",", each)
 
     by_rules = F.filter("spans", lambda span: span["kind"] != secret_scan.LEARNED)
     return secret_scan.scan_secrets(docs, formats).select(

@@ -189,8 +189,8 @@ def _build_shards(texts: DataFrame, parts: dict[str, bytes], uri: str) -> None:
     nothing = pack([np.zeros(0, np.int64)] * len(Trigrams._fields))
     every_shard = spark.range(vocabulary().shards).select("id", "id", F.lit(nothing))
     packets = texts.mapInArrow(count, _PACKETS).union(every_shard)
-    built = packets.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, "shard long")
-    built.write.format("noop").mode("append").save()
+    by_shard = packets.repartition("shard").sortWithinPartitions("shard")
+    by_shard.mapInArrow(build, "shard long").write.format("noop").mode("append").save()
 
 
 def _merged(parts: Iterable[Trigrams], first_rare: int) -> Trigrams:
@@ -259,7 +259,8 @@ def _replies(trie: Trie, shard: int, asked: dict[int, Trigrams], first_rare: int
         units = np.rint(np.bincount(rows.value, terms[start:end]) / _SCORE_UNIT).astype(np.int64)
         text, is_rare = np.flatnonzero(units), rows.v >= first_rare
         sums = [np.diff(text, prepend=0), np.abs(units[text]), units[text] > 0]
-        replies.append((shard, number, pack([*sums, rows.value[is_rare], counts[start:end][is_rare]])))
+        rare_words = [rows.value[is_rare], counts[start:end][is_rare]]
+        replies.append((shard, number, pack([*sums, *rare_words])))
     return _as_batch(replies)
 
 

@@ -43,7 +43,7 @@ def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def source_targets(
     sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 2
 ) -> DataFrame:
-    """Each ``source`` with its ``source_size`` and its ``target``, a part of ``share`` of all words.
+    """Each ``source`` with its ``source_size`` and ``target``, a part of ``share`` of all words.
 
     ``weights`` has one row with ``source`` and ``weight`` for each source; null is a source too,
     and one without a weight gets nothing. A target stops at ``max_copies`` times its source, and

@@ -140,23 +140,27 @@ class NearDuplicates:
         tiles = placed.select(F.col("home").alias("tile"), present).distinct()
         return placed, tiles.withColumn("class", F.col("node"))
 
-    def _all_tiles(self, groups: DataFrame) -> DataFrame:
-        """Tiles in which every two nodes of a group meet, unless both are in its largest class.
-
-        The other classes fill the first ``rest`` blocks. A tile is one of those and any later one.
-        """
+    def _shapes(self, groups: DataFrame) -> DataFrame:
+        """Each group's ``largest`` class, with the blocks for that ``core`` and the ``rest``."""
         classes = groups.groupBy("anchor", "class").agg(F.sum("room").alias("room"))
-        shapes = classes.groupBy("anchor").agg(
+        return classes.groupBy("anchor").agg(
             F.max_by("class", "room").alias("largest"),
             self._blocks(F.max("room")).alias("core"),
             self._blocks(F.sum("room") - F.max("room")).alias("rest"),
         )
+
+    def _all_tiles(self, groups: DataFrame) -> DataFrame:
+        """Tiles in which every two nodes of a group meet, unless both are in its largest class.
+
+        The other classes fill the first ``rest`` blocks. A tile is one of those and any later one.
+        """
+        shapes = stage(self._shapes(groups).where("rest > 0"), "group-shapes").rows
         in_core, rest, draw = F.col("class") == F.col("largest"), F.col("rest"), F.hash("node")
         own = F.when(in_core, rest + F.pmod(draw, "core")).otherwise(F.pmod(draw, rest))
         partners = F.when(in_core, rest).otherwise(rest + F.col("core"))
         tile = F.struct("anchor", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
         return (
-            groups.join(stage(shapes.where("rest > 0"), "group-shapes").rows, "anchor")
+            groups.join(shapes, "anchor")
             .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
             .where(F.col("other") != own)
             .select(tile, "node", "class")
@@ -184,14 +188,12 @@ class NearDuplicates:
 
         Two bags overlap in no more than the shingles that are not one's own, so no link is lost.
         """
-        classes = groups.groupBy("anchor", "class").agg(F.sum("room").alias("room"))
-        rooms = classes.groupBy("anchor").agg(F.sum("room").alias("all"), F.max("room").alias("core"))
-        is_crowded = self._blocks(F.col("all") - F.col("core")) > _FEW_BLOCKS
-        crowded = stage(rooms.where(is_crowded), "crowded-groups", weight=F.col("all"))
+        crowded = self._shapes(groups).where(F.col("rest") > _FEW_BLOCKS)
+        crowded = stage(crowded, "crowded-groups", weight=F.col("core") + F.col("rest"))
         if not crowded.count:
             return groups
         crowd = groups.join(crowded.rows, "anchor", "left_semi").join(texts, "node")
-        own = _own_shares(crowd, self.width, parts=crowded.count // self.block_nodes)
+        own = _own_shares(crowd, self.width, parts=crowded.count)
         loners = own.where(F.col("share") > 1 - self.threshold + 1e-6)
         return stage(groups.join(loners, "member", "left_anti"), "groups").rows
 

@@ -50,7 +50,7 @@ def to_gaps(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def from_gaps(major_gaps: np.ndarray, minor_gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``to_gaps``. A running sum may wrap around; its differences are still right."""
+    """The inverse of ``to_gaps``. A running sum may wrap around; its differences stay right."""
     major, sums = np.cumsum(major_gaps), np.cumsum(minor_gaps)
     runs = run_offsets(major)
     return major, sums - np.repeat((sums - minor_gaps)[runs[:-1]], np.diff(runs))

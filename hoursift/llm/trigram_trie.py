@@ -6,10 +6,10 @@ Peto, 1995)::
     P(w | v)   = (c(v w)   + m(v)   * P(w))     / (c(v)   + m(v))
     P(w | u v) = (c(u v w) + m(u v) * P(w | v)) / (c(u v) + m(u v))
 
-The trie runs from ``v`` to ``w`` to ``u``. The backoff weight ``m / (c + m)`` of a context is charged
-one token early, where that context is the bigram just read (Heafield, Koehn and Lavie, 2012). So a
-token needs only one path in one shard, and a common word can be spread over many shards by its
-successors without changing any probability.
+The trie runs from ``v`` to ``w`` to ``u``. The backoff weight ``m / (c + m)`` of a context is
+charged one token early, where that context is the bigram just read (Heafield, Koehn and Lavie,
+2012). So a token needs only one path in one shard, and a common word can be spread over many shards
+by its successors without changing any probability.
 """
 
 from __future__ import annotations

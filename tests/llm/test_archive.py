@@ -82,7 +82,8 @@ def test_equal_pages_revisit_the_first(spark, tmp_path):
         (4, "c", None): None,
         (5, "d", ""): None,
     }
-    archive, schema = Archive(spark, str(tmp_path / "store")), "page_id long, url string, html string"
+    archive = Archive(spark, str(tmp_path / "store"))
+    schema = "page_id long, url string, html string"
     archive.add_pages(table(spark, schema, []), jobs.CAPTURE_DATE)
     assert archive.records().isEmpty()
     rows = table(spark, schema, [*pages] * 2).selectExpr("*", "1 AS payload", "2 AS address")
@@ -92,7 +93,8 @@ def test_equal_pages_revisit_the_first(spark, tmp_path):
     def expected(html, refers_to):
         payload = (html or "").encode()
         digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        return ("revisit", refers_to, digest, b"") if refers_to else ("response", None, digest, payload)
+        kind, own = ("revisit", b"") if refers_to else ("response", payload)
+        return kind, refers_to, digest, own
 
     fields = map(header, ("WARC-Type", "WARC-Refers-To", "WARC-Payload-Digest"))
     found = read_warc(spark, str(tmp_path / "out")).select(*fields, "payload")

@@ -28,7 +28,8 @@ def test_a_sequence_gives_back_its_values_and_their_successors(values, others):
     at, is_equal = sequence.successor(targets)
     assert np.array_equal(at, np.searchsorted(values, targets))
     assert np.array_equal(is_equal, np.isin(targets, values))
-    assert all(map(np.array_equal, packing.unpack(packing.pack([values, others])), [values, others]))
+    columns = [values, others]
+    assert all(map(np.array_equal, packing.unpack(packing.pack(columns)), columns))
 
 
 def test_a_child_is_found_only_under_its_own_parent():
@@ -73,7 +74,7 @@ class PlainModel:
     def assert_scores(self, text, n_tokens, n_known, unigram_score, score):
         padded, counts = [END, END, *tokens(text)], [self.grams[word,] for word in tokens(text)]
         assert (n_tokens, n_known) == (len(counts), np.count_nonzero(counts))
-        assert unigram_score == pytest.approx(sum(math.log10((n + 0.1) / self.total) for n in counts))
+        assert unigram_score == pytest.approx(np.log10(np.add(counts, 0.1) / self.total).sum())
         exact = sum(map(math.log10, map(self.probability, padded, padded[1:], padded[2:])))
         assert score == pytest.approx(exact, abs=0.02 * n_tokens**0.5 + 0.002 * n_tokens)
 

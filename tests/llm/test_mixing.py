@@ -55,7 +55,8 @@ def test_sources_meet_their_targets_the_same_way_every_time(spark):
 
     mixed = mixing.apply_mix(corpus(spark, ROWS), plan)
     assert mixed.dtypes == corpus(spark, []).dtypes
-    assert bag(mixed.select("doc_id")) == bag((row.doc_id,) for row in rows for _ in range(row.copies))
+    copies = [(row.doc_id,) for row in rows for _ in range(row.copies)]
+    assert bag(mixed.select("doc_id")) == bag(copies)
 
 
 @pytest.mark.parametrize("tilt", [0, 0.5, 1])

@@ -40,7 +40,8 @@ def edited(chance, words, edits):
 
 
 @pytest.mark.parametrize(
-    "pair", [("a " * 10, "a " * 7), ("a " * 300 + "b c", "a " * 90 + "b b d"), ("a b", "c"), ("a", "A")]
+    "pair",
+    [("a " * 10, "a " * 7), ("a " * 300 + "b c", "a " * 90 + "b b d"), ("a b", "c"), ("a", "A")],
 )
 def test_signatures_estimate_the_weighted_index_without_bias(pair):
     bags = shingle_bags(pa.array(pair), 1)

@@ -65,9 +65,10 @@ def test_bare_credentials_are_found_by_their_format(spark):
     labelled = [f"api_key = {made_up_key(chance)}" for _ in range(100)]
     ordinary = [f"{chance.choice(names)}-v{number} {chance.choice(names)}" for number in range(600)]
     bare = [f"use {made_up_key(chance)} here" for _ in range(10)]
-    formats = learn_formats(labelled_by_rules(documents(spark, enumerate(labelled + ordinary[::2]))))
+    seen = documents(spark, enumerate(labelled + ordinary[::2]))
+    unseen = documents(spark, enumerate(bare + ordinary[1::2]))
 
-    found = dict(scan_secrets(documents(spark, enumerate(bare + ordinary[1::2])), formats).collect())
+    found = dict(scan_secrets(unseen, learn_formats(labelled_by_rules(seen))).collect())
     assert {key: [span[:4] for span in spans] for key, spans in found.items() if spans} == {
         key: [("learned", 4, 32, "assign")] for key in range(10)
     }

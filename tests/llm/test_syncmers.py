@@ -48,7 +48,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
 
 def test_a_moved_passage_is_located_in_both_texts(spark):
     docs = documents(spark, [*ODD_ROWS, (1, f"{FIRST} {SECOND}"), (2, f"x {SECOND} {THIRD}")])
-    pairs = table(spark, "doc_id long, other_id long", [(1, 2), (1, 2), (1, 9001), (None, 1), (2, 7)])
+    asked = [(1, 2), (1, 2), (1, 9001), (None, 1), (2, 7)]
+    pairs = table(spark, "doc_id long, other_id long", asked)
     (passage,) = Syncmers().shared_passages(docs, pairs).collect()
     assert passage[:2] == (1, 2) and passage.start - passage.other_start == 599
     assert 600 <= passage.start < 606 and 590 <= passage.words <= 600

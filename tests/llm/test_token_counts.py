@@ -51,6 +51,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
 
 
 def test_the_job_flags_long_documents(spark, small_tables):
-    count, rows = counter(jobs.TOKENIZER_FILE), sample_rows(small_tables, "documents", "doc_id", "text")
+    count = counter(jobs.TOKENIZER_FILE)
+    rows = sample_rows(small_tables, "documents", "doc_id", "text")
     expected = [(key, len(text.encode()), count(text), count(text) > 1024) for key, text in rows]
     assert bag(jobs.document_tokens(spark, small_tables)) == bag(expected)

@@ -36,16 +36,17 @@ def test_new_forms_of_an_insult_are_found_anywhere_in_a_long_text(spark):
         mixed = prose(chance, words) + [f"Grumblox{ending}!" for ending in endings]
         return " ".join(chance.sample(mixed, len(mixed)))
 
-    rows = [(key, text(100, chance.sample("abcdef", 3) if key % 4 == 0 else ())) for key in range(300)]
+    rows = [(key, text(100, chance.sample("abcdef", 0 if key % 4 else 3))) for key in range(300)]
     labels = [*((key, int(key % 4 == 0)) for key, _ in rows), (9001, 1), (9004, None), (None, 1)]
     model = toxicity.fit(documents(spark, rows + ODD_ROWS), table(spark, LABELS, labels * 2))
 
     rude, long = text(30, "xyz"), text(20_000)
     clean = [*ODD_ROWS, (1, long)]
-    docs = documents(spark, [*clean, (2, rude), (3, f"{long} {rude}"), (4, f"{long} {rude} {long}")])
+    toxic = [(2, rude), (3, f"{long} {rude}"), (4, f"{long} {rude} {long}")]
+    docs = documents(spark, clean + toxic)
     assert bag(model.drop_toxic(docs)) == bag(documents(spark, clean))
     scores = model.score(docs).collect()
-    assert len(scores) == len(clean) + 3 and dict(scores)[9001] == dict(scores)[9003] == 0
+    assert len(scores) == len(clean + toxic) and dict(scores)[9001] == dict(scores)[9003] == 0
 
 
 def test_without_both_labels_nothing_is_rejected(spark):
