@@ -29,7 +29,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a short one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a short one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
