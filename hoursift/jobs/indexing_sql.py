@@ -101,7 +101,8 @@ FROM {DATED_LOGS} WHERE len(matched_terms) > 0
 
 INDEX_ADD_FIELDS = f"""
 WITH stored AS (
-    SELECT post_id, date, CASE WHEN later THEN lang END AS lang, CASE WHEN later THEN tags END AS tags
+    SELECT post_id, date, CASE WHEN later THEN lang END AS lang,
+           CASE WHEN later THEN tags END AS tags
     FROM (SELECT *, received_ms >= {instant("2024-03-10 14:30")} AS later FROM {DATED_POSTS})
     WHERE list_contains(tok, 'storm')
 )

@@ -29,8 +29,8 @@ class Table:
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as a stream. A glob lets the file source take a single file as well."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes(spark))
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+        return reader.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
     def collection(self, spark: SparkSession, data_dir: str, streaming: bool = False) -> Collection:
         """The rows, ready to search."""

@@ -86,8 +86,8 @@ def index_expire_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         report.where("docs > 0").select("date", F.lit(number).alias("expired_by"))
         for number, report in enumerate(reports, start=1)
     )
-    hours = before.join(dropped, "date", "left").join(_hour_sizes(index, "docs_left"), "date", "left")
-    return hours.fillna(0, "docs_left")
+    after = _hour_sizes(index, "docs_left")
+    return before.join(dropped, "date", "left").join(after, "date", "left").fillna(0, "docs_left")
 
 
 def _hour_sizes(index: Index, name: str) -> DataFrame:

@@ -35,7 +35,8 @@ WHERE true_hour IS NOT NULL GROUP BY true_hour
 
 INDEX_EXPIRE_HOURS = f"""
 SELECT date, count(*) AS docs,
-       CASE WHEN date <= '2024-03-09-13' THEN 1 WHEN date <= '2024-03-10-14' THEN 2 END AS expired_by,
+       CASE WHEN date <= '2024-03-09-13' THEN 1
+            WHEN date <= '2024-03-10-14' THEN 2 END AS expired_by,
        count(*) FILTER (date > '2024-03-10-14') AS docs_left
 FROM {DATED_POSTS} GROUP BY date
 """

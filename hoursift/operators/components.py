@@ -1,4 +1,4 @@
-"""Connected components of a table of links, by contraction into stars (Kiveris and others, 2014)."""
+"""Connected components of links, by contraction into stars (Kiveris and others, 2014)."""
 
 from __future__ import annotations
 

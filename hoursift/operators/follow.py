@@ -30,7 +30,7 @@ def follow_groups(collection: Collection, query: Query, group: str) -> DataFrame
 def with_neighbours(
     collection: Collection, query: Query, key: str, group: Column, reach: int = 3
 ) -> DataFrame:
-    """Each hit's ``hit_id`` with every record at a ``distance`` of at most ``reach`` places from it.
+    """Each hit's ``hit_id`` with every record at a ``distance`` of up to ``reach`` places.
 
     The records of a ``group`` are in the order of their timestamps, then of their keys, and rows
     with one key are copies. A hit in no group has only itself. Only keys are sorted, in ranges that

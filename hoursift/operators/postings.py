@@ -136,8 +136,8 @@ def search_postings(
     """Find the hits of named queries in the postings, then fetch their records.
 
     The queries may be of any kind that asks only for terms of text fields. The result equals that
-    of ``Collection.search_each``: stale hours are scanned instead, and of the others only the shards
-    with a hit are opened.
+    of ``Collection.search_each``: stale hours are scanned instead, and of the others only the
+    shards with a hit are opened.
     """
     stale = index.read_hours(stale_hours(index, start, end))
     together = Boolean(should=list(queries.values()))
@@ -159,7 +159,7 @@ def search_postings(
 
 
 def _fetch(index: Index, hits: DataFrame) -> DataFrame:
-    """Join hits with their documents. The row numbers of a few also reach the scan of the shards."""
+    """Join hits with their documents. The row numbers of a few also reach the scan."""
     few = collect_if_few(hits)
     if few is None:
         staged = stage(hits, "postings-hits")

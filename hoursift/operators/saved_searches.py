@@ -85,9 +85,10 @@ class SavedSearches:
         return top.select("search_id", "hit_rank", key, "score")
 
     def _outlines(self, collection: Collection, key: str) -> Collection:
-        """Write down each document's key, hour and ``_length``, and the tokens that searches name."""
+        """Write down each document's key, hour, ``_length`` and those tokens that searches name."""
         named = F.explode(F.concat("_must", "_should", "_must_not")).alias("term")
-        marked = with_found_terms(collection.in_hours(), self.field, self._searches.rows.select(named))
+        terms = self._searches.rows.select(named)
+        marked = with_found_terms(collection.in_hours(), self.field, terms)
         length = F.size(collection.doc.tokens(self.field)).alias("_length")
         found = F.col(FOUND).alias(tokens_column(self.field))
         narrow = marked.analyzed(self.field).rows.select(key, "date", length, found)

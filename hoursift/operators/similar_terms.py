@@ -49,7 +49,8 @@ def propose_synonyms(
     """
     pairs = similar_pairs(usage_profiles(texts, evidence), min_similarity)
     alike = _both_ways(pairs.where(F.col("shared_contexts") >= evidence.min_shared))
-    best = top_per_group(alike, ["term"], best_first("similarity", "synonym"), count, "synonym_rank")
+    order = best_first("similarity", "synonym")
+    best = top_per_group(alike, ["term"], order, count, "synonym_rank")
     return best.select("term", "synonym_rank", "synonym", "similarity", "shared_contexts")
 
 
@@ -94,8 +95,9 @@ def similar_pairs(profiles: DataFrame, min_similarity: float) -> DataFrame:
 
     # A context with many terms is split: each term has one block, and meets all others in theirs.
     blocks = F.ceil(F.col("holders") / _TERMS_PER_BLOCK).cast("int")
-    heads = entries.where(F.col("left") >= least).withColumn("block", F.pmod(F.hash("term"), blocks))
+    one_block = F.pmod(F.hash("term"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    heads = entries.where(F.col("left") >= least).withColumn("block", one_block)
     other_heads = others.where(F.col("other_left") >= least).withColumn("block", every_block)
     in_heads = (
         heads.join(other_heads, ["context", "block"])

@@ -125,8 +125,9 @@ class TermFilters(_HourlySummaries):
         return index.read_hours(hours)
 
     def _unsummarised(self, index: Index, field: str, state: State) -> list[Part]:
-        known = Snapshot(*self.store.state().properties.get(f"summarised:{state.store}:{field}", ()))
-        return [part for part in index.store.parts_in(DOCS, None, state) if not known.includes(part)]
+        saved = self.store.state().properties.get(f"summarised:{state.store}:{field}", ())
+        parts = index.store.parts_in(DOCS, None, state)
+        return [part for part in parts if not Snapshot(*saved).includes(part)]
 
     def _summarise(self, terms: DataFrame) -> DataFrame:
         hashes = stage(terms.select("date", F.xxhash64("term").alias("hash")).distinct(), "hashes")

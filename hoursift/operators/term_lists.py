@@ -116,9 +116,9 @@ def found_by_identity(collection: Collection, field: str, keys: DataFrame) -> Da
     derived = [f"flatten(transform({tokens}, (token, place) -> {sql}))" for sql in at_token]
     candidates = f"concat({', '.join([tokens, *derived])})"
 
-    identified = collection.with_rows(collection.rows.withColumn(DOC_ID, collection.identity(field)))
     return (
-        identified.analyzed(field)
+        collection.with_rows(collection.rows.withColumn(DOC_ID, collection.identity(field)))
+        .analyzed(field)
         .rows.select(DOC_ID, F.posexplode(F.expr(candidates)).alias("_place", "_key"))
         .join(listed.for_lookup(), "_key", "left_semi")
         .distinct()

@@ -2,7 +2,7 @@
 
 Whatever changes documents rewrites only the hours concerned, as one batch. After a stop the index
 is complete and searchable, in either its old or its new state, and the call can be repeated.
-If another writer changes those hours meanwhile, it raises ``ConcurrentWriteError`` and has no effect.
+If another writer changes those hours meanwhile, it raises ``ConcurrentWriteError`` instead.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Span queries: stretches of tokens that can be nested, placed and compared.
 
 A span is a struct of ``start``, ``end`` (the position after its last token) and ``gap`` (how many
-of its tokens are none of its words, at any depth of nesting). A query only ever asks its clauses for
-the spans that start in a narrow window, so the work in a long document grows with its length and the
-slop, and not with the combinations of all occurrences.
+of its tokens are none of its words, at any depth of nesting). A query only ever asks its clauses
+for the spans that start in a narrow window, so the work in a long document grows with its length
+and the slop, and not with the combinations of all occurrences.
 """
 
 from __future__ import annotations

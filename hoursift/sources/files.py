@@ -68,8 +68,8 @@ class Folder:
     def create_text(self, name: str, content: str) -> None:
         """Create a small file that appears whole or not at all. Raises if the name is taken.
 
-        Of several writers exactly one succeeds on a POSIX file system, HDFS and Azure Data Lake, and
-        on object stores whose connector creates conditionally, as that of Google Cloud does.
+        Of several writers exactly one succeeds on a POSIX file system, HDFS and Azure Data Lake,
+        and on object stores whose connector creates conditionally, as that of Google Cloud does.
         """
         target = self._fs.makeQualified(self._child(name))
         scheme, draft_name = target.toUri().getScheme(), f".draft-{uuid.uuid4().hex}"

@@ -213,7 +213,8 @@ def test_long_lists_and_deep_trees_need_no_copy_of_the_corpus(spark, tmp_path, f
     before = data_files(scratch)
 
     watched = table(spark, "watch_id long, terms array<string>", phrases)
-    assert bag(term_lists.screen(corpus, "text", watched, "id").where("hits > 0")) == bag([(0, 3, 3, 3)])
+    screened = term_lists.screen(corpus, "text", watched, "id")
+    assert bag(screened.where("hits > 0")) == bag([(0, 3, 3, 3)])
     deep = table(spark, NODE_SCHEMA, [*nodes, (17, 16, "must", "prefix", ["b"], None)])
     assert bag(tree_hits(corpus, "text", deep)) == bag((1, *row) for row in rows[::100])
     written = (pq.read_table(file).to_pylist() for file in data_files(scratch) - before)

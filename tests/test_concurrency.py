@@ -33,7 +33,8 @@ def test_appends_whose_tasks_run_at_the_same_time_all_commit(spark, tmp_path):
 
     def append(key):
         rows = records(spark, [record(key, "own hour", key), record(key, "shared hour", 5)])
-        Index(spark, path, FIELDS).append(rows.coalesce(1).withColumn("id", once_both_are_writing("id")))
+        waiting = rows.coalesce(1).withColumn("id", once_both_are_writing("id"))
+        Index(spark, path, FIELDS).append(waiting)
 
     with ThreadPoolExecutor(2) as writers:
         list(writers.map(append, (1, 2)))
@@ -51,7 +52,8 @@ def test_only_one_of_many_can_create_a_file(spark, tmp_path):
 
     with ThreadPoolExecutor(8) as writers:
         attempts = [writers.submit(create, str(number)) for number in range(8)]
-    assert [each.result() for each in attempts if not each.exception()] == [folder.read_text("entry")]
+    created = [each.result() for each in attempts if not each.exception()]
+    assert created == [folder.read_text("entry")]
 
 
 def test_a_rewrite_is_refused_only_if_its_own_hours_changed(spark, tmp_path):

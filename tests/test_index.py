@@ -136,7 +136,8 @@ def test_fields_can_be_added_without_touching_old_documents(spark, tmp_path):
 
     index, titled = Index(spark, str(tmp_path)), Term("title", "title")
     assert files <= data_files(tmp_path)
-    assert column(index.search(titled), "id") == column(index.search(Term("lang", "en")), "id") == [2]
+    for query in (titled, Term("lang", "en")):
+        assert column(index.search(query), "id") == [2]
     others = index.search(Boolean(must=[Term("text", "a")], must_not=[titled]))
     assert bag(others) == bag((*record(key, "a"), None, None) for key in (1, 3))
     assert bag(index.quarantined().select("id", "lang")) == bag([(9, None), (8, "en")])

@@ -122,8 +122,8 @@ def test_proposals_from_the_sample_tables_are_the_best_of_all_pairs(spark, mediu
     tokens = POSTS.collection(spark, medium_tables).tokens("text")
     for field in ("title", "body", "captions"):
         tokens = tokens.union(ARTICLES.collection(spark, medium_tables).tokens(field))
-    partners = {}
-    for one, other, cosine, shared in all_pairs(similar_terms.usage_profiles(tokens).collect(), 0.2):
+    partners, weights = {}, similar_terms.usage_profiles(tokens).collect()
+    for one, other, cosine, shared in all_pairs(weights, 0.2):
         for term, synonym in ((one, other), (other, one)) if shared >= 3 else ():
             partners.setdefault(term, []).append((-round(cosine, 6), synonym, cosine, shared))
     expected = [

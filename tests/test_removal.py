@@ -33,7 +33,8 @@ PRIVATE = Term("text", "private")
 
 
 def holds_private_text(path):
-    return any("private" in str(pq.ParquetFile(file).read().to_pylist()) for file in data_files(path))
+    contents = (pq.ParquetFile(file).read().to_pylist() for file in data_files(path))
+    return any("private" in str(rows) for rows in contents)
 
 
 def as_another_run(index, path):
@@ -44,7 +45,8 @@ def as_another_run(index, path):
 def test_erased_records_leave_no_trace_in_any_file_of_this_run(spark, tmp_path):
     kept = [record(2, "public"), record(3, None), record(5, "public", 3)]
     doomed = [record(1, "private"), record(1, "private"), record(4, "a private note", 2)]
-    first = indexed(spark, tmp_path, [*kept, *doomed, (7, "private", 0, "?"), (8, "public", 0, None)])
+    undated = [(7, "private", 0, "?"), (8, "public", 0, None)]
+    first = indexed(spark, tmp_path, kept + doomed + undated)
     refresh_postings(first)
     fail_after_adding(first, [record(6, "private", 4)])
     index, untouched = Index(spark, str(tmp_path)), hour_files(tmp_path, 3)
@@ -61,14 +63,16 @@ def test_erased_records_leave_no_trace_in_any_file_of_this_run(spark, tmp_path):
 
 def test_rejected_lines_are_erased_too(spark, tmp_path):
     index, lines = Index(spark, str(tmp_path), FIELDS), ["private,cut", "public,cut"]
-    ingest.index_lines(index, parse_csv(table(spark, "file_name string, line string", zip("ab", lines))))
+    delivery = table(spark, "file_name string, line string", zip("ab", lines))
+    ingest.index_lines(index, parse_csv(delivery))
     assert bag(removal.erase(index, PRIVATE)) == bag([(None, 1, [], True)])
     assert column(ingest.rejected_lines(index), "line") == lines[1:]
     assert not holds_private_text(tmp_path)
 
 
 def test_files_of_earlier_runs_are_reported_but_never_removed(spark, tmp_path):
-    earlier = indexed(spark, tmp_path / "a", [record(1, "private"), record(2, "b"), record(3, "c", 2)])
+    rows = [record(1, "private"), record(2, "b"), record(3, "c", 2)]
+    earlier = indexed(spark, tmp_path / "a", rows)
     fail_after_adding(earlier, [record(4, "private", 3)])
     index, path = as_another_run(earlier, tmp_path / "b"), tmp_path / "b"
     files = data_files(path)
@@ -96,7 +100,8 @@ def test_hours_expire_once_they_have_ended_a_retention_ago(spark, tmp_path):
     assert expire(4.9) == bag([(label(0), 1, [], True)])
     assert expire(5) == bag([(label(1), 2, [], True)]) and not expire(5.9)
     assert data_files(tmp_path / "docs") == untouched
-    assert {path.name for path in tmp_path.glob("*/date=*")} == {f"date={label(n)}" for n in (2, 99)}
+    folders = {path.name for path in tmp_path.glob("*/date=*")}
+    assert folders == {f"date={label(hour)}" for hour in (2, 99)}
 
 
 @pytest.fixture
@@ -125,7 +130,8 @@ def test_hour_folders_stand_alone(spark, littered, tmp_path):
     expected = bag([record(4, "new"), record(3, "kept", 3)])
     assert bag(search_folders(spark, MatchAll(), hours)) == expected
     assert bag(load_hours(spark, str(copy), schema, start=at(0), end=at(9))) == expected
-    for nothing in (search_folders(spark, PRIVATE, hours[1:2]), search_folders(spark, PRIVATE, hours[3:], schema)):
+    for without_shards, columns in ((hours[1], None), (hours[3], schema)):
+        nothing = search_folders(spark, MatchAll(), [without_shards], columns)
         assert nothing.isEmpty() and nothing.dtypes == records(spark, []).dtypes
 
 

@@ -117,7 +117,8 @@ def test_alerts_are_folded_and_a_late_edit_reads_only_its_own_range(spark, landi
     deliver(1, 22)
     deliver(21, 23)
     between.write_bytes(content)
-    assert column(alerts.read(), "id") == [1, 11, 21, 22, 23] and len(alerts.store.parts("alerts")) == 3
+    assert column(alerts.read(), "id") == [1, 11, 21, 22, 23]
+    assert len(alerts.store.parts("alerts")) == 3
 
 
 def test_a_backlog_is_taken_in_several_micro_batches(spark, small_tables, tmp_path):
