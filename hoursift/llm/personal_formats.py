@@ -138,16 +138,28 @@ class Iban(Format):
 
 
 class Ipv4(Format):
-    """Four numbers below 256."""
+    """Four numbers below 256, each of which keeps its length."""
 
     kind, pattern = "ipv4", r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}"
 
     def number(self, value: Column) -> Column:
-        octets = F.split(value, r"\.").cast("array<int>")
-        return F.when(F.array_max(octets) < 256, _numbered(octets, [256] * 4))
+        def equally_long(octet: Column) -> Column:
+            return F.when(octet >= 100, 156).when(octet >= 10, 90).otherwise(10)
+
+        octets = self._octets(value)
+        ranks = F.transform(octets, lambda octet: octet - self._least(octet))
+        bases = F.transform(octets, equally_long)
+        return F.when(F.array_max(octets) < 256, _numbered(ranks, bases))
 
     def write(self, value: Column, digits: Column) -> Column:
-        return F.concat_ws(".", digits.cast("array<string>"))
+        octets = F.zip_with(self._octets(value), digits, lambda old, rank: self._least(old) + rank)
+        return F.concat_ws(".", octets.cast("array<string>"))
+
+    def _octets(self, value: Column) -> Column:
+        return F.split(value, r"\.").cast("array<int>")
+
+    def _least(self, octet: Column) -> Column:
+        return F.when(octet >= 100, 100).when(octet >= 10, 10).otherwise(0)
 
 
 class SocialSecurity(Format):
@@ -209,6 +221,7 @@ class AmericanPhone(Format):
 class InternationalPhone(Format):
     """Any other plus sign with 8 to 15 digits, of which the first two stay."""
 
+    # It ends where no short group of digits follows, so as not to take in a card or an address.
     kind, pattern = "phone", r"\+[1-9](?:[ .()-]{0,2}\d){7,14}?(?![ )]+\d{1,4}\b(?![.-]\d))"
 
     def number(self, value: Column) -> Column:

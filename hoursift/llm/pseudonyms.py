@@ -2,8 +2,8 @@
 
 Each value that passes its format's validation is permuted, under a key, among the valid values of
 that format. So equal values get equal pseudonyms in every document, however they are punctuated,
-and different values never share one. No table of values is kept and nothing is shuffled: the whole
-operator is one built-in Spark SQL expression.
+different values never share one, and every text keeps its length. No table of values is kept and
+nothing is shuffled: the whole operator is one built-in Spark SQL expression.
 """
 
 from __future__ import annotations
