@@ -53,14 +53,14 @@ class LanguageModel:
     def train(
         cls, docs: DataFrame, path: str, shard_tokens: int = 600_000, frequent_words: int = 1 << 20
     ) -> LanguageModel:
-        """Count every word, bigram and trigram of some documents into a folder without a model.
+        """Count every word, bigram and trigram of some documents into a new or empty folder.
 
         Building a shard takes about 250 bytes for each of its ``shard_tokens``; raise that as far
         as executors allow. At most ``frequent_words`` pass through the driver and reach all tasks.
         """
         spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
-        if folder.exists(_VOCABULARY):
-            raise FileExistsError(f"{path} already holds a language model")
+        if folder.find("*"):
+            raise FileExistsError(f"{path} is not empty")
         texts, uri = docs.select(whole_text().alias("text")), folder.make()
         parts = _count_words(texts, shard_tokens, frequent_words)
         _build_shards(texts, parts, uri)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoursift.functions.logic import evaluated_once
+from hoursift.sources.files import Folder, in_parallel
 
 RECORD_SCHEMA = "head binary, payload binary"
 
@@ -89,12 +90,15 @@ def capture_head(
 
 
 def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
-    """Write records to a new folder as gzipped WARC files, under Spark's names for part files."""
+    """Write records to a new folder as ``.warc.gz`` files, each gzipped as a whole."""
     # A record ends with a blank line, and casting to a string leaves any bytes as they are.
     as_lines = records.select(F.concat("head", "payload").cast("string"))
     writer = as_lines.write.option("maxRecordsPerFile", records_per_file)
     writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.text(path, compression="gzip", lineSep=_BLANK_LINE)
+    folder = Folder(records.sparkSession, path)
+    written = folder.find("part-*.txt.gz")
+    in_parallel(lambda name: folder.move(name, name.replace(".txt", ".warc")), written)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ def payload_files(tmp_path):
 def test_records_come_back_byte_for_byte_from_payloads_stored_once(archive, tmp_path):
     assert sum(pq.read_metadata(file).num_rows for file in payload_files(tmp_path)) == 2
     write_warc(archive.records(records_per_task=2), str(tmp_path / "out"), records_per_file=1)
-    written = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("part-*")]
+    written = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.warc.gz")]
     assert sorted(filter(None, written)) == sorted(RECORDS)
 
 
