@@ -30,6 +30,9 @@ from hoursift.sources.store import Store
 # decimals keeps rankings the same from run to run.
 SCORE_DECIMALS = 6
 
+# A page is collected.
+LARGEST_PAGE = 10_000
+
 _RANKING, _PAGES = "ranking", "pages"
 _HIT = "_hit"
 
@@ -180,6 +183,8 @@ def search_after(
     collection: Collection, query: Query, key: str, size: int, cursor: Cursor | None = None
 ) -> Page:
     """The next ``size`` hits after a cursor, or the first. Late pages cost what early ones do."""
+    if not 0 < size <= LARGEST_PAGE:
+        raise ValueError(f"a page holds 1 to {LARGEST_PAGE} hits; export more than that")
     doc = collection.doc
     scorer = Scorer(doc)
     hit_score = query.score(doc, scorer).alias("score")

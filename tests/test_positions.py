@@ -145,7 +145,7 @@ def test_the_proximity_ranking_of_the_sample_articles(spark, medium_tables):
     corpus = list(bodies.values())
     storm, warning, coast = (Term("body", word) for word in ("storm", "warning", "coast"))
     searches = {
-        "loose_phrase": (Phrase("body", ["storm", "warning"], slop=3), phrase_matches),
+        "loose_phrase": (Phrase("body", [["storm"], ["warning"]], slop=3), phrase_matches),
         "nested_span": (SpanNear([SpanNear([storm, warning], 1), coast], 6, False), spans),
     }
     expected = []
