@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoursift.llm.documents import KEY, key_columns, whole_text, without
+from hoursift.llm.documents import KEY, key_columns, staged_keys, whole_text, without
 from hoursift.sources.scratch import Staged, lookup, stage
 
 # A run of anything but ASCII control characters, spaces, punctuation and capitals.
@@ -33,7 +33,8 @@ def contamination(
     shingles in their places, so by default word for word. Only A to Z are lower-cased.
 
     Positions count from 0. Item ids come as sorted strings; an item without an id hits words but is
-    not listed. Texts without words match nothing. The corpus is read once and no text is shuffled.
+    not listed. Texts without words match nothing. The corpus is read once. Its shingles are
+    shuffled only if those of the items are measured to be too many to broadcast.
     """
     if min(window, shingle) < 1 or not 0 < containment <= 1:
         raise ValueError("window and shingle must be positive, and containment in (0, 1]")
@@ -65,7 +66,8 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents in which no window occurs. ``options`` are those of ``contamination``."""
-    return without(docs, contamination(docs, items, **options).where(F.size("hit_words") > 0))
+    contaminated = contamination(docs, items, **options).where(F.size("hit_words") > 0)
+    return without(docs, staged_keys(contaminated))
 
 
 def _words() -> Column:

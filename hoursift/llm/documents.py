@@ -21,6 +21,11 @@ def key_columns() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def staged_keys(rows: DataFrame) -> DataFrame:
+    """Write down the keys of some rows. Spark then knows if they are few, and moves no text."""
+    return stage(rows.select(*KEY), "document-keys").rows
+
+
 def same_document(docs: DataFrame, keys: DataFrame) -> Column:
     """The condition that joins documents to a staged table with the columns of ``KEY``."""
     same_text = F.xxhash64(docs["text"]) == keys["text_hash"]
@@ -28,16 +33,10 @@ def same_document(docs: DataFrame, keys: DataFrame) -> Column:
 
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents that some keys name."""
-    return _filter(docs, keys, "left_semi")
+    """The documents that a staged table of keys names."""
+    return docs.join(keys, same_document(docs, keys), "left_semi")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents that no key names."""
-    return _filter(docs, keys, "left_anti")
-
-
-def _filter(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    # Written first, so that Spark knows their size: few keys are broadcast and no text moves.
-    written = stage(keys.select(*KEY), "document-keys").rows
-    return docs.join(written, same_document(docs, written), how)
+    """The documents that a staged table of keys does not name."""
+    return docs.join(keys, same_document(docs, keys), "left_anti")

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hoursift.llm.arrays import byte_lengths, from_utf8, offsets_of, portions, slices, utf8
-from hoursift.llm.documents import KEY, key_columns, only, whole_text
+from hoursift.llm.documents import KEY, key_columns, only, staged_keys, whole_text
 from hoursift.sources.files import Folder
 from hoursift.sources.scratch import stage
 
@@ -117,7 +117,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str) -> DataFr
     stored = cache.where(F.col("tokenizer") == tokenizer).dropDuplicates(["content"])
     texts = stage(wanted.join(stored, ["content", "tokenizer"], "left"), "cached-counts").rows
 
-    missing = only(docs, texts.where("n_tokens IS NULL").select("holder.*"))
+    missing = only(docs, staged_keys(texts.where("n_tokens IS NULL").select("holder.*")))
     fresh = stage(_encoded(missing, counter, definition).distinct(), "fresh-counts").rows
     additions = fresh.withColumn("tokenizer", F.lit(tokenizer))
     additions.write.partitionBy("tokenizer").mode("append").parquet(cache_dir)
