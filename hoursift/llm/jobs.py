@@ -152,9 +152,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with the least id in its class of near copies, and the size of that class."""
-    classes = NearDuplicates().classes(read_texts(spark, data_dir))
-    return classes.select("doc_id", "class_id", "class_size")
+    """Each document with the least id in its class of near copies."""
+    return NearDuplicates().classes(read_texts(spark, data_dir)).select("doc_id", "class_id")
 
 
 def _held_out(folds: int) -> Column:

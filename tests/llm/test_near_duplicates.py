@@ -85,4 +85,4 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_the_job_finds_all_classes(spark, small_tables):
     expected = brute_force(sample_rows(small_tables, "documents", "doc_id", "text"))
-    assert bag(jobs.near_duplicate_classes(spark, small_tables)) == bag(expected)
+    assert bag(jobs.near_duplicate_classes(spark, small_tables)) == bag(row[:2] for row in expected)
