@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +58,18 @@ def texts(spark: SparkSession, values: Iterable[str | None]) -> Collection:
     return Collection(records(spark, map(record, range(10**9), values)), FIELDS)
 
 
+def counting_reads(rows: DataFrame) -> tuple[Collection, Accumulator]:
+    """Records as a collection, and how many have been read from it so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return Collection(rows.mapInArrow(counted, rows.schema), FIELDS), reads
+
+
 def indexed(spark: SparkSession, path: Path, rows: Iterable[Sequence], **options) -> Index:
     """A new index of some rows."""
     index = Index(spark, str(path), FIELDS, **options)

@@ -24,6 +24,7 @@ from tests.building import (
     FIELDS,
     SEARCH_SCHEMA,
     at,
+    counting_reads,
     data_files,
     indexed,
     label,
@@ -105,6 +106,12 @@ def test_saved_searches(spark, posts, list_size):
     assert_same_rows(saved.top_k(posts, "id", k=3), best)
 
 
+def test_the_best_hits_of_saved_searches_take_one_pass(spark):
+    source, reads = counting_reads(records(spark, ROWS))
+    searches = SavedSearches(table(spark, SEARCH_SCHEMA, [(1, ["a"], *[None] * 5)]), "text")
+    assert searches.top_k(source, "id").count() == 10 and reads.value == len(ROWS)
+
+
 def test_request_counts(spark, posts, list_size):
     bounds = [-(2**63), at(0), at(1) - 1, at(1), at(2.5), at(99), 2**63 - 1]
     ranges = list(product(WORDS + ODD_TERMS, bounds, bounds))

@@ -26,6 +26,7 @@ from hoursift.operators.ordering import number_rows
 from tests.brute_force import bm25, idf, phrase_count, saturation
 from tests.building import (
     FIELDS,
+    counting_reads,
     data_files,
     indexed,
     label,
@@ -120,17 +121,10 @@ def test_gaps_inside_nested_spans_lower_the_score(spark):
 
 @pytest.mark.parametrize("per_hour", [False, True])
 def test_one_pass_over_the_texts_gives_the_same_scores(spark, per_hour):
-    reads = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            reads.add(len(batch))
-            yield batch
-
     rows = records(spark, [record(key, value, key % 2) for key, value in enumerate(TEXTS)])
     optional = [A, Phrase("text", ["a", None, "b"]), Fuzzy("text", "harbor"), Exists("timestamp")]
     query = Boolean(should=optional, must_not=[Term("text", "c")], min_should_match=2)
-    source = Collection(rows.mapInArrow(counted, rows.schema), FIELDS)
+    source, reads = counting_reads(rows)
     ranked = ranking.rank(ranking.score_in_one_pass(source, query, ["id"], per_hour), "id")
     expected = scores(Collection(rows, FIELDS), query, per_hour=per_hour)
     assert expected and dict(ranked.select("id", "score").collect()) == pytest.approx(expected)
