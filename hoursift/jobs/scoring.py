@@ -121,9 +121,7 @@ def search_after(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """All posts on storms or warnings, ranked within their hour by that hour's statistics."""
     query = _any_word("text", "storm", "warning")
-    posts = POSTS.collection(spark, data_dir)
-    scored = ranking.score_in_one_pass(posts, query, ["date", "post_id"], per_hour=True)
-    ranked = ranking.rank(scored, "post_id", within=["date"])
+    ranked = ranking.rank_by_hour(POSTS.collection(spark, data_dir), query, "post_id")
     return ranked.select("date", "hit_rank", "post_id", "score")
 
 

@@ -7,11 +7,11 @@ depend on how documents are spread over shards.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -23,7 +23,7 @@ from hoursift.plans.fields import TEXT, presence_column, tokens_column
 from hoursift.plans.query import Exists, Query
 from hoursift.plans.scorer import STATISTICS, Scorer
 from hoursift.sources.journal import BATCH
-from hoursift.sources.scratch import scratch_scope, stage
+from hoursift.sources.scratch import Staged, scratch_scope, stage
 from hoursift.sources.store import Store
 
 # Sums of doubles differ in their last bits with the order of addition. Comparing them at this many
@@ -92,10 +92,10 @@ def score(
     return hits.select(*doc.record_columns(), *columns)
 
 
-def score_in_one_pass(
+def _score_in_one_pass(
     collection: Collection, query: Query, columns: Sequence[str], per_hour: bool = False
-) -> DataFrame:
-    """Some ``columns`` of every hit and its ``score``, in a form that ``rank`` need not copy.
+) -> Staged:
+    """Some ``columns`` of every hit, with its ``score`` and a ``TIE``.
 
     The collection is read and tokenised once. That pass writes down an outline of each document,
     in which the tokens that the query does not ask for are null and take next to no room, and the
@@ -121,14 +121,14 @@ def score_in_one_pass(
             kept[name] = F.col(name)
     hit = F.struct(*columns, F.monotonically_increasing_id().alias(TIE))
     kept[_HIT] = F.when(is_true(query.matches(doc)), hit)
-    analyzed = collection.analyzed(*tokenised).rows
-    outlines = stage(analyzed.select(*kept.values()).toDF(*kept), "outlines").rows
+    analyzed, is_hit = collection.analyzed(*tokenised).rows, F.col(_HIT).isNotNull()
+    outlines = stage(analyzed.select(*kept.values()).toDF(*kept), "outlines", is_hit.cast("int"))
 
-    outlined = Collection(outlines, (doc.fields[name] for name in names)).doc
+    outlined = Collection(outlines.rows, (doc.fields[name] for name in names)).doc
     scorer = Scorer(outlined)
-    hit_score, hits = query.score(outlined, scorer), outlines.where(F.col(_HIT).isNotNull())
-    measured = _beside_statistics(hits, outlines, scorer, per_hour)
-    return measured.select(f"{_HIT}.*", hit_score.alias("score"))
+    hit_score = query.score(outlined, scorer).alias("score")
+    measured = _beside_statistics(outlines.rows.where(is_hit), outlines.rows, scorer, per_hour)
+    return replace(outlines, rows=measured.select(f"{_HIT}.*", hit_score))
 
 
 def score_each(collection: Collection, queries: Mapping[str, Query]) -> DataFrame:
@@ -157,6 +157,18 @@ def rank(scored: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     return number_rows(scored, within, best_first("score", key), "hit_rank")
 
 
+def rank_by_hour(collection: Collection, query: Query, key: str) -> DataFrame:
+    """Every hit's ``date`` and ``key``, with its ``score`` and ``hit_rank`` within that hour alone.
+
+    Unless all hits together are measured to be few, an hour's are sorted by several tasks.
+    """
+    scored = _score_in_one_pass(collection, query, ["date", key], per_hour=True)
+    if not scored.fits_broadcast():
+        return rank(scored.rows, key, ["date"])
+    place = F.row_number().over(Window.partitionBy("date").orderBy(*best_first("score", key)))
+    return scored.rows.drop(TIE).withColumn("hit_rank", place.cast("long"))
+
+
 @dataclass(frozen=True)
 class Cursor:
     """Where a page ended. It holds plain values, so it can be saved and used by another process.
@@ -242,7 +254,7 @@ def export_hits(
     if (state := store.state()).properties.get("request", request) != request:
         raise FileExistsError(f"{path} holds the export of another search")
     if _RANKING not in state.schemas:
-        scored = score_in_one_pass(collection, query, collection.doc.record_columns())
+        scored = _score_in_one_pass(collection, query, collection.doc.record_columns()).rows
         with store.batch(state) as batch:
             batch.set("request", request)
             batch.append(_RANKING, in_ranges(scored, [], best_first("score", key)))

@@ -36,7 +36,7 @@ from tests.building import (
     table,
     texts,
 )
-from tests.comparing import bag, column
+from tests.comparing import assert_same_rows, bag, column
 
 TEXTS = random_texts(3, ["a", "a", "b", "c", "dd", "e"], 60, 8)
 CORPUS = [value.split() for value in TEXTS]
@@ -119,16 +119,15 @@ def test_gaps_inside_nested_spans_lower_the_score(spark):
     assert (loose.distance, tight.distance) == (1, 0) and loose.score < tight.score
 
 
-@pytest.mark.parametrize("per_hour", [False, True])
-def test_one_pass_over_the_texts_gives_the_same_scores(spark, per_hour):
+def test_ranking_by_hour_takes_one_pass_over_the_texts(spark, list_size):
     rows = records(spark, [record(key, value, key % 2) for key, value in enumerate(TEXTS)])
     optional = [A, Phrase("text", ["a", None, "b"]), Fuzzy("text", "harbor"), Exists("timestamp")]
     query = Boolean(should=optional, must_not=[Term("text", "c")], min_should_match=2)
     source, reads = counting_reads(rows)
-    ranked = ranking.rank(ranking.score_in_one_pass(source, query, ["id"], per_hour), "id")
-    expected = scores(Collection(rows, FIELDS), query, per_hour=per_hour)
-    assert expected and dict(ranked.select("id", "score").collect()) == pytest.approx(expected)
-    assert reads.value == len(TEXTS)
+    ranked = ranking.rank_by_hour(source, query, "id")
+    scored = ranking.score(Collection(rows, FIELDS), query, per_hour=True)
+    assert_same_rows(ranked, ranking.rank(scored, "id", ["date"]).select(*ranked.columns))
+    assert reads.value == len(TEXTS) and not ranked.isEmpty()
 
 
 def test_scores_do_not_depend_on_shards_and_hours_can_stand_alone(spark, tmp_path):
