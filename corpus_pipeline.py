@@ -54,11 +54,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written to the shared folder and read again."""
-    docs = read_texts(spark, sf_dir)
+    docs, previous = read_texts(spark, sf_dir), None
     for name, apply in STAGES:
         folder = scratch_folder(spark, name)
         with scratch_scope():
             result = apply(spark, docs, sf_dir)
             result.write.mode("append").parquet(folder.path)
-        docs = spark.read.schema(result.schema).parquet(folder.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
