@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterator
 from importlib.metadata import version
 from pathlib import Path
@@ -21,9 +22,9 @@ from hoursift.sources.files import Folder
 from hoursift.sources.scratch import stage
 
 _CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
-# The larger a slice, the more of its words repeat. Encodings are bulky, so calls are smaller.
-_SLICE_BYTES = 12 << 20
-_CALL_BYTES = 64 << 10
+# An encoding is a hundred times the size of its text, so little is encoded at once.
+_CALL_BYTES = 16 << 10
+_REMEMBERED_BYTES = 8 << 20
 
 
 class _SentencePieceCounter:
@@ -40,14 +41,20 @@ class _TokenizersCounter:
     library = "tokenizers"
 
     def __init__(self, definition: bytes) -> None:
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _never_merges_words(json.loads(definition))
+        self._forget()
 
     def count(self, texts: pa.Array) -> np.ndarray:
         return self._count_by_word(texts) if self._by_word else self._encode(texts)
 
+    def _forget(self) -> None:
+        self._pieces, self._counts = pa.array([], pa.large_string()), np.zeros(0, np.int64)
+
     def _encode(self, texts: pa.Array) -> np.ndarray:
         counts = np.zeros(len(texts), np.int64)
         for portion in portions(byte_lengths(texts), _CALL_BYTES):
@@ -57,15 +64,21 @@ class _TokenizersCounter:
         return counts
 
     def _count_by_word(self, texts: pa.Array) -> np.ndarray:
-        """Cut before each space that touches a visible ASCII character; encode equal pieces once."""
+        """Cut before each space beside a visible ASCII character, and encode equal pieces once."""
         data, offsets = utf8(texts)
         visible = (data > 0x20) & (data < 0x7F)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = from_utf8(data, cuts).dictionary_encode()
-        tokens_before = offsets_of(self._encode(pieces.dictionary)[pieces.indices.to_numpy()])
+
+        if self._pieces.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        known = len(self._pieces)
+        coded = pa.concat_arrays([self._pieces, from_utf8(data, cuts)]).dictionary_encode()
+        self._pieces = coded.dictionary
+        self._counts = np.append(self._counts, self._encode(self._pieces[known:]))
+        tokens_before = offsets_of(self._counts[coded.indices[known:].to_numpy()])
         return np.diff(tokens_before[np.searchsorted(cuts, offsets)])
 
 
@@ -136,7 +149,7 @@ def _encoded(docs: DataFrame, counter: type, definition: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = None
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches):
             loaded = loaded or counter(shared.value)
             yield batch.drop_columns("text").append_column(
                 "n_tokens", pa.array(loaded.count(batch["text"]))
