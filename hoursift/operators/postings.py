@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from hoursift.functions.hours import Instant
 from hoursift.functions.logic import any_of, evaluated_once
@@ -160,21 +158,18 @@ def search_postings(
 
 def _fetch(index: Index, hits: DataFrame) -> DataFrame:
     """Join hits with their documents. The row numbers of a few also reach the scan."""
-    few = collect_if_few(hits)
-    if few is None:
-        staged = stage(hits, "postings-hits")
-        # There are no more of these than files, which a scan would list on the driver as well.
-        shards = staged.rows.select("date", BATCH, "_shard").distinct().collect()
-        found, is_wanted = staged.for_lookup(), F.lit(True)
-    else:
-        table = pa.Table.from_pylist([hit.asDict() for hit in few], to_arrow_schema(hits.schema))
-        shards, found = few, F.broadcast(index.spark.createDataFrame(table, hits.schema))
-        is_wanted = F.expr(f"{ROW} IN ({', '.join(f'{hit[ROW]}L' for hit in few) or 'NULL'})")
+    staged = stage(hits, "postings-hits")
+    few = collect_if_few(staged.rows.coalesce(1)) if staged.count else []
+    # There are no more of these than files, which a scan would list on the driver as well.
+    shards = staged.rows.select("date", BATCH, "_shard").distinct()
     files = {
         f"{Part(DOCS, f'date={each.date}', each[BATCH]).location()}/{each['_shard']}"
-        for each in shards
+        for each in (shards.collect() if few is None else few)
     }
-    return index.store.read_files(DOCS, sorted(files)).where(is_wanted).join(found, list(DOC_KEY))
+    documents = index.store.read_files(DOCS, sorted(files))
+    if few:
+        documents = documents.where(f"{ROW} IN ({', '.join(f'{hit[ROW]}L' for hit in few)})")
+    return documents.join(staged.for_lookup(), list(DOC_KEY))
 
 
 def _outlines(postings: DataFrame, fields: Sequence[str], positions: bool) -> DataFrame:
