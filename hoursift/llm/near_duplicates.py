@@ -77,10 +77,10 @@ class NearDuplicates:
         members = _shared_buckets(signed.join(distinct, "node", "left_semi"))
 
         homes = members.groupBy("node").agg(F.min("anchor").alias("anchor"))
-        nodes = stage(homes.join(signed.select("node", "room", *KEY), "node"), "candidates").rows
+        nodes = _corpus_sized(homes.join(signed.select("node", "room", *KEY), "node"), "candidates")
         fetched = docs.join(nodes, same_document(docs, nodes))
         fetched = fetched.select(nodes["node"], whole_text().alias("text"))
-        texts = stage(fetched.dropDuplicates(["node"]), "candidate-texts").rows
+        texts = _corpus_sized(fetched.dropDuplicates(["node"]), "candidate-texts")
 
         nodes, tiles = self._home_tiles(nodes)
         stars = connected_components(self._links(tiles, texts))
@@ -99,7 +99,7 @@ class NearDuplicates:
     def drop(self, docs: DataFrame) -> DataFrame:
         """The first document of each class, once, even if its row is repeated."""
         keys = self.classes(docs).where("class_size > 1").groupBy(*KEY, "is_first").count()
-        surplus = stage(keys.where("NOT is_first OR count > 1"), "surplus").rows
+        surplus = _corpus_sized(keys.where("NOT is_first OR count > 1"), "surplus")
         kept, repeated = without(docs, surplus), surplus.where("is_first")
         if repeated.isEmpty():
             return kept
@@ -198,11 +198,16 @@ class NearDuplicates:
         return stage(groups.join(loners, "member", "left_anti"), "groups").rows
 
 
+def _corpus_sized(rows: DataFrame, purpose: str) -> DataFrame:
+    """Stage a table that holds a share of the corpus, and so is joined alike at every size."""
+    return stage(rows, purpose).rows.hint("merge")
+
+
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """Each ``node`` of each ``bucket`` that has several, with the least of them as ``anchor``."""
     banded = signed.select("node", F.explode("buckets").alias("bucket"))
     ends = banded.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
-    shared = stage(ends.where("nodes > 1").drop("nodes"), "shared-buckets").rows
+    shared = _corpus_sized(ends.where("nodes > 1").drop("nodes"), "shared-buckets")
     return stage(banded.join(shared, "bucket"), "bucket-members").rows
 
 
