@@ -58,10 +58,11 @@ class Index:
         self.max_docs = usual_cap if max_docs is None else max_docs
         if saved is None and fields is None:
             raise FileNotFoundError(f"there is no index at {path}; pass fields to create one")
-        known = tuple(Field(**field) for field in saved or ())
-        self.fields = known if fields is None else tuple(fields)
-        if saved is not None and set(self.fields) != set(known):
-            raise ValueError(f"the index at {path} was created with other fields: {known}")
+        self.fields = tuple(fields) if saved is None else tuple(Field(**field) for field in saved)
+        if saved is not None and fields is not None:
+            added = properties.get("added_fields", ())
+            if {*fields, *(each for each in self.fields if each.name in added)} != set(self.fields):
+                raise ValueError(f"the index at {path} has other fields: {self.fields}")
 
     def exists(self) -> bool:
         """Whether anything, even an empty delivery, has been written."""

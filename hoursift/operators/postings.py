@@ -160,7 +160,7 @@ def _fetch(index: Index, hits: DataFrame) -> DataFrame:
     """Join hits with their documents. The row numbers of a few also reach the scan."""
     staged = stage(hits, "postings-hits")
     few = collect_if_few(staged.rows.coalesce(1)) if staged.count else []
-    # There are no more of these than files, which a scan would list on the driver as well.
+    # There are no more of these than files, which a scan would have to list as well.
     shards = staged.rows.select("date", BATCH, "_shard").distinct()
     files = {
         f"{Part(DOCS, f'date={each.date}', each[BATCH]).location()}/{each['_shard']}"

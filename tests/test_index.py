@@ -134,7 +134,7 @@ def test_fields_can_be_added_without_touching_old_documents(spark, tmp_path):
     Index(spark, str(tmp_path)).append(wider, new_fields=[keyword("lang"), text("title")])
     old_producer.append(records(spark, [record(3, "a")]))
 
-    index, titled = Index(spark, str(tmp_path)), Term("title", "title")
+    index, titled = Index(spark, str(tmp_path), FIELDS), Term("title", "title")
     assert files <= data_files(tmp_path)
     for query in (titled, Term("lang", "en")):
         assert column(index.search(query), "id") == [2]

@@ -1,6 +1,5 @@
 """Compacting, replacing, merging, erasing, rebuilding and auditing, also when interrupted."""
 
-import shutil
 from itertools import permutations
 
 import pyarrow.parquet as pq
