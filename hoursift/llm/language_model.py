@@ -56,7 +56,7 @@ class LanguageModel:
         """Count every word, bigram and trigram of some documents into a new or empty folder.
 
         Building a shard takes about 250 bytes for each of its ``shard_tokens``; raise that as far
-        as executors allow. At most ``frequent_words`` pass through the driver and reach all tasks.
+        as executors allow. At most ``frequent_words`` are collected and sent to all tasks.
         """
         spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
         if folder.find("*"):
