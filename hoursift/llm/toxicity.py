@@ -7,12 +7,12 @@ ones of toxic documents and the most misleading ones of the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoursift.llm.arrays import Words, offsets_of, owners, places, slices
@@ -26,7 +26,6 @@ from hoursift.llm.recurrent import (
     sigmoid,
 )
 from hoursift.llm.word_features import Spelling, choose_vocabulary, normalised_words
-from hoursift.operators.ordering import top_per_group
 from hoursift.sources.scratch import stage
 
 WINDOW, STRIDE = 128, 104
@@ -62,7 +61,7 @@ class _Windows:
         self.text = owners(counts)
         within = np.minimum(places(counts) * STRIDE, beyond[self.text])
         self._starts = offsets_of(words.per_text)[self.text] + within
-        self._lengths = words.per_text[self.text]
+        self._lengths = np.minimum(words.per_text, WINDOW)[self.text]
 
     def codes(self, which: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The words of some windows, shaped (step, window), and which of them are no padding."""
@@ -71,6 +70,11 @@ class _Windows:
         codes = self._codes.take(self._starts[which] + step, mode="clip")
         return np.where(is_word, codes, self._padding), is_word
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For every window, the sum of a value that each word has."""
+        before = np.append(0, np.cumsum(values[self._codes]))
+        return before[self._starts + self._lengths] - before[self._starts]
+
     def logits(self, weights: Weights, vectors: np.ndarray) -> np.ndarray:
         """The log odds of every window."""
         result = np.empty(len(self.text))
@@ -128,25 +132,35 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    draw = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
-    drawn = top_per_group(known, ["toxic"], draw, training.most_rows, "draw")
+    known = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels").rows
+    counts = dict(known.groupBy("toxic").count().collect())
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(training.seed)), 1)
+
+    def drawn(toxic: bool) -> DataFrame:
+        # Thinning first keeps the tasks from each sending a whole sample to the one that sorts.
+        share = 2 * training.most_rows / counts.get(toxic, 1)
+        thinned = known.where((F.col("toxic") == toxic) & (draw < share * 2.0**63))
+        return thinned.withColumn("draw", draw).orderBy("draw").limit(training.most_rows)
 
     size = F.octet_length("text")
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = texts.where(size <= training.most_bytes).groupBy("toxic", "draw")
-    texts = stage(texts.agg(F.min("text").alias("text")), "toxicity-sample").rows
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")).alias("so_far")
-    sizes = texts.select("toxic", "draw", size.alias("size")).select("toxic", "draw", so_far)
-    fitting = F.broadcast(sizes.where(F.col("so_far") <= training.most_bytes))
-    sample = texts.join(fitting, ["toxic", "draw"], "left_semi").toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("draw", "ascending")])
+    texts = docs.select("doc_id", "text").where(size <= training.most_bytes)
+    texts = texts.join(F.broadcast(drawn(False).union(drawn(True))), "doc_id")
+    texts = stage(texts.groupBy("draw", "toxic").agg(F.min("text").alias("text")), "sample").rows
+
+    used, last = Counter(), {False: -1, True: -1}
+    for number, toxic, length in sorted(texts.select("draw", "toxic", size).collect()):
+        used[toxic] += length
+        if used[toxic] <= training.most_bytes:
+            last[toxic] = number
+    fits = F.col("draw") <= F.when(F.col("toxic"), last[True]).otherwise(last[False])
+    sample = texts.where(fits).toArrow().sort_by("draw")
     return fit_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
 
 
 def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Train on texts in memory, with a Boolean label for each."""
     words = normalised_words(texts)
+    pa.default_memory_pool().release_unused()
     windows = _Windows(words)
     is_toxic = toxic[windows.text]
     if is_toxic.all() or not is_toxic.any():
@@ -162,8 +176,7 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, training: Training) -> Toxici
     lean = np.maximum(log_ratio - 1, 0)[:, None]
     noise = random.normal(0, 0.005, (len(vocabulary), training.embedding))
     weights["embeddings"] = (0.02 * lean + noise).astype(np.float32)
-    word_lean = spelling.embed(lean)[:, 0]
-    suspicion = word_lean[windows.codes(slice(None))[0]].sum(axis=0) ** 2
+    suspicion = windows.sums(spelling.embed(lean)[:, 0]) ** 2
 
     optimiser = Adam(weights)
     for done in range(training.passes):

@@ -18,6 +18,7 @@ from hoursift.llm.arrays import (
     offsets_of,
     owners,
     places,
+    run_offsets,
     split_words,
     utf8,
 )
@@ -37,10 +38,10 @@ def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word numbers and keys: of the whole words first, then of the n-grams of each length."""
     yield np.arange(len(words)), hash_strings(words)
     data, offsets = utf8(pc.binary_join_element_wise("<", words.cast(pa.string()), ">", ""))
-    word = owners(np.diff(offsets))
-    left = offsets[1:][word] - np.arange(len(data))
+    word = owners(np.diff(offsets)).astype(np.int32)
+    left = (offsets[1:][word] - np.arange(len(data))).astype(np.int32)
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    next_eight = np.ndarray(len(data), "<u8", padded, strides=(1,)).copy()
+    next_eight = np.ndarray(len(data), "<u8", padded, strides=(1,))
     for length in _GRAM_BYTES:
         fits = left >= length
         yield word[fits], next_eight[fits] & np.uint64((1 << 8 * length) - 1)
@@ -88,21 +89,19 @@ def choose_vocabulary(
     repeated lines are no evidence. Leaving out the rest keeps a network from learning its few
     positive examples by heart.
     """
-    label = np.repeat(labels, words.per_text)
-    codes = words.codes.astype(np.uint64)
-    setting = mix(mix(np.roll(codes, 1) * GOLDEN + np.roll(codes, -1)) + codes) + label
-    once = np.unique(setting, return_index=True)[1]
-    counts = [
-        np.bincount(words.codes[once][label[once] == value], minlength=len(words.distinct))
-        for value in (False, True)
-    ]
+    counts = _counts_by_label(words, labels)
     totals = np.array([[each.sum() + 1] for each in counts])
     shares = totals / totals.sum()
 
     chosen = []
     for word, keys in _features(words.distinct):
-        keys, which = np.unique(keys, return_inverse=True)
-        seen = np.array([np.bincount(which, each[word]) for each in counts], float)
+        order = np.argsort(keys)
+        word, keys = word[order], keys[order]
+        starts = run_offsets(keys)[:-1]
+        seen = np.array([np.add.reduceat(each[word], starts) for each in counts])
+        # Most n-grams are too rare to be significant even if they had only the rarer label.
+        is_enough = seen.sum(axis=0) >= (_SIGNIFICANT / -2 / np.log(shares.min()) if chosen else 1)
+        keys, seen = keys[starts[is_enough]], seen[:, is_enough]
         expected = shares * seen.sum(axis=0)
         statistic = 2 * (seen * np.log(np.maximum(seen, 1e-9) / expected)).sum(axis=0)
         rates = (seen + 2 * shares) / shares
@@ -115,3 +114,15 @@ def choose_vocabulary(
     keys, log_ratio, worth = map(np.concatenate, zip(*chosen))
     best = np.argsort(-worth, kind="stable")[: most_common + most_telling]
     return keys[best], log_ratio[best]
+
+
+def _counts_by_label(words: Words, labels: np.ndarray) -> list[np.ndarray]:
+    """Between how many different pairs of neighbours each word stands, under either label."""
+    label, codes = np.repeat(labels, words.per_text), words.codes.astype(np.uint64)
+    setting = mix(mix(np.roll(codes, 1) * GOLDEN + np.roll(codes, -1)) + codes) + label
+    order = np.argsort(setting)
+    once = order[run_offsets(setting[order])[:-1]]
+    return [
+        np.bincount(words.codes[once][label[once] == value], minlength=len(words.distinct))
+        for value in (False, True)
+    ]
