@@ -39,17 +39,18 @@ def contamination(
     if min(window, shingle) < 1 or not 0 < containment <= 1:
         raise ValueError("window and shingle must be positive, and containment in (0, 1]")
     windows = _windows(items, window, shingle)
-    parts = windows.rows.select(
-        "window",
-        F.size("words").alias("length"),
-        F.posexplode(F.array_compact(_shingles(F.col("width")))).alias("offset", "wording"),
+    # At most ``shingle`` values, and only one unless some item is shorter than a shingle.
+    widths = [row.width for row in windows.rows.select("width").distinct().collect()] or [shingle]
+    parts = (
+        _shingles(windows.rows, widths, "window", "width")
+        .where("wording IS NOT NULL AND shingle_width = width")
+        .select("window", "n_words", "position", "wording")
+        .toDF("window", "length", "offset", "wording")
     )
     numbered = parts.select("wording").distinct()
     wordings = lookup(numbered.withColumn("shingle", F.monotonically_increasing_id()), "shingles")
-    # At most ``shingle`` values, and only one unless some item is shorter than a shingle.
-    widths = [row.width for row in windows.rows.select("width").distinct().collect()]
 
-    scanned = stage(_scan(docs, wordings, widths or [shingle]), "shingle-occurrences").rows
+    scanned = stage(_scan(docs, wordings, widths), "shingle-occurrences").rows
     found = scanned.where("shingle IS NOT NULL").select("row", "n_words", "position", "shingle")
     prefixes = _prefixes(parts.join(wordings, "wording"), found, containment)
     occurrences = _verified(_candidates(found, prefixes), found)
@@ -75,14 +76,30 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
 
 
-def _shingles(width: Column) -> Column:
-    """The shingle that starts at each of the ``words``; null where too few are left."""
+def _shingles(rows: DataFrame, widths: list[int], *keep: str) -> DataFrame:
+    """The ``wording`` of each width at each ``position`` of ``words``; null where too few are left.
+
+    A row without words gives one null position. Zipping shifted arrays stays in generated code,
+    where a lambda over the positions would be interpreted.
+    """
+    shifted = [
+        F.slice("words", shift + 1, F.size("words")).alias(f"word{shift}")
+        for shift in range(max(widths))
+    ]
+    placed = F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "ahead")
 
-    def starting_at(_: Column, position: Column) -> Column:
-        wording = F.concat_ws(" ", F.slice("words", position + 1, width))
-        return F.when(position + width <= F.size("words"), wording)
+    def of_width(width: int) -> Column:
+        words = [F.col(f"ahead.word{shift}") for shift in range(width)]
+        fits = (F.col("shingle_width") == width) & words[-1].isNotNull()
+        return F.when(fits, F.concat_ws(" ", *words))
 
-    return F.transform("words", starting_at)
+    return (
+        rows.withColumn("n_words", F.size("words"))
+        .select(*keep, "n_words", placed)
+        .withColumn("shingle_width", F.explode(F.lit(widths)))
+        .withColumn("wording", F.coalesce(*map(of_width, widths)))
+        .drop("ahead")
+    )
 
 
 def _union(arrays: Column) -> Column:
@@ -107,16 +124,13 @@ def _windows(items: DataFrame, window: int, shingle: int) -> Staged:
 
 def _scan(docs: DataFrame, wordings: DataFrame, widths: list[int]) -> DataFrame:
     """Where the benchmark's shingles occur, and a first row for each document in any case."""
-    shingles = F.concat(*(_shingles(F.lit(width)) for width in widths))
+    texts = docs.select(*key_columns(), F.monotonically_increasing_id().alias("row"), _words())
+    is_first = (F.coalesce("position", F.lit(0)) == 0) & (F.col("shingle_width") == widths[0])
     return (
-        docs.select(*key_columns(), F.monotonically_increasing_id().alias("row"), _words())
-        .select(*KEY, "row", F.size("words").alias("n_words"), shingles.alias("shingles"))
-        .select(*KEY, "row", "n_words", F.posexplode_outer("shingles").alias("place", "wording"))
+        _shingles(texts, widths, *KEY, "row")
         .join(wordings, "wording", "left")
-        .withColumn("is_first", F.coalesce("place", F.lit(0)) == 0)
+        .select(*KEY, "row", "n_words", "position", "shingle", is_first.alias("is_first"))
         .where("is_first OR shingle IS NOT NULL")
-        .withColumn("position", F.try_mod("place", "n_words"))
-        .drop("wording", "place")
     )
 
 
