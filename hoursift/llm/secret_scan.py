@@ -11,6 +11,7 @@ import re
 import string
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from hoursift.llm.arrays import slices, split_words
 from hoursift.llm.automata import Automaton, infer
 from hoursift.llm.documents import whole_text
-from hoursift.operators.ordering import top_per_group
+from hoursift.sources.scratch import stage
 
 
 class Rule(NamedTuple):
@@ -100,11 +101,21 @@ def learn_formats(
     """
     usable = examples.select("kind", "value").dropna()
     usable = usable.where(F.col("value").rlike(rf"\A[!-~]{{1,{longest}}}\z")).distinct()
-    sample = top_per_group(usable, ["kind"], [F.crc32("value"), "value"], per_kind, "draw")
-    kinds = sample.groupBy("kind").agg(F.sort_array(F.collect_list("value"))).take(most_kinds + 1)
-    if len(kinds) > most_kinds:
+    draw = F.crc32("value")
+    usable = stage(usable.withColumn("bits", F.length(F.bin(draw))), "examples").rows
+    # Counting the hashes by their length tells how few values need to be sorted at all.
+    by_length = F.sort_array(F.collect_list(F.struct("bits", "count")))
+    kinds = usable.groupBy("kind", "bits").count().groupBy("kind").agg(by_length)
+    if len(kinds := kinds.take(most_kinds + 1)) > most_kinds:
         raise ValueError(f"the examples have more than {most_kinds} kinds")
-    return {kind: infer(values) for kind, values in [(ORDINARY, []), *sorted(kinds)]}
+
+    formats = {ORDINARY: infer([])}
+    for kind, lengths in sorted(kinds):
+        shorter = accumulate((count for _, count in lengths), initial=0)
+        longest_hash = max(bits for (bits, _), before in zip(lengths, shorter) if before < per_kind)
+        least = usable.where((F.col("kind") == kind) & (F.col("bits") <= longest_hash))
+        formats[kind] = infer(row.value for row in least.orderBy(draw, "value").take(per_kind))
+    return formats
 
 
 def scan_secrets(
