@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoursift.functions.logic import evaluated_once
+from hoursift.functions.logic import all_of, any_of, evaluated_once
 from hoursift.sources.scratch import stage
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
@@ -49,15 +49,15 @@ class Syncmers:
                 return F.sequence(F.lit(0), F.size(padded) - width)
 
             def hashed(start: Column, width: int) -> Column:
-                return F.xxhash64(F.slice(padded, start + 1, width))
+                return F.xxhash64(*_run(padded, start, width))
 
             def anchor(start: Column) -> Column:
                 return F.struct((start - (k - 1)).alias("position"), hashed(start, k).alias("hash"))
 
             def closed(inner: Column) -> Column:
                 def is_closed(start: Column) -> Column:
-                    at_edge = F.least(F.get(inner, start), F.get(inner, start + (k - s)))
-                    return at_edge == F.array_min(F.slice(inner, start + 1, k - s + 1))
+                    first, *middle, last = _run(inner, start, k - s + 1)
+                    return any_of(all_of(edge <= each for each in middle) for edge in (first, last))
 
                 return F.transform(F.filter(starts(k), is_closed), anchor)
 
@@ -113,6 +113,11 @@ class Syncmers:
         )
 
 
+def _run(values: Column, start: Column, length: int) -> list[Column]:
+    """Some consecutive elements. Inside a lambda, this costs less than making a slice."""
+    return [F.get(values, start + offset if offset else start) for offset in range(length)]
+
+
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints' anchors, from 0 to 1; two empty ones have 1.
 
