@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoursift.llm.documents import KEY, key_columns, staged_keys, whole_text, without
+from hoursift.llm.documents import key_columns, staged_keys, whole_text, without
 from hoursift.sources.scratch import Staged, lookup, stage
 
 # A run of anything but ASCII control characters, spaces, punctuation and capitals.
@@ -33,8 +33,9 @@ def contamination(
     shingles in their places, so by default word for word. Only A to Z are lower-cased.
 
     Positions count from 0. Item ids come as sorted strings; an item without an id hits words but is
-    not listed. Texts without words match nothing. The corpus is read once. Its shingles are
-    shuffled only if those of the items are measured to be too many to broadcast.
+    not listed. Texts without words match nothing, and a repeated row is reported as often as it
+    comes. The corpus is read once. Its shingles are shuffled only if those of the items are
+    measured to be too many to broadcast.
     """
     if min(window, shingle) < 1 or not 0 < containment <= 1:
         raise ValueError("window and shingle must be positive, and containment in (0, 1]")
@@ -62,7 +63,7 @@ def contamination(
         .agg(_union(covered).alias("hit_words"), _union(F.col("items")).alias("items"))
     )
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "items")]
-    return scanned.where("is_first").join(hits, "row", "left").select(*KEY, "n_words", *lists)
+    return scanned.where("is_first").join(hits, "row", "left").select("row.*", "n_words", *lists)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -123,13 +124,17 @@ def _windows(items: DataFrame, window: int, shingle: int) -> Staged:
 
 
 def _scan(docs: DataFrame, wordings: DataFrame, widths: list[int]) -> DataFrame:
-    """Where the benchmark's shingles occur, and a first row for each document in any case."""
-    texts = docs.select(*key_columns(), F.monotonically_increasing_id().alias("row"), _words())
+    """Where the benchmark's shingles occur, and a first row for each document in any case.
+
+    A document's ``row`` is its key. A generated number could change when a task is run again, after
+    some of that document's shingles have already been shuffled under the old one.
+    """
+    texts = docs.select(F.struct(*key_columns()).alias("row"), _words())
     is_first = (F.coalesce("position", F.lit(0)) == 0) & (F.col("shingle_width") == widths[0])
     return (
-        _shingles(texts, widths, *KEY, "row")
+        _shingles(texts, widths, "row")
         .join(wordings, "wording", "left")
-        .select(*KEY, "row", "n_words", "position", "shingle", is_first.alias("is_first"))
+        .select("row", "n_words", "position", "shingle", is_first.alias("is_first"))
         .where("is_first OR shingle IS NOT NULL")
     )
 
@@ -163,10 +168,11 @@ def _candidates(found: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _verified(candidates: DataFrame, found: DataFrame) -> DataFrame:
     """The candidates whose stretch of the document holds enough of the window's shingles."""
     candidate = ["row", "start", "window", "length", "needed"]
+    placed = found.select("row", "position", "shingle").distinct()
     return (
         candidates.select(*candidate, F.posexplode("shingles").alias("offset", "shingle"))
         .withColumn("position", F.col("start") + F.col("offset"))
-        .join(found, ["row", "position", "shingle"], "left_semi")
+        .join(placed, placed.columns, "left_semi")
         .groupBy(*candidate)
         .count()
         .where("count >= needed")
