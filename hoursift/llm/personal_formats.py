@@ -13,7 +13,21 @@ from pyspark.sql import functions as F
 
 from hoursift.functions.logic import evaluated_once
 
-_DIGIT, _ALPHANUMERIC = "[0-9]", "[0-9A-Za-z]"
+# A character changes within its range of these. Each range of capitals is as long as that of its
+# small letters, so that case makes no difference to a pseudonym. Scripts without spaces are left
+# out, because nothing tells the start of an address from the prose before it.
+_ALPHABETS = {
+    "digits": "0-9",
+    "Latin": "A-Z a-z À-Ö à-ö Ø-Þ ø-þ",
+    "Greek": "Α-Ρ α-ρ Σ-Ω σ-ω",
+    "Cyrillic": "А-Я а-я",
+    "Hebrew": "\u05d0-\u05ea",
+    "Arabic": "\u0621-\u063a \u0641-\u064a",
+    "Hangul": "가-힣",
+}
+_RANGES = sorted(" ".join(_ALPHABETS.values()).split())
+
+_DIGIT, _ALPHANUMERIC = "[0-9]", f"[{''.join(_RANGES)}]"
 _MAILBOX = r"[\p{L}\w.%+-]"
 
 
@@ -40,23 +54,30 @@ def _decimal(digits: Column) -> Column:
     return _numbered(digits, F.array_repeat(F.lit(10), F.size(digits)))
 
 
-def _first_of_class(character: Column) -> Column:
-    return F.when(character >= "a", ord("a")).when(character >= "A", ord("A")).otherwise(ord("0"))
+def _range_start(character: Column) -> Column:
+    starts = F.lit([ord(first) for first, _, _ in _RANGES])
+    return F.array_max(F.filter(starts, lambda start: start <= F.ascii(character)))
+
+
+def _range_length(character: Column) -> Column:
+    ends = F.lit([ord(last) for _, _, last in _RANGES])
+    end = F.array_min(F.filter(ends, lambda end: end >= F.ascii(character)))
+    return end - _range_start(character) + 1
 
 
 def _characters(value: Column) -> Column:
-    """Digits count among digits, and ASCII letters among letters, whatever their case."""
+    """Each letter and digit by its place in its range."""
     characters = matches(value, _ALPHANUMERIC)
-    return _numbered(
-        F.transform(characters, lambda each: F.ascii(each) - _first_of_class(each)),
-        F.transform(characters, lambda each: F.when(each >= "A", 26).otherwise(10)),
-    )
+    places = F.transform(characters, lambda each: F.ascii(each) - _range_start(each))
+    return _numbered(places, F.transform(characters, _range_length))
 
 
 def _with_characters(value: Column, digits: Column) -> Column:
-    old = matches(value, _ALPHANUMERIC)
-    new = F.zip_with(old, digits, lambda each, digit: F.char(_first_of_class(each) + digit))
-    return refill(value, _ALPHANUMERIC, new)
+    def moved(old: Column, place: Column) -> Column:
+        # Spark's own function for this knows only the first 256 code points.
+        return F.decode(F.unhex(F.lpad(F.hex(_range_start(old) + place), 4, "0")), "UTF-16BE")
+
+    return refill(value, _ALPHANUMERIC, F.zip_with(matches(value, _ALPHANUMERIC), digits, moved))
 
 
 class Format(ABC):
@@ -75,7 +96,10 @@ class Format(ABC):
 
 
 class Email(Format):
-    """Everything but the top-level domain changes, since a domain can name a person too."""
+    """All but the top-level domain changes, since a domain can name a person too.
+
+    Letters outside the ranges of ``_ALPHABETS``, such as ß, ł or Han, stay like punctuation.
+    """
 
     kind, pattern = "email", _MAILBOX + r"++@(?:[\p{L}\d-]++\.){1,8}\p{L}{2,}+"
 
@@ -93,7 +117,12 @@ class Email(Format):
 class Card(Format):
     """The first digit stays, and the Luhn check digit is made right again."""
 
-    kind, pattern = "card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+    # Fuel cards and national schemes start with 7 to 9, and have 16 digits.
+    kind = "card"
+    pattern = (
+        r"[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})"
+        r"|[2-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})"
+    )
 
     def number(self, value: Column) -> Column:
         digits = _decimal_digits(value)

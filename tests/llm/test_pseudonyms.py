@@ -1,6 +1,7 @@
 """Pseudonyms keep their formats and links, and can be undone with the key."""
 
 import re
+import unicodedata
 from datetime import date
 from ipaddress import IPv4Address
 from itertools import product
@@ -34,6 +35,7 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "+1 (100) 555-0143": "phone",
     "198.51.100.1": "ipv4",
+    "9792 0000 0000 0003": "card",
 }
 HARMLESS = (
     "4111111111111112, 300.1.1.1, 1.2.3.4.5, 2023-02-29, 1850-01-01, 666-12-3456, 123-456-7890,"
@@ -79,6 +81,25 @@ def test_values_change_within_their_format_and_stay_linked(spark):
     assert all(other.text != new[old] for old, other in rewritten(spark, VALUES, "other").items())
 
 
+def test_addresses_change_within_their_own_script(spark):
+    def scripts(text):
+        return [unicodedata.name(each).split()[0] for each in text]
+
+    mails = ["иван@пример.рф", "ИВАН@ПРИМЕР.РФ", "νικος@δοκιμη.ελ", "민수@예시.한국", "éèñç@àêü.test"]
+    new = {old: result.text for old, result in rewritten(spark, mails).items()}
+    for old in mails:
+        assert new[old].split("@")[0] != old.split("@")[0] and scripts(new[old]) == scripts(old)
+    assert new[mails[0]].upper() == new[mails[1]]
+    hidden = documents(spark, enumerate(map(new.get, mails)))
+    assert bag(pseudonymise(hidden, KEY, inverse=True)) == bag(documents(spark, enumerate(mails)))
+
+
+def test_prose_without_spaces_stays_around_an_address(spark):
+    bare, inside = "ann@example.com", "请联系ann@example.com谢谢"
+    new = rewritten(spark, [bare, inside])
+    assert new[inside].text == inside.replace(bare, new[bare].text) != inside
+
+
 def test_the_key_turns_whole_documents_back(spark, tmp_path):
     rows = [*ODD_ROWS, (1, " ".join(VALUES) + "."), (2, "x" * 200_000 + " at 2020-01-31T10:00")]
     docs = documents(spark, rows)
