@@ -110,12 +110,9 @@ def search_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three pages of ten posts on ferries, each fetched with the cursor of the last."""
-    posts, pages, cursor = POSTS.collection(spark, data_dir), [], None
-    for number in (1, 2, 3):
-        page = ranking.search_after(posts, Term("text", "ferry"), "post_id", 10, cursor)
-        pages.append(page.hits.withColumn("page", F.lit(number)))
-        cursor = page.cursor
-    return union_hits(pages).select(F.col("hit_rank").cast("int"), "page", "post_id", "score")
+    pages = ranking.pages(POSTS.collection(spark, data_dir), Term("text", "ferry"), "post_id", 10)
+    hits = (page.hits.withColumn("page", F.lit(number)) for number, page in zip((1, 2, 3), pages))
+    return union_hits(hits).select(F.col("hit_rank").cast("int"), "page", "post_id", "score")
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ depend on how documents are spread over shards.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -198,9 +198,8 @@ def search_after(
     if not 0 < size <= LARGEST_PAGE:
         raise ValueError(f"a page holds 1 to {LARGEST_PAGE} hits; export more than that")
     doc = collection.doc
-    scorer = Scorer(doc)
-    hit_score = query.score(doc, scorer).alias("score")
-    cursor = cursor or Cursor(tuple(_measure(collection, scorer)))
+    hit_score = query.score(doc, Scorer(doc)).alias("score")
+    cursor = cursor or _first_cursor(collection, query)
     record = doc.record_columns()
     place = F.struct(
         (-F.round("score", SCORE_DECIMALS)).alias("score"),
@@ -222,6 +221,30 @@ def search_after(
     return Page(page.drop("_place"), advanced)
 
 
+def pages(
+    collection: Collection, query: Query, key: str, size: int, cursor: Cursor | None = None
+) -> Iterator[Page]:
+    """Page after page, from a cursor or from the best hit, up to the first that is not full.
+
+    The hits are written down once with their tokens, so no page reads the collection again. Every
+    cursor is also good for ``search_after`` on the whole collection.
+    """
+    cursor = cursor or _first_cursor(collection, query)
+    hits = collection.with_rows(stage(collection.matching(query).rows, "paged-hits").rows)
+    is_full = True
+    while is_full:
+        page = search_after(hits, query, key, size, cursor)
+        yield page
+        is_full, cursor = page.cursor.fetched == cursor.fetched + size, page.cursor
+
+
+def _first_cursor(collection: Collection, query: Query) -> Cursor:
+    scorer = Scorer(collection.doc)
+    # Scoring tells the scorer which statistics to gather.
+    query.score(collection.doc, scorer)
+    return Cursor(tuple(_measure(collection, scorer)))
+
+
 def _content_hash(schema: StructType) -> Column:
     """A number that orders records with equal score and key. Spark cannot hash maps as they are."""
     values = [

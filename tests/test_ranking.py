@@ -176,6 +176,16 @@ def test_pages_lose_and_repeat_nothing(tied_hits):
     assert bag(hit[:4] for hit in hits) == bag(tied_hits.search(A))
 
 
+def test_paging_reads_the_source_twice_however_many_pages_there_are(spark, tied_hits):
+    counted, reads = counting_reads(tied_hits.rows)
+    pages = list(ranking.pages(counted, A, "id", 4))
+    assert [page.cursor.fetched for page in pages] == [4, 8, 11]
+    assert reads.value == 2 * tied_hits.rows.count()
+    resumed = ranking.search_after(tied_hits, A, "id", 4, pages[0].cursor)
+    assert (bag(resumed.hits), resumed.cursor) == (bag(pages[1].hits), pages[1].cursor)
+    assert [page.hits.count() for page in ranking.pages(texts(spark, ["b"]), A, "id", 4)] == [0]
+
+
 def test_an_export_survives_a_stop_and_is_written_once(spark, tied_hits, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
