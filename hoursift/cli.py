@@ -104,6 +104,7 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     index = Index(spark, args.index, max_docs=args.max_docs)
     print(f"hours compacted: {len(upkeep.compact(index, args.start, args.end))}")
+    upkeep.compact_side_tables(index)
 
 
 def _postings(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +173,7 @@ def _parser() -> ArgumentParser:
     detached.add_argument("folders", nargs="+", help="copies of folders named date=<label>")
     detached.set_defaults(run=_search_folders)
 
-    command("compact", _compact, "merge small shards", ranged, capped)
+    command("compact", _compact, "merge small shards and side tables", ranged, capped)
     command("postings", _postings, "bring the inverted index up to date")
     command("stats", _stats, "report documents and shards per hour")
 

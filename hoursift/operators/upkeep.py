@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from hoursift.functions.hours import HOUR_MS, Instant, epoch_ms, hour_label, is_hour_label
 from hoursift.functions.logic import fingerprint
 from hoursift.operators.collection import DOC_KEY, Collection
-from hoursift.operators.index import DOCS, UNCAPPED, Index, hours_of
+from hoursift.operators.index import DOCS, QUARANTINE, UNCAPPED, Index, hours_of
+from hoursift.operators.ingest import REJECTED_LINES, WINDOWS
 from hoursift.operators.ordering import top_per_group
+from hoursift.sources.journal import BATCH
 from hoursift.sources.layout import balanced, hour_sizes, spread
 from hoursift.sources.scratch import scratch_scope, stage
 
@@ -109,6 +111,22 @@ def _compaction_plan(shards: DataFrame, max_docs: int, task_bytes: int) -> DataF
     return plan.where("_too_many").drop("_too_many")
 
 
+def compact_side_tables(index: Index) -> list[str]:
+    """Merge the folders that each batch adds to the quarantine, rejected lines and done hours.
+
+    Returns the tables that were rewritten. Appends and streams may go on meanwhile; what they add
+    is left for the next call.
+    """
+    store, merged = index.store, []
+    for table in filter(store.has, (QUARANTINE, REJECTED_LINES, WINDOWS)):
+        if len(parts := store.parts(table)) > 1:
+            with store.batch() as batch:
+                batch.retire_parts(table, parts)
+                batch.append(table, store.read(table, parts).drop(BATCH).hint("rebalance"))
+            merged.append(table)
+    return merged
+
+
 def replace_hours(index: Index, records: DataFrame, *, start: Instant, end: Instant) -> list[str]:
     """Make each hour from ``start`` to just before ``end`` hold exactly the records labelled so.
 

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from hoursift import UNCAPPED, Index, Term, keyword
-from hoursift.operators import upkeep
+from hoursift.operators import ingest, removal, upkeep
 from hoursift.sources.journal import Journal
+from hoursift.sources.store import Batch, ConcurrentWriteError
 from tests.building import (
     FIELDS,
     RECORD_SCHEMA,
@@ -50,6 +51,42 @@ def test_compaction_without_a_cap_goes_by_bytes(spark, tmp_path):
     assert column(upkeep.shard_stats(index), "docs") == [2]
 
 
+def after_the_next_write(monkeypatch, action):
+    """Let another writer act between a batch's write and its commit."""
+    append = Batch.append
+
+    def append_then_act(*arguments):
+        monkeypatch.setattr(Batch, "append", append)
+        append(*arguments)
+        action()
+
+    monkeypatch.setattr(Batch, "append", append_then_act)
+
+
+def test_side_tables_are_merged_while_appends_go_on(spark, tmp_path, monkeypatch):
+    undated = [(key, "a", at(key), None) for key in range(3)]
+    index, source = Index(spark, str(tmp_path), FIELDS), records(spark, undated)
+
+    def index_until(hour):
+        return ingest.index_closed_hours(index, lambda *_: source, start=at(0), clock=at(hour))
+
+    assert [index_until(1), index_until(2)] == [1, 1]
+    after_the_next_write(monkeypatch, lambda: index_until(3))
+    assert upkeep.compact_side_tables(index) == ["quarantine", "windows"]
+    assert [len(data_files(tmp_path / name)) for name in ("quarantine", "windows")] == [2, 1]
+    assert bag(index.quarantined()) == bag(undated) and index_until(3) == 0
+
+
+def test_merging_the_quarantine_brings_back_nothing_erased(spark, tmp_path, monkeypatch):
+    kept, doomed = (1, "a", at(1), None), (2, "b", at(1), None)
+    index = indexed(spark, tmp_path, [kept])
+    index.append(records(spark, [doomed]))
+    after_the_next_write(monkeypatch, lambda: removal.erase(index, Term("text", "b")))
+    with pytest.raises(ConcurrentWriteError):
+        upkeep.compact_side_tables(index)
+    assert bag(index.quarantined()) == bag([kept]) and upkeep.compact_side_tables(index) == []
+
+
 @pytest.mark.parametrize(
     ("owner", "step", "shards"), [(Index, "write", [1, 1, 1]), (Journal, "change", [1, 2])]
 )
