@@ -11,7 +11,7 @@ import numpy as np
 
 from hoursift.llm.arrays import offsets_of
 
-_CODES = 256
+_STEP = 2.0**-10
 
 
 class EliasFano:
@@ -99,18 +99,15 @@ class Level:
 
 
 class Quantised:
-    """Numbers in a byte each: that of one of some equally wide bins, which stands for its mean."""
+    """Numbers in two bytes each, on a fixed grid, so that none depends on those stored with it."""
 
     def __init__(self, data: np.ndarray) -> None:
-        self._means, self._codes = np.frombuffer(data, "<f8", _CODES).copy(), data[8 * _CODES :]
+        self._codes = np.frombuffer(data, "<i2")
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
-        """The bytes for some finite numbers."""
-        low, high = values.min(initial=0), values.max(initial=0)
-        codes = np.rint((values - low) * ((_CODES - 1) / (high - low or 1))).astype(np.uint8)
-        sums, counts = np.bincount(codes, values, _CODES), np.bincount(codes, minlength=_CODES)
-        return (sums / np.maximum(counts, 1)).astype("<f8").tobytes() + codes.tobytes()
+        """The bytes for some numbers between -31 and 31."""
+        return np.rint(values / _STEP).astype("<i2").tobytes()
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        return self._means[self._codes[at]]
+        return self._codes[at] * _STEP

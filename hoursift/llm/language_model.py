@@ -7,7 +7,7 @@ n-grams travel to their shard, in one packed row for each slice of text and shar
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -27,6 +27,8 @@ from hoursift.sources.scratch import release_shuffles, scratch_scope, stage
 
 _VOCABULARY = "vocabulary"
 _PACKETS = "shard long, slice long, packet binary"
+# In training, this stands for the slice in packets that hold word counts instead of trigrams.
+_WORD_COUNTS = -1
 
 _SLICE_BYTES = 4 << 20
 _ROWS_PER_LOOKUP = 50_000
@@ -56,16 +58,20 @@ class LanguageModel:
         """Count every word, bigram and trigram of some documents into a new or empty folder.
 
         Building a shard takes about 250 bytes for each of its ``shard_tokens``; raise that as far
-        as executors allow. At most ``frequent_words`` are collected and sent to all tasks.
+        as executors allow. At most ``frequent_words`` are collected and sent to all tasks; the
+        counts of all others are joined to the shards that need them, which gives the same model.
         """
         spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
         if folder.find("*"):
             raise FileExistsError(f"{path} is not empty")
         texts, uri = docs.select(whole_text().alias("text")), folder.make()
-        parts = _count_words(texts, shard_tokens, frequent_words)
-        _build_shards(texts, parts, uri)
+        with scratch_scope():
+            parts, rare_words = _count_words(texts, shard_tokens, frequent_words)
+            _build_shards(texts, parts, rare_words, uri)
         # Written last, this marks the model as whole.
         write_parts(f"{uri}/{_VOCABULARY}", parts)
+        # The plan that joins the rare words' counts outlives one collection.
+        release_shuffles(spark)
         release_shuffles(spark)
         return cls(spark, path)
 
@@ -99,8 +105,13 @@ def _words(batch: pa.RecordBatch) -> Words:
     return split_words(pc.ascii_lower(batch["text"]))
 
 
-def _count_words(texts: DataFrame, shard_tokens: int, frequent_words: int) -> dict[str, bytes]:
-    """The parts of the vocabulary. Words of equal count are all frequent or all rare."""
+def _count_words(
+    texts: DataFrame, shard_tokens: int, frequent_words: int
+) -> tuple[dict[str, bytes], DataFrame]:
+    """The parts of the vocabulary, and the ``hash`` and ``count`` of each word outside it.
+
+    Words of equal count are all frequent or all rare.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 * _SLICE_BYTES):
@@ -109,24 +120,24 @@ def _count_words(texts: DataFrame, shard_tokens: int, frequent_words: int) -> di
             counts = np.append(np.bincount(words.codes), len(batch))
             yield pa.record_batch({"hash": hashes, "count": counts})
 
-    with scratch_scope():
-        partial = texts.mapInArrow(count, "hash long, count long")
-        counted = stage(partial.groupBy("hash").agg(F.sum("count").alias("count")), "word-counts")
-        is_end = F.col("hash") < 0
-        sums = counted.rows.agg(F.sum("count"), F.sum(F.when(is_end, F.col("count")))).first()
-        tokens, ends = (value or 0 for value in sums)
-
-        words = counted.rows.where(~is_end)
-        # N tokens cannot have more than the square root of 2 N different counts.
-        spectrum = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-        spectrum = spectrum.sort_by([("count", "descending")])
-        is_rare = np.cumsum(spectrum["words"].to_numpy()) > frequent_words
-        rare_count = int(spectrum["count"].to_numpy()[is_rare].max(initial=0))
-        frequent = words.where(F.col("count") > rare_count).toArrow()
+    partial = texts.mapInArrow(count, "hash long, count long")
+    counted = stage(partial.groupBy("hash").agg(F.sum("count").alias("count")), "word-counts")
+    is_end = F.col("hash") < 0
+    sums = counted.rows.agg(F.sum("count"), F.sum(F.when(is_end, F.col("count")))).first()
+    tokens, ends = (value or 0 for value in sums)
+
+    words = counted.rows.where(~is_end)
+    # N tokens cannot have more than the square root of 2 N different counts.
+    spectrum = words.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    spectrum = spectrum.sort_by([("count", "descending")])
+    is_rare = np.cumsum(spectrum["words"].to_numpy()) > frequent_words
+    rare_count = int(spectrum["count"].to_numpy()[is_rare].max(initial=0))
+    frequent = words.where(F.col("count") > rare_count).toArrow()
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(tokens / shard_tokens), cores)
     hashes, counts = frequent["hash"].to_numpy(), frequent["count"].to_numpy()
-    return Vocabulary.encode(hashes, counts, ends, tokens, counted.count, shards)
+    parts = Vocabulary.encode(hashes, counts, ends, tokens, counted.count, shards)
+    return parts, words.where(F.col("count") <= rare_count)
 
 
 def _trigrams(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Trigrams:
@@ -164,7 +175,9 @@ def _unpacked(packet: bytes) -> Trigrams:
     return Trigrams(*from_gaps(v_gaps, w_gaps), u.copy(), value.copy())
 
 
-def _build_shards(texts: DataFrame, parts: dict[str, bytes], uri: str) -> None:
+def _build_shards(
+    texts: DataFrame, parts: dict[str, bytes], rare_words: DataFrame, uri: str
+) -> None:
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(parts)
 
@@ -181,18 +194,65 @@ def _build_shards(texts: DataFrame, parts: dict[str, bytes], uri: str) -> None:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary()
         for shard, packets in groupby(_as_tuples(batches), itemgetter(0)):
-            counted = _merged((_unpacked(packet) for *_, packet in packets), words.first_rare)
-            write_parts(f"{uri}/shard-{shard}", Trie.encode(counted, words))
+            write_parts(f"{uri}/shard-{shard}", _shard_parts(packets, words))
             yield pa.record_batch({"shard": [shard]})
 
     # Every shard gets a file, even if no n-gram falls into it.
     nothing = pack([np.zeros(0, np.int64)] * len(Trigrams._fields))
     every_shard = spark.range(vocabulary().shards).select("id", "id", F.lit(nothing))
     packets = texts.mapInArrow(count, _PACKETS).union(every_shard)
+    if vocabulary().has_rare_words:
+        packets = packets.union(_count_packets(texts, rare_words, vocabulary))
     by_shard = packets.repartition("shard").sortWithinPartitions("shard")
     by_shard.mapInArrow(build, "shard long").write.format("noop").mode("append").save()
 
 
+def _count_packets(
+    texts: DataFrame, rare_words: DataFrame, vocabulary: Callable[[], Vocabulary]
+) -> DataFrame:
+    """For each shard, the hash and the count of every rare word in its trigrams, once."""
+
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary()
+        for batch in slices(batches, _SLICE_BYTES):
+            rows = _trigrams(batch, words)
+            for ids in rows[:3]:
+                at = np.flatnonzero(ids >= words.first_rare)
+                shard = words.shard(rows.v[at], rows.w[at]).astype(np.int64)
+                yield pa.record_batch({"shard": shard, "hash": ids[at] - words.first_rare})
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard, hashes, counts = (batch[name].to_numpy() for name in ("shard", "hash", "count"))
+            dealt = [
+                (int(shard[start]), _WORD_COUNTS, pack([hashes[start:end], counts[start:end]]))
+                for start, end in pairwise(run_offsets(shard))
+            ]
+            yield _as_batch(dealt)
+
+    needed = texts.mapInArrow(needs, "shard long, hash long").distinct()
+    found = needed.join(rare_words.hint("merge"), "hash")
+    return found.sortWithinPartitions("shard").mapInArrow(packed, _PACKETS)
+
+
+def _shard_parts(
+    packets: Iterable[tuple[int, int, bytes]], vocabulary: Vocabulary
+) -> dict[str, bytes]:
+    """The trie for one shard's packets of trigrams and of word counts, in any order."""
+    rare_words = [np.zeros((2, 0), np.int64)]
+
+    def trigrams() -> Iterator[Trigrams]:
+        for _, number, packet in packets:
+            if number == _WORD_COUNTS:
+                rare_words.append(np.array(unpack(packet)))
+            else:
+                yield _unpacked(packet)
+
+    counted = _merged(trigrams(), vocabulary.first_rare)
+    hashes, counts = np.hstack(rare_words)
+    return Trie.encode(counted, vocabulary, counts[np.argsort(hashes)])
+
+
 def _merged(parts: Iterable[Trigrams], first_rare: int) -> Trigrams:
     """Add up counts as they arrive, so that memory follows the distinct trigrams of a shard."""
     held, waiting = [], 0
@@ -253,10 +313,11 @@ def _replies(trie: Trie, shard: int, asked: dict[int, Trigrams], first_rare: int
     Every word is the ``v`` of the token after it, so its count comes back exactly once.
     """
     terms, counts = trie.look_up(Trigrams.concat(list(asked.values())))
+    terms = np.rint(terms / _SCORE_UNIT)
     bounds = pairwise(offsets_of([len(rows.v) for rows in asked.values()]))
     replies = []
     for (number, rows), (start, end) in zip(asked.items(), bounds):
-        units = np.rint(np.bincount(rows.value, terms[start:end]) / _SCORE_UNIT).astype(np.int64)
+        units = np.bincount(rows.value, terms[start:end]).astype(np.int64)
         text, is_rare = np.flatnonzero(units), rows.v >= first_rare
         sums = [np.diff(text, prepend=0), np.abs(units[text]), units[text] > 0]
         rare_words = [rows.value[is_rare], counts[start:end][is_rare]]
@@ -275,4 +336,5 @@ def _add_up(packets: pa.Table, unigram_total: float) -> pa.Table:
     for name, sums in _unigram_sums(*np.hstack(rare), len(result), unigram_total).items():
         at = result.column_names.index(name)
         result = result.set_column(at, name, pa.array(result[name].to_numpy() + sums))
-    return result.append_column("score", pa.array(units * _SCORE_UNIT))
+    scores = result["unigram_score"].to_numpy() + units * _SCORE_UNIT
+    return result.append_column("score", pa.array(scores))

@@ -10,6 +10,9 @@ The trie runs from ``v`` to ``w`` to ``u``. The backoff weight ``m / (c + m)`` o
 charged one token early, where that context is the bigram just read (Heafield, Koehn and Lavie,
 2012). So a token needs only one path in one shard, and a common word can be spread over many shards
 by its successors without changing any probability.
+
+Probabilities are stored as multiples of ``P(w)``, so a shard can answer for a word that it has
+never met. ``P(w)`` itself comes from the word's exact count, which is 0 for an unseen one.
 """
 
 from __future__ import annotations
@@ -43,8 +46,8 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 class Vocabulary:
     """Word ids: frequent words are numbered from 1 by rank, and all others by their hash.
 
-    The others keep their own counts and n-grams in the shards. Only as the prior of the bigrams do
-    they have equal shares of what the frequent words leave.
+    The table only saves work. The others have their counts in the shards, and the model treats
+    both alike.
     """
 
     def __init__(self, parts: Mapping[str, np.ndarray]) -> None:
@@ -55,8 +58,7 @@ class Vocabulary:
         self.tokens, self.distinct, self.shards = map(int, totals)
         self.unigram_total = self.tokens + UNSEEN * (self.distinct + 1)
         self.first_rare = len(self._hashes) + 1
-        rare_kinds = self.distinct - np.count_nonzero(self._counts) + 1
-        self._rare_count = (self.tokens - self._counts.sum()) / rare_kinds
+        self.has_rare_words = self._counts.sum() < self.tokens
 
     @staticmethod
     def encode(
@@ -89,9 +91,8 @@ class Vocabulary:
         """How often each frequent word occurs; 0 for the others."""
         return self._counts.take(ids, mode="clip")
 
-    def prior(self, ids: np.ndarray) -> np.ndarray:
-        """The lowest order of the model."""
-        counts = np.where(ids < self.first_rare, self.counts(ids), self._rare_count)
+    def prior(self, counts: np.ndarray) -> np.ndarray:
+        """The lowest order of the model, for words with these counts."""
         return (counts + UNSEEN) / self.unigram_total
 
     def shard(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -153,18 +154,25 @@ class Trie:
         )
 
     @staticmethod
-    def encode(counted: Trigrams, vocabulary: Vocabulary) -> dict[str, bytes]:
-        """The parts for the distinct trigrams of a shard, in order, with their counts."""
+    def encode(
+        counted: Trigrams, vocabulary: Vocabulary, rare_counts: np.ndarray
+    ) -> dict[str, bytes]:
+        """The parts for the distinct trigrams of a shard, in order, with their counts.
+
+        ``rare_counts`` says how often the corpus has each of their rare words, in the order of ids.
+        """
         (v, w, u, count), rare = counted.relabelled(vocabulary.first_rare)
         tokens_before = np.concatenate(([0], np.cumsum(count)))
         pairs = run_offsets(v, w)
         pair_v, pair_w, pair_count = v[pairs[:-1]], w[pairs[:-1]], np.diff(tokens_before[pairs])
         roots = run_offsets(pair_v)
 
-        own_count = np.repeat(np.diff(tokens_before[pairs[roots]]), np.diff(roots))
-        bigram = _bigram_probability(vocabulary, pair_v, pair_w, own_count, pair_count)
-        backoff = 1 / (1 + pair_count / _context_prior(vocabulary, pair_v, pair_w))
-        trigram = count / _context_prior(vocabulary, u, v) + np.repeat(bigram, np.diff(pairs))
+        word_count = np.append(vocabulary.counts(np.arange(vocabulary.first_rare)), rare_counts)
+        prior = vocabulary.prior(word_count)
+        bigram = _bigram_ratio(word_count[pair_v], pair_count / prior[pair_w])
+        backoff = 1 / (1 + pair_count / _context_prior(vocabulary.tokens, prior, pair_v, pair_w))
+        trigram = count / prior[w] / _context_prior(vocabulary.tokens, prior, u, v)
+        trigram += np.repeat(bigram, np.diff(pairs))
         return {
             "rare": EliasFano.encode(rare),
             **Level.encode("v", np.array([0, len(roots) - 1]), pair_v[roots[:-1]]),
@@ -177,7 +185,7 @@ class Trie:
         }
 
     def look_up(self, rows: Trigrams) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's term in the log10 probability of its text, and this shard's count of ``v``."""
+        """What each row adds to the unigram score of its text, and this shard's count of ``v``."""
         nodes = [np.zeros(len(rows.v), np.int64)]
         for level, ids in zip(self._levels, rows):
             nodes.append(level.children(nodes[-1], self._labels(ids)))
@@ -185,7 +193,8 @@ class Trie:
 
         known, own_count = np.flatnonzero(root >= 0), np.zeros(len(root), np.int64)
         own_count[known] = self._tokens_before[root[known] + 1] - self._tokens_before[root[known]]
-        terms = np.log10(_bigram_probability(self._vocabulary, rows.v, rows.w, own_count, 0))
+        # A frequent ``v`` has its count in the vocabulary, and any other lies whole in one shard.
+        terms = np.log10(_bigram_ratio(np.maximum(self._vocabulary.counts(rows.v), own_count), 0))
         has_pair, has_triple = np.flatnonzero(pair >= 0), np.flatnonzero(triple >= 0)
         terms[has_pair] = self._bigram[pair[has_pair]]
         terms[has_triple] = self._trigram[triple[has_triple]]
@@ -200,16 +209,15 @@ class Trie:
         return labels
 
 
-def _bigram_probability(
-    vocabulary: Vocabulary, v: np.ndarray, w: np.ndarray, own_count: np.ndarray, count: np.ndarray
-) -> np.ndarray:
-    """A frequent ``v`` has its count in the vocabulary, and any other lies whole in one shard."""
-    context = np.maximum(vocabulary.counts(v), own_count)
+def _bigram_ratio(context: np.ndarray, scaled_count: np.ndarray) -> np.ndarray:
+    """``P(w | v) / P(w)``, from ``c(v)`` and ``c(v w) / P(w)``."""
     prior = _BIGRAM_PRIOR * np.maximum(context, 1) ** _HEAPS_POWER
-    return (count + prior * vocabulary.prior(w)) / (context + prior)
+    return (scaled_count + prior) / (context + prior)
 
 
-def _context_prior(vocabulary: Vocabulary, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _context_prior(
+    tokens: int, prior: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> np.ndarray:
     """It rests on the count expected by chance, which every shard knows. No context spans texts."""
-    expected = vocabulary.tokens * vocabulary.prior(first) * vocabulary.prior(second)
+    expected = tokens * prior[first] * prior[second]
     return np.where(second == BOUNDARY, np.inf, _TRIGRAM_PRIOR * (1 + expected) ** _HEAPS_POWER)

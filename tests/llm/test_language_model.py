@@ -47,9 +47,9 @@ def tokens(text):
 
 
 class PlainModel:
-    """The smoothed trigram model in dictionaries. Words above ``rare_count`` are frequent."""
+    """The smoothed trigram model in dictionaries."""
 
-    def __init__(self, texts, rare_count=0):
+    def __init__(self, texts):
         self.grams = Counter()
         for padded in ([END, END, *tokens(text)] for text in texts):
             for end in range(3, len(padded) + 1):
@@ -57,12 +57,9 @@ class PlainModel:
         counts = {gram[0]: count for gram, count in self.grams.items() if len(gram) == 1}
         self.tokens = sum(counts.values())
         self.total = self.tokens + 0.1 * (len(counts) + 1)
-        self.frequent = {word: n for word, n in counts.items() if n > rare_count or word == END}
-        rare_kinds = len(counts) - len(self.frequent) + 1
-        self.rare = (self.tokens - sum(self.frequent.values())) / rare_kinds
 
     def prior(self, word):
-        return (self.frequent.get(word, self.rare) + 0.1) / self.total
+        return (self.grams[word,] + 0.1) / self.total
 
     def probability(self, u, v, w):
         weight = 16 * max(self.grams[v,], 1) ** (2 / 3)
@@ -80,15 +77,15 @@ class PlainModel:
 
 
 @pytest.mark.parametrize(
-    ("options", "rare_count"),
-    [({}, 0), ({"shard_tokens": 2000}, 0), ({"shard_tokens": 5000, "frequent_words": 0}, math.inf)],
+    "options",
+    [{}, {"shard_tokens": 2000}, {"shard_tokens": 5000, "frequent_words": 0}],
     ids=["few shards", "split words", "rare words"],
 )
-def test_scores_follow_the_definition_however_it_is_sharded(spark, tmp_path, options, rare_count):
+def test_scores_follow_the_definition_however_it_is_sharded(spark, tmp_path, options):
     chance = random.Random(11)
     rows = [(key, " ".join(prose(chance, chance.randrange(60), 300))) for key in range(300)]
     rows += [*ODD_ROWS[:-1], (300, " Hot pair ".join(prose(chance, 10_000)))]
-    plain = PlainModel((text for _, text in rows[50:]), rare_count)
+    plain = PlainModel(text for _, text in rows[50:])
     words = [b"unseen", *(gram[0] for gram in plain.grams if len(gram) == 1)]
     assert sum(plain.probability(b"hot", b"pair", word) for word in words) == pytest.approx(1)
 
@@ -99,6 +96,20 @@ def test_scores_follow_the_definition_however_it_is_sharded(spark, tmp_path, opt
         plain.assert_scores(dict(rows)[doc_id], *scores)
 
 
+def test_the_number_of_frequent_words_changes_no_score(spark, tmp_path):
+    chance = random.Random(13)
+    rows = [(key, " ".join(prose(chance, 30, 2000))) for key in range(200)]
+    training, asked = documents(spark, rows[40:]), documents(spark, [*rows, (-1, "never met " * 9)])
+
+    def scores(name, **options):
+        model = LanguageModel.train(training, str(tmp_path / name), **options)
+        return {row.doc_id: row.score for row in model.score(asked).collect()}
+
+    expected = pytest.approx(scores("all"), abs=1e-9)
+    assert scores("none", frequent_words=0) == expected
+    assert scores("some", frequent_words=100) == expected
+
+
 def test_a_model_of_nothing_knows_nothing(spark, tmp_path):
     model = LanguageModel.train(documents(spark, []), str(tmp_path))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
