@@ -8,10 +8,16 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from hoursift.llm.arrays import utf8
 
 # Symbols are ASCII codes, and 0 ends a string.
 _SYMBOLS, _END = 128, 0
 _UNSEEN_COUNT = 0.05
+_CHANGE_CHANCE = 1 / 16
+# The longest strings are read one by one, since a step on arrays does not pay for so few.
+_READ_SINGLY = 32
 
 
 class Automaton(NamedTuple):
@@ -28,6 +34,23 @@ class Automaton(NamedTuple):
             state = self.targets[state][symbol]
         return total + self.costs[state][_END]
 
+    def bits_of_each(self, values: pa.Array) -> np.ndarray:
+        """The ``bits`` of many strings, which advance through the automaton side by side."""
+        targets, costs = np.array(self.targets), np.array(self.costs)
+        data, offsets = utf8(values)
+        lengths = np.diff(offsets)
+        longest, others = np.split(np.argsort(-lengths), [_READ_SINGLY])
+        starts, states, totals = offsets[others], np.zeros_like(others), np.zeros(len(others))
+        unfinished = len(others) - np.cumsum(np.bincount(lengths[others]))
+        for place, count in enumerate(unfinished):
+            edges = states[:count], data[starts[:count] + place]
+            totals[:count] += costs[edges]
+            states[:count] = targets[edges]
+        bits = np.empty(len(values))
+        bits[others] = totals + costs[states, _END]
+        bits[longest] = [self.bits(value) for value in values.take(longest).to_pylist()]
+        return bits
+
 
 class _State:
     """How often each symbol was seen here, and where it leads."""
@@ -62,6 +85,14 @@ def infer(examples: Iterable[str], significance: float = 0.05) -> Automaton:
     return _smoothed(settled)
 
 
+def repetitions() -> Automaton:
+    """The automaton of strings that keep repeating their last symbol, such as rulers and masks."""
+    chances = np.full((_SYMBOLS, _SYMBOLS), _CHANGE_CHANCE / (_SYMBOLS - 1))
+    np.fill_diagonal(chances, 1 - _CHANGE_CHANCE)
+    chances[0] = 1 / _SYMBOLS
+    return Automaton([list(range(_SYMBOLS))] * _SYMBOLS, (-np.log2(chances)).tolist())
+
+
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:

@@ -1,14 +1,13 @@
 """Finding credentials: by rules where they announce themselves, and elsewhere by their format.
 
-Labelled credentials teach one automaton for each kind, and ordinary tokens teach another. Any long
-token of letters and digits that is far likelier under a credential's automaton is reported too.
+Labelled credentials teach one automaton for each kind, and ordinary tokens teach others. Every
+token is scored, and one that is far likelier under a credential's automaton is reported too.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-import string
 import zlib
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hoursift.llm.arrays import slices, split_words
-from hoursift.llm.automata import Automaton, infer
+from hoursift.llm.arrays import Words, owners, slices, split_words
+from hoursift.llm.automata import Automaton, infer, repetitions
 from hoursift.llm.documents import whole_text
 from hoursift.sources.scratch import stage
 
@@ -48,8 +47,13 @@ RULES = (
 LEARNED, ORDINARY = "learned", "ordinary"
 
 _IN_TOKEN = "[A-Za-z0-9+/_-]"
-_TOKEN = rf"(?<!{_IN_TOKEN}){_IN_TOKEN}{{12,}}"
-_SEPARATORS = re.sub(_IN_TOKEN, "", string.punctuation).encode()
+_TOKEN = f"{_IN_TOKEN}+"
+_SEPARATORS = re.sub(_IN_TOKEN.encode(), b"", bytes(range(256)))
+# Numbers and long tokens have automata of their own. In a common sample, words would crowd them out,
+# and any number would pass for a credential.
+_ORDINARY_KINDS = {ORDINARY: ".", "ordinary_number": "^[0-9+/_-]+$", "ordinary_long": ".{12}"}
+_REPETITION = "ordinary_repetition"
+_NON_SECRETS = (*_ORDINARY_KINDS, _REPETITION)
 # A little more than a character of random base 64 costs: beyond this, nothing fits a format.
 _MOST_BITS_PER_CHARACTER = 6.5
 
@@ -73,15 +77,16 @@ def labelled_by_rules(docs: DataFrame, per_kind: int = 1000) -> DataFrame:
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = {kind: set() for kind in (*(rule.kind for rule in RULES), ORDINARY)}
+        values = {kind: set() for kind in (*(rule.kind for rule in RULES), *_ORDINARY_KINDS)}
         for batch in slices(batches):
             is_ordinary = np.ones(len(batch), bool)
             for row, rule, _, credential in _rule_matches(batch["text"]):
                 values[rule.kind].add(credential)
                 is_ordinary[row] = False
-            tokens = split_words(batch["text"].filter(is_ordinary), _SEPARATORS).distinct
-            is_long = pc.match_substring_regex(tokens, f"^{_IN_TOKEN}{{12,}}$")
-            values[ORDINARY].update(tokens.filter(is_long).to_pylist())
+            tokens = _tokens(batch["text"].filter(is_ordinary)).distinct
+            for kind, pattern in _ORDINARY_KINDS.items():
+                of_kind = tokens.filter(pc.match_substring_regex(tokens, pattern))
+                values[kind].update(of_kind.to_pylist())
             for kind, seen in values.items():
                 values[kind] = set(heapq.nsmallest(per_kind, seen, key=_draw))
         for kind, seen in values.items():
@@ -98,6 +103,7 @@ def learn_formats(
 
     It is fitted on a sample of at most ``per_kind`` distinct values, of at most ``longest`` visible
     ASCII characters each. Rows with a null are ignored, and more than ``most_kinds`` are refused.
+    The kinds ``ordinary_number`` and ``ordinary_long`` are for non-secrets too.
     """
     usable = examples.select("kind", "value").dropna()
     usable = usable.where(F.col("value").rlike(rf"\A[!-~]{{1,{longest}}}\z")).distinct()
@@ -109,7 +115,7 @@ def learn_formats(
     if len(kinds := kinds.take(most_kinds + 1)) > most_kinds:
         raise ValueError(f"the examples have more than {most_kinds} kinds")
 
-    formats = {ORDINARY: infer([])}
+    formats = {ORDINARY: infer([]), _REPETITION: repetitions()}
     for kind, lengths in sorted(kinds):
         shorter = accumulate((count for _, count in lengths), initial=0)
         longest_hash = max(bits for (bits, _), before in zip(lengths, shorter) if before < per_kind)
@@ -142,6 +148,10 @@ def _draw(value: str) -> tuple[int, str]:
     return zlib.crc32(value.encode()), value
 
 
+def _tokens(texts: pa.Array) -> Words:
+    return split_words(texts, _SEPARATORS)
+
+
 def _texts_with(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     """Arrow's matcher passes over the many texts without a match far faster than Python's."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
@@ -158,25 +168,39 @@ def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, Rule, tuple[int, int],
 
 
 def _best_format(value: str, formats: Mapping[str, Automaton]) -> tuple[str | None, float]:
-    costs = ((each.bits(value), kind) for kind, each in formats.items() if kind != ORDINARY)
-    bits, kind = min(costs, default=(np.inf, None))
+    costs = {kind: each.bits(value) for kind, each in formats.items()}
+    ordinary = min(costs.pop(kind) for kind in _NON_SECRETS if kind in costs)
+    bits, kind = min(zip(costs.values(), costs), default=(np.inf, None))
     if bits > _MOST_BITS_PER_CHARACTER * (len(value) + 1):
         return None, 0.0
-    return kind, formats[ORDINARY].bits(value) - bits
+    return kind, ordinary - bits
+
+
+def _suspects(
+    texts: pa.Array, formats: Mapping[str, Automaton], min_evidence: float
+) -> tuple[dict[str, tuple[str | None, float]], list[int]]:
+    """The format and evidence of each token that looks like a credential, and the rows with one."""
+    tokens = _tokens(texts)
+    bits = {kind: each.bits_of_each(tokens.distinct) for kind, each in formats.items()}
+    ordinary = np.min([bits.pop(kind) for kind in _NON_SECRETS if kind in bits], axis=0)
+    is_suspect = ordinary - np.min(list(bits.values()), axis=0, initial=np.inf) >= min_evidence
+    values = tokens.distinct.filter(is_suspect).to_pylist()
+    rows = np.unique(owners(tokens.per_text)[is_suspect[tokens.codes]])
+    return {value: _best_format(value, formats) for value in values}, rows.tolist()
 
 
 def _spans(texts: pa.Array, formats: Mapping[str, Automaton], min_evidence: float) -> list[list]:
     spans = [[] for _ in range(len(texts))]
     for row, rule, span, credential in _rule_matches(texts):
         spans[row].append((rule.kind, *span, *_best_format(credential, formats)))
-    for row, text in _texts_with(texts, "[0-9][+/_-]*[A-Za-z]|[A-Za-z][+/_-]*[0-9]"):
+    suspects, rows = _suspects(texts, formats, min_evidence)
+    for row in rows:
+        text = texts[row].as_py()
         is_found = np.zeros(len(text), bool)
         for _, start, end, *_ in spans[row]:
             is_found[start:end] = True
         for token in re.finditer(_TOKEN, text):
-            is_mixed = re.search("[0-9]", token[0]) and re.search("[A-Za-z]", token[0])
-            if is_mixed and not is_found[token.start() : token.end()].any():
-                kind, evidence = _best_format(token[0], formats)
-                if kind and evidence >= min_evidence:
-                    spans[row].append((LEARNED, *token.span(), kind, evidence))
+            kind, evidence = suspects.get(token[0], (None, 0.0))
+            if kind and not is_found[token.start() : token.end()].any():
+                spans[row].append((LEARNED, *token.span(), kind, evidence))
     return [sorted(found, key=lambda span: span[1]) for found in spans]

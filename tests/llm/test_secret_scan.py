@@ -6,6 +6,7 @@ import re
 import string
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from hoursift.llm import jobs
@@ -50,6 +51,15 @@ def test_states_merge_into_the_grammar_that_made_the_examples():
     assert 0.9 < sum(2 ** -automaton.bits(each) for each in strings) <= 1
 
 
+@pytest.mark.parametrize("count", [0, 5, 200])
+def test_strings_cost_the_same_together_as_alone(count):
+    chance = random.Random(7)
+    automaton = infer(made_up_key(chance) for _ in range(50))
+    values = [made_up_key(chance)[: chance.randrange(29)] for _ in range(count)]
+    together = automaton.bits_of_each(pa.array(values, pa.string()))
+    assert together.tolist() == list(map(automaton.bits, values))
+
+
 def test_the_rules_find_what_the_patterns_say(spark):
     rows = [*ODD_ROWS, *enumerate(TRICKY)]
     docs = documents(spark, rows)
@@ -74,6 +84,36 @@ def test_bare_credentials_are_found_by_their_format(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("prefix", "alphabet", "length"),
+    [("", string.ascii_letters, 24), ("", string.digits, 20), ("ZQ", "XYZ789", 5)],
+    ids=["letters only", "digits only", "short"],
+)
+def test_a_bare_credential_may_have_any_length_and_characters(spark, prefix, alphabet, length):
+    chance = random.Random(8)
+    # These credentials are made up for the test.
+    bare, *known = (prefix + "".join(chance.choices(alphabet, k=length)) for _ in range(101))
+    words = ["".join(chance.choices("aeioulnrst", k=chance.randint(1, 9))) for _ in range(4000)]
+    texts = [*(f"token={key}" for key in known), " ".join(words[::2])]
+    formats = learn_formats(labelled_by_rules(documents(spark, enumerate(texts))))
+
+    unseen = documents(spark, [(0, f"an é{bare}."), (1, " ".join(words[1::2]))])
+    found = dict(scan_secrets(unseen, formats).collect())
+    assert [span[:3] for span in found[0]] == [("learned", 4, 4 + len(bare))]
+    assert found[1] == []
+
+
+def test_numbers_that_are_scarce_among_words_stay_ordinary(spark):
+    chance = random.Random(9)
+    # The credentials and the numbers are made up for the test.
+    labelled = [f"token={chance.randbytes(20).hex()}" for _ in range(100)]
+    numbers = [str(chance.randrange(10**15, 10**16)) for _ in range(20)]
+    words = ["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(100_000)]
+    docs = documents(spark, enumerate([*labelled, *numbers, " ".join(words)]))
+    found = scan_secrets(docs, learn_formats(labelled_by_rules(docs))).collect()
+    assert {span.kind for row in found for span in row.spans} == {"assign", "hex"}
+
+
 def test_the_job_reports_the_rules_finds(spark, medium_tables):
     texts = dict(sample_rows(medium_tables, "documents", "doc_id", "text"))
     report = jobs.document_secrets(spark, medium_tables).collect()
