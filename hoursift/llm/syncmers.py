@@ -1,8 +1,11 @@
 """Document fingerprints made of closed syncmers (Edgar, 2021), in built-in Spark SQL.
 
-A k-mer is ``k`` words in a row. It is an anchor if the least of its ``s``-word substrings, by hash,
+A k-mer is ``k`` units in a row. It is an anchor if the least of its ``s``-unit substrings, by hash,
 is its first or its last. That depends on the k-mer alone, so a passage has the same anchors in any
 surroundings, and any ``k - s`` consecutive k-mers include one.
+
+The units of a fingerprint are the bytes of its characters, so that it needs no spaces and an edit
+spoils only what is next to it. Shared passages are located in words.
 """
 
 from __future__ import annotations
@@ -25,14 +28,20 @@ _DIGITS, _GAP_BITS = 10, 4
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The choice of anchors. About ``2 / (k - s + 1)`` of all k-mers are chosen."""
+    """The choice of anchors. About ``2 / (k - s + 1)`` of all k-mers are chosen.
+
+    ``k`` and ``s`` count words, and ``k_bytes`` and ``s_bytes`` bytes of UTF-8.
+    """
 
     k: int = 8
     s: int = 2
+    k_bytes: int = 19
+    s_bytes: int = 4
 
     def __post_init__(self) -> None:
-        if not 0 < self.s < self.k < self.s + (1 << _GAP_BITS):
-            raise ValueError(f"s must be positive, and k larger by 1 to {(1 << _GAP_BITS) - 1}")
+        for k, s in ((self.k, self.s), (self.k_bytes, self.s_bytes)):
+            if not 0 < s < k < s + (1 << _GAP_BITS):
+                raise ValueError(f"s must be positive, and k larger by 1 to {(1 << _GAP_BITS) - 1}")
 
     def anchors(self, text: Column) -> Column:
         """An array of each anchor's ``position``, that of its first word, and its ``hash``.
@@ -55,11 +64,8 @@ class Syncmers:
                 return F.struct((start - (k - 1)).alias("position"), hashed(start, k).alias("hash"))
 
             def closed(inner: Column) -> Column:
-                def is_closed(start: Column) -> Column:
-                    first, *middle, last = _run(inner, start, k - s + 1)
-                    return any_of(all_of(edge <= each for each in middle) for edge in (first, last))
-
-                return F.transform(F.filter(starts(k), is_closed), anchor)
+                kept = F.filter(starts(k), lambda start: _is_closed(inner, start, k - s + 1))
+                return F.transform(kept, anchor)
 
             chosen = evaluated_once(F.transform(starts(s), lambda at: hashed(at, s)), closed)
             return F.when(F.size(padded) > 2 * (k - 1), chosen).otherwise(F.array())
@@ -67,17 +73,42 @@ class Syncmers:
         return evaluated_once(F.concat(padding, words, padding), of_words)
 
     def fingerprint(self, text: Column) -> Column:
-        """The anchors of a text with their spacing, as one string; empty if there are none."""
+        """The anchors among the characters of a text, with their spacing, as one string.
 
-        def written(anchors: Column) -> Column:
-            def digits(anchor: Column, place: Column) -> Column:
-                gap = anchor["position"] - F.get(anchors, place - 1)["position"]
-                packed = F.shiftleft(anchor["hash"], _GAP_BITS).bitwiseOR(F.coalesce(gap, F.lit(0)))
-                return F.lpad(F.hex(packed.bitwiseAND(16**_DIGITS - 1)), _DIGITS, "0")
+        White space is left out, and a text without anything else, or a null one, gives the empty
+        string. The rest is padded so that the outermost k-mers hold ``s_bytes`` of it, since fewer
+        would often agree by chance.
+        """
+        k, s = self.k_bytes, self.s_bytes
+        padding = F.lit(" " * (k - s))
+        visible = F.regexp_replace(text, r"\s+", "")
+
+        def of_bytes(padded: Column) -> Column:
+            def hashed(offset: Column, width: int) -> Column:
+                return F.xxhash64(F.substring(padded, offset, width))
 
-            return F.concat_ws("", F.transform(anchors, digits))
+            def closed(inner: Column) -> Column:
+                starts = F.sequence(F.lit(0), F.size(inner) - (k - s + 1))
+                return F.filter(starts, lambda start: _is_closed(inner, start, k - s + 1))
 
-        return evaluated_once(self.anchors(text), written)
+            def written(starts: Column) -> Column:
+                def digits(start: Column, place: Column) -> Column:
+                    gap = F.coalesce(start - F.get(starts, place - 1), F.lit(0))
+                    packed = F.shiftleft(hashed(start + 1, k), _GAP_BITS).bitwiseOR(gap)
+                    return F.lpad(F.hex(packed.bitwiseAND(16**_DIGITS - 1)), _DIGITS, "0")
+
+                return F.concat_ws("", F.transform(starts, digits))
+
+            offsets = F.sequence(F.lit(1), F.length(padded) - s + 1)
+            inner = F.transform(offsets, lambda offset: hashed(offset, s))
+            return evaluated_once(evaluated_once(inner, closed), written)
+
+        def of_visible(characters: Column) -> Column:
+            filling = F.repeat(F.lit(" "), s - F.octet_length(characters))
+            encoded = F.concat(padding, characters, filling, padding).cast("binary")
+            return F.when(characters != "", evaluated_once(encoded, of_bytes)).otherwise("")
+
+        return evaluated_once(visible, of_visible)
 
     def shared_passages(self, docs: DataFrame, pairs: DataFrame) -> DataFrame:
         """Where the documents of each pair of ``doc_id`` and ``other_id`` say the same.
@@ -113,6 +144,12 @@ class Syncmers:
         )
 
 
+def _is_closed(hashes: Column, start: Column, length: int) -> Column:
+    """Whether the least of some consecutive hashes is their first or their last."""
+    first, *middle, last = _run(hashes, start, length)
+    return any_of(all_of(edge <= each for each in middle) for edge in (first, last))
+
+
 def _run(values: Column, start: Column, length: int) -> list[Column]:
     """Some consecutive elements. Inside a lambda, this costs less than making a slice."""
     return [F.get(values, start + offset if offset else start) for offset in range(length)]

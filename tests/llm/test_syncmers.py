@@ -1,6 +1,7 @@
 """Anchors against their definition, and what fingerprints say about edits."""
 
 import random
+import string
 from itertools import pairwise
 
 import pytest
@@ -46,6 +47,25 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert [value for (value,) in alike.collect()] == pytest.approx(list(pairs.values()), abs=0.04)
 
 
+def test_an_edit_inside_a_word_leaves_the_rest_alike(spark):
+    chance = random.Random(14)
+    # The unspaced run and the misspellings are made up for the test.
+    run = "".join(chance.choices(string.ascii_letters + "+/é🌊", k=6000))
+    words = ["".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(800)]
+    misspelt = [word if at % 8 else f"X{word[1:]}" for at, word in enumerate(words)]
+    pairs = [
+        (run[:3000], run[:2000] + run[5000:]),
+        (run[:3000], run[3000:]),
+        (run[:24], run[:16] + run[-8:]),
+        (" ".join(words), " ".join(misspelt)),
+    ]
+    rows = table(spark, "one string, other string", pairs)
+    alike = rows.select(likeness(*(Syncmers().fingerprint(F.col(name)) for name in rows.columns)))
+    edited, unrelated, one_word, scattered = (value for (value,) in alike.collect())
+    assert edited == pytest.approx(0.5, abs=0.04) and unrelated == 0
+    assert one_word > 0 and scattered > 0.3
+
+
 def test_a_moved_passage_is_located_in_both_texts(spark):
     docs = documents(spark, [*ODD_ROWS, (1, f"{FIRST} {SECOND}"), (2, f"x {SECOND} {THIRD}")])
     asked = [(1, 2), (1, 2), (1, 9001), (None, 1), (2, 7)]
