@@ -29,7 +29,7 @@ def suggest(collection: Collection, field: str, terms: DataFrame, count: int = 3
     held = collection.tokens(field).select(F.explode(F.array_distinct("tokens")).alias("term"))
     vocabulary = stage(held.groupBy("term").agg(F.count("*").alias("doc_freq")), "vocabulary").rows
     asked = terms.select("term").where(F.col("term") != "").distinct()
-    unknown = asked.join(vocabulary, "term", "left_anti")
+    unknown = asked.join(vocabulary.hint("merge"), "term", "left_anti")
     unknown = spread(stage(unknown.where(_near_in_length(vocabulary)), "unknown").rows, "term")
 
     # Apart from its blanks, a useful pattern has an unknown term's characters, less at most two.
@@ -40,9 +40,11 @@ def suggest(collection: Collection, field: str, terms: DataFrame, count: int = 3
     tokens = choices.select(pattern, "term", "doc_freq").toDF("pattern", "suggestion", "doc_freq")
     commonest = [F.desc("doc_freq"), "suggestion"]
     filed = top_per_group(tokens, ["pattern"], commonest, count, "_place")
+    # Spark takes the patterns to be as small as their terms and would broadcast them, although each
+    # term has hundreds.
     candidates = (
         _edited(unknown)
-        .join(filed, "pattern")
+        .join(filed.hint("merge"), "pattern")
         .groupBy("term", "suggestion", "doc_freq")
         .agg(F.min("edits").alias("edits"))
     )

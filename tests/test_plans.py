@@ -11,9 +11,10 @@ from hoursift.jobs.tables import POSTS, QUERY_NODES, SAVED_SEARCHES
 from hoursift.operators import ranking
 from hoursift.operators.query_trees import tree_hits
 from hoursift.operators.saved_searches import SavedSearches
+from hoursift.operators.spelling import suggest
 from hoursift.operators.vocabulary import trending_terms
 from hoursift.sources import scratch
-from tests.building import indexed, record, records
+from tests.building import indexed, record, records, table, texts
 from tests.conftest import settings
 
 STORM = Term("text", "storm")
@@ -73,6 +74,13 @@ def test_limits_are_applied_before_shuffles(posts):
     assert "row_number(), 10, Partial" in plan(trending_terms(posts, "text"))
 
 
+def test_spelling_patterns_are_never_broadcast(spark):
+    terms = table(spark, "term string", [("habror",)])
+    steps = plan(suggest(texts(spark, ["north harbor"]), "text", terms)).splitlines()
+    joins = [step for step in steps if "Join [pattern" in step]
+    assert joins and all("SortMergeJoin" in join for join in joins)
+
+
 @pytest.mark.parametrize("limit", [scratch.MAX_BROADCAST_ROWS, scratch.MAX_BROADCAST_BYTES])
 def test_only_tables_within_the_limits_are_broadcast(spark, limit):
     staged = scratch.stage(spark.range(100), "numbers")
