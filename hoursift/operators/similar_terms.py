@@ -8,18 +8,29 @@ subject, so the proposals are for an editor to accept.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoursift.functions import neighbours, profile_blocks
 from hoursift.operators.ordering import top_per_group
-from hoursift.operators.ranking import best_first
-from hoursift.sources.scratch import lookup, stage
+from hoursift.operators.ranking import SCORE_DECIMALS, best_first
+from hoursift.sources.layout import task_count
+from hoursift.sources.scratch import lookup, release_shuffles, stage
 
-# The terms of one context that meet in one join key.
-_TERMS_PER_BLOCK = 512
-_ROUNDING = 1e-9
+# The profiles that a task compares with as many others at a time.
+_TERMS_PER_BLOCK = 2000
+_WEIGHTS_PER_TASK = 500_000
+_NEIGHBOURS_PER_TASK = 6_000_000
+_NEIGHBOURS_PER_TURN = 100_000_000
+
+# Tasks bring this code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(neighbours)
+cloudpickle.register_pickle_by_value(profile_blocks)
 
 
 @dataclass(frozen=True)
@@ -47,8 +58,8 @@ def propose_synonyms(
     Gives ``term``, ``synonym_rank``, ``synonym``, ``similarity`` and ``shared_contexts``, exactly
     as comparing every two whole profiles would.
     """
-    pairs = similar_pairs(usage_profiles(texts, evidence), min_similarity)
-    alike = _both_ways(pairs.where(F.col("shared_contexts") >= evidence.min_shared))
+    profiles = usage_profiles(texts, evidence)
+    alike = _both_ways(similar_pairs(profiles, min_similarity, evidence.min_shared, count))
     order = best_first("similarity", "synonym")
     best = top_per_group(alike, ["term"], order, count, "synonym_rank")
     return best.select("term", "synonym_rank", "synonym", "similarity", "shared_contexts")
@@ -56,7 +67,7 @@ def propose_synonyms(
 
 def usage_profiles(texts: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Each ``term`` with each telling neighbour, as ``context``, and its ``weight``."""
-    counts = stage(_neighbour_counts(texts, evidence), "neighbours").rows
+    counts = _neighbour_counts(texts, evidence)
     alone = F.col("term").isNotNull()
     all_tokens = counts.where(alone).select(F.sum("count")).scalar()
     frequencies = lookup(counts.where(alone).select("one", "term", "count"), "term-frequencies")
@@ -76,51 +87,47 @@ def usage_profiles(texts: DataFrame, evidence: Evidence = Evidence()) -> DataFra
     )
 
 
-def similar_pairs(profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Each ``term`` and later ``synonym`` whose profiles, of length 1 at most, reach a dot product.
+def similar_pairs(
+    profiles: DataFrame, min_similarity: float, min_shared: int = 1, best: int | None = None
+) -> DataFrame:
+    """Each ``term`` and later ``synonym`` whose profiles share contexts and reach a dot product.
+
+    With ``best``, a pair may be left out if both of its terms have that many better partners.
+
+    Profiles are written in blocks, and tasks read every two blocks and multiply them. So all pairs
+    are compared, but a task holds only two blocks' products and none of those is ever shuffled.
+    """
+    blocks = _blocks(profiles, min_shared)
+    others = blocks.toDF("other").hint("shuffle_replicate_nl")
+    in_order = F.col("block.terms")[0] <= F.col("other.terms")[0]
+    wanted = profile_blocks.Wanted(min_similarity, max(min_shared, 1), best, SCORE_DECIMALS)
+    compare = partial(profile_blocks.compare, wanted=wanted)
+    return blocks.join(others, in_order).mapInArrow(compare, profile_blocks.PAIRS)
+
+
+def _blocks(profiles: DataFrame, min_contexts: int) -> DataFrame:
+    """Whole profiles, packed into a ``block`` per row.
 
-    Contexts are ordered from rare to common. From the first that two terms share, their product is
-    at most that of the lengths that their profiles have left (Bayardo, Ma and Srikant, 2007). So
-    the common tail of a profile brings no candidates, and is added only for pairs within the bound.
+    Terms with the same commonest context lie together, so that most blocks have little in common.
     """
-    weights = stage(profiles, "profiles").rows
-    holders = lookup(weights.groupBy("context").agg(F.count("*").alias("holders")), "contexts")
-    from_the_tail = Window.partitionBy("term").orderBy(F.desc("holders"), F.desc("context"))
-    left = F.sqrt(F.sum(F.col("weight") ** 2).over(from_the_tail))
-    entries = stage(weights.join(holders, "context").withColumn("left", left), "entries").rows
-    least = min_similarity - _ROUNDING
-    others = entries.select("term", "context", "holders", "weight", "left")
-    others = others.toDF("synonym", "context", "holders", "other_weight", "other_left")
-    product = F.col("weight") * F.col("other_weight")
-
-    # A context with many terms is split: each term has one block, and meets all others in theirs.
-    blocks = F.ceil(F.col("holders") / _TERMS_PER_BLOCK).cast("int")
-    one_block = F.pmod(F.hash("term"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    heads = entries.where(F.col("left") >= least).withColumn("block", one_block)
-    other_heads = others.where(F.col("other_left") >= least).withColumn("block", every_block)
-    in_heads = (
-        heads.join(other_heads, ["context", "block"])
-        .where("term < synonym")
-        .groupBy("term", "synonym")
+    weights = stage(profiles, "profiles")
+    holders = lookup(weights.rows.groupBy("context").agg(F.count("*").alias("holders")), "contexts")
+    entry = F.struct(F.xxhash64("context").alias("context"), F.col("weight").cast("double"))
+    order = "commonest", F.size("entries"), "term"
+    packed = (
+        weights.rows.join(holders, "context")
+        .groupBy("term")
         .agg(
-            F.sum(product).alias("product"),
-            F.count("*").alias("contexts"),
-            F.max(F.col("left") * F.col("other_left")).alias("bound"),
+            F.collect_list(entry).alias("entries"),
+            F.max(F.struct("holders", "context")).alias("commonest"),
         )
+        .where(F.col("term").isNotNull() & (F.size("entries") >= min_contexts))
+        .repartitionByRange(task_count(profiles, weights.count, _WEIGHTS_PER_TASK), *order)
+        .sortWithinPartitions(*order)
+        .select("term", "entries")
+        .mapInArrow(partial(profile_blocks.pack, most_terms=_TERMS_PER_BLOCK), profile_blocks.BLOCK)
     )
-    in_heads = stage(in_heads.where(F.col("bound") >= least).drop("bound"), "candidates").rows
-    in_tails = (
-        _both_ways(in_heads.select("term", "synonym"))
-        .join(entries.where(F.col("left") < least), "term")
-        .join(others, ["synonym", "context"])
-        .where((F.col("other_left") >= least) | (F.col("term") < F.col("synonym")))
-        .select(F.least("term", "synonym"), F.greatest("term", "synonym"), product, F.lit(1))
-    )
-    totals = F.sum("product").alias("similarity"), F.sum("contexts").cast("int")
-    summed = in_heads.union(in_tails).groupBy("term", "synonym").agg(*totals)
-    similar = summed.where(F.col("similarity") >= min_similarity)
-    return similar.toDF("term", "synonym", "similarity", "shared_contexts")
+    return stage(packed.select(F.struct("*").alias("block")), "profile-blocks").rows
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -134,22 +141,28 @@ def _neighbour_counts(texts: DataFrame, evidence: Evidence) -> DataFrame:
 
     A term is also paired with itself once per occurrence, and only that row names the ``term``.
     """
-    word, step = F.col("word"), F.col("step")
-    neighbour = F.get("tokens", F.col("place") + step)
-    hashes = F.xxhash64(word), F.xxhash64(neighbour)
-    floor = F.nvl2("term", F.lit(evidence.min_count), F.lit(evidence.min_together))
+    words = F.array_join("tokens", neighbours.SEPARATOR).alias("words")
+    joined = texts.select(words, F.size("tokens").alias("size")).where(F.col("size") > 0)
     # A text that was copied a thousand times is still only one piece of evidence.
-    return (
-        texts.select("tokens")
-        .distinct()
-        .select("tokens", F.posexplode("tokens").alias("place", "word"))
-        .withColumn("step", F.explode(F.lit(list(range(evidence.window + 1)))))
-        .where((step == 0) | (neighbour != word))
-        .groupBy(
-            F.least(*hashes).alias("one"),
-            F.greatest(*hashes).alias("other"),
-            F.when(step == 0, word).alias("term"),
+    distinct = stage(joined.distinct(), "distinct-texts", F.col("size"))
+    pairs = distinct.count * evidence.window
+    # A large corpus is counted in turns, each of which shuffles about as much as the texts take up.
+    turns = max(min(math.ceil(pairs / _NEIGHBOURS_PER_TURN), evidence.window), 1)
+    listed = F.inline(F.arrays_zip("others", "counts")).alias("other", "count")
+    term = F.when(F.col("one") == F.col("other"), F.col("word")).alias("term")
+    floor = F.nvl2("term", F.lit(evidence.min_count), F.lit(evidence.min_together))
+
+    def counted(turn: int) -> DataFrame:
+        if turns > 1:
+            release_shuffles(texts.sparkSession)
+        count = partial(neighbours.count, window=evidence.window, turn=turn, turns=turns)
+        counts = (
+            distinct.rows.mapInArrow(count, neighbours.COUNTS)
+            .repartition(task_count(texts, pairs // turns, _NEIGHBOURS_PER_TASK), "one")
+            .select("one", "word", listed)
+            .groupBy("one", "other", term)
+            .agg(F.sum("count").alias("count"))
         )
-        .count()
-        .where(F.col("count") >= floor)
-    )
+        return stage(counts.where(F.col("count") >= floor), "neighbours").rows
+
+    return reduce(DataFrame.union, map(counted, range(turns)))

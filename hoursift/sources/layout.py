@@ -27,6 +27,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(cores, _shuffle_partitions(rows)), *keys)
 
 
+def task_count(rows: DataFrame, work: int, per_task: int) -> int:
+    """How many tasks keep every core busy, and give none more than a share of some work."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(work / per_task))
+
+
 def spread_scan(rows: DataFrame, size: int) -> DataFrame:
     """Deal out a table of ``size`` bytes over all cores if it has too few row groups for them.
 

@@ -3,11 +3,14 @@
 import math
 import random
 import statistics
+from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hoursift.functions import neighbours
 from hoursift.jobs import exploration, relevance, relevance_sql
 from hoursift.jobs.tables import ARTICLES, POSTS
 from hoursift.operators import similar_terms
@@ -118,6 +121,60 @@ def test_no_pair_of_long_profiles_is_lost(spark, monkeypatch, least):
     assert_same_rows(similar_pairs(profiles, least), all_pairs(weights, least))
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_terms_that_are_all_used_alike_are_not_shuffled_as_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similar_terms, "usage_profiles", lambda profiles, _: profiles)
+    terms = [f"t{number:04d}" for number in range(1500)]
+    weights = [(term, context, 0.5) for term in terms for context in "abc"]
+    expected = [
+        (term, place, synonym, 0.75, 3)
+        for term in terms
+        for place, synonym in enumerate([each for each in terms[:6] if each != term][:5], start=1)
+    ]
+    before = shuffled_bytes(spark)
+    profiles = table(spark, "term string, context string, weight double", weights)
+    assert_same_rows(propose_synonyms(profiles), expected)
+    assert 0 < shuffled_bytes(spark) - before < 1000 * len(terms)
+
+
+def test_neighbour_counts_add_up_over_the_slices_of_a_task(monkeypatch):
+    monkeypatch.setattr(neighbours, "_TOKENS_AT_ONCE", 20)
+    chance, expected, found = random.Random(15), Counter(), Counter()
+    corpus = [chance.choices("abcdé🌊", k=chance.randint(1, 9)) for _ in range(40)]
+    for words in corpus:
+        for place, word in enumerate(words):
+            near = [other for other in words[place + 1 : place + 4] if other != word]
+            expected.update(frozenset((word, other)) for other in (word, *near))
+    batches = (
+        pa.record_batch({"words": [neighbours.SEPARATOR.join(words)], "size": [len(words)]})
+        for words in corpus
+    )
+    rows = pa.Table.from_batches(neighbours.count(batches, window=3)).to_pylist()
+    names = {row["one"]: row["word"] for row in rows}
+    for row in rows:
+        for other, count in zip(row["others"], row["counts"], strict=True):
+            found[frozenset((row["word"], names[other]))] += count
+    assert len(rows) > len(names) and found == expected
+
+
+def test_counting_in_turns_gives_the_same_profiles(spark, monkeypatch):
+    corpus = [f"a{key % 20} b{key % 20} c{key % 10} n{key}" for key in range(400)]
+    tokens = texts(spark, corpus).tokens("text")
+    at_once = similar_terms.usage_profiles(tokens).collect()
+    monkeypatch.setattr(similar_terms, "_NEIGHBOURS_PER_TURN", 1)
+    assert len(at_once) == 120
+    assert_same_rows(similar_terms.usage_profiles(tokens), at_once)
+
+
+def test_texts_without_words_give_no_proposals(spark):
+    assert propose_synonyms(texts(spark, ["...", None]).tokens("text")).isEmpty()
+
+
 def test_proposals_from_the_sample_tables_are_the_best_of_all_pairs(spark, medium_tables):
     tokens = POSTS.collection(spark, medium_tables).tokens("text")
     for field in ("title", "body", "captions"):
