@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hoursift.functions import inversion
 from hoursift.functions.hours import Instant
 from hoursift.functions.logic import any_of, evaluated_once
 from hoursift.operators.collection import DOC_KEY, QUERY_NAME, ROW, Collection
@@ -31,6 +34,9 @@ _REFRESHED_AT = "postings_snapshot"
 # Where a posting's document is: its key within the hour, and the name of its file.
 _ADDRESS = ("date", "doc_batch", "doc_row", "doc_shard")
 
+# Tasks bring this code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(inversion)
+
 
 def explode_terms(rows: DataFrame, positions: bool = True) -> DataFrame:
     """Replace ``tokens`` by a row per distinct ``term``, with its ``tf`` and perhaps ``positions``.
@@ -75,10 +81,13 @@ def invert(collection: Collection, *keep: str) -> DataFrame:
     """The postings of all text fields.
 
     There is one row per record, field and distinct token, with ``date``, the columns ``keep``,
-    ``field``, ``term``, ``tf`` and ``positions``.
+    ``field``, ``term``, ``tf`` and ``positions``. They come in long runs that are in order of hour
+    and term, which a sorted write only has to merge.
     """
     fields = [field.name for field in collection.fields if field.kind == TEXT]
-    return explode_terms(field_tokens(collection, fields, "date", *keep))
+    tokens = field_tokens(collection, fields, "date", *keep)
+    columns = [*tokens.drop("tokens").schema, *StructType.fromDDL(inversion.POSTING)]
+    return tokens.mapInArrow(inversion.invert, StructType(columns))
 
 
 def stale_hours(
@@ -101,14 +110,23 @@ def write_postings(batch: Batch, collection: Collection, *keep: str) -> None:
 
 
 def refresh_postings(index: Index) -> list[str]:
-    """Write the postings of the stale hours, and of no others; returns those hours."""
+    """Bring the postings of the stale hours up to date, and of no others; returns those hours.
+
+    An hour that has only gained documents keeps its postings and gets those of the new ones.
+    """
     basis, hours = index.store.state(), stale_hours(index)
     if hours or POSTINGS not in basis.schemas:
-        documents = index.read_hours(hours)
+        refreshed = Snapshot(*basis.properties.get(_REFRESHED_AT, ()))
+        parts = index.store.parts_in(DOCS, hours, basis)
+        added = [part for part in parts if not refreshed.includes(part)]
+        # An hour's documents are only ever replaced together, so if an old part is left, all are.
+        grown = {part.label for part in parts if refreshed.includes(part)}
+        documents = index.collection(index.store.read(DOCS, added))
         shard = F.col("_metadata.file_name") if documents.rows.inputFiles() else F.lit("")
         addressed = documents.rows.withColumns(dict(zip(_ADDRESS, [*map(F.col, DOC_KEY), shard])))
         with index.store.batch(basis) as batch:
-            batch.retire(POSTINGS, hours)
+            batch.guard(POSTINGS, sorted(grown))
+            batch.retire(POSTINGS, sorted(set(hours) - grown))
             write_postings(batch, documents.with_rows(addressed), *_ADDRESS[1:])
             batch.set(_REFRESHED_AT, basis.snapshot())
     return hours

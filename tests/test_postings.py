@@ -33,6 +33,15 @@ def test_postings_hold_each_position_once(spark):
     assert bag(inverted.select("id", "term", "tf", "positions")) == bag(expected)
 
 
+def test_postings_leave_a_task_in_order_of_hour_and_term(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(postings.inversion, "_POSTINGS_AT_ONCE", 7)
+    stored = indexed(spark, tmp_path, [*ROWS, record(1, "🌊 ｚ é ｚ", 1)]).read()
+    inverted = postings.invert(stored.with_rows(stored.rows.coalesce(1))).collect()
+    assert inverted == sorted(inverted, key=lambda row: (row.date, row.term))
+    one_by_one = postings.explode_terms(postings.field_tokens(stored, ["text"], "date"))
+    assert bag(inverted) == bag(one_by_one)
+
+
 def test_postings_find_what_a_scan_finds_even_while_stale(spark, tmp_path, list_size):
     index = indexed(spark, tmp_path, ROWS + ROWS[:9])
 
@@ -74,6 +83,43 @@ def test_a_refresh_touches_only_changed_hours(spark, tmp_path):
     assert bag(stored) == bag(postings.invert(index.read()).select(*columns))
 
 
+def assert_postings_are_complete(index):
+    columns = ("date", "term", "tf", "positions")
+    stored = postings.read_postings(index).select(*columns)
+    assert bag(stored) == bag(postings.invert(index.read()).select(*columns))
+
+
+def test_a_refresh_inverts_only_new_documents_unless_their_hour_was_replaced(spark, tmp_path):
+    index = indexed(spark, tmp_path, ROWS)
+    postings.refresh_postings(index)
+    earlier = data_files(tmp_path / "postings")
+
+    index.append(records(spark, [record(1, "late b b", 1)]))
+    assert postings.refresh_postings(index) == [label(1)]
+    changed = data_files(tmp_path / "postings") ^ earlier
+    assert not changed & earlier and sum(len(pq.read_table(file)) for file in changed) == 2
+    assert_postings_are_complete(index)
+
+    upkeep.replace_hours(index, records(spark, [record(2, "c", 1)]), start=at(1), end=at(2))
+    index.append(records(spark, [record(3, "b", 1), record(4, "b", 2)]))
+    assert postings.refresh_postings(index) == [label(1), label(2)]
+    assert_postings_are_complete(index)
+
+
+def test_an_append_during_a_refresh_gets_its_postings_once(spark, tmp_path, monkeypatch):
+    index, stale_hours = indexed(spark, tmp_path, ROWS), postings.stale_hours
+
+    def after_an_append(index):
+        index.append(records(spark, [record(1, "meanwhile", 1)]))
+        return stale_hours(index)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(postings, "stale_hours", after_an_append)
+        postings.refresh_postings(index)
+    assert postings.refresh_postings(index) == [label(1)]
+    assert_postings_are_complete(index)
+
+
 def test_files_are_sorted_by_term(spark, tmp_path):
     postings.refresh_postings(indexed(spark, tmp_path, ROWS))
     for file in data_files(tmp_path / "postings"):
