@@ -9,7 +9,6 @@ from hoursift import Boolean, Collection, Phrase, Prefix, SpanNear, Term, Terms
 from hoursift.jobs.indexing import indexed_posts, split_by_arrival
 from hoursift.jobs.tables import ARTICLES, new_index, post_records
 from hoursift.operators import postings
-from hoursift.sources.layout import balanced
 from hoursift.sources.scratch import scratch_folder
 from hoursift.sources.store import Store
 
@@ -17,7 +16,6 @@ from hoursift.sources.store import Store
 def index_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write, hour by hour, where each term stands in each article's title, body and captions."""
     articles = Collection(ARTICLES.read(spark, data_dir), ARTICLES.fields).in_hours()
-    articles = articles.with_rows(balanced(articles.rows))
     store = Store(spark, scratch_folder(spark, "postings").path)
     with store.batch() as batch:
         postings.write_postings(batch, articles, "article_id")

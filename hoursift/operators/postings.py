@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from hoursift.functions import inversion
 from hoursift.functions.hours import Instant
-from hoursift.functions.logic import any_of, evaluated_once
+from hoursift.functions.logic import any_of, evaluated_once, total
+from hoursift.functions.text import tokenize
 from hoursift.operators.collection import DOC_KEY, QUERY_NAME, ROW, Collection
 from hoursift.operators.index import DOCS, Index
 from hoursift.plans.compound import Boolean
@@ -25,7 +26,8 @@ from hoursift.plans.positional import PositionalQuery
 from hoursift.plans.query import Query
 from hoursift.plans.terms import TermQuery
 from hoursift.sources.journal import BATCH, Part, Snapshot
-from hoursift.sources.scratch import collect_if_few, stage
+from hoursift.sources.layout import in_even_tasks
+from hoursift.sources.scratch import collect_if_few, release_shuffles, stage
 from hoursift.sources.store import Batch
 
 POSTINGS = "postings"
@@ -33,6 +35,9 @@ POSTINGS = "postings"
 _REFRESHED_AT = "postings_snapshot"
 # Where a posting's document is: its key within the hour, and the name of its file.
 _ADDRESS = ("date", "doc_batch", "doc_row", "doc_shard")
+# A task sorts its postings, which take up some thirty times as much as their text.
+_TEXT_BYTES_PER_TASK = 12 << 20
+_MUCH_TEXT_BYTES = 256 << 20
 
 # Tasks bring this code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(inversion)
@@ -104,9 +109,30 @@ def stale_hours(
 def write_postings(batch: Batch, collection: Collection, *keep: str) -> None:
     """Add the postings of records with valid labels to a store, with the columns ``keep``.
 
-    Each task inverts the records it has, so these should already lie together by hour.
+    Each task inverts and sorts a bounded amount of text, however large the hours or files are.
     """
-    batch.append_divided(POSTINGS, invert(collection, *keep), sorted_by=["term"])
+    batch.append_divided(POSTINGS, invert(_dealt_out(collection, keep), *keep), sorted_by=["term"])
+
+
+def _dealt_out(collection: Collection, keep: Sequence[str]) -> Collection:
+    """The text fields with ``date`` and the columns ``keep``, in tasks with equally much text."""
+    doc, packed, unpacked = collection.doc, {}, {}
+    fields = [field for field in collection.fields if field.kind == TEXT]
+    for field in fields:
+        column = tokens_column(field.name)
+        if doc.needs_analysis(field.name):
+            packed[column], unpacked[column] = doc.raw_text(field.name), tokenize(F.col(column))
+        else:
+            # Tokens hold no space, and as one string they take half the room in a shuffle.
+            packed[column] = F.array_join(column, " ")
+            unpacked[column] = F.array_remove(F.split(column, " "), "")
+    rows = collection.rows.withColumns(packed).select("date", *keep, *packed)
+    size = total(F.coalesce(F.octet_length(column), F.lit(0)) + 1 for column in packed)
+    sizes = dict(rows.groupBy("date").agg(F.sum(size)).collect())
+    if sum(sizes.values()) > _MUCH_TEXT_BYTES:
+        release_shuffles(rows.sparkSession)
+    dealt = in_even_tasks(rows, sizes, _TEXT_BYTES_PER_TASK)
+    return Collection(dealt.withColumns(unpacked), fields)
 
 
 def refresh_postings(index: Index) -> list[str]:

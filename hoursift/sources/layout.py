@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +76,25 @@ def balanced(rows: DataFrame, sizes: Mapping[str | None, int] | None = None) ->
         return salted.repartition(partitions, "date", "_piece").drop("_piece")
     partitions = max(2 * partitions, _shuffle_partitions(rows))
     return salted.hint("rebalance", partitions, "date", "_piece").drop("_piece")
+
+
+def in_even_tasks(rows: DataFrame, sizes: Mapping[str | None, int], per_task: int) -> DataFrame:
+    """Deal rows out to tasks of about ``per_task`` at most, by the positive size of each ``date``.
+
+    The hours are laid end to end and cut evenly, so quiet ones share a task and a busy one gets as
+    many as it needs. A row's place within its hour stays the same when a task is retried.
+    """
+    if not sizes:
+        return rows
+    *starts, total = accumulate(sizes.values(), initial=0)
+    labels = pa.array(list(sizes), pa.string())
+    spans = pa.table({"_hour": labels, "_start": starts, "_size": list(sizes.values())})
+    hours = F.broadcast(rows.sparkSession.createDataFrame(spans))
+    place = F.col("_start") + F.pmod(F.xxhash64(*rows.columns), F.col("_size"))
+    tasks = task_count(rows, total, per_task)
+    return (
+        rows.join(hours, F.col("date").eqNullSafe(F.col("_hour")), "left")
+        .withColumn("_task", (place / math.ceil(total / tasks)).cast("int"))
+        .repartitionById(tasks, "_task")
+        .select(*rows.columns)
+    )

@@ -120,6 +120,16 @@ def test_an_append_during_a_refresh_gets_its_postings_once(spark, tmp_path, monk
     assert_postings_are_complete(index)
 
 
+@pytest.mark.parametrize("copies", [400, 1600])
+def test_a_task_sorts_no_more_postings_as_an_hour_grows(spark, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr(postings, "_TEXT_BYTES_PER_TASK", 2000, raising=False)
+    rows = [record(1, "a b c d e f g h i j", 1)] * copies + [record(2, None, 2), record(3, "b", 3)]
+    index = indexed(spark, tmp_path, rows, max_docs=len(rows))
+    postings.refresh_postings(index)
+    assert max(len(pq.read_table(file)) for file in data_files(tmp_path / "postings")) < 1500
+    assert_postings_are_complete(index)
+
+
 def test_files_are_sorted_by_term(spark, tmp_path):
     postings.refresh_postings(indexed(spark, tmp_path, ROWS))
     for file in data_files(tmp_path / "postings"):
